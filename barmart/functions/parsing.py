@@ -1,5 +1,6 @@
 """Strict readers of text cells. Unreadable text gives null, whatever the session's ANSI mode."""
 
+import string
 import sys
 
 from pyspark.sql import Column
@@ -23,8 +24,10 @@ def parse_date(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with an optional exponent, ignoring outer spaces."""
-    number = F.regexp_extract(text, rf"\A *({DECIMAL_PATTERN}) *\z", 1).try_cast("double")
-    return finite_or_null(number)
+    number = text.try_cast("double")
+    # Nearly all cells are a few digits and a point, which cannot overflow and need no closer look.
+    plain = F.when(matches(text, "[.0-9]{1,300}+"), number)
+    return plain.when(matches(text, f" *{DECIMAL_PATTERN} *"), finite_or_null(number))
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -32,16 +35,16 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(matches(text, f"{DATE_PATTERN} {TIME_PATTERN}"), text.try_cast("timestamp_ntz"))
 
 
-def format_timestamp(moment: Column) -> Column:
-    """A timestamp without zone as ``yyyy-MM-dd HH:mm:ss``, untouched by the session's time zone."""
-    return F.substring_index(moment.cast("string"), ".", 1)
-
-
 def finite_or_null(number: Column) -> Column:
     """Null in place of NaN and the infinities, which Spark would otherwise compare like numbers."""
     return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
+def tidy(text: Column) -> Column:
+    """``text`` without outer spaces and with its ASCII letters in lower case, for lenient comparisons."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def empty_to_null(text: Column) -> Column:
     """Null in place of empty text; spaces are kept."""
     return F.when(text != "", text)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from barmart.functions.measures import daily_return, or_unknown, price_range
 from barmart.functions.parsing import finite_or_null, parse_date, parse_number
 from barmart.functions.rules import is_priced
+from barmart.functions.times import timestamp_literal
 from barmart.functions.windows import previous
 from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import latest_per_key
-from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
+from barmart.schemas import LOAD_ORDER, VALUES
 
 
 def select_universe(bars: DataFrame, universe: DataFrame, end_date: date) -> DataFrame:
@@ -50,8 +51,8 @@ def enrich(bars: DataFrame) -> DataFrame:
 
 
 def stamp(bars: DataFrame, run_ts: datetime) -> DataFrame:
-    """Give all rows one ``ingestion_timestamp``. ``run_ts`` has no zone and means UTC."""
-    return bars.withColumn("ingestion_timestamp", F.lit(run_ts.isoformat()).cast("timestamp_ntz"))
+    """Give all rows the time of the run as their ``ingestion_timestamp``."""
+    return bars.withColumn("ingestion_timestamp", timestamp_literal(run_ts))
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
@@ -60,7 +61,13 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     This is the input of all analytics. Reloads are cut down before the shuffle, and afterwards no ticker has
     more rows than the calendar has days, so per-ticker windows and joins cannot be skewed.
     """
-    return latest_per_key(deliveries.where(is_priced()), BAR_KEY, LOAD_ORDER)
+    return latest_deliveries(deliveries.where(is_priced()))
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The last loaded row per ticker and date, whatever its values."""
+    # Sorting by date first is quicker than by ticker first, most of all when one ticker is hot.
+    return latest_per_key(deliveries, ("date", "ticker"), LOAD_ORDER)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmart.operators.skew import hot_key_condition
 from barmart.session import task_count
 
-# A key is hot when it holds more than this share of the rows, so at most 200 keys are.
-_HOT_SHARE = 0.005
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
+# The hot keys of a stream are not known in advance, so each of its keys is spread this many ways.
+_STREAM_SALTS = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -17,26 +21,40 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     The lookup is measured first. Within the session's broadcast threshold it is broadcast and ``rows`` are
     not shuffled at all; beyond it, the hot keys are salted. ``how`` is ``inner`` or one of the left joins.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return join_for(lookup)(rows, lookup, key, how)
+
+
+def join_for(lookup: DataFrame) -> Join:
+    """The way to join ``lookup``, or any frame that is no larger. Lets a loop measure only once."""
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over all tasks.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends every
-    row the same way. Exact copies of one row share a salt; adaptive execution splits their partition.
+    Only the lookup rows of hot keys are copied. The salt is a hash of the row and its input partition, so
+    exact copies of a row are spread too, and a retried task sends every row the same way.
     """
-    salts = task_count(rows.sparkSession)
-    hot_keys = rows.where(F.col(key).isNotNull()).freqItems([key], _HOT_SHARE).first()[0]
-    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    if rows.isStreaming:
+        is_hot, salts = F.lit(True), _STREAM_SALTS
+    else:
+        is_hot, salts = hot_key_condition(rows, [key]), task_count(rows.sparkSession)
+    if is_hot is None:
+        return rows.join(lookup.hint("merge"), key, how)
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     copies = lookup.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_by_day(rows: DataFrame, daily: DataFrame, key: str = "date", how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a narrow frame with at most one row per calendar day.
+
+    Such a frame has under 37,000 rows per century however large the data is, so it is always broadcast.
+    """
+    return _broadcast_join(rows, daily, key, how)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the rows of ``frame``, measured as JSON, are within the session's broadcast threshold."""
     limit = _broadcast_threshold(frame.sparkSession)
@@ -46,6 +64,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), key, how)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

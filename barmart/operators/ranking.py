@@ -1,4 +1,4 @@
-"""Picking and numbering rows within groups of any size."""
+"""Picking, numbering and pairing up rows within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -25,25 +25,32 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
-def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add each row's exact ``position`` in its group, from 1, and the ``group_size``.
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's exact ``position`` in its non-null group, from 1, and the ``group_size``.
 
     A window would sort a whole group in one task. Instead the rows are cut into sorted ranges of even size,
-    and each range is offset by the sizes of those before it. ``order`` should break all ties.
+    and each range is offset by the sizes of those before it. The ranges are stored, so that rows that tie
+    in ``order`` keep their numbers when an executor is lost.
     """
-    ranges = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     ranges = materialize(
         ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy(group, "_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    whole_group = Window.partitionBy(group)
+    sizes = ranges.groupBy(*group, "_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    whole_group = Window.partitionBy(*group)
     rows_before = F.sum("size").over(whole_group.orderBy("_range")) - F.col("size")
     offsets = sizes.select(
-        group,
+        *group,
         "_range",
         (rows_before - F.col("first") + 1).alias("_offset"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    joined = ranges.join(F.broadcast(offsets) if fits_broadcast(sizes) else offsets, [group, "_range"])
+    joined = ranges.join(F.broadcast(offsets) if fits_broadcast(sizes) else offsets, [*group, "_range"])
     position = F.col("_serial") + F.col("_offset")
     return joined.withColumn("position", position).drop("_range", "_serial", "_offset")
+
+
+def exact_median(value: str) -> Column:
+    """An aggregate over rows that are ``numbered`` by ``value``; an even count takes the middle two's mean."""
+    is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
+    return F.avg(F.when(is_middle, F.col(value)))

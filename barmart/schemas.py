@@ -6,6 +6,9 @@ BAR_KEY = ("ticker", "date")
 BAR_COLUMNS = ("date", "ticker", *VALUES)
 MART_COLUMNS = (*BAR_COLUMNS, "daily_return", "price_range", "ingestion_timestamp")
 
+# The ticker that stands for the whole market, unless the caller names another.
+MARKET_INDEX = "^QZVIDX"
+
 # Of several rows for one bar, the last in this order is the current one.
 LOAD_ORDER = ("ingestion_timestamp", "bar_id")
 LANDING_ORDER = ("snapshot_date", "file_path", "line_no")
@@ -22,6 +25,15 @@ STORED_NAMES = {
 }
 WORKING_NAMES = {stored: working for working, stored in STORED_NAMES.items()}
 
+FACT_SCHEMA = (
+    "date date, ticker string, open double, high double, low double, close double, volume double, "
+    "daily_return double, price_range double, ingestion_timestamp timestamp_ntz"
+)
+SUMMARY_SCHEMA = (
+    "ticker string, total_trading_days bigint, avg_daily_return double, max_daily_return double, "
+    "min_daily_return double, avg_volume double, all_time_high double, all_time_low double"
+)
+
 REPLY_FIELDS = (
     "error_text string, column_labels array<struct<field_name: string, symbol: string>>, "
     "bars array<struct<trade_date: date, cells: array<double>>>"

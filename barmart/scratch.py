@@ -33,6 +33,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared scratch space and cut its lineage."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into the shared scratch space and cut its lineage.
+
+    Parquet is used rather than ``checkpoint()``, because later steps can then skip columns, and are planned
+    from the true size instead of an estimate that grows with every join of an iteration.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -3,46 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from barmart.schemas import STORED_NAMES, WORKING_NAMES
+from barmart.schemas import FACT_SCHEMA, STORED_NAMES, WORKING_NAMES
 from barmart.session import scoped_settings, small_frame
 from barmart.sources.files import Folder, batched_listing
-
-_PROCESSED_SCHEMA = (
-    "Date date, Open double, High double, Low double, Close double, Volume double, "
-    "daily_return double, price_range double, ingestion_timestamp timestamp_ntz, Ticker string"
-)
+from barmart.sources.versioned import VersionedTable
 
 # Writing a file per ticker takes time even when there are few bytes, so small tasks are not merged.
 _KEEP_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def write_store(bars: DataFrame, folder: str) -> None:
-    """Replace the whole store by ``bars``.
+    """Replace the whole store by ``bars``. If the write fails, the earlier store stays in force.
 
     Rebalancing gives most tickers one file, and splits a ticker that outgrows a task over many.
     """
+    spark = bars.sparkSession
     stored = bars.hint("rebalance", "ticker").withColumnsRenamed(STORED_NAMES)
-    writer = stored.write.partitionBy("Ticker").option("partitionOverwriteMode", "static").mode("overwrite")
-    with scoped_settings(bars.sparkSession, _KEEP_TASKS_APART):
-        writer.parquet(folder)
+    with VersionedTable(spark, folder).new_version(stored.schema) as version:
+        with scoped_settings(spark, _KEEP_TASKS_APART):
+            stored.write.partitionBy("Ticker").parquet(version)
 
 
-def read_store(spark: SparkSession, folder: str) -> DataFrame:
+def read_store(spark: SparkSession, folder: str, align_files: bool = True) -> DataFrame:
     """The bars in the ``*.parquet`` files of the ticker folders; anything else in the store is ignored.
 
-    Files are aligned by column name, and columns that they lack are null. Tickers come back from the folder
-    names as text, so ``0700`` keeps its zero. A folder name cannot tell an empty ticker from a null one.
+    ``folder`` is a store from ``write_store``, or any folder that holds ticker folders itself. Files are
+    aligned by column name, and columns that they lack are null. That takes a look at every file's footer,
+    which ``align_files=False`` saves for a store that only ``write_store`` has written to.
+
+    Tickers come back from the folder names as text, so ``0700`` keeps its zero. A folder name cannot tell an
+    empty ticker from a null one.
     """
-    store = Folder(spark, folder)
-    if not store.exists():
+    if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"There is no processed store at {folder}")
-    bars = small_frame(spark, [], _PROCESSED_SCHEMA)
-    if store.has_match("Ticker=*"):
-        reader = spark.read.options(basePath=folder, pathGlobFilter="*.parquet")
+    table = VersionedTable(spark, folder)
+    (root,) = table.folders() if table.exists() else (folder,)
+    bars = small_frame(spark, [], FACT_SCHEMA).withColumnsRenamed(STORED_NAMES)
+    if Folder(spark, root).has_match("Ticker=*"):
+        reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet")
         with batched_listing(spark):
-            merged = reader.parquet(f"{folder}/Ticker=*", mergeSchema=True).drop("Ticker").schema
-            schema = StructType(list(merged)).add("Ticker", StringType())
-            stored = reader.schema(schema).parquet(f"{folder}/Ticker=*")
+            found = reader.parquet(f"{root}/Ticker=*", mergeSchema=True).schema if align_files else table.schema()
+            schema = StructType([field for field in found if field.name != "Ticker"]).add("Ticker", StringType())
+            stored = reader.schema(schema).parquet(f"{root}/Ticker=*")
         absent = [field for field in bars.schema if field.name not in stored.columns]
         bars = stored.to(StructType([*stored.schema, *absent]))
     return bars.withColumnsRenamed(WORKING_NAMES)

@@ -24,9 +24,9 @@ class Folder:
         """The absolute path, with its file system's scheme."""
         return self._system.makeQualified(self._root).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder has been created."""
-        return self._system.exists(self._root)
+    def exists(self, name: str = "") -> bool:
+        """Whether the entry ``name``, or else the folder itself, has been created."""
+        return self._system.exists(self._entry(name))
 
     def create(self) -> None:
         """Create the folder unless it exists."""
@@ -100,21 +100,37 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._length = 0
 
     def records(self) -> list[dict]:
         """All records, oldest first."""
-        return [json.loads(self._folder.read_text(name)) for name in self._folder.names()]
+        return [self._read(number) for number in range(1, self._catch_up() + 1)]
 
     def latest(self) -> dict | None:
         """The newest record, if there is one."""
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        return self._read(self._length) if self._catch_up() else None
 
     def append(self, record: dict) -> None:
         """Add ``record`` in one step."""
-        names = self._folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.add_text(f"{number:012d}.json", json.dumps(record, default=str))
+        self._folder.add_text(self._name(self._catch_up() + 1), json.dumps(record, default=str))
+
+    def _catch_up(self) -> int:
+        """Find the end in doubling strides, which stays quick where listing a long journal would not."""
+        stride = 1
+        while stride:
+            if self._folder.exists(self._name(self._length + stride)):
+                self._length += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._length
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(self._name(number)))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.json"
 
 
 def batched_listing(spark: SparkSession):

@@ -24,8 +24,8 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).withColumnsRenamed(_SHORT_NAMES)
 
 
-def stream_table_at(spark: SparkSession, inbox: str, name: str, batch_size: str = "16g") -> DataFrame:
-    """Stream the Parquet files that arrive in ``inbox``, about ``batch_size`` of them per batch."""
+def stream_table_at(spark: SparkSession, inbox: str, name: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
+    """Stream the Parquet files that arrive in ``inbox``, about ``batch_bytes`` of them per batch."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_size)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return reader.parquet(inbox).withColumnsRenamed(_SHORT_NAMES)

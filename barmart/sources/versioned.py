@@ -1,10 +1,11 @@
 """Parquet tables that are replaced, whole or by partition, without readers seeing a half-done write.
 
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. Here every write goes to a
-new folder, and one small journal record then names the folders that make up the table.
+new folder, and one small journal record then names the folders that make up the table. Nothing is deleted.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from barmart.scratch import unique_name
 from barmart.sources.files import Folder, Journal, batched_listing
 
 _WHOLE = "all"
+_CORES_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,13 @@ class Layout:
         return F.concat_ws("_", *parts)
 
 
-BY_MONTH = Layout(time_column="date")
+def ticker_layout(spark: SparkSession, time_column: str | None = "date", buckets: int | None = None) -> Layout:
+    """Partitions by month and ticker bucket: a new day touches one month, a reloaded history one bucket.
+
+    By default the number of buckets follows the size of the cluster that first writes the table.
+    """
+    buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    return Layout(time_column, "month", "ticker", buckets)
 
 
 class VersionedTable:
@@ -62,7 +70,7 @@ class VersionedTable:
         self.layout = layout
 
     def exists(self) -> bool:
-        """Whether any write has been completed."""
+        """Whether the table has been created or written."""
         return self._journal.latest() is not None
 
     def notes(self) -> dict:
@@ -70,6 +78,10 @@ class VersionedTable:
         commit = self._journal.latest()
         return commit["notes"] if commit else {}
 
+    def schema(self) -> StructType:
+        """The columns of the current rows."""
+        return StructType.fromJson(self._current()["schema"])
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [f"{self.path}/{folder}" for folder in self._current()["folders"].values()]
@@ -82,11 +94,11 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later writes do not affect the result."""
         commit = self._current()
-        folders = commit["folders"]
+        folders, schema = commit["folders"], StructType.fromJson(commit["schema"])
         labels = folders if partitions is None else sorted(folders.keys() & set(partitions))
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
         with batched_listing(self.spark):
-            return reader.parquet(*[f"{self.path}/{folders[label]}" for label in labels])
+            rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folders[label]}" for label in labels])
+        return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -94,6 +106,11 @@ class VersionedTable:
             return [_WHOLE]
         return [row[0] for row in rows.select(self.layout.label()).distinct().collect()]
 
+    def create(self, schema: StructType) -> None:
+        """Start as an empty table, unless the table exists."""
+        if not self.exists():
+            self._commit(schema, {}, None)
+
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows."""
         self._commit(rows.schema, self._write(rows), notes)
@@ -101,12 +118,21 @@ class VersionedTable:
     def replace(self, partitions: Iterable[str], rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace the given partitions by ``rows``, all in one step. The others are not touched."""
         partitions = set(partitions)
-        written = self._write(rows)
+        written = self._write(rows) if partitions else {}
         if strays := written.keys() - partitions:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
         kept = {label: at for label, at in self._current()["folders"].items() if label not in partitions}
         self._commit(rows.schema, kept | written, notes)
 
+    @contextmanager
+    def new_version(self, schema: StructType) -> Iterator[str]:
+        """Yield a new folder for the caller to write. It replaces all rows if the block ends without error."""
+        if self.layout is not None:
+            raise ValueError(f"The table at {self.path} has a layout, and is written by partition.")
+        version = unique_name("version")
+        yield f"{self.path}/{version}"
+        self._commit(schema, {_WHOLE: version}, None)
+
     def _current(self) -> dict:
         commit = self._journal.latest()
         if commit is None:
@@ -133,3 +159,15 @@ class VersionedTable:
                 "notes": notes or {},
             }
         )
+
+
+def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``rows`` and return them as read back.
+
+    With ``split_by``, each value of that column gets its own subfolder. Outputs that belong together, such
+    as clean and rejected rows, are then written in one pass and appear in one step.
+    """
+    table = VersionedTable(rows.sparkSession, path)
+    with table.new_version(rows.schema) as folder:
+        rows.write.parquet(folder, partitionBy=split_by)
+    return table.read()
