@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmart.schemas import TABLE_SCHEMAS
 
-_SHORT_NAMES = {
+SHORT_NAMES = {
     "trade_date": "date",
     "session_date": "date",
     "open_price": "open",
@@ -21,11 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files under the declared schema of the table ``name``, with short column names."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).withColumnsRenamed(_SHORT_NAMES)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).withColumnsRenamed(SHORT_NAMES)
 
 
 def stream_table_at(spark: SparkSession, inbox: str, name: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
     """Stream the Parquet files that arrive in ``inbox``, about ``batch_bytes`` of them per batch."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.parquet(inbox).withColumnsRenamed(_SHORT_NAMES)
+    return reader.parquet(inbox).withColumnsRenamed(SHORT_NAMES)

@@ -45,6 +45,9 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame) -> int:
         """Create or replace a table with the schema of ``rows``, and return its stored row count."""
+        table = self.full_name(name)
+        if self.has(name) and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} was not published by this library and is left as it is.")
         self._storage(name).overwrite(rows)
         self._register(name)
         return self.table(name).count()
@@ -61,8 +64,6 @@ class Warehouse:
         (folder,) = storage.folders()
         stored = storage.read()
         if self.has(name):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} was not published by this library and is left as it is.")
             if self.table(name).dtypes == stored.dtypes:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
                 return

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,11 +22,18 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
-def select(data_dir: str, query: str):
+def select(data_dir: str, query: str) -> pd.DataFrame:
     """The result, as a pandas frame, of a query that may read the shared views."""
     return run_sql(data_dir, with_shared_views(query)).to_pandas()
 
 
+def return_matrix(data_dir: str, moving: bool = False) -> pd.DataFrame:
+    """Capped returns by ticker and date, of the tickers with sixty returns; with ``moving``, not all zero."""
+    returns = select(data_dir, "SELECT ticker, date, capped FROM moves QUALIFY count(*) OVER (PARTITION BY ticker) >= 60")
+    matrix = returns.pivot(index="ticker", columns="date", values="capped").fillna(0)
+    return matrix[matrix.any(axis=1)] if moving else matrix
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by ``tolerance``."""
     actual, expected = (_in_order(side) for side in (actual, expected))
