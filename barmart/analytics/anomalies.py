@@ -1,10 +1,10 @@
 """Bars that pass every row check, but look wrong against their own ticker's history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.analytics.prices import with_actions
-from barmart.functions.measures import array_median
+from barmart.functions.arrays import array_median
 from barmart.functions.rounding import round_half_away
 from barmart.functions.windows import history, preceding, previous, so_far
 from barmart.operators.bars import with_returns
@@ -25,8 +25,12 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
             "next_close": previous("close", -1),
         }
     )
-    start_date, start_no = (F.max(F.when(F.col("starts_run"), F.col(name))).over(so_far()) for name in ("date", "bar_no"))
-    runs = steps.withColumns({"start_date": start_date, "bar_count": (F.col("bar_no") - start_no + 1).cast("bigint")})
+
+    def at_start(name: str) -> Column:
+        return F.max(F.when(F.col("starts_run"), F.col(name))).over(so_far())
+
+    length = (F.col("bar_no") - at_start("bar_no") + 1).cast("bigint")
+    runs = steps.withColumns({"start_date": at_start("date"), "bar_count": length})
     ends_run = ~F.col("close").eqNullSafe(F.col("next_close"))
     return runs.where(ends_run & (F.col("bar_count") >= min_bars)).select(
         "ticker",
@@ -69,7 +73,8 @@ def volume_spikes(bars: DataFrame, multiple: float = 3.0, lookback: int = 20) ->
     """Bars that trade at least ``multiple`` times the median volume of the ``lookback`` bars before them."""
     recent = bars.select(*BAR_KEY, "volume", F.collect_list("volume").over(preceding(lookback)).alias("recent"))
     # The median is at least the minimum, which rules out most bars before anything is sorted.
-    possible = recent.where((F.array_size("recent") == lookback) & (F.col("volume") >= multiple * F.array_min("recent")))
+    may_spike = F.col("volume") >= multiple * F.array_min("recent")
+    possible = recent.where((F.array_size("recent") == lookback) & may_spike)
     compared = possible.select(*BAR_KEY, "volume", array_median(F.sort_array("recent")).alias("median_volume"))
     spikes = compared.where(F.col("volume") >= multiple * F.col("median_volume"))
     return spikes.withColumn("volume_ratio", F.col("volume") / F.col("median_volume"))

@@ -1,6 +1,7 @@
 """Trend and volatility indicators over each ticker's history."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barmart.functions.measures import SESSIONS_PER_YEAR
 from barmart.functions.windows import history, previous, trailing
-from barmart.operators.bars import with_returns
 from barmart.operators.series import Block, by_step, by_ticker, map_blocks, packed, unpacked
 from barmart.schemas import BAR_KEY
 
@@ -28,38 +28,56 @@ def moving_average_crossovers(bars: DataFrame, fast: int = 50, slow: int = 200)
         f"sma_{span}": sum(previous("block", back) for back in range(0, span, block)) / span for span in (fast, slow)
     }
     fast_average, slow_average = map(F.col, averages)
-    states = sums.withColumns(averages).withColumn("above", fast_average - slow_average > slow_average * _CROSSING_MARGIN)
-    crossings = states.withColumn("was_above", previous("above"))
-    crossings = crossings.where((F.col("bar_no") > slow) & (F.col("above") != F.col("was_above")))
-    return crossings.select(*BAR_KEY, F.when(F.col("above"), "golden").otherwise("death").alias("signal"), "close", *averages)
+    signal = F.when(fast_average - slow_average > slow_average * _CROSSING_MARGIN, "golden").otherwise("death")
+    return (
+        sums.withColumns(averages)
+        .withColumn("signal", signal)
+        .withColumn("has_changed", F.col("signal") != previous("signal"))
+        .where(F.col("has_changed") & (F.col("bar_no") > slow))
+        .select(*BAR_KEY, "signal", "close", *averages)
+    )
 
 
 def volatility_bands(bars: DataFrame, span: int = 20, deviations: float = 2.0) -> DataFrame:
-    """The average close of the last ``span`` bars, bands around it, and the annualized volatility."""
-    recent = with_returns(bars).withColumns(
-        {
-            "bar_no": F.row_number().over(history()),
-            "average": F.avg("close").over(trailing(span)),
-            "spread": F.stddev_pop("close").over(trailing(span)) * deviations,
-            "volatility": F.stddev_samp("simple_return").over(trailing(span)) * math.sqrt(SESSIONS_PER_YEAR),
-        }
-    )
-    return recent.where(F.col("bar_no") > span).select(
-        *BAR_KEY,
-        F.col("average").alias(f"sma_{span}"),
-        (F.col("average") + F.col("spread")).alias("upper_band"),
-        (F.col("average") - F.col("spread")).alias("lower_band"),
-        "volatility",
-    )
+    """The average close of the last ``span`` bars, bands around it, and the annualized volatility.
+
+    Spark's sliding standard deviation takes several times as long as numpy's on the packed series.
+    """
+    names = (f"sma_{span}", "upper_band", "lower_band", "volatility")
+
+    def compute(block: Block) -> dict:
+        closes, present = by_step(block["close"], padding=1.0)
+        average, squares = _sliding_moments(closes[1:], span)
+        spread = deviations * np.sqrt(squares / span)
+        _, squares = _sliding_moments(closes[1:] / closes[:-1] - 1, span)
+        lines = (average, average + spread, average - spread, np.sqrt(squares / (span - 1) * SESSIONS_PER_YEAR))
+        return unpacked(block, present[span:], **dict(zip(names, lines, strict=True)))
+
+    return map_blocks(_dated_from(packed(by_ticker(bars), "close"), span + 1), compute, _per_bar(names))
+
 
+def yearly_extremes(bars: DataFrame, days: int = 52 * 7) -> DataFrame:
+    """Each bar's highest and lowest close from ``days`` earlier on, and whether it sets a new one.
 
-def yearly_extremes(bars: DataFrame) -> DataFrame:
-    """Each bar's 52-week high and low close, and whether it sets a new one."""
-    earlier = Window.partitionBy("ticker").orderBy("day").rangeBetween(-52 * 7, -1)
-    ranged = bars.withColumn("day", F.unix_date("date")).withColumns(
-        {"earlier_high": F.max("close").over(earlier), "earlier_low": F.min("close").over(earlier)}
+    Spark would scan a year of bars anew for every bar. Instead, time is cut into blocks of ``days``, and each
+    bar is repeated on the last day that it counts, which lies in the next block. A bar then needs only two
+    running extremes within its block: of the bars before it, and of the repeats from its day on.
+    """
+    copies = bars.select(*BAR_KEY, "close").repartition("ticker").withColumn("age", F.explode(F.lit([0, days])))
+    day, is_repeat = F.unix_date("date") + F.col("age"), F.col("age") > 0
+    copies = copies.withColumns({"block": F.floor(day / days), "moment": 2 * day + is_repeat.cast("int")})
+    block = Window.partitionBy("block", "ticker").rowsBetween(Window.unboundedPreceding, -1)
+    sides = [
+        (F.when(~is_repeat, F.col("close")), block.orderBy("moment")),
+        (F.when(is_repeat, F.col("close")), block.orderBy(F.desc("moment"))),
+    ]
+    ranged = copies.withColumns(
+        {
+            "earlier_high": F.greatest(*[F.max(close).over(side) for close, side in sides]),
+            "earlier_low": F.least(*[F.min(close).over(side) for close, side in sides]),
+        }
     )
-    return ranged.select(
+    return ranged.where(~is_repeat).select(
         *BAR_KEY,
         "close",
         F.greatest("close", "earlier_high").alias("high_52w"),
@@ -81,8 +99,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         lines = (fast_average, slow_average, trend, signal_line, trend - signal_line)
         return unpacked(block, present, **dict(zip(names, lines, strict=True)))
 
-    schema = ", ".join(["ticker string", "date date", *[f"{name} double" for name in names]])
-    return map_blocks(packed(by_ticker(bars), "close"), compute, schema)
+    return map_blocks(packed(by_ticker(bars), "close"), compute, _per_bar(names))
 
 
 def rsi_and_atr(bars: DataFrame, span: int = 14) -> DataFrame:
@@ -103,9 +120,31 @@ def rsi_and_atr(bars: DataFrame, span: int = 14) -> DataFrame:
         rsi = np.divide(100 * gain, gain + loss, out=np.full(gain.shape, 50.0), where=gain + loss > 0)
         return unpacked(block, present[span - 1 :], rsi=rsi, atr=wilder(by_step(block["true_range"])[0]))
 
-    series = packed(steps, "change", "true_range").where(F.array_size("date") >= span)
-    series = series.withColumn("date", F.slice("date", span, F.array_size("date")))
-    return map_blocks(series, compute, "ticker string, date date, rsi double, atr double")
+    return map_blocks(_dated_from(packed(steps, "change", "true_range"), span), compute, _per_bar(["rsi", "atr"]))
+
+
+def _dated_from(series: DataFrame, position: int) -> DataFrame:
+    """The series that reach ``position``, counted from 1, without the dates before it, which get no result."""
+    long_enough = series.where(F.array_size("date") >= position)
+    return long_enough.withColumn("date", F.slice("date", position, F.array_size("date")))
+
+
+def _per_bar(names: Sequence[str]) -> str:
+    return ", ".join(["ticker string", "date date", *[f"{name} double" for name in names]])
+
+
+def _sliding_moments(steps: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the sum of squared deviations of every ``span`` consecutive steps.
+
+    Values are measured from their window's first, so equal values deviate by exactly zero.
+    """
+    count = len(steps) - span + 1
+    first, total, squares = steps[:count], 0, 0
+    for offset in range(1, span):
+        distance = steps[offset : offset + count] - first
+        total += distance
+        squares += distance**2
+    return first + total / span, squares - total**2 / span
 
 
 def _smoothed(steps: np.ndarray, weight: float) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Views across tickers: the market by day, by sector, by past performance and around events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import array_sum
 from barmart.functions.measures import daily_return, month_start, or_unknown, rounded_daily_return
 from barmart.functions.rounding import round_half_away
 from barmart.functions.windows import calendar_so_far, previous
@@ -103,9 +104,10 @@ def distribution_drift(bars: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy(or_unknown("sector").alias("sector"), "month")
         .agg(F.sum("observations").alias("observations"), F.array(*shares).alias("shares"))
     )
-    months = months.withColumn("before", F.lag(F.struct("month", "shares")).over(Window.partitionBy("sector").orderBy("month")))
+    by_month = Window.partitionBy("sector").orderBy("month")
+    months = months.withColumn("before", F.lag(F.struct("month", "shares")).over(by_month))
     terms = F.zip_with("shares", "before.shares", lambda now, then: (now - then) * F.ln(now / then))
-    psi = F.when(F.add_months("before.month", 1) == F.col("month"), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
+    psi = F.when(F.add_months("before.month", 1) == F.col("month"), array_sum(terms))
     return months.select("sector", "month", "observations", psi.alias("psi"))
 
 
@@ -122,7 +124,8 @@ def momentum_quintiles(bars: DataFrame, index: str = MARKET_INDEX) -> DataFrame:
     entries = closes.select(
         "month", "ticker", (ago[2] / ago[7] - 1).alias("signal"), (F.col("close") / ago[1] - 1).alias("outcome")
     )
-    ranked = numbered(entries.dropna().withColumn("rank", round_half_away(F.col("signal"), 10)), ["month"], ["rank", "ticker"])
+    entries = entries.dropna().withColumn("rounded_signal", round_half_away(F.col("signal"), 10))
+    ranked = numbered(entries, ["month"], ["rounded_signal", "ticker"])
     quintile = (F.floor(5 * (F.col("position") - 1) / F.col("group_size")) + 1).cast("int")
     return ranked.groupBy("month", quintile.alias("quintile")).agg(
         F.count("*").alias("tickers"), F.avg("signal").alias("avg_signal"), F.avg("outcome").alias("avg_return")
@@ -137,23 +140,28 @@ def dividend_event_study(
     Bar 0 of an event is its ticker's first bar within ``max_wait_days`` of the ex-date.
     """
     market = with_returns(bars.where(F.col("ticker") == index)).select("date", F.col("simple_return").alias("market"))
-    excess = join_by_day(with_returns(bars), market, how="left").withColumn("excess", F.col("simple_return") - F.col("market"))
+    paired = join_by_day(with_returns(bars), market, how="left")
+    series = packed(paired.withColumn("excesses", F.col("simple_return") - F.col("market")), "excesses")
     dividends = notices.where((F.col("action_type") == "dividend") & (F.col("amount") > 0))
-    events = dividends.groupBy("ticker").agg(F.collect_set("ex_date").alias("ex_dates"))
+    ex_dates = dividends.groupBy("ticker").agg(F.collect_set("ex_date").alias("ex_dates"))
 
-    def first_bar(ex_date):
-        return F.coalesce(*[F.nullifzero(F.array_position("date", F.date_add(ex_date, wait))) for wait in range(max_wait_days + 1)])
+    def first_bar(ex_date: Column) -> Column:
+        positions = [F.array_position("date", F.date_add(ex_date, wait)) for wait in range(max_wait_days + 1)]
+        return F.get(F.array_remove(F.array(*positions), 0), 0).cast("int") - 1
 
-    def around(position):
-        offsets = F.sequence(F.lit(-reach), F.lit(reach))
-        return F.transform(offsets, lambda offset: F.get("excess", (position - 1 + offset).cast("int")))
+    def excesses_around(bar_0: Column) -> Column:
+        return F.transform(F.sequence(bar_0 - reach, bar_0 + reach), lambda bar: F.get("excesses", bar))
 
-    windows = packed(excess, "excess").join(events, "ticker").select(F.explode(F.transform(F.transform("ex_dates", first_bar), around)).alias("window"))
-    observed = windows.select(F.posexplode("window").alias("step", "excess")).where(F.col("excess").isNotNull())
-    observed = materialize(observed.select((F.col("step") - reach).alias("bar_offset"), "excess"))
+    windows = F.transform(F.transform("ex_dates", first_bar), excesses_around)
+    observed = materialize(
+        series.join(ex_dates, "ticker")
+        .select(F.explode(windows).alias("window"))
+        .select(F.posexplode("window").alias("step", "excess"))
+        .where(F.col("excess").isNotNull())
+    )
     return (
-        numbered(observed, ["bar_offset"], ["excess"])
-        .groupBy("bar_offset")
+        numbered(observed, ["step"], ["excess"])
+        .groupBy((F.col("step") - reach).alias("bar_offset"))
         .agg(
             F.count("*").alias("observations"),
             F.avg("excess").alias("mean_excess"),

@@ -8,19 +8,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.operators.ranking import top_per_key
-from barmart.operators.series import Block, by_day, calendar_of, flat_values, map_blocks, moving, return_series, sum_blocks
+from barmart.operators.series import Block, by_day, calendar_of, map_blocks, moving, return_series, sum_blocks
 from barmart.scratch import materialize
 from barmart.session import task_count
 
+# The most searchers, and the most members, of one cell that meet in one task.
+SHARD_TICKERS = 2048
+
 # The centres go to every executor, so their number is held to what fits in this many bytes.
 _CENTRE_BYTES = 64 * 2**20
 _TRAINING_PASSES = 2
-# The most searchers, and the most members, of one cell that meet in one task.
-SHARD_TICKERS = 2048
+_SHARD = ("cell", "searcher_shard", "member_shard")
 
 
 def similar_tickers(
@@ -33,40 +36,28 @@ def similar_tickers(
     series = materialize(moving(return_series(bars)))
     calendar, tickers = calendar_of(series), series.count()
     centres = _train_centres(series, calendar, tickers)
-    # Every cell has a member, so this many cells always hold enough other tickers.
-    probes = min(max(probes or tickers.bit_length(), neighbours + 1), len(centres))
+    # A ticker also finds itself. Every cell has a member, so this many cells always hold enough others.
+    wanted = neighbours + 1
+    probes = min(max(probes or tickers.bit_length(), wanted), len(centres))
     placed = materialize(_placed(series, calendar, centres, probes))
 
-    def search(shard: pa.Table) -> pa.Table:
-        searchers, members = (shard.filter(shard["is_member"].to_numpy() == side) for side in (False, True))
-        members = members.sort_by("ticker")
-        x, y = (flat_values(side["vector"]).reshape(-1, len(calendar)) for side in (searchers, members))
-        # Rounding lets equal vectors tie, so that the stable sort settles them by ticker.
-        best = np.argsort(-(x @ y.T).round(12), axis=1, kind="stable")[:, : neighbours + 1]
-        own, other = np.repeat(np.arange(len(x)), best.shape[1]), best.ravel()
-        cosines = (x[own] * y[other]).sum(axis=1).clip(-1, 1)
-        return pa.table({"ticker": searchers["ticker"].take(own), "neighbour": members["ticker"].take(other), "similarity": cosines})
-
-    shard = ("cell", "searcher_shard", "member_shard")
-    shards = _sharded(placed, neighbours + 1, shard_tickers).repartition(task_count(bars.sparkSession), *shard)
-    found = shards.groupBy(*shard).applyInArrow(search, "ticker string, neighbour string, similarity double")
+    shards = _sharded(placed, wanted, shard_tickers).repartition(task_count(bars.sparkSession), *_SHARD)
+    found = shards.groupBy(*_SHARD).applyInArrow(
+        lambda shard: _search(shard, len(calendar), wanted), "ticker string, neighbour string, similarity double"
+    )
     others = found.where(F.col("ticker") != F.col("neighbour"))
     ranked = top_per_key(others, ["ticker"], [F.desc("similarity"), "neighbour"], neighbours)
     return ranked.select("ticker", "neighbour", "place", "similarity")
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def _train_centres(series: DataFrame, calendar: np.ndarray, tickers: int) -> np.ndarray:
     """Unit vectors that each have at least one ticker nearest to them."""
     if tickers == 0:
         return np.empty((0, 0))
     cells = min(math.ceil(2 * math.sqrt(tickers)), _CENTRE_BYTES // (8 * len(calendar)))
     draw = F.pmod(F.xxhash64("ticker"), F.lit(tickers))
-    seeds = series.where(draw < 2 * cells + 16).orderBy(draw, "ticker").limit(cells)
-    centres = np.unique(_unit(by_day(seeds.toArrow(), calendar)), axis=0)
+    seeds = series.where(draw < 4 * cells).orderBy(draw, "ticker").limit(cells)
+    centres = _unit(by_day(seeds.toArrow(), calendar))
     for _ in range(_TRAINING_PASSES):
         sums = _cell_sums(series, calendar, centres)
         centres = _unit(sums[sums.any(axis=1)])
@@ -78,53 +69,83 @@ def _cell_sums(series: DataFrame, calendar: np.ndarray, centres: np.ndarray) ->
 
     def add_up(block: Block) -> np.ndarray:
         vectors, sums = _unit(by_day(block, calendar)), np.zeros(shared.value.shape)
-        np.add.at(sums, (vectors @ shared.value.T).argmax(axis=1), vectors)
+        np.add.at(sums, _nearness(vectors, shared.value).argmax(axis=1), vectors)
         return sums
 
     return sum_blocks(series, add_up, centres.shape)
 
 
 def _placed(series: DataFrame, calendar: np.ndarray, centres: np.ndarray, probes: int) -> DataFrame:
-    """Each ticker's unit ``vector`` and its nearest ``cells``. It is a member of the first."""
+    """Each ticker's unit ``vector``, as bytes, and its nearest ``cells``. It is a member of the first."""
     shared = series.sparkSession.sparkContext.broadcast(centres)
 
     def place(block: Block) -> dict:
         vectors = _unit(by_day(block, calendar))
-        nearest = np.argsort(-(vectors @ shared.value.T), axis=1, kind="stable")[:, :probes]
-        return {"ticker": block["ticker"], "vector": list(vectors), "cells": list(nearest)}
+        cells = _nearest(vectors, shared.value, probes)
+        return {"ticker": block["ticker"], "vector": [vector.tobytes() for vector in vectors], "cells": list(cells)}
 
-    return map_blocks(series, place, "ticker string, vector array<double>, cells array<bigint>")
+    return map_blocks(series, place, "ticker string, vector binary, cells array<bigint>")
 
 
-def _sharded(placed: DataFrame, twins_needed: int, shard_tickers: int) -> DataFrame:
+def _sharded(placed: DataFrame, wanted: int, shard_tickers: int) -> DataFrame:
     """Every searcher and member of a cell, repeated so that each pair of shards of the two meets once.
 
-    Of tickers with the very same vector only the lowest few can be anyone's neighbours, so a large group of
-    twins searches but is not searched.
+    Of tickers with the very same vector only the ``wanted`` lowest can be anyone's neighbours, so a large group
+    of twins searches but is not searched.
     """
-    members = top_per_key(placed, ["vector"], ["ticker"], twins_needed)
-    columns = ("ticker", "vector")
-    entries = members.select(*columns, F.get("cells", 0).alias("cell"), F.lit(True).alias("is_member")).unionByName(
-        placed.select(*columns, F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
+    members = top_per_key(placed, ["vector"], ["ticker"], wanted).select(
+        "ticker", "vector", F.get("cells", 0).alias("cell"), F.lit(True).alias("is_member")
     )
+    searchers = placed.select("ticker", "vector", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
     sizes = (
         placed.select(F.posexplode("cells").alias("choice", "cell"))
         .groupBy("cell")
         .agg(
-            F.ceil(F.count("*") / shard_tickers).alias("searcher_shards"),
-            F.greatest(F.ceil(F.count_if(F.col("choice") == 0) / shard_tickers), F.lit(1)).alias("member_shards"),
+            (F.floor(F.count("*") / shard_tickers) + 1).alias("searcher_shards"),
+            (F.floor(F.count_if(F.col("choice") == 0) / shard_tickers) + 1).alias("member_shards"),
         )
     )
 
-    def by_role(member, searcher):
+    def by_role(member: str, searcher: str) -> Column:
         return F.when(F.col("is_member"), F.col(member)).otherwise(F.col(searcher))
 
     # There is one row of sizes per centre, and the centres are bounded.
-    copies = entries.join(F.broadcast(sizes), "cell").withColumns(
+    entries = members.unionByName(searchers).join(F.broadcast(sizes), "cell")
+    copies = entries.withColumns(
         {
             "own": F.pmod(F.xxhash64("cell", "ticker"), by_role("member_shards", "searcher_shards")),
-            "other": F.explode(F.sequence(F.lit(0), by_role("searcher_shards", "member_shards") - 1)),
+            "other": each_below(by_role("searcher_shards", "member_shards")),
+        }
+    )
+    shards = {"searcher_shard": by_role("other", "own"), "member_shard": by_role("own", "other")}
+    return copies.withColumns(shards).select(*_SHARD, "is_member", "ticker", "vector")
+
+
+def _search(shard: pa.Table, days: int, wanted: int) -> pa.Table:
+    """The ``wanted`` nearest members of a shard for each of its searchers."""
+    is_member = shard["is_member"].to_numpy()
+    searchers, members = shard.filter(~is_member), shard.filter(is_member).sort_by("ticker")
+    queries, targets = (
+        np.frombuffer(b"".join(side["vector"].to_pylist())).reshape(-1, days) for side in (searchers, members)
+    )
+    best = _nearest(queries, targets, wanted)
+    return pa.table(
+        {
+            "ticker": searchers["ticker"].take(np.repeat(np.arange(len(queries)), best.shape[1])),
+            "neighbour": members["ticker"].take(best.ravel()),
+            "similarity": (queries[:, None] * targets[best]).sum(axis=2).clip(-1, 1).ravel(),
         }
     )
-    shard = [by_role("other", "own").alias("searcher_shard"), by_role("own", "other").alias("member_shard")]
-    return copies.select("cell", *shard, "is_member", *columns)
+
+
+def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-_nearness(queries, targets), axis=1, kind="stable")[:, :count]
+
+
+def _nearness(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Cosines, rounded so that equal targets tie and the earlier one wins."""
+    return (queries @ targets.T).round(12)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -5,68 +5,63 @@ matrix products. Nearly all industries are a single tile; a very large one sprea
 and forests keep only a spanning forest of each tile, so their pairs never leave the task.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.operators.graphs import spanning_forest
 from barmart.operators.joins import lookup_join
 from barmart.operators.series import MIN_RETURNS, by_day, return_series
 from barmart.scratch import materialize
 from barmart.session import task_count
 
-BLOCK_TICKERS = 512
+BLOCK_TICKERS = 1024
 
 # Correlations are compared in whole millionths, so that rounding noise decides nothing.
 _STRENGTH_UNITS = 1e6
 # Below this share of its sum of squares, a variance from sums has lost too many digits to be trusted.
 _TRUSTED_SHARE = 1e-4
 
-_PAIR = "industry_id bigint, ticker_a string, ticker_b string"
+_PAIRS = "industry_id bigint, ticker_a string, ticker_b string, common_days bigint, correlation double, strength int"
+_CLUSTERS = "ticker string, cluster_ticker string, cluster_size bigint"
 
 
 def peer_correlations(bars: DataFrame, listings: DataFrame, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
-    """Pearson's correlation of capped returns for the pairs of an industry with enough common days."""
-
-    def correlate(rows: pa.Table) -> pa.Table:
-        tile = _Tile(rows)
-        a, b = np.nonzero(np.triu(~np.isnan(tile.correlation)))
-        return pa.table(tile.pairs(a, b) | {"common_days": tile.common_days[a, b], "correlation": tile.correlation[a, b]})
+    """Pearson's correlation of capped returns for the pairs of an industry with enough common days.
 
-    tiles = _tiles(bars, _members(listings, block_tickers))
-    return tiles.applyInArrow(correlate, f"{_PAIR}, common_days bigint, correlation double")
+    The result grows with the square of an industry's size, so it is meant for peer groups, not whole markets.
+    """
+    peers, _ = _peer_series(bars, listings, block_tickers)
+    return _per_tile(peers, _Tile.all_pairs, _PAIRS).drop("strength")
 
 
 def correlation_forest(bars: DataFrame, listings: DataFrame, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
     """The backbone of each industry: the strongest correlations that connect its tickers without a cycle."""
-    members = _members(listings, block_tickers)
-    whole, split = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
-    forest = _tile_forests(bars, whole, -1.0)
-    if not split.isEmpty():
-        forest = forest.unionByName(_merged(_tile_forests(bars, split, -1.0))[0])
-    return forest.drop("strength")
+    peers, any_split = _peer_series(bars, listings, block_tickers)
+    forest = _per_tile(peers.where(F.col("blocks") == 1), lambda tile: tile.forest(-1.0), _PAIRS)
+    if any_split:
+        forest = forest.unionByName(_across_tiles(peers, -1.0)[0])
+    return forest.drop("common_days", "strength")
 
 
 def correlation_clusters(
     bars: DataFrame, listings: DataFrame, min_correlation: float = 0.5, block_tickers: int = BLOCK_TICKERS
 ) -> DataFrame:
     """Groups of industry peers linked by chains of strong correlations, each named by its lowest ticker."""
-
-    def label(rows: pa.Table) -> pa.Table:
-        tile = _Tile(rows)
-        _, roots = tile.forest(min_correlation)
-        return pa.table({"ticker": tile.tickers, "cluster_ticker": tile.tickers.take(roots), "cluster_size": np.bincount(roots)[roots]})
-
-    members = _members(listings, block_tickers)
-    whole, split = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
-    labels = _tiles(bars, whole).applyInArrow(label, "ticker string, cluster_ticker string, cluster_size bigint")
-    if not split.isEmpty():
-        components = _merged(_tile_forests(bars, split, min_correlation))[1].withColumnRenamed("node", "ticker")
-        names = components.groupBy("component").agg(F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size"))
-        labels = labels.unionByName(lookup_join(components, names, "component").drop("component"))
+    peers, any_split = _peer_series(bars, listings, block_tickers)
+    clusters = _per_tile(peers.where(F.col("blocks") == 1), lambda tile: tile.clusters(min_correlation), _CLUSTERS)
+    if any_split:
+        _, components = _across_tiles(peers, min_correlation)
+        names = components.groupBy("component").agg(
+            F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
+        )
+        clusters = clusters.unionByName(lookup_join(components, names, "component").drop("component"))
     listed = listings.where(F.col("industry_id").isNotNull())
-    return listed.join(labels, "ticker", "left").select(
+    return listed.join(clusters, "ticker", "left").select(
         "ticker",
         "industry_id",
         F.coalesce("cluster_ticker", "ticker").alias("cluster_ticker"),
@@ -74,36 +69,36 @@ def correlation_clusters(
     )
 
 
-def _members(listings: DataFrame, block_tickers: int) -> DataFrame:
-    """Each ticker of an industry with its ``block``, out of that industry's ``blocks``."""
+def _peer_series(bars: DataFrame, listings: DataFrame, block_tickers: int) -> tuple[DataFrame, bool]:
+    """The varying return series with their industry and its number of ``blocks``, and whether any has several."""
+    series = return_series(bars).where(F.array_min("returns") < F.array_max("returns"))
     listed = listings.where(F.col("industry_id").isNotNull()).select("industry_id", "ticker")
     sizes = listed.groupBy("industry_id").agg(F.ceil(F.count("*") / block_tickers).cast("int").alias("blocks"))
-    members = lookup_join(listed, sizes.where(F.col("blocks") > 1), "industry_id", "left").fillna(1, ["blocks"])
-    return members.withColumn("block", F.pmod(F.hash("ticker"), F.col("blocks")))
+    split = sizes.where(F.col("blocks") > 1)
+    if split.isEmpty():
+        return series.join(listed, "ticker").withColumn("blocks", F.lit(1)), False
+    sized = lookup_join(listed, split, "industry_id", "left").fillna(1, ["blocks"])
+    return materialize(series.join(sized, "ticker")), True
 
 
-def _tiles(bars: DataFrame, members: DataFrame) -> GroupedData:
-    series = return_series(bars).where(F.array_min("returns") < F.array_max("returns"))
-    copies = series.join(members, "ticker").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _per_tile(peers: DataFrame, compute: Callable[["_Tile"], pa.Table], schema: str) -> DataFrame:
+    blocks = F.col("blocks")
+    copies = peers.withColumns({"block": F.pmod(F.hash("ticker"), blocks), "partner": each_below(blocks)})
     copies = copies.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
     tile = ("industry_id", "left", "right")
-    return copies.drop("blocks", "partner").repartition(task_count(bars.sparkSession), *tile).groupBy(*tile)
-
+    tiles = copies.repartition(task_count(peers.sparkSession), *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda rows: compute(_Tile(rows)), schema)
 
-def _tile_forests(bars: DataFrame, members: DataFrame, min_correlation: float) -> DataFrame:
-    def prune(rows: pa.Table) -> pa.Table:
-        tile = _Tile(rows)
-        (a, b), _ = tile.forest(min_correlation)
-        return pa.table(tile.pairs(a, b) | {"correlation": tile.correlation[a, b], "strength": tile.strength[a, b]})
 
-    return _tiles(bars, members).applyInArrow(prune, f"{_PAIR}, correlation double, strength double")
+def _across_tiles(peers: DataFrame, min_correlation: float) -> tuple[DataFrame, DataFrame]:
+    """The forest and components of the split industries.
 
-
-def _merged(tile_forests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An edge that its own tile's forest rejects closes a cycle of stronger ones, so none is missed here."""
-    edges = tile_forests.withColumnsRenamed({"ticker_a": "a", "ticker_b": "b"})
+    An edge that its own tile's forest rejects closes a cycle of stronger ones, so only those forests are merged.
+    """
+    candidates = _per_tile(peers.where(F.col("blocks") > 1), lambda tile: tile.forest(min_correlation), _PAIRS)
+    edges = candidates.withColumnsRenamed({"ticker_a": "a", "ticker_b": "b"})
     forest, components = spanning_forest(edges, [F.desc("strength"), "a", "b"])
-    return forest.withColumnsRenamed({"a": "ticker_a", "b": "ticker_b"}), components
+    return forest.toDF(*candidates.columns), components.withColumnRenamed("node", "ticker")
 
 
 class _Tile:
@@ -112,52 +107,77 @@ class _Tile:
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by("ticker")
         self.tickers, self.industries = rows["ticker"], rows["industry_id"]
-        returns = by_day(rows, absent=np.nan)
-        left, right = (np.flatnonzero(rows["block"].to_numpy() == rows[side].to_numpy()) for side in ("left", "right"))
-        self.common_days = np.zeros((rows.num_rows,) * 2, dtype=np.int64)
-        self.correlation = np.full((rows.num_rows,) * 2, np.nan)
-        parts = _correlate(returns[left], returns[right])
-        for matrix, part in zip((self.common_days, self.correlation), parts, strict=True):
+        returns, blocks = by_day(rows, absent=np.nan), rows["block"].to_numpy()
+        left, right = (np.flatnonzero(blocks == rows[side].to_numpy()) for side in ("left", "right"))
+
+        def symmetric(part: np.ndarray) -> np.ndarray:
+            matrix = np.full((rows.num_rows, rows.num_rows), np.nan)
             matrix[np.ix_(left, right)], matrix[np.ix_(right, left)] = part, part.T
-        np.fill_diagonal(self.correlation, np.nan)
+            return matrix
+
+        self.common_days, self.correlation = map(symmetric, _correlate(returns[left], returns[right]))
         self.strength = np.trunc(self.correlation * _STRENGTH_UNITS + np.copysign(0.5, self.correlation))
 
-    def pairs(self, a: np.ndarray, b: np.ndarray) -> dict:
-        """The key columns for the given pairs of positions."""
-        return {"industry_id": self.industries.take(a), "ticker_a": self.tickers.take(a), "ticker_b": self.tickers.take(b)}
+    def all_pairs(self) -> pa.Table:
+        """The pairs that have a correlation."""
+        return self._pair_rows(*self._edges(-1.0))
+
+    def forest(self, min_correlation: float) -> pa.Table:
+        """The strongest pairs that connect the tickers without a cycle."""
+        a, b, _ = self._span(min_correlation)
+        return self._pair_rows(a, b)
+
+    def clusters(self, min_correlation: float) -> pa.Table:
+        """Each ticker with the lowest ticker of its tree, and the tree's size."""
+        _, _, roots = self._span(min_correlation)
+        sizes = np.bincount(roots)[roots]
+        return pa.table({"ticker": self.tickers, "cluster_ticker": self.tickers.take(roots), "cluster_size": sizes})
+
+    def _edges(self, min_correlation: float) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(np.triu(self.strength >= round(min_correlation * _STRENGTH_UNITS), 1))
 
-    def forest(self, min_correlation: float) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    def _span(self, min_correlation: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Prim's method. Returns the two ends of the chosen edges, and the lowest member of each one's tree."""
-        size = len(self.tickers)
-        a, b = np.nonzero(np.triu(self.strength >= round(min_correlation * _STRENGTH_UNITS)))
+        a, b = self._edges(min_correlation)
         by_rank = np.argsort(-self.strength[a, b], kind="stable")
-        a, b, no_edge = a[by_rank], b[by_rank], len(a)
+        a, b = a[by_rank], b[by_rank]
+        size, no_edge = len(self.tickers), len(a)
         rank = np.full((size, size), no_edge)
         rank[a, b] = rank[b, a] = np.arange(no_edge)
 
-        roots, nearest, chosen = np.full(size, -1), np.full(size, no_edge), []
+        roots, best_edge, chosen = np.full(size, -1), np.full(size, no_edge), []
         for _ in range(size):
-            node = np.where(roots < 0, nearest, no_edge + 1).argmin()
-            if (edge := nearest[node]) == no_edge:
+            node = np.where(roots < 0, best_edge, no_edge + 1).argmin()
+            if (edge := best_edge[node]) == no_edge:
                 roots[node] = node
             else:
                 roots[node] = max(roots[a[edge]], roots[b[edge]])
                 chosen.append(edge)
-            nearest = np.minimum(nearest, rank[node])
-        return (a[chosen], b[chosen]), roots
+            best_edge = np.minimum(best_edge, rank[node])
+        return a[chosen], b[chosen], roots
+
+    def _pair_rows(self, a: np.ndarray, b: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
+                "industry_id": self.industries.take(a),
+                "ticker_a": self.tickers.take(a),
+                "ticker_b": self.tickers.take(b),
+                "common_days": self.common_days[a, b].astype(np.int64),
+                "correlation": self.correlation[a, b],
+                "strength": self.strength[a, b].astype(np.int32),
+            }
+        )
 
 
 def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Common days and correlation of each row of ``left`` with each of ``right``; NaN marks what is absent."""
-    (x, has_x), (y, has_y) = (
-        (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)), (~np.isnan(side)).astype(float))
-        for side in (left, right)
-    )
+    (x, has_x), (y, has_y) = _centred(left), _centred(right)
     days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
     squares_x, squares_y = x**2 @ has_y.T, has_x @ y.T**2
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
         correlation = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
+
     enough = days >= MIN_RETURNS
     doubtful = (spread_x <= _TRUSTED_SHARE * squares_x) | (spread_y <= _TRUSTED_SHARE * squares_y)
     for row, column in zip(*np.nonzero(enough & doubtful), strict=True):
@@ -165,3 +185,8 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
         pair = pair[:, ~np.isnan(pair).any(axis=0)]
         correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
     return days, np.where(enough, correlation.clip(-1, 1), np.nan)
+
+
+def _centred(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The returns less their ticker's mean, with zero where absent, and ones that mark where they are present."""
+    return np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True)), (~np.isnan(returns)).astype(float)

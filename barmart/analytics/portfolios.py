@@ -1,144 +1,30 @@
-"""Watchlists as portfolios."""
+"""Watchlists as equal-weight portfolios."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.operators.bars import with_returns
-from barmart.operators.joins import lookup_join, salted_join
-from barmart.operators.series import as_cells, by_day, calendar_of, from_cells, moving, packed, return_series
-from barmart.scratch import materialize
-from barmart.session import task_count
+from barmart.operators.joins import salted_join
+from barmart.operators.series import packed
 
-# The most members whose returns one task holds at a time.
-CHUNK_MEMBERS = 1024
 
-_NEWTON_STEPS = 500
-_TOLERANCE = 1e-11
-_SOLVER_STATE = (
-    "watchlist_id bigint, chunks int, trial array<double>, best array<double>, best_value double, solved boolean"
-)
+def members_of(watchlists: DataFrame) -> DataFrame:
+    """Each watchlist's distinct tickers."""
+    return watchlists.select("watchlist_id", "ticker").distinct()
 
 
 def equal_weight_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each watchlist's mean member return per day, and an index of it that starts from 100."""
+    """Each watchlist's mean member return per day, and an index of it that starts from 100.
+
+    Members are joined to one packed row per ticker, so the join cannot multiply rows, and a ticker that nearly
+    every watchlist holds is salted.
+    """
     series = packed(with_returns(bars).where(F.col("simple_return").isNotNull()), "simple_return")
-    holdings = salted_join(_members(watchlists), series, "ticker")
     days = (
-        holdings.select("watchlist_id", F.inline(F.arrays_zip("date", "simple_return")))
+        salted_join(members_of(watchlists), series, "ticker")
+        .select("watchlist_id", F.inline(F.arrays_zip("date", "simple_return")))
         .groupBy("watchlist_id", "date")
         .agg(F.count("*").alias("members"), F.avg("simple_return").alias("portfolio_return"))
     )
-    so_far = Window.partitionBy("watchlist_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("watchlist_id").orderBy("date")
     return days.withColumn("index_level", 100 * F.product(1 + F.col("portfolio_return")).over(so_far))
-
-
-def risk_parity_weights(bars: DataFrame, watchlists: DataFrame, chunk_members: int = CHUNK_MEMBERS) -> DataFrame:
-    """The weights at which every member of a watchlist adds the same share of its risk.
-
-    Risk is measured by sums of products of capped returns, with those between different members halved,
-    which makes the solution unique. With each member's returns scaled to a unit vector ``x``, the task is to
-    find exposures with ``z * (z + x . y) = 1``, where ``y`` is the sum of ``z * x``: the portfolio's returns.
-    A watchlist of up to ``chunk_members`` is solved in one task, a longer one by all tasks together.
-    """
-    members = _members(watchlists)
-    series = moving(return_series(bars))
-    sizes = members.groupBy("watchlist_id").agg(F.ceil(F.count("*") / chunk_members).cast("int").alias("chunks"))
-    long_lists = sizes.where(F.col("chunks") > 1)
-    if long_lists.isEmpty():
-        return _solve_short(salted_join(members, series, "ticker"))
-    members = lookup_join(members, long_lists, "watchlist_id", "left")
-    holdings = materialize(salted_join(members, series, "ticker"))
-    is_short = F.col("chunks").isNull()
-    return _solve_short(holdings.where(is_short)).unionByName(_solve_long(holdings.where(~is_short)))
-
-
-def _members(watchlists: DataFrame) -> DataFrame:
-    return watchlists.select("watchlist_id", "ticker").distinct()
-
-
-def _unit_returns(members: pa.Table, calendar: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    returns = by_day(members, calendar)
-    norms = np.linalg.norm(returns, axis=1)
-    return returns / norms[:, None], norms
-
-
-def _solve_short(holdings: DataFrame) -> DataFrame:
-    """Damped Newton steps on the exposures (Spinu, 2013)."""
-
-    def solve(members: pa.Table) -> pa.Table:
-        units, norms = _unit_returns(members)
-        risk = units @ units.T + np.eye(len(units))
-        exposures = np.full(len(units), np.sqrt(len(units) / risk.sum()))
-        for _ in range(_NEWTON_STEPS):
-            step = np.linalg.solve(risk + np.diag(exposures**-2), risk @ exposures - 1 / exposures)
-            size = np.abs(step / exposures).max()
-            exposures -= step / (1 + size)
-            if size < _TOLERANCE:
-                weights = exposures / norms
-                return members.select(["watchlist_id", "ticker"]).append_column("weight", [weights / weights.sum()])
-        raise ArithmeticError(f"The weights of watchlist {members['watchlist_id'][0]} did not converge.")
-
-    lists = holdings.repartition(task_count(holdings.sparkSession), "watchlist_id").groupBy("watchlist_id")
-    return lists.applyInArrow(solve, "watchlist_id bigint, ticker string, weight double")
-
-
-def _solve_long(holdings: DataFrame) -> DataFrame:
-    """Newton steps on the portfolio's returns, from which each member's exposure follows in closed form.
-
-    The unknown is then as long as the calendar, whatever the number of members, and its objective, gradient
-    and Hessian are sums over chunks of members.
-    """
-    calendar = calendar_of(holdings)
-    shape = (len(calendar) + 2, len(calendar))
-    chunks = holdings.withColumn("chunk", F.pmod(F.hash("ticker"), F.col("chunks"))).groupBy("watchlist_id", "chunk")
-
-    def with_chunks(states: DataFrame, compute, schema: str) -> DataFrame:
-        copies = states.select("watchlist_id", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "trial")
-        return chunks.cogroup(copies.groupBy("watchlist_id", "chunk")).applyInArrow(compute, schema)
-
-    def exposures_at(members: pa.Table, state: pa.Table) -> tuple[np.ndarray, ...]:
-        units, norms = _unit_returns(members, calendar)
-        return units, norms, np.exp(-np.arcsinh(units @ np.array(state["trial"][0].as_py()) / 2))
-
-    def chunk_sums(key: tuple, members: pa.Table, state: pa.Table) -> pa.Table:
-        sums = np.zeros(shape)
-        if state.num_rows:
-            units, _, z = exposures_at(members, state)
-            sums[0, 0], sums[1], sums[2:] = (np.log(z) + z**2 / 2).sum(), z @ units, units.T * (z**2 / (1 + z**2)) @ units
-        cells = as_cells(sums)
-        return cells.append_column("watchlist_id", pa.repeat(key[0], cells.num_rows))
-
-    def newton_step(cells: pa.Table, states: pa.Table) -> pa.Table:
-        (state,) = states.to_pylist()
-        return states if state["solved"] else pa.Table.from_pylist([_advance(state, from_cells(cells, shape))], states.schema)
-
-    def chunk_weights(members: pa.Table, state: pa.Table) -> pa.Table:
-        _, norms, z = exposures_at(members, state)
-        return members.select(["watchlist_id", "ticker"]).append_column("weight", [z / norms])
-
-    origin = F.array_repeat(F.lit(0.0), len(calendar))
-    start = {"trial": origin, "best": origin, "best_value": F.lit(float("inf")), "solved": F.lit(False)}
-    states = materialize(holdings.select("watchlist_id", "chunks").distinct().withColumns(start))
-    for _ in range(_NEWTON_STEPS):
-        if (unsolved := states.where(~F.col("solved"))).isEmpty():
-            weights = materialize(with_chunks(states, chunk_weights, "watchlist_id bigint, ticker string, weight double"))
-            totals = weights.groupBy("watchlist_id").agg(F.sum("weight").alias("total"))
-            weights = lookup_join(weights, totals, "watchlist_id")
-            return weights.select("watchlist_id", "ticker", (F.col("weight") / F.col("total")).alias("weight"))
-        cells = with_chunks(unsolved, chunk_sums, "cell bigint, value double, watchlist_id bigint")
-        sums = cells.groupBy("watchlist_id", "cell").agg(F.sum("value").alias("value")).groupBy("watchlist_id")
-        states = materialize(sums.cogroup(states.groupBy("watchlist_id")).applyInArrow(newton_step, _SOLVER_STATE))
-    raise ArithmeticError("The weights of the long watchlists did not converge.")
-
-
-def _advance(state: dict, sums: np.ndarray) -> dict:
-    """Take a Newton step from the trial point, or go halfway back if it was worse than the best one."""
-    trial = np.array(state["trial"])
-    value = trial @ trial / 2 + sums[0, 0]
-    if value - state["best_value"] > _TOLERANCE * (1 + trial @ trial):
-        return state | {"trial": (trial + state["best"]) / 2}
-    step = np.linalg.solve(np.eye(len(trial)) + sums[2:], trial - sums[1])
-    solved = bool(np.linalg.norm(step) <= _TOLERANCE * (1 + np.linalg.norm(trial)))
-    return state | {"trial": trial - step, "best": trial, "best_value": value, "solved": solved}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.functions.measures import daily_return
 from barmart.functions.windows import previous, so_far
 from barmart.operators.joins import join_by_day
@@ -99,17 +100,17 @@ def adjusted_prices(bars: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def forward_filled(bars: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per ticker and session from its first bar to its last, with closes carried over the gaps.
+def carried_forward(bars: DataFrame) -> DataFrame:
+    """Repeat each bar on every calendar day until its ticker's next one. Its own date becomes ``source_date``."""
+    spans = bars.withColumn("_days", F.coalesce(F.datediff(previous("date", -1), "date"), F.lit(1)))
+    days = spans.withColumns({"source_date": F.col("date"), "_age": each_below(F.col("_days"))})
+    return days.withColumn("date", F.date_add("source_date", "_age")).drop("_days", "_age")
 
-    Each bar covers the days up to the next one, so there is no grid of tickers by sessions to join against.
-    """
-    days_covered = F.coalesce(F.datediff(previous("date", -1), "date"), F.lit(1))
-    spans = bars.select("ticker", F.col("date").alias("source_date"), "close", "volume", days_covered.alias("days"))
-    days = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-    days = days.withColumn("date", F.date_add("source_date", "age"))
-    is_filled = F.col("age") > 0
-    return join_by_day(days, sessions.select("date"), how="left_semi").select(
+
+def forward_filled(bars: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per ticker and session from its first bar to its last, with closes carried over the gaps."""
+    is_filled = F.col("source_date") < F.col("date")
+    return join_by_day(carried_forward(bars), sessions.select("date"), how="left_semi").select(
         *BAR_KEY,
         "source_date",
         "close",

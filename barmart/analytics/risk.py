@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.analytics.prices import carried_forward
+from barmart.functions.arrays import array_sum
 from barmart.functions.measures import SESSIONS_PER_YEAR
 from barmart.functions.rounding import round_half_away
 from barmart.functions.windows import previous, so_far
@@ -27,10 +29,11 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
     depth = round_half_away(F.col("drawdown"), 10)
     trough = F.when(F.col("drawdown") > 0, F.struct((-depth).alias("rank"), "date", "drawdown"))
     episodes = falls.groupBy("ticker", "peak_date").agg(F.min(trough).alias("trough"))
-    episodes = episodes.withColumn("recovery_date", F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date")))
+    next_peak = F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date"))
     deepest = F.min_by(F.struct("trough", "peak_date", "recovery_date"), "trough")
     return (
-        episodes.groupBy("ticker")
+        episodes.withColumn("recovery_date", next_peak)
+        .groupBy("ticker")
         .agg(deepest.alias("deepest"))
         .select(
             "ticker",
@@ -57,7 +60,7 @@ def risk_profiles(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     )
     tails = years.withColumn("tail", F.slice("ascending", 1, F.ceil(F.col("observations") / _TAIL_ONE_IN).cast("int")))
     value_at_risk = 0.0 - F.array_max("tail")
-    shortfall = F.aggregate("tail", F.lit(0.0), lambda loss, value: loss - value) / F.array_size("tail")
+    shortfall = 0.0 - array_sum("tail") / F.array_size("tail")
     measures = {
         "sharpe": F.try_divide("annual_return", "volatility"),
         "var_95": value_at_risk,
@@ -74,12 +77,10 @@ def benchmark_betas(bars: DataFrame, index: str = MARKET_INDEX, min_returns: int
     """
     index_bars = bars.where(F.col("ticker") == index)
     last_bar = index_bars.agg(F.max(F.struct("date", "close"))).scalar()
-    spans = index_bars.withColumn("days", F.coalesce(F.datediff(previous("date", -1), "date"), F.lit(1)))
-    levels = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
-        F.date_add("date", "age").alias("date"), F.col("close").alias("level")
-    )
+    levels = carried_forward(index_bars).select("date", F.col("close").alias("level"))
     level = F.coalesce("level", F.when(F.col("date") > last_bar.date, last_bar.close))
-    paired = with_returns(join_by_day(bars.where(F.col("ticker") != index), levels, how="left").withColumn("level", level))
+    others = join_by_day(bars.where(F.col("ticker") != index), levels, how="left")
+    paired = with_returns(others.withColumn("level", level))
     paired = paired.withColumn("market", F.col("level") / previous("level") - 1).where(F.col("market").isNotNull())
 
     covariance = F.covar_pop("simple_return", "market")

@@ -13,22 +13,29 @@ from barmart.session import task_count
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# A KLL sketch of this size errs by under 0.03% in rank 99 times in 100, and takes about 300 KB.
+_QUANTILE_DETAIL = 12_000
 # A distinct count keeps 2 ** 14 hashes: 128 KB, for a standard error of 0.8%.
 _LOG_HASHES = 14
 # A frequent-items sketch overcounts by at most this many times the rows per counter.
 _OVERCOUNT = 3.5
 
 
-def return_quantiles(
-    facts: DataFrame, listings: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.00025
-) -> DataFrame:
-    """Percentiles of ``daily_return`` per sector and for ``all``, off by at most ``rank_error`` in rank."""
-    returns = with_sector(facts.select("ticker", "daily_return").dropna(subset="daily_return"), listings)
-    grouped = _in_few_tasks(returns).withColumn("sector", F.explode(F.array("sector", F.lit("all"))))
-    estimates = F.percentile_approx("daily_return", [pct / 100 for pct in percentiles], math.ceil(1 / rank_error))
-    sectors = grouped.groupBy("sector").agg(F.count("*").alias("observations"), estimates.alias("estimate"))
-    pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "estimate")
-    return sectors.select("sector", "observations", F.inline(pairs)).select("sector", "pct", "observations", "estimate")
+def return_quantiles(facts: DataFrame, listings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of ``daily_return`` per sector, and for ``all`` from the sectors' merged sketches."""
+    returns = with_sector(facts.select("ticker", "daily_return").where(F.col("daily_return").isNotNull()), listings)
+    sectors = _in_few_tasks(returns).groupBy("sector").agg(
+        F.kll_sketch_agg_double("daily_return", _QUANTILE_DETAIL).alias("sketch")
+    )
+    merged = (
+        sectors.withColumn("sector", F.explode(F.array_distinct(F.array("sector", F.lit("all")))))
+        .groupBy("sector")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_DETAIL).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), estimates.alias("estimate"))
+    estimated = merged.select("sector", F.kll_sketch_get_n_double("sketch").alias("observations"), F.inline(pairs))
+    return estimated.select("sector", "pct", "observations", "estimate")
 
 
 def monthly_sketches(deliveries: DataFrame) -> DataFrame:

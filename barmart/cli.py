@@ -18,7 +18,7 @@ from barmart.jobs.merge import MergedFacts, backfill
 from barmart.jobs.process import process
 from barmart.jobs.quarantine import quarantine_bars, quarantine_files
 from barmart.jobs.refresh import Refresh
-from barmart.jobs.upkeep import compact, retire_snapshots
+from barmart.jobs.upkeep import ROWS_PER_FILE, compact, retire_snapshots
 from barmart.jobs.weekday import WeekdayRefresh
 from barmart.operators.bars import normalize
 from barmart.operators.checks import Check, sql_check
@@ -49,6 +49,21 @@ _STREAMS = {
     "outages": (monitors.start_outage_watch, ["provider_replies"]),
 }
 
+_POSITIONALS = {
+    "landing": "folder of CSV snapshots",
+    "log": "folder of the CSV run log",
+    "store": "folder of the processed Parquet store",
+    "namespace": "catalog namespace of the warehouse tables",
+    "home": "folder for the job's output and progress",
+    "run_id": "name of the run; give it again to resume the run",
+    "load_id": "name of the load; a load is applied only once",
+    "lines": "Parquet table of landed snapshot lines",
+    "deliveries": "Parquet table of delivered bars",
+    "trading_days": "Parquet table of the market's sessions",
+    "table": "folder of a table that this library has written, or is to write",
+    "output": "folder for the result",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
@@ -145,7 +160,7 @@ def _retire_snapshots(spark: SparkSession, options: Options) -> dict:
 
 def _compact(spark: SparkSession, options: Options) -> dict:
     """Rewrite the processed store into sorted monthly files."""
-    return {"rows": compact(read_store(spark, options.store), options.output, options.target_file_size)}
+    return {"rows": compact(read_store(spark, options.store), options.output, options.rows_per_file)}
 
 
 def _superseded(spark: SparkSession, options: Options) -> list[str]:
@@ -160,7 +175,7 @@ def _stream(spark: SparkSession, options: Options) -> dict:
         raise SystemExit(f"Give one --inbox for each of {tables}, and --listings for the alerts only.")
     sources = [stream_table_at(spark, inbox, name) for inbox, name in zip(options.inbox, tables, strict=True)]
     if options.listings:
-        sources.append(read_table_at(spark, options.listings, "listings"))
+        sources.insert(0, read_table_at(spark, options.listings, "listings"))
     query = start(*sources, options.home, options.interval)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
@@ -214,10 +229,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for name in positionals:
-            added.add_argument(name)
+        for positional in positionals:
+            added.add_argument(positional, help=_POSITIONALS[positional])
         if "namespace" in positionals:
             added.add_argument("--location", help="folder of the namespace, if it is not the catalog's default")
         return added
@@ -242,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_quarantine_files, "landing", "output")
     command(_quarantine_bars, "deliveries", "trading_days", "output")
     command(_retire_snapshots, "lines", "output")
-    command(_compact, "store", "output").add_argument("--target-file-size", default="256m")
+    command(_compact, "store", "output").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     command(_superseded, "table")
 
     stream = command(_stream)

@@ -46,9 +46,3 @@ def month_label(day: Column) -> Column:
 def or_unknown(label: Column | str) -> Column:
     """``label``, or ``unknown`` where it is null."""
     return F.coalesce(label, F.lit(UNKNOWN))
-
-
-def array_median(values: Column) -> Column:
-    """The exact median of a sorted array; an even length takes the mean of the middle two."""
-    size = F.array_size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.functions.rules import has_key, is_priced
 from barmart.operators.joins import join_for
 from barmart.operators.ranking import latest_per_key
@@ -75,9 +76,8 @@ def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
     ranges = materialize(newest_file_ranges(lines))
     join = join_for(ranges)
     spans = ranges.select("ticker", "from_date", "to_date")
-    covered_day = F.date_from_unix_date(F.col("day")).alias("date")
-    covered = spans.withColumn("day", F.explode(F.sequence(F.unix_date("from_date"), F.unix_date("to_date"))))
-    partitions = target.partitions_of(covered.select("ticker", covered_day))
+    covered = spans.withColumn("offset", each_below(F.datediff("to_date", "from_date") + 1))
+    partitions = target.partitions_of(covered.withColumn("date", F.date_add("from_date", "offset")))
 
     file = F.struct("snapshot_date", "file_path")
     patch = join(lines.where(has_key()), ranges.select("ticker", file.alias("newest")), "ticker", "inner")

@@ -1,5 +1,7 @@
 """Keeping storage in shape: retiring superseded snapshots and compacting small files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from barmart.operators.bars import normalize
 from barmart.operators.joins import lookup_join
 from barmart.operators.snapshots import retention_verdicts
 from barmart.schemas import BAR_KEY
-from barmart.session import scoped_settings
+from barmart.session import task_count
 from barmart.sources.versioned import VersionedTable, publish
 
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 5_000_000
+
 
 def retire_snapshots(lines: DataFrame, folder: str) -> DataFrame:
     """Copy the files that still hold a newest line to a new landing area, and return every file's verdict.
@@ -26,20 +31,29 @@ def retire_snapshots(lines: DataFrame, folder: str) -> DataFrame:
     return verdicts
 
 
-def compact(bars: DataFrame, folder: str, target_file_size: str = "256m") -> int:
+def compact(bars: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Rewrite ``bars`` to one folder per month, in files sorted by ticker and date. Returns the row count.
 
-    A month is one file until it outgrows ``target_file_size``; then adaptive execution splits it among as
-    many tasks and files as it needs. The new store takes over only if it holds as many rows as ``bars``.
+    A month of up to ``rows_per_file`` becomes exactly one file. A larger one is cut into sorted ranges of about
+    that size, so that a search for one ticker can skip most of them. The new store takes over only if it holds
+    as many rows as ``bars``.
     """
     spark = bars.sparkSession
     monthly = bars.withColumn("month", month_label(F.col("date")))
-    files = monthly.hint("rebalance", "month").sortWithinPartitions("month", *BAR_KEY)
-    sizing = {"spark.sql.adaptive.enabled": True, "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_size}
+    month_rows = dict(monthly.groupBy("month").count().collect())
+    expected = sum(month_rows.values())
+
+    if large := [month for month, rows in month_rows.items() if rows > rows_per_file]:
+        # The input partition breaks ties, so that even the copies of one bar can be shared among files.
+        within_month = F.when(F.col("month").isin(large), F.struct(*BAR_KEY, F.spark_partition_id()))
+        placed = monthly.withColumn("_place", within_month)
+        files = placed.repartitionByRange(math.ceil(expected / rows_per_file), "month", "_place").drop("_place")
+    else:
+        files = monthly.repartition(task_count(spark), "month")
+
     with VersionedTable(spark, folder).new_version(monthly.schema) as version:
-        with scoped_settings(spark, sizing):
-            files.write.partitionBy("month").parquet(version)
-        expected, written = bars.count(), spark.read.schema(monthly.schema).parquet(version).count()
+        files.sortWithinPartitions("month", *BAR_KEY).write.partitionBy("month").parquet(version)
+        written = spark.read.schema(monthly.schema).parquet(version).count()
         if written != expected:
             raise RuntimeError(f"Compaction wrote {written} of {expected} rows; the store was not replaced.")
     return written

@@ -47,7 +47,7 @@ def print_examples(deliveries: DataFrame) -> DataFrame:
         (round_half_away(F.abs(close / F.col("last_close") - 1), 6) > CORRECTION_SIZE).alias("corrected"),
         _flag((close > F.col("high")) | (close < F.col("low"))).alias("outside_range"),
         _flag((close == F.col("high")) | (close == F.col("low"))).alias("at_range_edge"),
-        F.log1p(distance / scale).alias("surprise"),
+        round_half_away(F.log1p(distance / scale), 2).alias("surprise"),
     )
     return examples.withColumn("surprise_at_edge", F.col("surprise") * F.col("at_range_edge"))
 
@@ -60,8 +60,10 @@ def score_prints(examples: DataFrame, model: LinearModel) -> DataFrame:
 def train_bad_print_classifier(deliveries: DataFrame, held_out_from: date, folder: str) -> tuple[DataFrame, dict]:
     """Fit on the dates before ``held_out_from`` and save the model. Returns the later scores and their quality."""
     examples = materialize(print_examples(deliveries))
-    # The small penalty keeps the weights finite when the features separate the classes completely.
-    model = fit_logistic(examples.where(F.col("date") < held_out_from), FEATURES, "corrected", penalty=1e-4)
+    # The features take few distinct values, so the fit runs on their counts and not on the examples. Its small
+    # penalty keeps the weights finite when the features separate the classes completely.
+    counts = materialize(examples.where(F.col("date") < held_out_from).groupBy(*FEATURES, "corrected").count())
+    model = fit_logistic(counts, FEATURES, "corrected", copies="count", penalty=1e-5, tolerance=1e-5)
     scores = score_prints(examples.where(F.col("date") >= held_out_from), model)
     report = roc_summary(scores, "score", "corrected")
     model.save(deliveries.sparkSession, folder, report)
@@ -78,7 +80,8 @@ def roc_summary(rows: DataFrame, score: str, label: str) -> dict:
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
     levels = levels.withColumn("beaten", F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2)
-    area = F.try_divide(F.sum(F.col("positives") * F.col("beaten")), F.sum("positives").cast("double") * F.sum("negatives"))
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    area = F.try_divide(F.sum(F.col("positives") * F.col("beaten")), pairs)
     sizes = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")]
     return levels.agg(*sizes, area.alias("area_under_roc")).first().asDict()
 

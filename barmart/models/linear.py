@@ -2,23 +2,26 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.sources.files import Journal
+from barmart.models.saving import SavedAsJson
+from barmart.operators.series import Block, sum_blocks
 
 # Features count as constant or as dependent when they vary by less than this share of their size.
 _NEGLIGIBLE = 1e-12
 
+_NEWTON_PASSES = 40
+_BLOCK_EXAMPLES = 10_000
+
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(SavedAsJson):
     """An intercept, and a weight per feature column."""
 
     intercept: float
@@ -32,23 +35,6 @@ class LinearModel:
         """The score read as log odds."""
         return 1 / (1 + F.exp(-self.score()))
 
-    def save(self, spark: SparkSession, folder: str, report: dict) -> None:
-        """Add the model and its held-out ``report`` to ``folder``, after any earlier fits."""
-        Journal(spark, folder).append({"model": asdict(self), "report": report})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        """The model last saved to ``folder``."""
-        return cls(**last_fit(spark, folder)["model"])
-
-
-def last_fit(spark: SparkSession, folder: str) -> dict:
-    """The newest record in a model folder."""
-    record = Journal(spark, folder).latest()
-    if record is None:
-        raise FileNotFoundError(f"No model has been saved to {folder}")
-    return record
-
 
 def moments(columns: Sequence[str]) -> list[Column]:
     """Aggregates that hold all that least squares needs: the count, means and covariances of ``columns``."""
@@ -90,11 +76,47 @@ def fit_least_squares(examples: DataFrame, features: Sequence[str], target: str)
     return LinearModel(intercept, dict(zip(features, coefficients.tolist(), strict=True)))
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0) -> LinearModel:
-    """Logistic regression on a boolean ``label``. Unless both classes occur, the model is a smoothed base rate."""
-    total, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, total):
-        return LinearModel(math.log((positives + 1) / (total - positives + 1)), {})
-    rows = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=penalty, maxIter=200, tol=1e-12 if penalty == 0 else 1e-6).fit(rows)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+def fit_logistic(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    copies: str | None = None,
+    penalty: float = 0.0,
+    tolerance: float = 1e-10,
+) -> LinearModel:
+    """Logistic regression on a boolean ``label``; a row stands for as many examples as its ``copies``.
+
+    Newton's method takes a handful of passes where a gradient method takes dozens, and needs no cached copy of
+    the examples. It stops once a step promises less than ``tolerance`` in mean log loss. ``penalty`` weighs
+    the squared feature weights against that loss.
+    """
+    rows = examples.select(
+        *features, F.col(label).cast("double"), (F.col(copies) if copies else F.lit(1)).cast("double").alias("copies")
+    )
+    size = len(features) + 1
+    ridge = np.diag([0.0, *[penalty] * len(features)])
+    weights, best, best_loss = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(_NEWTON_PASSES):
+        sums = sum_blocks(rows, partial(_logistic_sums, weights), (size + 2, size), _BLOCK_EXAMPLES)
+        means = sums / max(sums[0, 0], 1)
+        loss, gradient = means[0, 1] + weights @ ridge @ weights / 2, means[1] + ridge @ weights
+        if loss > best_loss:
+            weights = (weights + best) / 2
+            continue
+        step = np.linalg.lstsq(means[2:] + ridge, gradient)[0]
+        best, best_loss, weights = weights, loss, weights - step
+        if gradient @ step < tolerance:
+            break
+    return LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist(), strict=True)))
+
+
+def _logistic_sums(weights: np.ndarray, block: Block) -> np.ndarray:
+    """A first row with the number of examples and their log loss, then its gradient, then its Hessian."""
+    *features, labels, copies = (column.to_numpy() for column in block.columns)
+    x = np.array([np.ones(len(labels)), *features])
+    scores = weights @ x
+    softplus = np.logaddexp(0, scores)
+    chances = np.exp(scores - softplus)
+    totals = np.zeros(len(weights))
+    totals[:2] = copies.sum(), copies @ (softplus - labels * scores)
+    return np.vstack([totals, x @ (copies * (chances - labels)), x * (copies * chances * (1 - chances)) @ x.T])

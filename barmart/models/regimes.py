@@ -4,37 +4,29 @@ Returns are measured in each ticker's own root mean square, so stress means unus
 regime they are normal around zero, and the regimes differ in variance.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.models.linear import last_fit
+from barmart.models.saving import SavedAsJson
 from barmart.operators.series import Block, by_step, map_blocks, moving, return_series, sum_blocks, unpacked
 from barmart.scratch import materialize
-from barmart.sources.files import Journal
 
 # Frozen feeds give runs of exact zeros, onto which a regime without a floor would collapse.
 _VARIANCE_FLOOR = 0.05
 
 
 @dataclass(frozen=True)
-class RegimeModel:
+class RegimeModel(SavedAsJson):
     """For the calm and then the stressed regime: its variance, and the chances to start in it and to leave it."""
 
-    variances: tuple[float, float] = (0.5, 2.5)
-    starts: tuple[float, float] = (0.75, 0.25)
-    exits: tuple[float, float] = (0.03, 0.09)
-
-    def save(self, spark: SparkSession, folder: str, report: dict) -> None:
-        """Add the model and its training ``report`` to ``folder``, after any earlier fits."""
-        Journal(spark, folder).append({"model": asdict(self), "report": report})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RegimeModel":
-        """The model last saved to ``folder``."""
-        return cls(**{name: tuple(values) for name, values in last_fit(spark, folder)["model"].items()})
+    variances: Sequence[float] = (0.5, 2.5)
+    starts: Sequence[float] = (0.75, 0.25)
+    exits: Sequence[float] = (0.03, 0.09)
 
 
 def market_regimes(bars: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +44,7 @@ def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4
     """
     model, trace, returns = RegimeModel(), [], series.select("returns")
     for _ in range(max_passes):
-        sums = sum_blocks(returns, lambda block, model=model: _expected_counts(block, model), (6, 2))
+        sums = sum_blocks(returns, partial(_expected_counts, model), (6, 2))
         starts, days, squares, stays, exits, (log_likelihood, _) = sums
         if not days.any():
             break
@@ -64,7 +56,7 @@ def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4
             (exits + 1) / (stays + exits + 2),
         )
         calm_first = np.argsort(estimates[0])
-        model = RegimeModel(*[tuple(estimate[calm_first].tolist()) for estimate in estimates])
+        model = RegimeModel(*[estimate[calm_first].tolist() for estimate in estimates])
         if len(trace) > 1 and trace[-1] - trace[-2] < tolerance:
             break
     return model, {"log_likelihood_per_return": trace}
@@ -124,7 +116,8 @@ class _Inference:
         self.log_likelihood = (np.log(evidence) + peaks).sum()
 
 
-def _expected_counts(block: Block, model: RegimeModel) -> np.ndarray:
+def _expected_counts(model: RegimeModel, block: Block) -> np.ndarray:
+    """Per regime its starts, days, squared returns, stays and exits, and last the log-likelihood."""
     inference = _Inference(block, model)
     stays = inference.transitions.diagonal()
     return np.array(

@@ -1,86 +1,94 @@
 """Segments of tickers that are alike in volatility, volume and price level."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.measures import capped
-from barmart.models.linear import last_fit
+from barmart.models.saving import SavedAsJson
 from barmart.operators.bars import with_returns
 from barmart.operators.series import MIN_RETURNS
 from barmart.scratch import materialize
-from barmart.sources.files import Journal
 
 TRAITS = ("avg_move", "log_volume", "log_close")
 
 # A trait that varies by less than this share of its size is constant but for rounding.
 _NEGLIGIBLE = 1e-12
-_SEEDS = (1, 2, 3, 4, 5)
+_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
-class Segmentation:
+class Segmentation(SavedAsJson):
     """How each trait is standardized, and the mean of each segment in standardized traits."""
 
-    offsets: list[float]
-    factors: list[float]
-    centres: list[list[float]]
+    offsets: dict[str, float]
+    factors: dict[str, float]
+    centres: list[list[float]] = field(default_factory=list)
 
     def point(self) -> list[Column]:
         """A ticker's standardized traits."""
-        return [(F.col(name) - offset) * factor for name, offset, factor in zip(TRAITS, self.offsets, self.factors, strict=True)]
+        return [(F.col(name) - self.offsets[name]) * self.factors[name] for name in TRAITS]
 
     def assign(self, traits: DataFrame) -> DataFrame:
         """Add the number, from 1, of the nearest segment to each row of ``ticker_traits``."""
         point = self.point()
-        distances = F.array(*[sum((x - at) ** 2 for x, at in zip(point, centre, strict=True)) for centre in self.centres])
-        nearest = F.array_position("segment", F.array_min("segment")).cast("int")
-        return traits.withColumn("segment", distances.cast("array<double>")).withColumn("segment", nearest)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Add the segmentation to ``folder``, after any earlier ones."""
-        Journal(spark, folder).append({"model": asdict(self)})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
-        """The segmentation last saved to ``folder``."""
-        return cls(**last_fit(spark, folder)["model"])
+        distances = [sum((x - mean) ** 2 for x, mean in zip(point, centre, strict=True)) for centre in self.centres]
+        measured = traits.withColumn("_distances", F.array(*distances).cast("array<double>"))
+        nearest = F.array_position("_distances", F.array_min("_distances")).cast("int")
+        return measured.withColumn("segment", nearest).drop("_distances")
 
 
 def ticker_traits(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each ticker's mean absolute capped return, mean log volume and mean log close."""
-    tickers = with_returns(bars).groupBy("ticker").agg(
-        F.avg(F.abs(capped(F.col("simple_return")))).alias("avg_move"),
-        F.avg(F.ln("volume")).alias("log_volume"),
-        F.avg(F.ln("close")).alias("log_close"),
-        F.count("simple_return").alias("returns"),
+    return (
+        with_returns(bars)
+        .groupBy("ticker")
+        .agg(
+            F.avg(F.abs(capped(F.col("simple_return")))).alias("avg_move"),
+            F.avg(F.ln("volume")).alias("log_volume"),
+            F.avg(F.ln("close")).alias("log_close"),
+            F.count("simple_return").alias("returns"),
+        )
+        .where(F.col("returns") >= min_returns)
+        .drop("returns")
     )
-    return tickers.where(F.col("returns") >= min_returns).drop("returns")
 
 
 def segment_tickers(bars: DataFrame, folder: str, segments: int = 6) -> DataFrame:
     """Find the segments by k-means, save them to ``folder``, and return every ticker's traits and segment."""
     traits = materialize(ticker_traits(bars))
-    means, spreads = traits.agg(F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))).first()
-    offsets = [mean or 0.0 for mean in means]
-    factors = [1 / spread if spread and spread > _NEGLIGIBLE * abs(mean) else 0.0 for mean, spread in zip(means, spreads, strict=True)]
-    points = traits.select(F.array(*Segmentation(offsets, factors, []).point()).alias("features"))
-    segmentation = Segmentation(offsets, factors, sorted(_centres(points, segments)))
+    scaling = _scaling(traits)
+    points = traits.select(F.array(*scaling.point()).alias("point"))
+    segmentation = replace(scaling, centres=sorted(_centres(points, segments)))
     segmentation.save(bars.sparkSession, folder)
     return segmentation.assign(traits)
 
 
+def _scaling(traits: DataFrame) -> Segmentation:
+    """A segmentation without centres yet. A constant trait gets the factor zero."""
+
+    def offset(name: str) -> Column:
+        return F.coalesce(F.avg(name), F.lit(0.0)).alias(name)
+
+    def factor(name: str) -> Column:
+        spread = F.stddev_pop(name)
+        return F.when(spread > _NEGLIGIBLE * F.abs(F.avg(name)), 1 / spread).otherwise(0.0).alias(name)
+
+    offsets, factors = traits.agg(F.struct(*map(offset, TRAITS)), F.struct(*map(factor, TRAITS))).first()
+    return Segmentation(offsets.asDict(), factors.asDict())
+
+
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """One centre per distinct point if those are few. K-means starts anew if it leaves a segment empty."""
     distinct = points.distinct().take(segments + 1)
     if len(distinct) <= segments:
-        return [row.features for row in distinct]
-    vectors = points.select(array_to_vector(F.col("features")).alias("features"))
-    for seed in _SEEDS:
-        model = KMeans(k=segments, maxIter=100, tol=1e-3, initSteps=2 * seed, seed=seed).fit(vectors)
+        return [row.point for row in distinct]
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    for attempt in range(1, _ATTEMPTS + 1):
+        model = KMeans(k=segments, maxIter=100, tol=1e-3, initSteps=2 * attempt, seed=attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return [centre.tolist() for centre in model.clusterCenters()]

@@ -18,6 +18,10 @@ MAX_PERSISTENCE = 0.999
 # GARCH parameters are searched on all multiples of this step, and then on a finer grid around the best pair.
 _COARSE_STEP = 0.02
 _FINE_STEPS = 8
+# Trying only so many pairs at a time keeps their variances in the processor's cache.
+_PAIRS_IN_CACHE = 32
+# Logarithms are the costly part, so they are taken of products. This many ratios cannot overflow.
+_STEPS_PER_LOGARITHM = 32
 
 
 def sector_regressions(bars: DataFrame, listings: DataFrame, min_examples: int = 100) -> DataFrame:
@@ -39,7 +43,8 @@ def sector_regressions(bars: DataFrame, listings: DataFrame, min_examples: int =
 
     def solve(block: Block) -> dict:
         fits = [np.hstack(solve_least_squares(row["means"], row["covariances"])) for row in block.to_pylist()]
-        return {"sector": block["sector"], "examples": block["examples"]} | dict(zip(results, np.array(fits).T, strict=True))
+        columns = dict(zip(results, np.array(fits).T, strict=True))
+        return {"sector": block["sector"], "examples": block["examples"], **columns}
 
     schema = ", ".join(["sector string", "examples bigint", *[f"{name} double" for name in results]])
     return map_blocks(sectors, solve, schema).where(~F.isnan("r_squared"))
@@ -69,7 +74,7 @@ def garch_fits(bars: DataFrame, min_returns: int = 250) -> DataFrame:
         }
 
     schema = "ticker string, observations bigint, alpha double, beta double, next_volatility double"
-    return map_blocks(moving(return_series(bars, min_returns)), fit, schema, tickers_per_block=32)
+    return map_blocks(moving(return_series(bars, min_returns)), fit, schema, block_rows=32)
 
 
 def _most_likely(shocks: np.ndarray, counts: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
@@ -86,7 +91,19 @@ def _most_likely(shocks: np.ndarray, counts: np.ndarray, alphas: np.ndarray, bet
     for ticker, count in enumerate(counts):
         alpha, beta, memory = alphas[ticker], betas[ticker], memories[: count + 1, ticker].T.copy()
         a, b = np.nonzero((alpha[:, None] >= 0) & (beta >= 0) & (alpha[:, None] + beta <= MAX_PERSISTENCE))
-        ratios = 1 + alpha[a, None] * memory[b, :-1]
-        pair = (np.log(ratios).sum(axis=1) + (1 / ratios) @ (shocks[:count, ticker] + 1)).argmin()
+        pair = _losses(alpha[a], b, memory[:, :-1], shocks[:count, ticker] + 1).argmin()
         best.append((alpha[a[pair]], beta[b[pair]], 1 + alpha[a[pair]] * memory[b[pair], -1]))
     return np.array(best).T
+
+
+def _losses(alphas: np.ndarray, rows: np.ndarray, memory: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Twice the negative log-likelihood, up to a constant, of each alpha with its row of ``memory``."""
+    losses, strides = np.empty(len(alphas)), np.arange(0, len(squares), _STEPS_PER_LOGARITHM)
+    for start in range(0, len(alphas), _PAIRS_IN_CACHE):
+        some = slice(start, start + _PAIRS_IN_CACHE)
+        ratios = memory[rows[some]]
+        ratios *= alphas[some, None]
+        ratios += 1
+        losses[some] = np.reciprocal(ratios, out=ratios) @ squares
+        losses[some] -= np.log(np.multiply.reduceat(ratios, strides, axis=1)).sum(axis=1)
+    return losses

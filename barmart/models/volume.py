@@ -63,7 +63,8 @@ def train_volume_forecast(bars: DataFrame, held_out_from: date, folder: str) ->
     model = fit_least_squares(examples.where(F.col("date") < held_out_from), FEATURES, "target")
     forecasts = forecast_volumes(examples.where(F.col("date") >= held_out_from), model)
     errors = [
-        F.avg(F.abs(F.ln(f"{kind}_volume") - F.ln("volume"))).alias(f"{kind}_log_error") for kind in ("predicted", "naive")
+        F.avg(F.abs(F.ln(f"{kind}_volume") - F.ln("volume"))).alias(f"{kind}_log_error")
+        for kind in ("predicted", "naive")
     ]
     report = forecasts.agg(F.count("*").alias("held_out_rows"), *errors).first().asDict()
     model.save(bars.sparkSession, folder, report)

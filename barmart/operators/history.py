@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.functions.rules import has_key, is_priced
 from barmart.operators.ranking import latest_per_key, numbered
 from barmart.operators.skew import hot_key_condition
@@ -52,10 +53,8 @@ def closes_as_known(deliveries: DataFrame, first_cutoff: date, last_cutoff: date
             "known_to": F.least(F.add_months(F.lead("known_from").over(by_month), -1), F.lit(last_cutoff)),
         }
     )
-    month_count = F.months_between("known_to", "known_from").cast("int")
-    cutoffs = periods.where(F.col("known_from") <= last_cutoff).withColumn(
-        "month_no", F.explode(F.sequence(F.lit(0), month_count))
-    )
+    month_count = F.months_between("known_to", "known_from").cast("int") + 1
+    cutoffs = periods.where(F.col("known_from") <= last_cutoff).withColumn("month_no", each_below(month_count))
     return cutoffs.select(
         F.add_months("known_from", "month_no").alias("cutoff"),
         "ticker",

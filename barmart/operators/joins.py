@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import each_below
 from barmart.operators.skew import hot_key_condition
 from barmart.session import task_count
 
@@ -42,8 +43,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if is_hot is None:
         return rows.join(lookup.hint("merge"), key, how)
     salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = lookup.withColumn("_salt", every_salt).hint("merge")
+    copies = lookup.withColumn("_salt", each_below(F.when(is_hot, salts).otherwise(1))).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 

@@ -54,29 +54,29 @@ def calendar_of(series: DataFrame) -> np.ndarray:
 
 
 def map_blocks(
-    series: DataFrame, compute: Callable[[Block], dict], schema: str, tickers_per_block: int = 1024
+    series: DataFrame, compute: Callable[[Block], dict], schema: str, block_rows: int = 256
 ) -> DataFrame:
     """Apply ``compute`` to blocks of packed rows. It returns the columns of ``schema`` by name."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, tickers_per_block):
+        for block in _blocks(batches, block_rows):
             yield pa.RecordBatch.from_pydict(compute(block), arrow_schema)
 
     return series.mapInArrow(each_block, fields)
 
 
 def sum_blocks(
-    series: DataFrame, compute: Callable[[Block], np.ndarray], shape: tuple, tickers_per_block: int = 1024
+    series: DataFrame, compute: Callable[[Block], np.ndarray], shape: tuple, block_rows: int = 256
 ) -> np.ndarray:
-    """The sum of ``compute`` over all blocks of packed rows, an array of the given fixed ``shape``.
+    """The sum of ``compute`` over all blocks of rows, an array of the given fixed ``shape``.
 
     Every task adds up its own blocks, and a shuffle adds up the tasks, so only the total is collected.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from as_cells(sum(map(compute, _blocks(batches, tickers_per_block)), np.zeros(shape))).to_batches()
+        yield from as_cells(sum(map(compute, _blocks(batches, block_rows)), np.zeros(shape))).to_batches()
 
     cells = series.mapInArrow(task_total, "cell bigint, value double")
     return from_cells(cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow(), shape)
@@ -106,14 +106,14 @@ def lengths(column: ArrowColumn) -> np.ndarray:
     return _whole(column).value_lengths().to_numpy()
 
 
-def by_step(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """An array column as a zero-padded matrix of steps by tickers, and the mask of its real entries.
+def by_step(column: ArrowColumn, padding: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """An array column as a padded matrix of steps by tickers, and the mask of its real entries.
 
     A recursion can then loop over the steps while numpy handles all tickers at once.
     """
     counts = lengths(column)
     present = np.arange(counts.max())[:, None] < counts
-    steps = np.zeros(present.shape)
+    steps = np.full(present.shape, padding)
     steps.T[present.T] = flat_values(column)
     return steps, present
 

@@ -1,6 +1,6 @@
 """From the provider to the landing folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,15 @@ from barmart.sources.run_log import append_runs, read_run_log
 from barmart.sources.tables import read_table
 
 
+def incremental_requests(spark: SparkSession, data_dir: str, run_ts: datetime = datetime(2025, 1, 6, 9)) -> DataFrame:
+    """What a run at ``run_ts`` needs to ask for each watchlist entry, given the bars that are already stored."""
+    requests = fetching.plan_requests(read_table(spark, data_dir, "watchlists"), run_ts)
+    return fetching.only_new_days(requests, inputs.facts(spark, data_dir)).drop("request_id", "run_ts")
+
+
 def fetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar that the provider gave within a request's range, with flat columns and the request's ticker."""
-    return fetching.fetched_bars(inputs.fetched(spark, data_dir))
+    return fetching.fetched_bars(inputs.fetched(spark, data_dir), "request_id")
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmart.jobs.quarantine import quarantine_files, quarantine_lines
 from barmart.jobs.upkeep import retire_snapshots
 from barmart.operators import snapshot_text, snapshots
-from barmart.operators.bars import enrich
+from barmart.operators.bars import combine, enrich
 from barmart.plans import inputs
 from barmart.schemas import BAR_COLUMNS
 from barmart.scratch import scratch_folder
@@ -17,6 +17,11 @@ def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(inputs.typed_lines(spark, data_dir).select("file_path", "line_no", *BAR_COLUMNS))
 
 
+def combined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded bars and the landed lines in one table, with null in the columns that their side lacks."""
+    return combine([inputs.deliveries(spark, data_dir), inputs.typed_lines(spark, data_dir)])
+
+
 def snapshot_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files with drifting headers as one typed table. Rejected files and lines are stored beside it."""
     typed, _ = quarantine_lines(read_table(spark, data_dir, "snapshot_files"), scratch_folder(spark, "lines"))

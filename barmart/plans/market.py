@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.analytics import market, neighbours, peers, portfolios, sketches
+from barmart.analytics import market, neighbours, peers, portfolios, risk_parity, sketches
 from barmart.plans import inputs
 from barmart.scratch import scratch_folder
 from barmart.sources.tables import read_table
@@ -56,7 +56,7 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that give every member of a watchlist the same share of its risk."""
-    return portfolios.risk_parity_weights(inputs.bars(spark, data_dir), read_table(spark, data_dir, "watchlists"))
+    return risk_parity.risk_parity_weights(inputs.bars(spark, data_dir), read_table(spark, data_dir, "watchlists"))
 
 
 def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

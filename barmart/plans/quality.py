@@ -39,7 +39,8 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             report = publish_gated(bars.select(*BAR_COLUMNS), target)
         except gate.GateFailed as failure:
             report = failure.report
-        attempts.append({"delivery": delivery, **report, "stored_rows": target.read().count() if target.exists() else 0})
+        stored_rows = target.read().count() if target.exists() else 0
+        attempts.append({"delivery": delivery, **report, "stored_rows": stored_rows})
     return small_frame(spark, attempts, f"delivery string, {gate.PROFILE_SCHEMA}, stored_rows bigint")
 
 

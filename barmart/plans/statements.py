@@ -2,23 +2,24 @@
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
+    return sorted(_texts(_FOLDER))
 
 
 def statement(name: str) -> str:
     """One SQL statement for the query ``name``, over views that are named after the input tables."""
-    return with_shared_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return with_shared_views(_texts(_FOLDER)[name])
 
 
 def with_shared_views(query: str) -> str:
     """Put the views of ``sql/shared`` that ``query`` reads in front of it."""
-    shared = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in (_FOLDER / "shared").iterdir()}
+    shared = _texts(_FOLDER / "shared")
     needed = {}
 
     def gather(text: str) -> None:
@@ -30,3 +31,8 @@ def with_shared_views(query: str) -> str:
     gather(query)
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {views}\nSELECT * FROM (\n{query})" if needed else query
+
+
+def _texts(folder: Traversable) -> dict[str, str]:
+    scripts = [file for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {script.name.removesuffix(".sql"): script.read_text(encoding="utf-8") for script in scripts}

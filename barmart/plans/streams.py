@@ -1,5 +1,7 @@
 """The streaming jobs, run over the input tables in several deliveries with a restart after each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.sources.tables import read_table
@@ -40,9 +42,8 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with company details, per bar that moved more than 50 percent within its day."""
-    listings = read_table(spark, data_dir, "listings")
-    home = replay(spark, data_dir, ["daily_bars"], lambda bars, home: monitors.start_return_alerts(bars, listings, home))
-    return read_appended(spark, home)
+    start = partial(monitors.start_return_alerts, read_table(spark, data_dir, "listings"))
+    return read_appended(spark, replay(spark, data_dir, ["daily_bars"], start))
 
 
 def stream_fetch_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")
 BAR_KEY = ("ticker", "date")
+SNAPSHOT_KEY = ("watchlist_id", "snapshot_date", "ticker")
 BAR_COLUMNS = ("date", "ticker", *VALUES)
 MART_COLUMNS = (*BAR_COLUMNS, "daily_return", "price_range", "ingestion_timestamp")
 

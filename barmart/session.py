@@ -41,10 +41,20 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost is not visible in its size."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured) if configured.isdigit() else 1, spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over where adaptive execution cannot choose.
+
+    That is the number of shuffle partitions, but at least one per core. Spark's default of 200 is meant for a
+    cluster, and is not used on one machine.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

@@ -4,24 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from barmart.schemas import FACT_SCHEMA, STORED_NAMES, WORKING_NAMES
-from barmart.session import scoped_settings, small_frame
-from barmart.sources.files import Folder, batched_listing
+from barmart.session import small_frame
+from barmart.sources.files import Folder, batched_listing, write_by_folder
 from barmart.sources.versioned import VersionedTable
 
-# Writing a file per ticker takes time even when there are few bytes, so small tasks are not merged.
-_KEEP_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 
 def write_store(bars: DataFrame, folder: str) -> None:
-    """Replace the whole store by ``bars``. If the write fails, the earlier store stays in force.
-
-    Rebalancing gives most tickers one file, and splits a ticker that outgrows a task over many.
-    """
-    spark = bars.sparkSession
-    stored = bars.hint("rebalance", "ticker").withColumnsRenamed(STORED_NAMES)
-    with VersionedTable(spark, folder).new_version(stored.schema) as version:
-        with scoped_settings(spark, _KEEP_TASKS_APART):
-            stored.write.partitionBy("Ticker").parquet(version)
+    """Replace the whole store by ``bars``. If the write fails, the earlier store stays in force."""
+    stored = bars.withColumnsRenamed(STORED_NAMES)
+    with VersionedTable(bars.sparkSession, folder).new_version(stored.schema) as version:
+        write_by_folder(stored, version, "Ticker")
 
 
 def read_store(spark: SparkSession, folder: str, align_files: bool = True) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Small control files and folder listings, on any file system that Spark can reach."""
+"""Folders, listings and small control files, on any file system that Spark can reach."""
 
 import json
+from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barmart.scratch import unique_name
 from barmart.session import scoped_settings, task_count
@@ -133,7 +134,18 @@ class Journal:
         return f"{number:012d}.json"
 
 
-def batched_listing(spark: SparkSession):
+def write_by_folder(rows: DataFrame, path: str, column: str) -> None:
+    """Write Parquet to a new ``path``, with a subfolder for each value of ``column``.
+
+    Rebalancing gives most values one file, and splits a value that outgrows a task over many. Creating files
+    takes time even when there are few bytes, so small tasks are not merged.
+    """
+    adaptive = {"spark.sql.adaptive.enabled": True, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with scoped_settings(rows.sparkSession, adaptive):
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """A scope in which Spark lists many folders per task, instead of starting a task for each folder."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return scoped_settings(spark, {setting: task_count(spark)})

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from barmart.functions.measures import month_label, or_unknown
 from barmart.scratch import unique_name
-from barmart.sources.files import Folder, Journal, batched_listing
+from barmart.sources.files import Folder, Journal, batched_listing, write_by_folder
 
 _WHOLE = "all"
 _CORES_PER_BUCKET = 64
@@ -145,8 +145,7 @@ class VersionedTable:
         if self.layout is None:
             rows.write.parquet(target)
             return {_WHOLE: version}
-        labelled = rows.withColumn("part", self.layout.label()).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(target)
+        write_by_folder(rows.withColumn("part", self.layout.label()), target, "part")
         names = Folder(self.spark, target).names()
         return {name.removeprefix("part="): f"{version}/{name}" for name in names}
 

@@ -28,12 +28,16 @@ def start_quality_monitor(
     return merge_into(profiles, home, Layout("window_start"), replacing_by("window_start"), interval)
 
 
-def start_return_alerts(deliveries: DataFrame, listings: DataFrame, home: str, interval: str | None = None) -> StreamingQuery:
+def start_return_alerts(
+    listings: DataFrame, deliveries: DataFrame, home: str, interval: str | None = None
+) -> StreamingQuery:
     """Append one alert per ``bar_id`` that moves beyond the return band, with the company from static ``listings``.
 
     Only the ids of alerts are kept as state.
     """
-    moves = deliveries.where(is_fact_row()).select("bar_id", "ticker", "date", rounded_daily_return().alias("daily_return"))
+    moves = deliveries.where(is_fact_row()).select(
+        "bar_id", "ticker", "date", rounded_daily_return().alias("daily_return")
+    )
     alerts = moves.where(outside_band(F.col("daily_return"))).dropDuplicates(["bar_id"])
     companies = listings.select("ticker", F.struct("company_name", "sector").alias("company"))
     described = lookup_join(alerts, companies, "ticker", "left").select(
@@ -70,7 +74,9 @@ def start_timeout_watch(
     return merge_into(outcomes, home, Layout("requested_at", "day"), replacing_by("request_id"), interval)
 
 
-def start_outage_watch(replies: DataFrame, home: str, interval: str | None = None, gap: timedelta = OUTAGE_GAP) -> StreamingQuery:
+def start_outage_watch(
+    replies: DataFrame, home: str, interval: str | None = None, gap: timedelta = OUTAGE_GAP
+) -> StreamingQuery:
     """Keep incidents: runs of one kind of error, each at most ``gap`` after the one before.
 
     Every new error is an incident of its own until it is merged with those near it, so a late error can join
@@ -95,10 +101,15 @@ def merged_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
     Those that start in the same slot of length ``gap`` always join. Doing that first, before the shuffle,
     leaves a kind at most one row per slot, however many errors it has.
     """
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("errors").alias("errors")]
+    span = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("errors").alias("errors"),
+    ]
     slots = incidents.withColumn("slot", floor_timestamp("started_at", gap)).groupBy("error_kind", "slot").agg(*span)
     in_order = Window.partitionBy("error_kind").orderBy("slot")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(reached, F.col("started_at")) <= micros(gap)
     marked = slots.withColumn("opens", F.when(continues, 0).otherwise(1))
-    return marked.withColumn("incident", F.sum("opens").over(in_order)).groupBy("error_kind", "incident").agg(*span).drop("incident")
+    numbered = marked.withColumn("incident", F.sum("opens").over(in_order))
+    return numbered.groupBy("error_kind", "incident").agg(*span).drop("incident")

@@ -31,7 +31,8 @@ def start_weekly_bars(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return weeks(latest_deliveries(stored.select("ticker", "week_start", F.inline("days")).unionByName(batch)))
 
-    changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, F.trunc("date", "week").alias("week_start"))
+    week_start = F.trunc("date", "week").alias("week_start")
+    changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, week_start)
     layout = ticker_layout(deliveries.sparkSession, "week_start", buckets)
     return merge_into(changes, home, layout, merge, interval, weeks(changes).schema)
 

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from barmart.session import scoped_settings
+from barmart.operators.ranking import latest_per_key
+from barmart.session import scoped_settings, task_count
 from barmart.sources.files import Folder, Journal
 from barmart.sources.versioned import Layout, VersionedTable
 
@@ -72,12 +74,13 @@ def replacing_by(key: str) -> Merge:
     """The merge for update-mode aggregates: a batch's row replaces the stored one with its ``key``, null included."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, stored[key].eqNullSafe(batch[key]), "left_anti").unionByName(batch)
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
+        return latest_per_key(both, [key], ["_is_new"]).drop("_is_new")
 
     return merge
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, home: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with scoped_settings(spark, _STATE_SETTINGS):
+    with scoped_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": task_count(spark)}):
         return writer.option("checkpointLocation", f"{home}/progress").start()

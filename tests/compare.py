@@ -29,7 +29,7 @@ def select(data_dir: str, query: str) -> pd.DataFrame:
 
 def return_matrix(data_dir: str, moving: bool = False) -> pd.DataFrame:
     """Capped returns by ticker and date, of the tickers with sixty returns; with ``moving``, not all zero."""
-    returns = select(data_dir, "SELECT ticker, date, capped FROM moves QUALIFY count(*) OVER (PARTITION BY ticker) >= 60")
+    returns = select(data_dir, "SELECT * FROM moves QUALIFY count(*) OVER (PARTITION BY ticker) >= 60")
     matrix = returns.pivot(index="ticker", columns="date", values="capped").fillna(0)
     return matrix[matrix.any(axis=1)] if moving else matrix
 
@@ -37,7 +37,7 @@ def return_matrix(data_dir: str, moving: bool = False) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by ``tolerance``."""
     actual, expected = (_in_order(side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         left, right = actual[name], expected[name]
@@ -45,8 +45,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=tolerance)
         else:
             same = pc.equal(left, right).fill_null(False).to_numpy()
-        differing = np.flatnonzero(~(same | pc.and_(left.is_null(), right.is_null()).to_numpy()))[:3]
-        assert not len(differing), f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        wrong = np.flatnonzero(~(same | pc.and_(left.is_null(), right.is_null()).to_numpy()))[:3]
+        assert not len(wrong), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

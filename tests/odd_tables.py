@@ -120,7 +120,8 @@ def _lines(rng: random.Random) -> list[dict]:
     for number in range(45):
         ticker, watchlist_id = rng.choice(["AAA", "BBB", "NEW", "0700"]), rng.choice([1, 2])
         landed = date(2025, 1, rng.choice([9, 10, 11, 13]))
-        file = {"file_path": f"raw/w{number}/{ticker}_{landed}.csv", "watchlist_id": watchlist_id, "snapshot_date": landed}
+        path = f"raw/w{number}/{ticker}_{landed}.csv"
+        file = {"file_path": path, "watchlist_id": watchlist_id, "snapshot_date": landed}
         for line_no in range(2, rng.randrange(3, 30)):
             cells = _sometimes(rng, _cells(rng, ticker), 0.02, [{}])
             renamed = {f"{name}_price": cells.get(name) for name in ("open", "high", "low", "close")}
@@ -152,18 +153,13 @@ def _calls(rng: random.Random) -> tuple[list[dict], list[dict]]:
     for request_id in range(150):
         run_ts = rng.choice(runs)
         left = run_ts + timedelta(seconds=60 * rng.randrange(9))
-        ticker, place = rng.choice(["AAA"] * 8 + AWKWARD), rng.choice([1, 2, 3, 9_999, 10_000, 25_000])
+        ticker = rng.choice(["AAA"] * 8 + AWKWARD)
+        details = {"list_position": rng.choice([1, 2, 3, 9_999, 10_000, 25_000]), "requested_at": left}
         if rng.random() < 0.95:
-            requests.append(request(request_id, ticker, run_ts, rng.choice([1, 2]), list_position=place, requested_at=left))
+            requests.append(request(request_id, ticker, run_ts, rng.choice([1, 2]), **details))
         fields = rng.sample([*FIELDS, "Adj Close", "Close", "close"], rng.choice([8, 8, 8, 6]))
         usual = {"High": 20.0, "Low": 0.0, "Volume": rng.choice([7.0, 8.0, 0.0])}
-        bars = [
-            (
-                _sometimes(rng, date(2024, 1, rng.choice([1, 2, 3, 11, 12])), 0.1, [None]),
-                *[_sometimes(rng, usual.get(name, rng.randrange(17) / 8), 0.1, [None, math.nan, math.inf]) for name in fields],
-            )[: _sometimes(rng, 9, 0.1, [1, 3])]
-            for _ in range(rng.choice([0, 1, 5]))
-        ]
+        bars = [_reply_bar(rng, fields, usual) for _ in range(rng.choice([0, 1, 5]))]
         error = _sometimes(rng, None, 0.4, ["", "busy", " busy : again: later", "Busy:", ":", "occupé\nencore"])
         wait = timedelta(microseconds=rng.choice([-1, 0, 0, 1, 300_000_000, 300_000_001]))
         if rng.random() < 0.9:
@@ -172,6 +168,13 @@ def _calls(rng: random.Random) -> tuple[list[dict], list[dict]]:
     return requests, replies
 
 
+def _reply_bar(rng: random.Random, fields: list[str], usual: dict[str, float]) -> list:
+    day = _sometimes(rng, date(2024, 1, rng.choice([1, 2, 3, 11, 12])), 0.1, [None])
+    gaps = [None, math.nan, math.inf]
+    cells = [_sometimes(rng, usual.get(name, rng.randrange(17) / 8), 0.1, gaps) for name in fields]
+    return [day, *_sometimes(rng, cells, 0.1, [[], cells[:2]])]
+
+
 def _log(rng: random.Random) -> list[dict]:
     odd_times = ["202", "", "2024-02-30 09:00:00", "2024-03-10 02:30:00", "2024-12-02 24:00:00", "2024-12-02T09:00:00"]
     records = []

@@ -12,6 +12,8 @@ from barmart.scratch import unique_name
 from barmart.sources.versioned import VersionedTable
 from tests.tables import DAY, bar, frame, line, reply, request, write_table, write_tables
 
+RECORDED = "--requests @fetch_requests.parquet --replies @provider_replies.parquet"
+
 
 @pytest.fixture
 def command(spark, tmp_path, capsys):
@@ -36,13 +38,14 @@ def command(spark, tmp_path, capsys):
 
 
 def test_the_stages_one_by_one(command, tmp_path):
-    assert command("ingest @landing @log --requests @fetch_requests.parquet --replies @provider_replies.parquet")["ok"] == 1
+    assert command(f"ingest @landing @log {RECORDED}")["ok"] == 1
     assert command("process @landing @store")["passed"]
     assert command("load @store NS --location @warehouse")["files_read"] == 1
     assert command("build-marts NS") == {"fct_stock_prices": 1, "agg_stock_prices": 1}
     assert len(command("check NS --listings @listings.parquet")) == 9
     verdicts = command("check NS --sql-check no_rows fct_stock_prices", "SELECT * FROM {table}", exit_code=1)
-    assert [verdict["check_name"] for verdict in verdicts if not verdict["passed"]] == ["fact_ticker_accepted", "no_rows"]
+    failed = [verdict["check_name"] for verdict in verdicts if not verdict["passed"]]
+    assert failed == ["fact_ticker_accepted", "no_rows"]
     assert command("compact @store @monthly") == {"rows": 1}
 
     (tmp_path / "landing" / "bad.csv").write_text("Date,Open,High,Low,Close,Volume,Ticker\n2024-01-02,-1,2,1,2,5,AAA\n")
@@ -51,8 +54,8 @@ def test_the_stages_one_by_one(command, tmp_path):
 
 
 def test_the_whole_refresh(command):
-    options = "--requests @fetch_requests.parquet --replies @provider_replies.parquet --accept AAA --retry-delay 0"
-    assert command(f"refresh @home NS monday {options}")["build"]["agg_stock_prices"] == 1
+    reports = command(f"refresh @home NS monday {RECORDED} --accept AAA --retry-delay 0")
+    assert reports["build"]["agg_stock_prices"] == 1
 
 
 def test_the_upkeep_commands(spark, command, tmp_path):

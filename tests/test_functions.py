@@ -62,7 +62,8 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     assert evaluate(spark, format_timestamp, "timestamp_ntz", [skipped]) == ["2024-03-10 02:44:59"]
     assert evaluate(spark, lambda x: micros_between(midnight, x), "timestamp_ntz", [skipped]) == [9_899_999_999]
     quarter = evaluate(spark, lambda _: floor_timestamp("x", timedelta(minutes=15)), "timestamp_ntz", [skipped])
-    assert quarter == evaluate(spark, parse_timestamp, "string", ["2024-03-10 02:30:00"]) == [datetime(2024, 3, 10, 2, 30)]
+    parsed = evaluate(spark, parse_timestamp, "string", ["2024-03-10 02:30:00"])
+    assert quarter == parsed == [datetime(2024, 3, 10, 2, 30)]
 
 
 def test_a_zoned_time_becomes_utc(spark):

@@ -108,7 +108,7 @@ def test_print_features_see_neither_corrections_nor_later_days(spark):
 
 
 def test_sector_regressions_equal_least_squares(spark, data_dir):
-    past = "avg(abs(capped)) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {0} PRECEDING AND 1 PRECEDING) AS f{0}"
+    past = "avg(abs(capped)) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {0} PRECEDING AND 1 PRECEDING)"
     query = f"""
         SELECT coalesce(sector, 'unknown') AS sector, abs(capped) AS target, {", ".join(map(past.format, (1, 5, 22)))}
         FROM moves LEFT JOIN listings USING (ticker) QUALIFY bar_no > 23"""

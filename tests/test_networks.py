@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barmart.analytics import neighbours, peers, portfolios
+from barmart.analytics import neighbours, peers, risk_parity
 from barmart.operators.bars import current_bars
 from barmart.plans import inputs, market
 from barmart.plans.statements import statement
@@ -68,7 +68,7 @@ def test_every_member_carries_the_same_risk(spark, data_dir):
 
 def test_watchlists_that_are_split_over_tasks_reach_the_same_balance(spark, odd_dir):
     watchlists = read_table(spark, odd_dir, "watchlists")
-    weights = portfolios.risk_parity_weights(inputs.bars(spark, odd_dir), watchlists, chunk_members=4)
+    weights = risk_parity.risk_parity_weights(inputs.bars(spark, odd_dir), watchlists, chunk_members=4)
     assert_equal_risk(weights.toPandas(), odd_dir)
 
 

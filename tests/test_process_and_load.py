@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from barmart.jobs.load import load, load_raw
 from barmart.jobs.marts import build_marts
@@ -52,15 +51,16 @@ def test_one_impossible_line_empties_the_process_query(spark, tmp_path):
 
 
 def test_processing_replaces_the_store_unless_the_gate_fails(spark, tmp_path, landing):
-    store = f"{tmp_path}/store"
+    store, header = f"{tmp_path}/store", "Date,Close,High,Low,Open,Volume,Ticker,Note"
     for ticker in ("OLD", "NEW"):
-        (landing / "a.csv").write_text(f"Date,Close,High,Low,Open,Volume,Ticker,Note\n2024-01-02,3,4,1,2,5,{ticker},hi\n")
+        (landing / "a.csv").write_text(f"{header}\n2024-01-02,3,4,1,2,5,{ticker},hi\n")
         (landing / "a.csv.tmp").write_text("made-up leftover")
         assert process(spark, str(landing), store, RUN)["total_rows"] == 1
     (landing / "a.csv").write_text(f"{HEADER}\n2024-01-02,-1,4,1,2,5,BAD\n")
     with pytest.raises(GateFailed):
         process(spark, str(landing), store)
-    assert rows(read_store(spark, store), "ticker", "daily_return", "Note", "ingestion_timestamp") == [("NEW", 50.0, "hi", RUN)]
+    stored = rows(read_store(spark, store), "ticker", "daily_return", "Note", "ingestion_timestamp")
+    assert stored == [("NEW", 50.0, "hi", RUN)]
 
 
 def test_files_with_different_headers_fail_the_scan_or_are_bound_by_name(spark, tmp_path, landing):
@@ -129,7 +129,7 @@ def test_a_failed_write_leaves_the_earlier_table_for_any_process(spark, tmp_path
     warehouse = Warehouse(spark, unique_name("first"), str(tmp_path))
     warehouse.publish_table(FACT_TABLE, spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.publish_table(FACT_TABLE, spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull()))
+        warehouse.publish_table(FACT_TABLE, spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"))
     assert warehouse.table(FACT_TABLE).count() == 3
     assert Warehouse(spark, unique_name("second"), str(tmp_path)).table(FACT_TABLE).count() == 3
 

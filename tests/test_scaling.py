@@ -87,8 +87,8 @@ def test_numbering_across_tasks_equals_a_window(spark):
         result = numbered(values, ["group"], ["value"])
     position = F.row_number().over(group.orderBy("value")).cast("bigint")
     assert_same_rows(result, values.withColumns({"group_size": F.count("*").over(group), "position": position}))
-    medians = [side.groupBy("group").agg(median("value").alias("median")) for side, median in ((result, exact_median), (values, F.median))]
-    assert_same_rows(*medians)
+    medians = result.groupBy("group").agg(exact_median("value").alias("median"))
+    assert_same_rows(medians, values.groupBy("group").agg(F.median("value").alias("median")))
 
 
 def test_the_history_of_a_bar_that_holds_most_rows(spark, tmp_path):

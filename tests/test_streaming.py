@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,7 +58,7 @@ def test_a_cancelled_bar_stays_away_until_a_newer_row_arrives(spark, tmp_path):
         (monitors.start_outage_watch, "provider_replies", (errors_at(0), errors_at(1)), "errors"),
     ],
 )
-def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch, start, table, batches, count):
+def test_a_batch_stored_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch, start, table, batches, count):
     replace = VersionedTable.replace
 
     def replace_and_crash(*arguments):
@@ -105,7 +106,7 @@ def test_replies_match_whether_they_are_read_before_or_after_their_request(spark
 
 def test_alerts_are_raised_once_when_listings_are_too_large_to_broadcast(spark, tmp_path):
     listings = frame(spark, "listings", [{"ticker": "AAA", "sector": "energy"}])
-    feed = Feed(spark, tmp_path, lambda bars, home: monitors.start_return_alerts(bars, listings, home), "daily_bars")
+    feed = Feed(spark, tmp_path, partial(monitors.start_return_alerts, listings), "daily_bars")
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         feed.deliver([bar(close=16.0, bar_id=1), bar(close=15.0)])
         feed.deliver([bar(close=16.0, bar_id=1), bar(None, close=1.0, bar_id=2)])
@@ -116,8 +117,8 @@ def test_alerts_are_raised_once_when_listings_are_too_large_to_broadcast(spark,
 def test_a_running_monitor_goes_on_after_a_failing_window(spark, tmp_path):
     write_table(tmp_path / "inbox" / "1.parquet", "daily_bars", [bar(low=-1.0)])
     write_table(tmp_path / "2.parquet", "daily_bars", [bar(at=later(1))])
-    home = f"{tmp_path}/home"
-    query = monitors.start_quality_monitor(stream_table_at(spark, f"{tmp_path}/inbox", "daily_bars"), home, "50 milliseconds")
+    home, arrivals = f"{tmp_path}/home", stream_table_at(spark, f"{tmp_path}/inbox", "daily_bars")
+    query = monitors.start_quality_monitor(arrivals, home, "50 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "2.parquet").rename(tmp_path / "inbox" / "2.parquet")

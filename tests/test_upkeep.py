@@ -54,7 +54,8 @@ def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, tmp_pat
 
 
 def test_a_merge_creates_a_missing_table(spark, tmp_path):
-    assert MergedFacts(spark, str(tmp_path)).merge(typed(spark, "2024-01-02,1,1,1,1,1,AAA")) == {"inserted": 1, "updated": 0}
+    lines = typed(spark, "2024-01-02,1,1,1,1,1,AAA")
+    assert MergedFacts(spark, str(tmp_path)).merge(lines) == {"inserted": 1, "updated": 0}
 
 
 def test_a_backfill_is_one_step_and_can_be_repeated(spark, tmp_path):
@@ -114,26 +115,28 @@ def test_retention_keeps_whole_files_that_hold_a_newest_line(spark, tmp_path):
         line("2024-01-01, 1 ,1,1,1,1,AAA", old, file="longer"),
         line("n/a,1,1,1,1,1,AAA", old, file="longer"),
     ]
-    retire_snapshots(frame(spark, "raw_bars", [*kept, line("2024-01-02,2,2,2,2,2,AAA", old, file="stale")]), str(tmp_path))
+    stale = line("2024-01-02,2,2,2,2,2,AAA", old, file="stale")
+    retire_snapshots(frame(spark, "raw_bars", [*kept, stale]), str(tmp_path))
     assert rows(VersionedTable(spark, f"{tmp_path}/retired").read()) == [("stale", 1)]
     assert rows(VersionedTable(spark, f"{tmp_path}/landing").read()) == rows(frame(spark, "raw_bars", kept))
 
 
 def test_compaction_splits_large_months_into_sorted_files_and_keeps_every_row(spark, tmp_path, sample_dir):
     deliveries = inputs.deliveries(spark, sample_dir)
-    assert compact(deliveries.repartition(6), str(tmp_path), target_file_size="200k") == deliveries.count()
+    assert compact(deliveries.repartition(6), str(tmp_path), rows_per_file=2000) == deliveries.count()
     assert_same_rows(VersionedTable(spark, str(tmp_path)).read().drop("month"), deliveries, tolerance=0)
     paths = list(tmp_path.rglob("*.parquet"))
-    file_counts = [count for (count,) in rows(compacted_months(spark, str(tmp_path)), "file_count")]
-    assert sum(file_counts) == len(paths) > len(file_counts)
+    months = compacted_months(spark, str(tmp_path)).collect()
+    assert sum(month.file_count for month in months) == len(paths) > len(months)
+    assert {month.file_count for month in months if month.row_count <= 2000} == {1}
     for path in paths:
         keys = pq.read_table(path, columns=["ticker", "date"])
         assert keys.equals(keys.sort_by([("ticker", "ascending"), ("date", "ascending")], null_placement="at_start"))
 
 
 def test_a_compacted_store_with_the_wrong_row_count_does_not_take_over(spark, tmp_path, monkeypatch):
-    bars = frame(spark, "daily_bars", [bar()])
-    monkeypatch.setattr(bars, "count", lambda: 2)
+    bars = frame(spark, "daily_bars", [bar(), bar()])
+    monkeypatch.setattr(type(bars), "sortWithinPartitions", lambda lossy, *_: lossy.limit(1))
     with pytest.raises(RuntimeError, match="1 of 2"):
         compact(bars, str(tmp_path))
     assert not VersionedTable(spark, str(tmp_path)).exists()
