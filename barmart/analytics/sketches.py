@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barmart.functions.measures import month_label, month_start
@@ -19,22 +19,24 @@ _QUANTILE_DETAIL = 12_000
 _LOG_HASHES = 14
 # A frequent-items sketch overcounts by at most this many times the rows per counter.
 _OVERCOUNT = 3.5
+_SKETCHES_PER_MERGE = 128
+
+_COUNTED = ("tickers", "bars")
 
 
 def return_quantiles(facts: DataFrame, listings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of ``daily_return`` per sector, and for ``all`` from the sectors' merged sketches."""
     returns = with_sector(facts.select("ticker", "daily_return").where(F.col("daily_return").isNotNull()), listings)
-    sectors = _in_few_tasks(returns).groupBy("sector").agg(
-        F.kll_sketch_agg_double("daily_return", _QUANTILE_DETAIL).alias("sketch")
-    )
-    merged = (
-        sectors.withColumn("sector", F.explode(F.array_distinct(F.array("sector", F.lit("all")))))
+    sectors = (
+        _in_parts(returns, "sector")
+        .agg(F.kll_sketch_agg_double("daily_return", _QUANTILE_DETAIL).alias("sketch"))
+        .withColumn("sector", F.explode(F.array_distinct(F.array("sector", F.lit("all")))))
         .groupBy("sector")
         .agg(F.kll_merge_agg_double("sketch", _QUANTILE_DETAIL).alias("sketch"))
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), estimates.alias("estimate"))
-    estimated = merged.select("sector", F.kll_sketch_get_n_double("sketch").alias("observations"), F.inline(pairs))
+    estimated = sectors.select("sector", F.kll_sketch_get_n_double("sketch").alias("observations"), F.inline(pairs))
     return estimated.select("sector", "pct", "observations", "estimate")
 
 
@@ -44,40 +46,53 @@ def monthly_sketches(deliveries: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor row order can change an estimate. Spark's
     HyperLogLog sketches do not have that property.
     """
-    return (
-        _in_few_tasks(deliveries.where(has_key()))
-        .groupBy(month_start().alias("month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            # Hashing first makes empty text count, which the sketch would skip.
-            F.theta_sketch_agg(F.xxhash64("ticker"), _LOG_HASHES).alias("tickers"),
-            F.theta_sketch_agg(F.xxhash64("ticker", "date"), _LOG_HASHES).alias("bars"),
-        )
+    parts = _in_parts(deliveries.where(has_key()), month_start().alias("month")).agg(
+        F.count("*").alias("row_count"),
+        # Hashing first makes empty text count, which the sketch would skip.
+        F.theta_sketch_agg(F.xxhash64("ticker"), _LOG_HASHES).alias("tickers"),
+        F.theta_sketch_agg(F.xxhash64("ticker", "date"), _LOG_HASHES).alias("bars"),
     )
+    return _united(parts, "month")
 
 
 def distinct_coverage(sketches: DataFrame) -> DataFrame:
     """Estimates of distinct tickers and bars per month, per year and for ``all``, from ``monthly_sketches``."""
     month = month_label(F.col("month"))
     periods = F.array(month, F.substring_index(month, "-", 1), F.lit("all"))
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_HASHES)).alias(f"approx_{name}")
-        for name in ("tickers", "bars")
-    ]
-    by_period = sketches.withColumn("period", F.explode(periods)).groupBy("period")
-    return by_period.agg(F.sum("row_count").alias("row_count"), *estimates)
+    estimates = [F.theta_sketch_estimate(name).alias(f"approx_{name}") for name in _COUNTED]
+    united = _united(sketches.withColumn("period", F.explode(periods)), "period")
+    return united.select("period", "row_count", *estimates)
 
 
 def heavy_tickers(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every ticker with more than ``share`` of the lines, and none with under half that share."""
-    counters = math.ceil(_OVERCOUNT / (share / 2))
-    frequent = F.call_function("approx_top_k", F.col("ticker"), F.lit(math.ceil(2 / share)), F.lit(counters))
-    tickers = _in_few_tasks(lines.where(F.col("ticker").isNotNull()))
-    summary = tickers.agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-    estimates = summary.select(F.inline("frequent").alias("ticker", "approx_rows"), "total_rows")
-    return estimates.where(F.col("approx_rows") > share * F.col("total_rows"))
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all partial sketches of a group, so their number must not follow that of the files."""
-    return rows.coalesce(task_count(rows.sparkSession))
+    """Every ticker with more than ``share`` of the lines, and none with under half that share.
+
+    Each part of the lines reports its frequent tickers. It overcounts by at most one ``error``, and leaves out
+    only tickers below two, so the summed reports are off by no more than that.
+    """
+    error = share / 6
+    counters = F.lit(math.ceil(_OVERCOUNT / error))
+    frequent = F.call_function("approx_top_k", "ticker", counters, counters).alias("frequent")
+    parts = materialize(_in_parts(lines.where(F.col("ticker").isNotNull())).agg(frequent, F.count("*").alias("rows")))
+    return (
+        parts.select(F.inline("frequent").alias("ticker", "rows"))
+        .groupBy("ticker")
+        .agg(F.sum("rows").alias("approx_rows"))
+        .withColumn("total_rows", parts.agg(F.sum("rows")).scalar())
+        .where(F.col("approx_rows") > (share - 2 * error) * F.col("total_rows"))
+    )
+
+
+def _in_parts(rows: DataFrame, *group: Column | str) -> GroupedData:
+    """Group the rows of every few tasks apart.
+
+    One task merges all partial sketches of a group. Left alone, that would be one for every file of the table;
+    this way it is a bounded number, and the caller merges the few parts.
+    """
+    part = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return rows.coalesce(task_count(rows.sparkSession)).withColumn("_part", part).groupBy(*group, "_part")
+
+
+def _united(sketches: DataFrame, group: str) -> DataFrame:
+    unions = [F.theta_union_agg(name, _LOG_HASHES).alias(name) for name in _COUNTED]
+    return sketches.groupBy(group).agg(F.sum("row_count").alias("row_count"), *unions)

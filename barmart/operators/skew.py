@@ -7,23 +7,19 @@ from pyspark.sql import functions as F
 
 from barmart.session import task_count
 
+_SAMPLE_SHARE = 0.01
 # A key with fewer rows is never worth splitting.
 _SMALL_KEY_ROWS = 1_000
-_COUNTERS_PER_HOT_KEY = 16
-_MOST_COUNTERS = 1_000_000
 
 
 def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that is true for the keys that would fill over half a task; None if there are none.
 
-    It takes one pass over the key columns with a frequent-items sketch of fixed size. At most two keys per
-    task can be hot, and a null key counts like any other. The answer only steers how work is split, so the
-    sketch's error never reaches a result.
+    The keys are counted in a sample. That only steers how work is split, so its error never reaches a result.
+    At most two keys per task can be hot, and a null key counts like any other.
     """
     fingerprint = F.xxhash64(*[F.col(name).cast("string") for name in key])
-    most_keys = min(2 * task_count(rows.sparkSession), _MOST_COUNTERS // _COUNTERS_PER_HOT_KEY)
-    counters = most_keys * _COUNTERS_PER_HOT_KEY
-    frequent = F.call_function("approx_top_k", fingerprint, F.lit(most_keys), F.lit(counters))
-    total, estimates = rows.agg(F.count("*"), frequent).first()
-    hot = [item for item, count in estimates if count > max(total / most_keys, _SMALL_KEY_ROWS)]
-    return fingerprint.isin(hot) if hot else None
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+    half_task = counts.agg(F.sum("count")).scalar() / (2 * task_count(rows.sparkSession))
+    hot = counts.where(F.col("count") > F.greatest(half_task, F.lit(_SMALL_KEY_ROWS * _SAMPLE_SHARE))).collect()
+    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None

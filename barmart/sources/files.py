@@ -10,6 +10,10 @@ from barmart.session import scoped_settings, task_count
 
 _HIDDEN = (".", "_")
 
+# For writes of many files. On a plain disk Hadoop puts a checksum file beside each, which doubles the files to
+# create. Other file systems keep their own checksums and are not affected by these options.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class Folder:
     """A folder that may not exist yet. Names are relative to it."""
@@ -142,7 +146,12 @@ def write_by_folder(rows: DataFrame, path: str, column: str) -> None:
     """
     adaptive = {"spark.sql.adaptive.enabled": True, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     with scoped_settings(rows.sparkSession, adaptive):
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        rows.hint("rebalance", column).write.options(**WITHOUT_SIDE_FILES).partitionBy(column).parquet(path)
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Unlike ``inputFiles``, this fetches none of their names."""
+    return len(rows._jdf.inputFiles())
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -49,13 +49,14 @@ class Layout:
         return F.concat_ws("_", *parts)
 
 
-def ticker_layout(spark: SparkSession, time_column: str | None = "date", buckets: int | None = None) -> Layout:
-    """Partitions by month and ticker bucket: a new day touches one month, a reloaded history one bucket.
+def default_buckets(spark: SparkSession) -> int:
+    """A number of hash buckets that follows the size of the cluster that first writes a table."""
+    return max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
 
-    By default the number of buckets follows the size of the cluster that first writes the table.
-    """
-    buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-    return Layout(time_column, "month", "ticker", buckets)
+
+def ticker_layout(spark: SparkSession, time_column: str | None = "date", buckets: int | None = None) -> Layout:
+    """Partitions by month and ticker bucket: a new day touches one month, a reloaded history one bucket."""
+    return Layout(time_column, "month", "ticker", buckets or default_buckets(spark))
 
 
 class VersionedTable:

@@ -11,7 +11,7 @@ from barmart.functions.rules import is_fact_row, outside_band
 from barmart.functions.times import floor_timestamp, micros, micros_between
 from barmart.operators.gate import profile_measures
 from barmart.operators.joins import lookup_join
-from barmart.sources.versioned import Layout
+from barmart.sources.versioned import Layout, default_buckets
 from barmart.streaming.sinks import append_to, merge_into, replacing_by
 
 MONITOR_WINDOW = timedelta(minutes=15)
@@ -92,7 +92,8 @@ def start_outage_watch(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return merged_incidents(stored.unionByName(batch), gap)
 
-    return merge_into(errors, home, Layout(hash_column="error_kind"), merge, interval)
+    layout = Layout(hash_column="error_kind", buckets=default_buckets(replies.sparkSession))
+    return merge_into(errors, home, layout, merge, interval)
 
 
 def merged_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:

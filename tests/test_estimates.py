@@ -15,6 +15,12 @@ SECTOR_FACTS = """
     FROM facts LEFT JOIN listings USING (ticker)"""
 
 
+@pytest.fixture(autouse=True)
+def merges_in_two_levels(monkeypatch):
+    """Make even a few tasks' sketches meet in several parts, as those of a large table do."""
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 2)
+
+
 def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     facts = select(data_dir, SECTOR_FACTS).dropna(subset="daily_return")
     estimates = market.approx_return_quantiles(spark, data_dir).toPandas()
