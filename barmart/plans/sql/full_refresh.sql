@@ -1,5 +1,7 @@
+-- An empty ticker becomes null on its way through the processed store.
 WITH kept AS (
-    SELECT *, round(((close - open) / nullif(open, 0) * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS daily_return
+    SELECT * REPLACE (nullif(ticker, '') AS ticker),
+           round(((close - open) / nullif(open, 0) * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS daily_return
     FROM landed_bars
     WHERE close IS NOT NULL AND volume > 0
       AND NOT EXISTS (SELECT 1 FROM landed_bars WHERE open < 0 OR high < 0 OR low < 0 OR close < 0 OR high < low))
