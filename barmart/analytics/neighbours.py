@@ -1,10 +1,15 @@
 """The tickers that move most like each ticker, found through an inverted index of return vectors.
 
-Spherical k-means cuts ``n`` tickers into about ``2 * sqrt(n)`` cells, and each ticker is compared only with
+Spherical k-means cuts ``n`` tickers into about ``n ** (2 / 3)`` cells, and each ticker is compared only with
 the members of its ``log2(n)`` nearest cells. The choice is approximate, the reported cosines are exact.
+
+All tickers share the market's movement, which would draw a third of them into one cell. So the cells are made
+from what is left without it. The few tickers that follow the market most closely resemble everyone, and form a
+hub cell that all others search as well.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,10 @@ SHARD_TICKERS = 2048
 
 # The centres go to every executor, so their number is held to what fits in this many bytes.
 _CENTRE_BYTES = 64 * 2**20
-_TRAINING_PASSES = 2
+_MOST_HUBS = 2048
+_HUB_CELL = -1
+# A little of the market is left in every vector, so that none becomes zero.
+_MARKET_REMOVED = 0.95
 _SHARD = ("cell", "searcher_shard", "member_shard")
 
 
@@ -35,12 +43,13 @@ def similar_tickers(
     """
     series = materialize(moving(return_series(bars)))
     calendar, tickers = calendar_of(series), series.count()
-    centres = _train_centres(series, calendar, tickers)
-    # A ticker also finds itself. Every cell has a member, so this many cells always hold enough others.
-    wanted = neighbours + 1
-    probes = min(max(probes or tickers.bit_length(), wanted), len(centres))
-    placed = materialize(_placed(series, calendar, centres, probes))
+    market = sum_blocks(series, lambda block: _unit(by_day(block, calendar)).sum(axis=0), calendar.shape)
+    space = _Space(calendar, _unit(market))
+    placed = materialize(_placed(series, space, _train_centres(series, space, tickers), probes or tickers.bit_length()))
 
+    # A ticker also finds itself. The hubs alone always hold enough others.
+    wanted = neighbours + 1
+    placed = _with_hubs(placed, max(min(2 * math.isqrt(tickers), _MOST_HUBS), wanted))
     shards = _sharded(placed, wanted, shard_tickers).repartition(task_count(bars.sparkSession), *_SHARD)
     found = shards.groupBy(*_SHARD).applyInArrow(
         lambda shard: _search(shard, len(calendar), wanted), "ticker string, neighbour string, similarity double"
@@ -50,41 +59,69 @@ def similar_tickers(
     return ranked.select("ticker", "neighbour", "place", "similarity")
 
 
-def _train_centres(series: DataFrame, calendar: np.ndarray, tickers: int) -> np.ndarray:
-    """Unit vectors that each have at least one ticker nearest to them."""
+@dataclass(frozen=True)
+class _Space:
+    """The days that vectors run over, and the direction of the market among them."""
+
+    calendar: np.ndarray
+    market: np.ndarray
+
+    def vectors(self, block: Block) -> np.ndarray:
+        """The tickers' returns at unit length."""
+        return _unit(by_day(block, self.calendar))
+
+    def without_market(self, vectors: np.ndarray) -> np.ndarray:
+        """The directions in which ``vectors`` differ from the market."""
+        return _unit(vectors - _MARKET_REMOVED * np.outer(vectors @ self.market, self.market))
+
+
+def _train_centres(series: DataFrame, space: _Space, tickers: int) -> np.ndarray:
     if tickers == 0:
         return np.empty((0, 0))
-    cells = min(math.ceil(2 * math.sqrt(tickers)), _CENTRE_BYTES // (8 * len(calendar)))
+    cells = min(math.ceil(tickers ** (2 / 3)), _CENTRE_BYTES // space.market.nbytes)
     draw = F.pmod(F.xxhash64("ticker"), F.lit(tickers))
     seeds = series.where(draw < 4 * cells).orderBy(draw, "ticker").limit(cells)
-    centres = _unit(by_day(seeds.toArrow(), calendar))
-    for _ in range(_TRAINING_PASSES):
-        sums = _cell_sums(series, calendar, centres)
-        centres = _unit(sums[sums.any(axis=1)])
-    return centres[_cell_sums(series, calendar, centres).any(axis=1)]
+    centres = space.without_market(space.vectors(seeds.toArrow()))
+    # Larger cells take longer to settle: one pass for a hundred tickers, four for a million.
+    for _ in range(tickers.bit_length() // 5):
+        centres = _moved_centres(series, space, centres)
+    return centres
 
 
-def _cell_sums(series: DataFrame, calendar: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _moved_centres(series: DataFrame, space: _Space, centres: np.ndarray) -> np.ndarray:
     shared = series.sparkSession.sparkContext.broadcast(centres)
 
     def add_up(block: Block) -> np.ndarray:
-        vectors, sums = _unit(by_day(block, calendar)), np.zeros(shared.value.shape)
-        np.add.at(sums, _nearness(vectors, shared.value).argmax(axis=1), vectors)
+        directions, sums = space.without_market(space.vectors(block)), np.zeros(shared.value.shape)
+        np.add.at(sums, (directions @ shared.value.T).argmax(axis=1), directions)
         return sums
 
-    return sum_blocks(series, add_up, centres.shape)
+    totals = sum_blocks(series, add_up, centres.shape)
+    return _unit(totals[totals.any(axis=1)])
 
 
-def _placed(series: DataFrame, calendar: np.ndarray, centres: np.ndarray, probes: int) -> DataFrame:
-    """Each ticker's unit ``vector``, as bytes, and its nearest ``cells``. It is a member of the first."""
+def _placed(series: DataFrame, space: _Space, centres: np.ndarray, probes: int) -> DataFrame:
+    """Each ticker's ``vector`` as bytes, its ``loading`` on the market, and its ``cells``, its own first."""
     shared = series.sparkSession.sparkContext.broadcast(centres)
 
     def place(block: Block) -> dict:
-        vectors = _unit(by_day(block, calendar))
-        cells = _nearest(vectors, shared.value, probes)
-        return {"ticker": block["ticker"], "vector": [vector.tobytes() for vector in vectors], "cells": list(cells)}
+        vectors = space.vectors(block)
+        return {
+            "ticker": block["ticker"],
+            "vector": [vector.tobytes() for vector in vectors],
+            "loading": _nearness(vectors, space.market),
+            "cells": list(_nearest(space.without_market(vectors), shared.value, probes)),
+        }
+
+    return map_blocks(series, place, "ticker string, vector binary, loading double, cells array<bigint>")
+
 
-    return map_blocks(series, place, "ticker string, vector binary, cells array<bigint>")
+def _with_hubs(placed: DataFrame, hubs: int) -> DataFrame:
+    """Add the hub cell to everyone's cells. It becomes the own cell of those with the highest loadings."""
+    highest = placed.select("loading").distinct().orderBy(F.desc("loading")).limit(hubs)
+    is_hub = F.col("loading") >= F.lit(highest.agg(F.min("loading")).first()[0])
+    cells = F.when(is_hub, F.array_prepend("cells", _HUB_CELL)).otherwise(F.array_append("cells", _HUB_CELL))
+    return placed.withColumn("cells", cells)
 
 
 def _sharded(placed: DataFrame, wanted: int, shard_tickers: int) -> DataFrame:
@@ -148,4 +185,5 @@ def _nearness(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
