@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmart.functions.measures import month_start, rounded_daily_return
 from barmart.functions.rules import is_priced
 from barmart.operators.bars import latest_deliveries
-from barmart.operators.marts import add_up_totals, running_totals, summary_of_totals
+from barmart.operators.marts import add_up_totals, running_totals, summary_columns
 from barmart.schemas import BAR_KEY, LOAD_ORDER
 from barmart.sources.versioned import VersionedTable, ticker_layout
 
@@ -46,7 +46,8 @@ class IncrementalSummary:
         totals = running_totals(self._bars.read(touched).withColumn("month", month_start()), "ticker", "month")
         self._totals.create(totals.schema)
         self._totals.replace(touched, totals)
-        self._summary.overwrite(summary_of_totals(add_up_totals(self._totals.read())), {"loads": [*applied, load_id]})
+        summary = add_up_totals(self._totals.read()).select(*summary_columns())
+        self._summary.overwrite(summary, {"loads": [*applied, load_id]})
         return True
 
     def read(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The staging, fact and summary models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.measures import RETURN_PLACES
@@ -38,7 +38,7 @@ def in_fact_order(facts: DataFrame) -> DataFrame:
 
 def ticker_summary(facts: DataFrame) -> DataFrame:
     """One row per ticker: fact rows, mean, best and worst return, mean volume and extreme closes."""
-    return summary_of_totals(running_totals(facts, "ticker"))
+    return running_totals(facts, "ticker").select(*summary_columns())
 
 
 def running_totals(facts: DataFrame, *group: str) -> DataFrame:
@@ -68,10 +68,10 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def summary_of_totals(totals: DataFrame) -> DataFrame:
-    """The summary columns, from one row of ``running_totals`` per ticker."""
-    return totals.select(
-        "ticker",
+def summary_columns() -> list[Column]:
+    """The summary, from one row of ``running_totals`` per ticker."""
+    return [
+        F.col("ticker"),
         F.col("row_count").alias("total_trading_days"),
         (F.round(F.try_divide("return_units", "return_count")) / _RETURN_UNITS).alias("avg_daily_return"),
         F.col("max_return").alias("max_daily_return"),
@@ -79,4 +79,4 @@ def summary_of_totals(totals: DataFrame) -> DataFrame:
         F.round(F.col("total_volume") / F.col("row_count")).alias("avg_volume"),
         F.round("max_close", 2).alias("all_time_high"),
         F.round("min_close", 2).alias("all_time_low"),
-    )
+    ]

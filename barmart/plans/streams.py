@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmart.sources.tables import read_table
 from barmart.streaming import marts, monitors, quotes
 from barmart.streaming.replay import replay
-from barmart.streaming.sinks import read_appended, read_merged
+from barmart.streaming.sinks import read_appended, read_output
 
 
 def stream_process_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +22,12 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-ticker summary, with redeliveries ignored."""
-    return read_merged(spark, replay(spark, data_dir, ["daily_bars"], marts.start_summary))
+    return marts.read_summary(spark, replay(spark, data_dir, ["daily_bars"], marts.start_summary))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's profile per quarter hour of load time."""
-    return read_merged(spark, replay(spark, data_dir, ["daily_bars"], monitors.start_quality_monitor))
+    return read_output(spark, replay(spark, data_dir, ["daily_bars"], monitors.start_quality_monitor))
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,15 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with company details, per bar that moved more than 50 percent within its day."""
     start = partial(monitors.start_return_alerts, read_table(spark, data_dir, "listings"))
-    return read_appended(spark, replay(spark, data_dir, ["daily_bars"], start))
+    return read_output(spark, replay(spark, data_dir, ["daily_bars"], start))
 
 
 def stream_fetch_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each provider call was answered within five minutes, and how quickly."""
     home = replay(spark, data_dir, ["fetch_requests", "provider_replies"], monitors.start_timeout_watch)
-    return read_merged(spark, home).drop("requested_at")
+    return read_output(spark, home).drop("requested_at")
 
 
 def stream_provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider errors grouped into incidents, per kind of error."""
-    return read_merged(spark, replay(spark, data_dir, ["provider_replies"], monitors.start_outage_watch))
+    return read_output(spark, replay(spark, data_dir, ["provider_replies"], monitors.start_outage_watch))

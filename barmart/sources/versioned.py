@@ -18,6 +18,11 @@ from barmart.sources.files import Folder, Journal, batched_listing, write_by_fol
 
 _WHOLE = "all"
 _CORES_PER_BUCKET = 64
+# A partition that has been appended to this often is rewritten as one folder.
+_MOST_APPENDS = 32
+
+# For each partition, the folders below the table's path that hold its rows.
+_Contents = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -85,20 +90,19 @@ class VersionedTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"].values()]
+        return self._paths(self._current())
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions. They stay for running readers until a retention policy takes them."""
-        used = {folder for commit in self._journal.records() for folder in commit["folders"].values()}
-        return sorted({f"{self.path}/{folder}" for folder in used} - set(self.folders()))
+        used = {path for commit in self._journal.records() for path in self._paths(commit)}
+        return sorted(used - set(self.folders()))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later writes do not affect the result."""
         commit = self._current()
-        folders, schema = commit["folders"], StructType.fromJson(commit["schema"])
-        labels = folders if partitions is None else sorted(folders.keys() & set(partitions))
+        schema = StructType.fromJson(commit["schema"])
         with batched_listing(self.spark):
-            rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folders[label]}" for label in labels])
+            rows = self.spark.read.schema(schema).parquet(*self._paths(commit, partitions))
         return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -122,8 +126,15 @@ class VersionedTable:
         written = self._write(rows) if partitions else {}
         if strays := written.keys() - partitions:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-        kept = {label: at for label, at in self._current()["folders"].items() if label not in partitions}
-        self._commit(rows.schema, kept | written, notes)
+        self._commit(rows.schema, self._contents_without(partitions) | written, notes)
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add ``rows`` in new folders, all in one step."""
+        crowded = {label for label, folders in self._current()["contents"].items() if len(folders) >= _MOST_APPENDS}
+        contents = self._contents_without(crowded)
+        for label, folders in self._write(rows.unionByName(self.read(crowded)) if crowded else rows).items():
+            contents[label] = contents.get(label, []) + folders
+        self._commit(rows.schema, contents, notes)
 
     @contextmanager
     def new_version(self, schema: StructType) -> Iterator[str]:
@@ -132,7 +143,7 @@ class VersionedTable:
             raise ValueError(f"The table at {self.path} has a layout, and is written by partition.")
         version = unique_name("version")
         yield f"{self.path}/{version}"
-        self._commit(schema, {_WHOLE: version}, None)
+        self._commit(schema, {_WHOLE: [version]}, None)
 
     def _current(self) -> dict:
         commit = self._journal.latest()
@@ -140,22 +151,30 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return commit
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _paths(self, commit: dict, partitions: Iterable[str] | None = None) -> list[str]:
+        contents = commit["contents"]
+        labels = contents if partitions is None else contents.keys() & set(partitions)
+        return [f"{self.path}/{folder}" for label in sorted(labels) for folder in contents[label]]
+
+    def _contents_without(self, partitions: set[str]) -> _Contents:
+        return {label: folders for label, folders in self._current()["contents"].items() if label not in partitions}
+
+    def _write(self, rows: DataFrame) -> _Contents:
         version = unique_name("version")
         target = f"{self.path}/{version}"
         if self.layout is None:
             rows.write.parquet(target)
-            return {_WHOLE: version}
+            return {_WHOLE: [version]}
         write_by_folder(rows.withColumn("part", self.layout.label()), target, "part")
         names = Folder(self.spark, target).names()
-        return {name.removeprefix("part="): f"{version}/{name}" for name in names}
+        return {name.removeprefix("part="): [f"{version}/{name}"] for name in names}
 
-    def _commit(self, schema: StructType, folders: Mapping[str, str], notes: Mapping | None) -> None:
+    def _commit(self, schema: StructType, contents: _Contents, notes: Mapping | None) -> None:
         self._journal.append(
             {
                 "schema": schema.jsonValue(),
                 "layout": asdict(self.layout) if self.layout else None,
-                "folders": folders,
+                "contents": contents,
                 "notes": notes or {},
             }
         )

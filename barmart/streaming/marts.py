@@ -8,10 +8,10 @@ from barmart.functions.measures import rounded_daily_return
 from barmart.functions.parsing import empty_to_null
 from barmart.functions.rules import has_key, has_negative_price, is_fact_row, is_inverted, outside_band
 from barmart.operators.bars import enrich, latest_deliveries, normalize
-from barmart.operators.marts import fact, ticker_summary
-from barmart.schemas import BAR_COLUMNS
-from barmart.sources.versioned import ticker_layout
-from barmart.streaming.sinks import append_to, merge_into, read_merged, replacing_by
+from barmart.operators.marts import add_up_totals, fact, running_totals, summary_columns
+from barmart.schemas import BAR_COLUMNS, BAR_KEY
+from barmart.sources.versioned import VersionedTable, ticker_layout
+from barmart.streaming.sinks import append_to, batch_note, create_output, holds_batch, log_once, merge_into, read_output
 
 
 def start_processing(lines: DataFrame, home: str, interval: str | None = None) -> StreamingQuery:
@@ -41,13 +41,14 @@ def start_fact_upsert(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return latest_deliveries(stored.unionByName(batch))
 
-    layout = ticker_layout(deliveries.sparkSession, buckets=buckets)
-    return merge_into(deliveries.where(has_key()), home, layout, merge, interval)
+    spark = deliveries.sparkSession
+    create_output(spark, home, ticker_layout(spark, buckets=buckets), deliveries.schema)
+    return merge_into(deliveries.where(has_key()), home, interval, merge)
 
 
 def read_facts(spark: SparkSession, home: str) -> DataFrame:
     """The fact table of ``start_fact_upsert``, without its cancelled bars."""
-    return fact(enrich(read_merged(spark, home)))
+    return fact(enrich(read_output(spark, home)))
 
 
 def start_summary(
@@ -55,10 +56,35 @@ def start_summary(
 ) -> StreamingQuery:
     """Keep the per-ticker summary, counting each ``bar_id`` once.
 
-    The state holds the ids seen and one row of running totals per ticker, so a batch costs only its own rows.
+    New deliveries are first added to the summary's running totals, and only then logged as counted. After a stop
+    between the two, the same ones are found new again, and the summary knows that it holds them.
     """
+    logged = ("bar_id", *BAR_KEY)
+
+    def count(new_facts: DataFrame, number: int) -> DataFrame:
+        summary = _summary_table(new_facts.sparkSession, home)
+        if not holds_batch(summary, number):
+            stored = summary.read().select("totals.*")
+            summary.overwrite(_summarized(stored.unionByName(running_totals(new_facts, "ticker"))), batch_note(number))
+        return new_facts.select(*logged)
+
+    spark = deliveries.sparkSession
     facts = deliveries.where(is_fact_row()).select(
-        "bar_id", "ticker", "close", "volume", rounded_daily_return().alias("daily_return")
+        *logged, "close", "volume", rounded_daily_return().alias("daily_return")
     )
-    layout = ticker_layout(deliveries.sparkSession, None, buckets)
-    return merge_into(ticker_summary(facts.dropDuplicates(["bar_id"])), home, layout, replacing_by("ticker"), interval)
+    create_output(spark, home, ticker_layout(spark, buckets=buckets), facts.select(*logged).schema)
+    _summary_table(spark, home).create(_summarized(running_totals(facts, "ticker")).schema)
+    return log_once(facts, home, interval, "bar_id", count)
+
+
+def read_summary(spark: SparkSession, home: str) -> DataFrame:
+    """The summary of ``start_summary``."""
+    return _summary_table(spark, home).read().drop("totals")
+
+
+def _summary_table(spark: SparkSession, home: str) -> VersionedTable:
+    return VersionedTable(spark, f"{home}/summary")
+
+
+def _summarized(totals: DataFrame) -> DataFrame:
+    return add_up_totals(totals).select(*summary_columns(), F.struct("*").alias("totals"))

@@ -5,19 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from barmart.functions.measures import rounded_daily_return
 from barmart.functions.rules import is_fact_row, outside_band
 from barmart.functions.times import floor_timestamp, micros, micros_between
 from barmart.operators.gate import profile_measures
-from barmart.operators.joins import lookup_join
+from barmart.operators.joins import join_for
 from barmart.sources.versioned import Layout, default_buckets
-from barmart.streaming.sinks import append_to, merge_into, replacing_by
+from barmart.streaming.sinks import create_output, log_once, merge_into, upsert_into
 
 MONITOR_WINDOW = timedelta(minutes=15)
 REPLY_TIMEOUT = timedelta(minutes=5)
 OUTAGE_GAP = timedelta(seconds=60)
 
+_ALERT_SCHEMA = (
+    "bar_id bigint, ticker string, date date, daily_return double, direction string, is_listed boolean, "
+    "company_name string, sector string"
+)
+
 
 def start_quality_monitor(
     deliveries: DataFrame, home: str, interval: str | None = None, window: timedelta = MONITOR_WINDOW
@@ -25,28 +31,32 @@ def start_quality_monitor(
     """Keep the gate's profile per ``window`` of load time. A failing window is reported and stops nothing."""
     slotted = deliveries.withColumn("window_start", floor_timestamp("ingestion_timestamp", window))
     profiles = slotted.groupBy("window_start").agg(*profile_measures())
-    return merge_into(profiles, home, Layout("window_start"), replacing_by("window_start"), interval)
+    create_output(deliveries.sparkSession, home, Layout("window_start"), profiles.schema)
+    return upsert_into(profiles, home, interval, "window_start")
 
 
 def start_return_alerts(
     listings: DataFrame, deliveries: DataFrame, home: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one alert per ``bar_id`` that moves beyond the return band, with the company from static ``listings``.
-
-    Only the ids of alerts are kept as state.
-    """
-    moves = deliveries.where(is_fact_row()).select(
-        "bar_id", "ticker", "date", rounded_daily_return().alias("daily_return")
-    )
-    alerts = moves.where(outside_band(F.col("daily_return"))).dropDuplicates(["bar_id"])
+    """Append one alert per ``bar_id`` that moves beyond the return band, with its company from static ``listings``."""
     companies = listings.select("ticker", F.struct("company_name", "sector").alias("company"))
-    described = lookup_join(alerts, companies, "ticker", "left").select(
-        *moves.columns,
-        F.when(F.col("daily_return") > 0, "up").otherwise("down").alias("direction"),
-        F.col("company").isNotNull().alias("is_listed"),
-        "company.*",
+    join = join_for(companies)
+
+    def alerts(moves: DataFrame) -> DataFrame:
+        return join(moves, companies, "ticker", "left").select(
+            *moves.columns,
+            F.when(F.col("daily_return") > 0, "up").otherwise("down").alias("direction"),
+            F.col("company").isNotNull().alias("is_listed"),
+            "company.*",
+        )
+
+    extreme = (
+        deliveries.where(is_fact_row())
+        .select("bar_id", "ticker", "date", rounded_daily_return().alias("daily_return"))
+        .where(outside_band(F.col("daily_return")))
     )
-    return append_to(described, home, interval)
+    create_output(deliveries.sparkSession, home, None, StructType.fromDDL(_ALERT_SCHEMA))
+    return log_once(extreme, home, interval, "bar_id", lambda new_moves, _: alerts(new_moves))
 
 
 def start_timeout_watch(
@@ -71,7 +81,8 @@ def start_timeout_watch(
         F.when(in_time, latency).alias("latency_us"),
         "requested_at",
     )
-    return merge_into(outcomes, home, Layout("requested_at", "day"), replacing_by("request_id"), interval)
+    create_output(requests.sparkSession, home, Layout("requested_at", "day"), outcomes.schema)
+    return upsert_into(outcomes, home, interval, "request_id")
 
 
 def start_outage_watch(
@@ -92,8 +103,9 @@ def start_outage_watch(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return merged_incidents(stored.unionByName(batch), gap)
 
-    layout = Layout(hash_column="error_kind", buckets=default_buckets(replies.sparkSession))
-    return merge_into(errors, home, layout, merge, interval)
+    spark = replies.sparkSession
+    create_output(spark, home, Layout(hash_column="error_kind", buckets=default_buckets(spark)), errors.schema)
+    return merge_into(errors, home, interval, merge)
 
 
 def merged_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from barmart.analytics.prices import period_measures
 from barmart.functions.rules import is_priced
 from barmart.operators.bars import latest_deliveries
-from barmart.operators.ranking import top_per_key
+from barmart.operators.ranking import latest_per_key, top_per_key
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
 from barmart.sources.versioned import ticker_layout
-from barmart.streaming.sinks import merge_into, read_merged
+from barmart.streaming.sinks import create_output, merge_into, read_output
 
 BOARD_BARS = 20
 
@@ -23,23 +23,25 @@ def start_weekly_bars(
     deliveries: DataFrame, home: str, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep one bar per ticker and week."""
+    spark, week = deliveries.sparkSession, ("week_start", "ticker")
 
     def weeks(bars: DataFrame) -> DataFrame:
         days = F.collect_list(F.struct("date", *LOAD_ORDER, *VALUES)).alias("days")
-        return bars.groupBy("week_start", "ticker").agg(*period_measures(), days)
+        return bars.groupBy(*week).agg(*period_measures(), days)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return weeks(latest_deliveries(stored.select("ticker", "week_start", F.inline("days")).unionByName(batch)))
+        days = stored.select(*week, F.inline("days")).unionByName(latest_deliveries(batch))
+        return weeks(latest_per_key(days.repartition(*week), (*week, "date"), LOAD_ORDER))
 
     week_start = F.trunc("date", "week").alias("week_start")
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, week_start)
-    layout = ticker_layout(deliveries.sparkSession, "week_start", buckets)
-    return merge_into(changes, home, layout, merge, interval, weeks(changes).schema)
+    create_output(spark, home, ticker_layout(spark, "week_start", buckets), weeks(changes).schema)
+    return merge_into(changes, home, interval, merge)
 
 
 def read_weekly_bars(spark: SparkSession, home: str) -> DataFrame:
     """The bars of ``start_weekly_bars``."""
-    return read_merged(spark, home).select("ticker", "week_start", *VALUES, "bar_count")
+    return read_output(spark, home).select("ticker", "week_start", *VALUES, "bar_count")
 
 
 def start_quote_board(
@@ -70,11 +72,12 @@ def start_quote_board(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return board(latest_deliveries(stored.select("ticker", F.inline("days")).unionByName(batch)))
 
+    spark = deliveries.sparkSession
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, "close")
-    layout = ticker_layout(deliveries.sparkSession, None, buckets)
-    return merge_into(changes, home, layout, merge, interval, board(changes).schema)
+    create_output(spark, home, ticker_layout(spark, None, buckets), board(changes).schema)
+    return merge_into(changes, home, interval, merge)
 
 
 def read_quote_board(spark: SparkSession, home: str) -> DataFrame:
     """The board of ``start_quote_board``."""
-    return read_merged(spark, home).drop("days")
+    return read_output(spark, home).drop("days")

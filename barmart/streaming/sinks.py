@@ -1,6 +1,10 @@
-"""The two ways in which streams store their results exactly once: appending files, and merging into a table."""
+"""The ways in which streams store their results exactly once.
 
-from collections.abc import Callable, Sequence
+Tables record a batch's number in the same commit as its rows, so a batch that is replayed changes nothing.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +16,6 @@ from barmart.session import scoped_settings, task_count
 from barmart.sources.files import Folder, Journal
 from barmart.sources.versioned import Layout, VersionedTable
 
-# Makes the new content of some partitions from their stored rows and a batch's rows.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 # State that no watermark trims belongs on disk, with only its changes uploaded after each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,45 +40,88 @@ def read_appended(spark: SparkSession, home: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{home}/rows")
 
 
+def create_output(spark: SparkSession, home: str, layout: Layout | None, schema: StructType) -> None:
+    """Create the table that the sinks below write to, unless it exists."""
+    _output(spark, home, layout).create(schema)
+
+
+def read_output(spark: SparkSession, home: str) -> DataFrame:
+    """The current rows of that table."""
+    return _output(spark, home).read()
+
+
 def merge_into(
-    changes: DataFrame, home: str, layout: Layout, merge: Merge, interval: str | None, schema: StructType | None = None
+    changes: DataFrame, home: str, interval: str | None, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Merge each batch of ``changes`` into the partitions that it touches, of a table with ``schema``."""
-    table = VersionedTable(changes.sparkSession, f"{home}/table", layout)
-    table.create(schema or changes.schema)
-    writer = changes.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, home, merge))
+    """Replace the partitions that a batch of ``changes`` touches by ``merge(stored_rows, batch)``."""
+    writer = changes.writeStream.foreachBatch(lambda batch, number: _merge_batch(batch, number, home, merge))
     return _start(changes.sparkSession, writer, home, interval)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, home: str, merge: Merge) -> None:
-    """Apply one batch. Its number is committed together with its rows, so a replay changes nothing."""
-    # Stateful queries run in a copy of the session without adaptive execution, which the merge relies on.
-    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-    table = VersionedTable(batch.sparkSession, f"{home}/table")
-    batch.persist()
-    try:
-        # A replayed batch is read to its end too, since that is what saves the state of the query.
-        touched = table.partitions_of(batch)
-        if batch_id > table.notes().get("batch", -1):
-            table.replace(touched, merge(table.read(touched), batch), {"batch": batch_id})
-    finally:
-        batch.unpersist()
+def upsert_into(aggregates: DataFrame, home: str, interval: str | None, key: str) -> StreamingQuery:
+    """Store each row that a streaming aggregation updates, in place of the earlier one with its ``key``."""
 
+    def merge(stored: DataFrame, updated: DataFrame) -> DataFrame:
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(updated.withColumn("_is_new", F.lit(True)))
+        return latest_per_key(both, [key], ["_is_new"]).drop("_is_new")
 
-def read_merged(spark: SparkSession, home: str) -> DataFrame:
-    """The table that ``merge_into`` maintains."""
-    return VersionedTable(spark, f"{home}/table").read()
+    def store(updated: DataFrame, number: int) -> None:
+        with _computed_once(updated):
+            _merge_batch(updated, number, home, merge)
 
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    return _start(aggregates.sparkSession, writer, home, interval)
 
-def replacing_by(key: str) -> Merge:
-    """The merge for update-mode aggregates: a batch's row replaces the stored one with its ``key``, null included."""
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-        return latest_per_key(both, [key], ["_is_new"]).drop("_is_new")
+def log_once(
+    rows: DataFrame, home: str, interval: str | None, key: str, entries: Callable[[DataFrame, int], DataFrame]
+) -> StreamingQuery:
+    """Append ``entries(new_rows, batch_number)`` for the rows whose ``key`` the table does not hold yet.
+
+    Spark's streaming ``dropDuplicates`` would send all copies of a row to one task. Here copies are combined
+    before the shuffle, and compared only with the partitions that they fall into.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        log = _output(batch.sparkSession, home)
+        if not holds_batch(log, number):
+            logged = log.read(log.partitions_of(batch)).select(key)
+            with _computed_once(batch.dropDuplicates([key]).join(logged, key, "left_anti")) as new_rows:
+                log.append(entries(new_rows, number), batch_note(number))
 
-    return merge
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(store), home, interval)
+
+
+def batch_note(number: int) -> dict:
+    """The note that a commit carries when it stores a batch."""
+    return {"batch": number}
+
+
+def holds_batch(table: VersionedTable, number: int) -> bool:
+    """Whether ``table`` has stored this batch already."""
+    return number <= table.notes().get("batch", -1)
+
+
+def _merge_batch(
+    batch: DataFrame, number: int, home: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    table = _output(batch.sparkSession, home)
+    # A replayed batch is read to its end too, since that is what saves the state of an aggregation.
+    touched = table.partitions_of(batch)
+    if not holds_batch(table, number):
+        table.replace(touched, merge(table.read(touched), batch), batch_note(number))
+
+
+def _output(spark: SparkSession, home: str, layout: Layout | None = None) -> VersionedTable:
+    return VersionedTable(spark, f"{home}/table", layout)
+
+
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, home: str, interval: str | None) -> StreamingQuery:

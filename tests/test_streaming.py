@@ -11,7 +11,7 @@ from barmart.session import scoped_settings
 from barmart.sources.tables import stream_table_at
 from barmart.sources.versioned import VersionedTable
 from barmart.streaming import marts, monitors, quotes
-from barmart.streaming.sinks import read_appended, read_merged
+from barmart.streaming.sinks import read_output
 from tests.compare import rows
 from tests.tables import LOADED, RUN, bar, closes, day, frame, reply, request, write_table
 
@@ -51,26 +51,39 @@ def test_a_cancelled_bar_stays_away_until_a_newer_row_arrives(spark, tmp_path):
         assert rows(marts.read_facts(spark, feed.home), "close") == expected
 
 
-@pytest.mark.parametrize(
-    ("start", "table", "batches", "count"),
-    [
-        (marts.start_summary, "daily_bars", ([bar(bar_id=1)], [bar(bar_id=1), bar(bar_id=2)]), "total_trading_days"),
-        (monitors.start_outage_watch, "provider_replies", (errors_at(0), errors_at(1)), "errors"),
-    ],
-)
-def test_a_batch_stored_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch, start, table, batches, count):
-    replace = VersionedTable.replace
+def deliver_and_crash(feed, records, monkeypatch, step):
+    """Let the job die right after the table method ``step`` has committed."""
+    commit = getattr(VersionedTable, step)
 
-    def replace_and_crash(*arguments):
-        replace(*arguments)
+    def commit_and_crash(*arguments):
+        commit(*arguments)
         raise OSError("made-up crash")
 
-    feed = Feed(spark, tmp_path, start, table)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "replace", replace_and_crash)
-        feed.deliver(batches[0])
-    feed.deliver(batches[1])
-    assert rows(read_merged(spark, feed.home), count) == [(2,)]
+        patch.setattr(VersionedTable, step, commit_and_crash)
+        feed.deliver(records)
+
+
+@pytest.mark.parametrize("step", ["overwrite", "append"])
+def test_a_delivery_counts_once_whichever_commit_a_crash_follows(spark, tmp_path, monkeypatch, step):
+    feed = Feed(spark, tmp_path, marts.start_summary, "daily_bars")
+    deliver_and_crash(feed, [bar(bar_id=1)], monkeypatch, step)
+    feed.deliver([bar(bar_id=1), bar(bar_id=2)])
+    assert rows(marts.read_summary(spark, feed.home), "total_trading_days") == [(2,)]
+
+
+def test_an_error_stored_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, monitors.start_outage_watch, "provider_replies")
+    deliver_and_crash(feed, errors_at(0), monkeypatch, "replace")
+    feed.deliver(errors_at(1))
+    assert rows(read_output(spark, feed.home), "errors") == [(2,)]
+
+
+def test_aggregation_state_survives_a_replayed_batch(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, monitors.start_quality_monitor, "daily_bars")
+    deliver_and_crash(feed, [bar()], monkeypatch, "replace")
+    feed.deliver([bar()])
+    assert rows(read_output(spark, feed.home), "total_rows") == [(2,)]
 
 
 def test_a_corrected_high_leaves_no_trace_in_its_week(spark, tmp_path):
@@ -91,17 +104,17 @@ def test_the_board_follows_dates_and_not_arrivals(spark, tmp_path):
 def test_a_late_error_joins_two_incidents(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.start_outage_watch, "provider_replies")
     feed.deliver(errors_at(0, 120, 181))
-    assert rows(read_merged(spark, feed.home), "errors") == [(1,)] * 3
+    assert rows(read_output(spark, feed.home), "errors") == [(1,)] * 3
     feed.deliver(errors_at(60))
-    assert rows(read_merged(spark, feed.home), "errors") == [(1,), (3,)]
+    assert rows(read_output(spark, feed.home), "errors") == [(1,), (3,)]
 
 
 def test_replies_match_whether_they_are_read_before_or_after_their_request(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.start_timeout_watch, "fetch_requests", "provider_replies")
     feed.deliver([request(1, "AAA")], [reply(2, error="busy")])
-    assert rows(read_merged(spark, feed.home), "status") == [("timeout",)]
+    assert rows(read_output(spark, feed.home), "status") == [("timeout",)]
     feed.deliver([request(2, "BBB")], [reply(1, at=RUN + timedelta(minutes=5))])
-    assert rows(read_merged(spark, feed.home), "status", "latency_us") == [("answered", 300_000_000), ("error", 0)]
+    assert rows(read_output(spark, feed.home), "status", "latency_us") == [("answered", 300_000_000), ("error", 0)]
 
 
 def test_alerts_are_raised_once_when_listings_are_too_large_to_broadcast(spark, tmp_path):
@@ -110,7 +123,7 @@ def test_alerts_are_raised_once_when_listings_are_too_large_to_broadcast(spark,
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         feed.deliver([bar(close=16.0, bar_id=1), bar(close=15.0)])
         feed.deliver([bar(close=16.0, bar_id=1), bar(None, close=1.0, bar_id=2)])
-    alerts = rows(read_appended(spark, feed.home), "bar_id", "direction", "is_listed", "sector")
+    alerts = rows(read_output(spark, feed.home), "bar_id", "direction", "is_listed", "sector")
     assert alerts == [(1, "up", True, "energy"), (2, "down", False, None)]
 
 
@@ -127,4 +140,4 @@ def test_a_running_monitor_goes_on_after_a_failing_window(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(read_merged(spark, home), "window_start", "passed") == [(LOADED, False), (later(1), True)]
+    assert rows(read_output(spark, home), "window_start", "passed") == [(LOADED, False), (later(1), True)]

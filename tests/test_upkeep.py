@@ -152,6 +152,16 @@ def test_a_table_lists_superseded_folders_and_refuses_stray_rows(spark, tmp_path
     assert [Path(folder).name for folder in table.superseded_folders() if Path(folder).exists()] == ["part=2024-02"]
 
 
+def test_appends_keep_every_row_and_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barmart.sources.versioned._MOST_APPENDS", 2)
+    table = VersionedTable(spark, str(tmp_path), Layout("date"))
+    table.overwrite(frame(spark, "daily_bars", [bar(on=day(40), bar_id=0)]))
+    for number in range(1, 4):
+        table.append(frame(spark, "daily_bars", [bar(bar_id=number)]))
+    assert rows(table.read(), "bar_id") == [(0,), (1,), (2,), (3,)]
+    assert len(table.folders()) == 2
+
+
 def test_a_journal_is_read_in_order_by_a_new_reader(spark, tmp_path):
     for number in range(12):
         Journal(spark, str(tmp_path)).append({"number": number})
