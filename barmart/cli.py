@@ -20,17 +20,18 @@ from barmart.jobs.quarantine import quarantine_bars, quarantine_files
 from barmart.jobs.refresh import Refresh
 from barmart.jobs.upkeep import ROWS_PER_FILE, compact, retire_snapshots
 from barmart.jobs.weekday import WeekdayRefresh
-from barmart.operators.bars import normalize
+from barmart.operators.bars import current_bars, normalize
 from barmart.operators.checks import Check, sql_check
 from barmart.operators.fetching import DEFAULT_START_DATE, DEFAULT_TICKERS, plan_requests, single_watchlist
 from barmart.operators.gate import GateFailed
+from barmart.operators.snapshot_text import text_lines
 from barmart.plans.catalog import all_queries
 from barmart.session import build_session
 from barmart.sources.bar_store import read_store
 from barmart.sources.landing import read_whole_files
 from barmart.sources.providers import Provider, live_provider, recorded_provider
 from barmart.sources.tables import read_table_at, stream_table_at
-from barmart.sources.versioned import VersionedTable
+from barmart.sources.versioned import VersionedTable, ticker_layout
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming import marts, monitors, quotes
 
@@ -119,17 +120,23 @@ def _refresh(spark: SparkSession, options: Options) -> dict:
 
 def _weekday_refresh(spark: SparkSession, options: Options) -> dict | None:
     """Rebuild the fact table from the lines landed up to a date, unless that is on a weekend."""
-    return WeekdayRefresh(spark, options.home).run(read_table_at(spark, options.lines, "raw_bars"), options.run_date)
+    return WeekdayRefresh(spark, options.home).run(_lines(spark, options), options.run_date)
 
 
 def _merge(spark: SparkSession, options: Options) -> dict:
     """Merge landed lines into a fact table with one row per ticker and date."""
-    return MergedFacts(spark, options.table).merge(normalize(read_table_at(spark, options.lines, "raw_bars")))
+    facts = MergedFacts(spark, options.table)
+    if options.start_from and not facts.table.exists():
+        facts.start_from(current_bars(read_table_at(spark, options.start_from, "daily_bars")))
+    return facts.merge(normalize(_lines(spark, options)))
 
 
 def _backfill(spark: SparkSession, options: Options) -> dict:
     """Replace stored bars over the dates that each ticker's newest snapshot covers."""
-    patched = backfill(VersionedTable(spark, options.table), normalize(read_table_at(spark, options.lines, "raw_bars")))
+    target = VersionedTable(spark, options.table, ticker_layout(spark))
+    if options.start_from and not target.exists():
+        target.overwrite(read_table_at(spark, options.start_from, "daily_bars"))
+    patched = backfill(target, normalize(_lines(spark, options)))
     totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_deleted", "rows_inserted")]
     return patched.selectExpr("count(*) AS tickers", *totals).first().asDict()
 
@@ -155,7 +162,7 @@ def _quarantine_bars(spark: SparkSession, options: Options) -> dict:
 
 def _retire_snapshots(spark: SparkSession, options: Options) -> dict:
     """Copy the snapshots that still matter to a new landing area, and list the others."""
-    return _tally(retire_snapshots(read_table_at(spark, options.lines, "raw_bars"), options.output))
+    return _tally(retire_snapshots(_lines(spark, options), options.output))
 
 
 def _compact(spark: SparkSession, options: Options) -> dict:
@@ -195,6 +202,12 @@ def _queries(spark: SparkSession, options: Options) -> dict:
     return {name: query.__doc__ for name, query in all_queries().items()}
 
 
+def _lines(spark: SparkSession, options: Options) -> DataFrame:
+    if options.csv:
+        return text_lines(read_whole_files(spark, options.lines))
+    return read_table_at(spark, options.lines, "raw_bars")
+
+
 def _requests(spark: SparkSession, options: Options) -> DataFrame:
     if options.requests:
         return read_table_at(spark, options.requests, "fetch_requests")
@@ -234,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for positional in positionals:
             added.add_argument(positional, help=_POSITIONALS[positional])
+        if "lines" in positionals:
+            added.add_argument("--csv", action="store_true", help="read the lines from a landing folder of CSV files")
         if "namespace" in positionals:
             added.add_argument("--location", help="folder of the namespace, if it is not the catalog's default")
         return added
@@ -252,8 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_check_options(refresh)
 
     command(_weekday_refresh, "lines", "home").add_argument("run_date", type=date.fromisoformat)
-    command(_merge, "lines", "table")
-    command(_backfill, "lines", "table")
+    for patch in (_merge, _backfill):
+        command(patch, "lines", "table").add_argument(
+            "--start-from", help="Parquet table of delivered bars to fill the table with, if it does not exist yet"
+        )
     command(_apply_load, "deliveries", "home", "load_id")
     command(_quarantine_files, "landing", "output")
     command(_quarantine_bars, "deliveries", "trading_days", "output")

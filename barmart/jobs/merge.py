@@ -38,7 +38,7 @@ class MergedFacts:
         number = self._last_merge() + 1
 
         is_new = F.col("inserted_by").isNull()
-        differs = is_new | (F.col("new") != F.struct(*VALUES))
+        differs = F.col("new").isNotNull() & (is_new | (F.col("new") != F.struct(*VALUES)))
         merged = (
             self.table.read(partitions)
             .join(source, list(BAR_KEY), "full")
@@ -70,8 +70,8 @@ class MergedFacts:
 def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
     """Replace each ticker's stored rows over the dates that its newest snapshot file covers by that file's.
 
-    Deleting and refilling happen in one step, and only in the partitions that the ranges reach. Columns of
-    the target that typed ``lines`` lack are null in the new rows. Returns one row per patched ticker.
+    Deleting and refilling happen in one step, and only in the partitions that the ranges reach. The new rows
+    take their id and load time from their snapshot, so a repeat changes nothing. Returns one row per ticker.
     """
     ranges = materialize(newest_file_ranges(lines))
     join = join_for(ranges)
@@ -81,11 +81,14 @@ def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
 
     file = F.struct("snapshot_date", "file_path")
     patch = join(lines.where(has_key()), ranges.select("ticker", file.alias("newest")), "ticker", "inner")
+    origin = {"bar_id": F.xxhash64(*LANDING_ORDER), "ingestion_timestamp": F.col("snapshot_date").cast("timestamp_ntz")}
+    patch = patch.where(file == F.col("newest")).withColumns(origin)
+
     stored = target.read(partitions)
     before = join(stored, spans, "ticker", "left")
     is_replaced = F.coalesce(F.col("date").between(F.col("from_date"), F.col("to_date")), F.lit(False))
     kept = before.where(~is_replaced).select(*stored.columns)
-    target.replace(partitions, kept.unionByName(patch.where(file == F.col("newest")).to(stored.schema)))
+    target.replace(partitions, kept.unionByName(patch.to(stored.schema)))
 
     deleted = before.groupBy("ticker").agg(F.count_if(is_replaced).alias("rows_deleted"))
     after = target.read().groupBy("ticker").agg(F.count("*").alias("rows_after"), F.sum("volume").alias("volume"))

@@ -30,10 +30,10 @@ def quarantine_files(files: DataFrame, folder: str) -> DataFrame:
     ``quarantine`` with every other file, whole.
     """
     verdicts = publish(file_verdicts(files), f"{folder}/verdicts")
-    judged = files.join(verdicts.select("file_path", "verdict"), "file_path")
+    labelled = files.join(verdicts.select("file_path", "verdict"), "file_path")
     is_published = F.col("verdict") == "published"
-    publish(union_by_name(judged.where(is_published)), f"{folder}/published")
-    publish(judged.where(~is_published), f"{folder}/quarantine")
+    publish(union_by_name(labelled.where(is_published)), f"{folder}/published")
+    publish(labelled.where(~is_published), f"{folder}/quarantine")
     return verdicts
 
 

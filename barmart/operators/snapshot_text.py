@@ -41,7 +41,7 @@ def sorted_out_lines(files: DataFrame) -> DataFrame:
     close is a ``bad_header`` and gives one row without a line number. Rejected rows carry their ``text``.
     """
     snapshots = files.where(is_snapshot())
-    readable = _has_names(["date", "close"])
+    readable = _is_readable()
     lines = _typed_lines(snapshots.where(readable)).where("is_data")
     ragged = F.col("is_ragged")
     lines = lines.select(
@@ -58,6 +58,31 @@ def union_by_name(files: DataFrame) -> DataFrame:
     return sorted_out_lines(files).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
+def text_lines(files: DataFrame) -> DataFrame:
+    """The usable lines of all files, bound by header name but not typed, in the shape of the ``raw_bars`` table.
+
+    Watchlist and day come from the path: from folders as ``write_snapshots`` makes them, or else from
+    ``wN/TICKER_yyyy-MM-dd.csv``. A path without them means watchlist 1 and the day of the file's last change.
+    """
+
+    def from_path(pattern: str, kind: str) -> Column:
+        return F.regexp_extract("file_path", pattern, 1).try_cast(kind)
+
+    origin = {
+        "watchlist_id": F.coalesce(
+            from_path(r"/watchlist_id=(-?\d+)/", "bigint"), from_path(r"\bw(\d+)/[^/]*\z", "bigint"), F.lit(1)
+        ),
+        "snapshot_date": F.coalesce(
+            from_path(f"/snapshot_date=({DATE_PATTERN})/", "date"),
+            from_path(rf"_({DATE_PATTERN})[^/_]*\z", "date"),
+            F.col("modified_at").cast("date"),
+        ),
+    }
+    lines = _bound_lines(files.where(is_snapshot() & _is_readable()).withColumns(origin))
+    cells = [empty_to_null(F.col(name)).alias(name) for name in _EXPECTED_NAMES]
+    return lines.where(F.col("is_data") & ~F.col("is_ragged")).select("file_path", "line_no", *origin, *cells)
+
+
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Gate every file on its own: its counts of data, ragged and impossible lines, and a ``verdict``."""
     is_whole = F.col("is_data") & ~F.col("is_ragged")
@@ -156,6 +181,10 @@ def _has_names(names: Sequence[str]) -> Column:
     return F.array_size(F.array_except(F.lit(list(names)), _names())) == 0
 
 
+def _is_readable() -> Column:
+    return _has_names(["date", "close"])
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """One row per line, the header and empty lines included, so that every file has at least one."""
     lines = files.withColumn("width", F.array_size(_names()))
@@ -165,12 +194,18 @@ def _lines(files: DataFrame) -> DataFrame:
     return lines.withColumns({"is_data": is_data, "is_ragged": is_data & (F.array_size("cells") != F.col("width"))})
 
 
-def _typed_lines(files: DataFrame) -> DataFrame:
+def _bound_lines(files: DataFrame) -> DataFrame:
+    """``_lines`` with a text column for each known header name; null where the file lacks it."""
     places = {
         f"_{name}_at": (F.array_position(_names(), header) - 1).cast("int") for name, header in _HEADER_NAMES.items()
     }
-    typed = {name: _CELL_READERS.get(name, parse_number)(F.get("cells", f"_{name}_at")) for name in _HEADER_NAMES}
-    return _lines(files.withColumns(places)).withColumns(typed)
+    cells = {name: F.get("cells", f"_{name}_at") for name in _HEADER_NAMES}
+    return _lines(files.withColumns(places)).withColumns(cells)
+
+
+def _typed_lines(files: DataFrame) -> DataFrame:
+    typed = {name: _CELL_READERS.get(name, parse_number)(F.col(name)) for name in _HEADER_NAMES}
+    return _bound_lines(files).withColumns(typed)
 
 
 def _cell_type(cell: Column) -> Column:

@@ -12,6 +12,11 @@ from barmart.scratch import scratch_folder
 from barmart.sources.tables import read_table
 
 
+def snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole landed files cut into lines of text cells, with the watchlist and day that their paths name."""
+    return snapshot_text.text_lines(read_table(spark, data_dir, "snapshot_files"))
+
+
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with its cells typed, and its intraday return and price range added."""
     return enrich(inputs.typed_lines(spark, data_dir).select("file_path", "line_no", *BAR_COLUMNS))

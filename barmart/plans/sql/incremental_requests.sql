@@ -1,6 +1,7 @@
 WITH shortened AS (
     SELECT watchlist_id, list_position, ticker,
-           CASE WHEN min(date) <= start_date + 7 THEN greatest(start_date, max(date) - 6) ELSE start_date END AS first_day
+           CASE WHEN min(date) <= start_date + 7 THEN greatest(start_date, max(date) - 6)
+                ELSE start_date END AS first_day
     FROM watchlists LEFT JOIN (SELECT DISTINCT ticker, date FROM facts) USING (ticker)
     GROUP BY watchlist_id, list_position, ticker, start_date)
 SELECT watchlist_id, list_position, ticker, first_day AS start_date, DATE '2025-01-06' AS end_date

@@ -8,6 +8,7 @@ ranges AS (
     FROM patch GROUP BY ticker)
 SELECT ticker, from_date, to_date, count(*) FILTER (date BETWEEN from_date AND to_date) AS rows_deleted, rows_inserted,
        count(bar_id) - rows_deleted + rows_inserted AS rows_after,
-       volume_inserted + coalesce(sum(volume) FILTER (date IS NULL OR date < from_date OR date > to_date), 0) AS volume_after
+       volume_inserted + coalesce(sum(volume) FILTER (date IS NULL OR date < from_date OR date > to_date), 0)
+           AS volume_after
 FROM ranges LEFT JOIN deliveries USING (ticker)
 GROUP BY ticker, from_date, to_date, rows_inserted, volume_inserted

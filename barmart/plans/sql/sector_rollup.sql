@@ -5,7 +5,8 @@ WITH placed AS (
     FROM current_bars LEFT JOIN listings USING (ticker),
          (VALUES ('venue_sector'), ('venue'), ('sector'), ('market')) AS levels(level)
     WHERE ticker <> '^QZVIDX')
-SELECT month, level, venue, sector, count(DISTINCT ticker) AS tickers, count(*) AS bar_count, sum(traded) AS traded_value,
+SELECT month, level, venue, sector, count(DISTINCT ticker) AS tickers, count(*) AS bar_count,
+       sum(traded) AS traded_value,
        avg(raw_return) FILTER (open > 0) AS avg_return,
        sum(raw_return * traded) FILTER (open > 0) / sum(traded) FILTER (open > 0) AS weighted_return
 FROM placed

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, regexp_extract(string_split(file_path, '/')[-1], '(?s)^(.+)_(\d{4}-\d\d-\d\d)\.csv$', ['symbol', 'day']) AS parts,
+    SELECT *, regexp_extract(
+               string_split(file_path, '/')[-1], '(?s)^(.+)_(\d{4}-\d\d-\d\d)\.csv$', ['symbol', 'day']) AS parts,
            len([line FOR line IN lines[2:] IF line <> '']) AS line_count,
            ['date', 'open', 'high', 'low', 'close', 'volume', 'ticker'] AS expected
     FROM snapshot_texts)

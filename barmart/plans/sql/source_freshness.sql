@@ -9,7 +9,8 @@ active AS (
     WHERE delisted_on IS NULL OR delisted_on > DATE '2024-12-31'
     GROUP BY ticker),
 lagging AS (
-    SELECT *, (SELECT count(*) FROM trading_days WHERE session_date > last_date AND session_date <= DATE '2024-12-31') AS behind
+    SELECT *, (SELECT count(*) FROM trading_days
+               WHERE session_date > last_date AND session_date <= DATE '2024-12-31') AS behind
     FROM active)
 SELECT ticker, last_date, CASE WHEN last_date IS NOT NULL THEN behind END AS sessions_behind, late_days, max_delay_days,
        CASE WHEN last_date IS NULL THEN 'missing' WHEN behind = 0 THEN 'fresh' ELSE 'stale' END AS status

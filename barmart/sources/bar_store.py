@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from barmart.schemas import FACT_SCHEMA, STORED_NAMES, WORKING_NAMES
-from barmart.session import small_frame
+from barmart.session import scoped_settings, small_frame
 from barmart.sources.files import Folder, batched_listing, write_by_folder
 from barmart.sources.versioned import VersionedTable
 
+_TICKER_FOLDERS = "Ticker=*"
+
 
 def write_store(bars: DataFrame, folder: str) -> None:
     """Replace the whole store by ``bars``. If the write fails, the earlier store stays in force."""
@@ -30,13 +32,19 @@ def read_store(spark: SparkSession, folder: str, align_files: bool = True) -> Da
         raise FileNotFoundError(f"There is no processed store at {folder}")
     table = VersionedTable(spark, folder)
     (root,) = table.folders() if table.exists() else (folder,)
-    bars = small_frame(spark, [], FACT_SCHEMA).withColumnsRenamed(STORED_NAMES)
-    if Folder(spark, root).has_match("Ticker=*"):
-        reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet")
-        with batched_listing(spark):
-            found = reader.parquet(f"{root}/Ticker=*", mergeSchema=True).schema if align_files else table.schema()
-            schema = StructType([field for field in found if field.name != "Ticker"]).add("Ticker", StringType())
-            stored = reader.schema(schema).parquet(f"{root}/Ticker=*")
-        absent = [field for field in bars.schema if field.name not in stored.columns]
-        bars = stored.to(StructType([*stored.schema, *absent]))
-    return bars.withColumnsRenamed(WORKING_NAMES)
+    expected = small_frame(spark, [], FACT_SCHEMA).withColumnsRenamed(STORED_NAMES)
+    if not Folder(spark, root).has_match(_TICKER_FOLDERS):
+        return expected.withColumnsRenamed(WORKING_NAMES)
+
+    found = _scan(spark, root).schema if align_files else table.schema()
+    schema = StructType([field for field in found if field.name != "Ticker"]).add("Ticker", StringType())
+    stored = _scan(spark, root, schema)
+    absent = [field for field in expected.schema if field.name not in stored.columns]
+    return stored.to(StructType([*stored.schema, *absent])).withColumnsRenamed(WORKING_NAMES)
+
+
+def _scan(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet", mergeSchema=True)
+    # Spark would look for a stream's file list under the literal pattern, and log a stack trace on not finding it.
+    with batched_listing(spark), scoped_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": True}):
+        return reader.load(f"{root}/{_TICKER_FOLDERS}", "parquet", schema)

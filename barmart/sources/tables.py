@@ -24,8 +24,13 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).withColumnsRenamed(SHORT_NAMES)
 
 
-def stream_table_at(spark: SparkSession, inbox: str, name: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
-    """Stream the Parquet files that arrive in ``inbox``, about ``batch_bytes`` of them per batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+def stream_table_at(spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in ``inbox``.
+
+    A batch takes all that is waiting, unless ``batch_bytes`` limits it. A merge rewrites the partitions that its
+    batch touches, so a backlog costs less as one batch than as many.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(inbox).withColumnsRenamed(SHORT_NAMES)

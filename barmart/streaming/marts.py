@@ -24,9 +24,9 @@ def start_processing(lines: DataFrame, home: str, interval: str | None = None) -
         .when(outside_band(rounded_daily_return()), "return_range")
         .otherwise("ok")
     )
-    judged = enrich(typed.select("file_path", "line_no", *BAR_COLUMNS)).withColumn("status", status)
+    labelled = enrich(typed.select("file_path", "line_no", *BAR_COLUMNS)).withColumn("status", status)
     area = F.when(F.col("status") == "ok", "processed").otherwise("quarantine")
-    return append_to(judged.withColumn("area", area), home, interval, split_by=["area"])
+    return append_to(labelled.withColumn("area", area), home, interval, split_by=["area"])
 
 
 def start_fact_upsert(

@@ -42,7 +42,11 @@ def read_appended(spark: SparkSession, home: str) -> DataFrame:
 
 def create_output(spark: SparkSession, home: str, layout: Layout | None, schema: StructType) -> None:
     """Create the table that the sinks below write to, unless it exists."""
-    _output(spark, home, layout).create(schema)
+    table = _output(spark, home, layout)
+    # Batches would be numbered from zero again, and be skipped as already stored.
+    if holds_batch(table, 0) and not Folder(spark, f"{home}/progress").exists():
+        raise FileNotFoundError(f"The progress of the stream at {home} is lost; start it with a new home.")
+    table.create(schema)
 
 
 def read_output(spark: SparkSession, home: str) -> DataFrame:

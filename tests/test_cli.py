@@ -9,8 +9,7 @@ import pytest
 
 from barmart.cli import main
 from barmart.scratch import unique_name
-from barmart.sources.versioned import VersionedTable
-from tests.tables import DAY, bar, frame, line, reply, request, write_table, write_tables
+from tests.tables import DAY, bar, line, reply, request, write_table, write_tables
 
 RECORDED = "--requests @fetch_requests.parquet --replies @provider_replies.parquet"
 
@@ -47,6 +46,9 @@ def test_the_stages_one_by_one(command, tmp_path):
     failed = [verdict["check_name"] for verdict in verdicts if not verdict["passed"]]
     assert failed == ["fact_ticker_accepted", "no_rows"]
     assert command("compact @store @monthly") == {"rows": 1}
+    assert command("merge @landing @facts --csv") == {"inserted": 1, "updated": 0}
+    assert command("weekday-refresh @landing @weekdays 2024-01-31 --csv")["landed_rows"] == 0
+    assert command("weekday-refresh @landing @weekdays 2024-02-01 --csv")["landed_rows"] == 1
 
     (tmp_path / "landing" / "bad.csv").write_text("Date,Open,High,Low,Close,Volume,Ticker\n2024-01-02,-1,2,1,2,5,AAA\n")
     assert command("process @landing @store", exit_code=1)["negative_prices"] == 1
@@ -58,15 +60,15 @@ def test_the_whole_refresh(command):
     assert reports["build"]["agg_stock_prices"] == 1
 
 
-def test_the_upkeep_commands(spark, command, tmp_path):
+def test_the_upkeep_commands(command):
     assert command("weekday-refresh @raw_bars.parquet @weekdays 2024-02-03") is None
     assert command("weekday-refresh @raw_bars.parquet @weekdays 2024-02-05")["fact_rows"] == 1
-    assert command("merge @raw_bars.parquet @facts") == {"inserted": 1, "updated": 0}
+    assert command("merge @raw_bars.parquet @facts --start-from @daily_bars.parquet") == {"inserted": 0, "updated": 1}
     assert command("apply-load @daily_bars.parquet @summary first") == {"applied": True}
     assert command("quarantine-bars @daily_bars.parquet @trading_days.parquet @split") == {"clean": 1, "quarantine": 1}
     assert command("retire-snapshots @raw_bars.parquet @kept") == {"keep": 1}
-    VersionedTable(spark, f"{tmp_path}/bars").overwrite(frame(spark, "daily_bars", [bar(), bar()]))
-    assert command("backfill @raw_bars.parquet @bars") == {"tickers": 1, "rows_deleted": 2, "rows_inserted": 1}
+    patched = command("backfill @raw_bars.parquet @bars --start-from @daily_bars.parquet")
+    assert patched == {"tickers": 1, "rows_deleted": 2, "rows_inserted": 1}
     assert len(command("superseded @bars")) == 1
 
 

@@ -11,7 +11,7 @@ from barmart.session import scoped_settings
 from barmart.sources.tables import stream_table_at
 from barmart.sources.versioned import VersionedTable
 from barmart.streaming import marts, monitors, quotes
-from barmart.streaming.sinks import read_output
+from barmart.streaming.sinks import batch_note, read_output
 from tests.compare import rows
 from tests.tables import LOADED, RUN, bar, closes, day, frame, reply, request, write_table
 
@@ -86,6 +86,13 @@ def test_aggregation_state_survives_a_replayed_batch(spark, tmp_path, monkeypatc
     assert rows(read_output(spark, feed.home), "total_rows") == [(2,)]
 
 
+def test_a_stream_whose_progress_is_lost_refuses_to_start(spark, tmp_path):
+    feed = Feed(spark, tmp_path, marts.start_fact_upsert, "daily_bars")
+    VersionedTable(spark, f"{feed.home}/table").overwrite(frame(spark, "daily_bars", [bar()]), batch_note(3))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        feed.deliver([bar()])
+
+
 def test_a_corrected_high_leaves_no_trace_in_its_week(spark, tmp_path):
     feed = Feed(spark, tmp_path, quotes.start_weekly_bars, "daily_bars")
     feed.deliver([bar(on=day(1), high=99.0, close=12.0)])
