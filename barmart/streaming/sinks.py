@@ -70,8 +70,10 @@ def upsert_into(aggregates: DataFrame, home: str, interval: str | None, key: str
         return latest_per_key(both, [key], ["_is_new"]).drop("_is_new")
 
     def store(updated: DataFrame, number: int) -> None:
-        with _computed_once(updated):
-            _merge_batch(updated, number, home, merge)
+        # A batch can claim a sort order by columns that it no longer has, which breaks Spark's cache. A shuffle
+        # drops that order.
+        with _computed_once(updated.repartition(key)) as rows:
+            _merge_batch(rows, number, home, merge)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
     return _start(aggregates.sparkSession, writer, home, interval)

@@ -7,13 +7,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barmart.plans.streams import stream_fetch_timeouts
 from barmart.session import scoped_settings
 from barmart.sources.tables import stream_table_at
 from barmart.sources.versioned import VersionedTable
 from barmart.streaming import marts, monitors, quotes
 from barmart.streaming.sinks import batch_note, read_output
 from tests.compare import rows
-from tests.tables import LOADED, RUN, bar, closes, day, frame, reply, request, write_table
+from tests.tables import LOADED, RUN, bar, closes, day, frame, reply, request, write_table, write_tables
 
 
 class Feed:
@@ -124,6 +125,11 @@ def test_replies_match_whether_they_are_read_before_or_after_their_request(spark
     assert rows(read_output(spark, feed.home), "status", "latency_us") == [("answered", 300_000_000), ("error", 0)]
 
 
+def test_batches_in_which_only_one_of_two_streams_has_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path, fetch_requests=[request(1, "AAA")])
+    assert rows(stream_fetch_timeouts(spark, data_dir)) == [(1, "AAA", "timeout", None)]
+
+
 def test_alerts_are_raised_once_when_listings_are_too_large_to_broadcast(spark, tmp_path):
     listings = frame(spark, "listings", [{"ticker": "AAA", "sector": "energy"}])
     feed = Feed(spark, tmp_path, partial(monitors.start_return_alerts, listings), "daily_bars")
