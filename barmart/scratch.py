@@ -16,11 +16,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a session that runs on one machine falls back to a temporary folder when the setting is unset.
     """
     context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{shared.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="barmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barmart-"))
     return context.getCheckpointDir()
 
 

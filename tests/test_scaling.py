@@ -2,20 +2,25 @@
 
 import random
 import re
+import subprocess
+import sys
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmart.operators.graphs import follow_links
 from barmart.operators.joins import lookup_join, salted_join
 from barmart.operators.ranking import exact_median, numbered
+from barmart.operators.series import as_cells
 from barmart.operators.skew import hot_key_condition
 from barmart.plans import inputs
 from barmart.plans.catalog import all_queries
 from barmart.plans.statements import statement
-from barmart.scratch import materialize
+from barmart.scratch import checkpoint_root, materialize
 from barmart.session import scoped_settings, small_frame
 from barmart.sources.bar_store import read_store, write_store
 from tests.compare import assert_same_rows, rows, run_sql
@@ -116,6 +121,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys, numpy; print(pickle.load(sys.stdin.buffer)(numpy.eye(3)).num_rows)"
+    output = subprocess.check_output([sys.executable, "-c", program], input=cloudpickle.dumps(as_cells), cwd=tmp_path)
+    assert output.strip() == b"3"
+
+
 def test_the_summary_filters_and_prunes_in_the_scan(spark, sample_dir, plan):
     text = plan(all_queries()["ticker_summary"](spark, sample_dir))
     assert "GreaterThan(volume,0.0)" in text
