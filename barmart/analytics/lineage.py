@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.graphs import follow_links
+from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import latest_per_key
 
 
@@ -16,7 +17,8 @@ def ticker_lineage(changes: DataFrame, facts: DataFrame) -> DataFrame:
     notices = changes.where(F.col("new_ticker") != F.col("old_ticker"))
     links = latest_per_key(notices, ["old_ticker"], ("effective_date", "change_id"))
     walks = follow_links(links.select(F.col("old_ticker").alias("node"), F.col("new_ticker").alias("target")))
-    history = facts.groupBy(F.col("ticker").alias("node")).agg(F.count_distinct("date").alias("days"))
+    former = lookup_join(facts.select(F.col("ticker").alias("node"), "date"), walks.select("node"), "node", "left_semi")
+    history = former.groupBy("node").agg(F.count_distinct("date").alias("days"))
     return walks.join(history, "node", "left").select(
         F.col("node").alias("old_ticker"),
         F.when(F.col("arrived"), F.col("target")).alias("current_ticker"),

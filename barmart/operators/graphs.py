@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from barmart.operators.bars import combine
@@ -23,8 +23,9 @@ def follow_links(links: DataFrame) -> DataFrame:
     join = join_for(walks)
     open_before, open_now = None, walks.count()
     while open_now not in (0, open_before):
-        walks = materialize(_extend(walks, join))
-        open_before, open_now = open_now, walks.where(~F.col("arrived")).count()
+        progress = Observation()
+        walks = materialize(_extend(walks, join).observe(progress, F.count_if(~F.col("arrived")).alias("open")))
+        open_before, open_now = open_now, progress.get["open"]
     return walks
 
 
