@@ -3,7 +3,7 @@
 Spherical k-means cuts ``n`` tickers into about ``n ** (2 / 3)`` cells, and each ticker is compared only with
 the members of its ``log2(n)`` nearest cells. The choice is approximate, the reported cosines are exact.
 
-All tickers share the market's movement, which would draw a third of them into one cell. So the cells are made
+All tickers share the market's movement, which can draw a third of them into one cell. So the cells are made
 from what is left without it. The few tickers that follow the market most closely resemble everyone, and form a
 hub cell that all others search as well.
 """
