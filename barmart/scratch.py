@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from barmart.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -43,4 +46,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    step = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _STEP_FOLDERS[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete the folders that ``materialize`` made for ``steps``, once nothing will read them again.
+
+    Any other frame is left alone, so a loop may pass its input without knowing where that came from.
+    """
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            spark = step.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def advance(step: DataFrame, successor: DataFrame) -> DataFrame:
+    """One pass of a loop: materialize ``successor``, then release the ``step`` that it was computed from."""
+    stored = materialize(successor)
+    release(step)
+    return stored
