@@ -44,9 +44,9 @@ def doc_order(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(LAST_ID))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``text_key``. Copies within a task are dropped before the shuffle."""
+    return docs.select(text_key().alias("text_key"), whole_text().alias("text")).dropDuplicates(["text_key"])
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -55,6 +55,14 @@ def stage(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def split_join(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which ``key`` may be hot, to ``totals`` that were aggregated by that key.
+
+    The totals are stored first. Only then are both sides plain shuffles, whose large partitions Spark can split.
+    """
+    return rows.join(stage(totals), key, how)
+
+
 def text_blocks(texts: pa.Array, *columns: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:
     """Cut a batch into ``Texts`` of about ``block_bytes``, each with the same rows of the other columns."""
     for rows in cut_by_size(pc.binary_length(texts).to_numpy(), block_bytes):

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmart.llm.decontamination import find_contamination
 from barmart.llm.documents import stage
+from barmart.llm.jaccard_join import group_near_duplicates
 from barmart.llm.line_dedup import drop_common_lines
+from barmart.llm.lm_scoring import score_texts
 from barmart.llm.mixing import fit_mixture, with_tokens_and_topic
 from barmart.llm.personal_data import KINDS, find_personal_data
 from barmart.llm.quality import judge_quality
+from barmart.llm.substring_dedup import remove_repeats
 from barmart.llm.token_counts import count_tokens
+from barmart.llm.token_store import write_token_store
+from barmart.scratch import scratch_folder
 
 CONTEXT_TOKENS = 512
 
@@ -29,11 +35,38 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a passage of the table ``benchmark``, and of which items."""
+    return find_contamination(_texts(spark, data_dir), read_benchmark(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likelihood under a unigram and a context-mixing model, both learned from nine tenths of them."""
+    return score_texts(_texts(spark, data_dir), held_out=F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression measures, and whether it is good enough to train on."""
     return judge_quality(_texts(spark, data_dir)).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named by its smallest id."""
+    return group_near_duplicates(_texts(spark, data_dir))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as a token store, and report each document's place and checksum from its files."""
+    return write_token_store(_texts(spark, data_dir), scratch_folder(spark, "tokens")).checksums()
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's plain identifiers, and the places of all, disguised ones included."""
     plain = F.filter("spans", lambda span: ~span.disguised)
@@ -65,5 +98,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mixture(described).sample(described)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages that came before, and a digest of the words that are left."""
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s+", " "))
+    kept = remove_repeats(_texts(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")

@@ -57,7 +57,7 @@ class Words:
     """
 
     def __init__(self, texts: Texts, separators: bytes = WHITESPACE):
-        self.texts, self._separators = texts, separators
+        self._data, self._separators = texts.data, separators
         inside = np.zeros(len(texts.data) + 2, bool)
         np.logical_not(texts.mask(separators), out=inside[1:-1])
         before, after = inside[:-1], inside[1:]
@@ -69,7 +69,7 @@ class Words:
 
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """A number for each word, and the distinct words that the numbers stand for."""
-        letters = np.frombuffer(self.texts.data.translate(None, self._separators), np.uint8)
+        letters = np.frombuffer(self._data.translate(None, self._separators), np.uint8)
         return dictionary_of(as_binary(offsets_of(self.ends - self.starts), letters))
 
     def hashes(self) -> np.ndarray:
@@ -82,15 +82,18 @@ class Words:
         """For each word, how many words its text has from there on, itself included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
-    def without(self, row: int, spans: Iterable[tuple[int, int]]) -> bytes:
-        """The text ``row`` less some ascending, disjoint spans of its words, and the separators after each."""
+    def cut(self, texts: Texts, row: int, spans: Iterable[tuple[int, int]]) -> bytes:
+        """The text ``row`` less some ascending, disjoint spans of its words, and the separators after each.
+
+        ``texts`` are the ones that the words were taken from, in any case of A-Z.
+        """
         first, count = self.offsets[row], self.counts[row]
-        position, text_end = self.texts.offsets[row : row + 2]
+        position, text_end = texts.offsets[row : row + 2]
         kept = []
         for start, end in spans:
-            kept.append(self.texts.data[position : self.starts[first + start]])
+            kept.append(texts.data[position : self.starts[first + start]])
             position = self.starts[first + end] if end < count else text_end
-        return b"".join([*kept, self.texts.data[position:text_end]])
+        return b"".join([*kept, texts.data[position:text_end]])
 
 
 def dictionary_of(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
