@@ -10,6 +10,7 @@ from barmart.functions.rounding import round_half_away
 from barmart.functions.rules import is_priced
 from barmart.functions.windows import history, previous
 from barmart.models.linear import LinearModel, fit_logistic
+from barmart.operators.ranking import numbered
 from barmart.schemas import BAR_KEY, LOAD_ORDER, PRICES
 from barmart.scratch import materialize
 
@@ -20,7 +21,6 @@ CORRECTION_SIZE = 0.01
 
 _TYPICAL_MOVE = 0.015
 _SMALLEST_MOVE = 0.001
-_SCORE_LEVELS = 10_000
 
 
 def print_examples(deliveries: DataFrame) -> DataFrame:
@@ -73,15 +73,15 @@ def train_bad_print_classifier(deliveries: DataFrame, held_out_from: date, folde
 def roc_summary(rows: DataFrame, score: str, label: str) -> dict:
     """Both class sizes and the area under the ROC curve, which is null unless both classes occur.
 
-    Scores from 0 to 1 are counted in a fixed number of levels, finer near 0 where rare events crowd, and
-    scores in one level tie. Only the levels are sorted, never the rows.
+    The area is exact. It follows from the ranks of the positive rows, among which equal scores share their mean.
     """
-    levels = rows.groupBy(F.floor(F.cbrt(score) * _SCORE_LEVELS).alias("level")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
-    levels = levels.withColumn("beaten", F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2)
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    area = F.try_divide(F.sum(F.col("positives") * F.col("beaten")), pairs)
+    # The input partition breaks ties, so that a common score is ranked by several tasks.
+    spread = rows.select(score, label, F.spark_partition_id().alias("origin"))
+    levels = numbered(spread, [], [score, "origin"]).groupBy(score)
+    classes = F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    levels, positives = levels.agg(*classes, F.avg("position").alias("rank")), F.sum("positives").cast("double")
+    beaten = F.sum(F.col("positives") * F.col("rank")) - positives * (positives + 1) / 2
+    area = F.try_divide(beaten, positives * F.sum("negatives"))
     sizes = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")]
     return levels.agg(*sizes, area.alias("area_under_roc")).first().asDict()
 

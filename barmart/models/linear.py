@@ -1,5 +1,6 @@
 """Linear and logistic models whose scores are plain column expressions."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from barmart.models.saving import SavedAsJson
 from barmart.operators.series import Block, sum_blocks
 
+logger = logging.getLogger(__name__)
+
 # Features count as constant or as dependent when they vary by less than this share of their size.
 _NEGLIGIBLE = 1e-12
 
@@ -22,10 +25,11 @@ _BLOCK_EXAMPLES = 10_000
 
 @dataclass(frozen=True)
 class LinearModel(SavedAsJson):
-    """An intercept, and a weight per feature column."""
+    """An intercept, a weight per feature column, and whether the fit that found them came to rest."""
 
     intercept: float
     weights: dict[str, float]
+    converged: bool = True
 
     def score(self) -> Column:
         """The weighted sum of a row's features."""
@@ -95,7 +99,7 @@ def fit_logistic(
     )
     size = len(features) + 1
     ridge = np.diag([0.0, *[penalty] * len(features)])
-    weights, best, best_loss = np.zeros(size), np.zeros(size), math.inf
+    weights, best, best_loss, converged = np.zeros(size), np.zeros(size), math.inf, False
     for _ in range(_NEWTON_PASSES):
         sums = sum_blocks(rows, partial(_logistic_sums, weights), (size + 2, size), _BLOCK_EXAMPLES)
         means = sums / max(sums[0, 0], 1)
@@ -105,9 +109,11 @@ def fit_logistic(
             continue
         step = np.linalg.lstsq(means[2:] + ridge, gradient)[0]
         best, best_loss, weights = weights, loss, weights - step
-        if gradient @ step < tolerance:
+        if converged := bool(gradient @ step < tolerance):
             break
-    return LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist(), strict=True)))
+    else:
+        logger.warning("The logistic fit of %s did not converge in %d passes", label, _NEWTON_PASSES)
+    return LinearModel(float(weights[0]), dict(zip(features, weights[1:].tolist(), strict=True)), converged)
 
 
 def _logistic_sums(weights: np.ndarray, block: Block) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Calm and stressed regimes: one two-state hidden Markov model for the returns of all tickers.
 
 Returns are measured in each ticker's own root mean square, so stress means unusual for that ticker. In each
-regime they are normal around zero, and the regimes differ in variance.
+regime they are normal around zero, and the regimes differ in variance. A ticker with too few returns to tell
+its own scale borrows the rest from the market's.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.arrays import array_sum
 from barmart.models.saving import SavedAsJson
-from barmart.operators.series import Block, by_step, map_blocks, moving, return_series, sum_blocks, unpacked
+from barmart.operators.series import MIN_RETURNS, Block, by_step, map_blocks, return_series, sum_blocks, unpacked
 from barmart.scratch import materialize
 
 # Frozen feeds give runs of exact zeros, onto which a regime without a floor would collapse.
@@ -22,16 +24,20 @@ _VARIANCE_FLOOR = 0.05
 
 @dataclass(frozen=True)
 class RegimeModel(SavedAsJson):
-    """For the calm and then the stressed regime: its variance, and the chances to start in it and to leave it."""
+    """For the calm and then the stressed regime: its variance, and the chances to start in it and to leave it.
+
+    ``pooled_square`` is the mean squared return of all tickers; at zero, short series borrow nothing.
+    """
 
     variances: Sequence[float] = (0.5, 2.5)
     starts: Sequence[float] = (0.75, 0.25)
     exits: Sequence[float] = (0.03, 0.09)
+    pooled_square: float = 0.0
 
 
 def market_regimes(bars: DataFrame, folder: str) -> DataFrame:
-    """Fit the model to all tickers with enough returns, save it to ``folder``, and label their days."""
-    series = materialize(moving(return_series(bars)))
+    """Fit the model to every return of every ticker, save it to ``folder``, and label all those days."""
+    series = materialize(return_series(bars, min_returns=1))
     model, report = fit_regimes(series)
     model.save(bars.sparkSession, folder, report)
     return label_regimes(series, model)
@@ -40,9 +46,13 @@ def market_regimes(bars: DataFrame, folder: str) -> DataFrame:
 def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4) -> tuple[RegimeModel, dict]:
     """Baum-Welch over packed return series, until a pass gains under ``tolerance`` in log-likelihood per return.
 
-    In every pass the tasks infer the regimes of their own tickers, and send back a dozen sums.
+    In every pass the tasks infer the regimes of their own tickers, and send back a dozen sums. The report tells
+    whether the fit ``converged`` within ``max_passes``.
     """
-    model, trace, returns = RegimeModel(), [], series.select("returns")
+    returns = series.select("returns")
+    squared = array_sum(F.transform("returns", lambda value: value * value))
+    pooled_square = returns.select(F.try_divide(F.sum(squared), F.sum(F.array_size("returns")))).first()[0] or 0.0
+    model, trace, converged = RegimeModel(pooled_square=pooled_square), [], True
     for _ in range(max_passes):
         sums = sum_blocks(returns, partial(_expected_counts, model), (6, 2))
         starts, days, squares, stays, exits, (log_likelihood, _) = sums
@@ -56,10 +66,12 @@ def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4
             (exits + 1) / (stays + exits + 2),
         )
         calm_first = np.argsort(estimates[0])
-        model = RegimeModel(*[estimate[calm_first].tolist() for estimate in estimates])
+        model = RegimeModel(*[estimate[calm_first].tolist() for estimate in estimates], pooled_square)
         if len(trace) > 1 and trace[-1] - trace[-2] < tolerance:
             break
-    return model, {"log_likelihood_per_return": trace}
+    else:
+        converged = False
+    return model, {"log_likelihood_per_return": trace, "converged": converged}
 
 
 def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
@@ -88,7 +100,10 @@ class _Inference:
 
     def __init__(self, block: Block, model: RegimeModel):
         self.returns, self.present = by_step(block["returns"])
-        self.squares = self.returns**2 * self.present.sum(axis=0) / (self.returns**2).sum(axis=0)
+        counts = self.present.sum(axis=0)
+        borrowed = (MIN_RETURNS - counts).clip(0) * (model.pooled_square > 0)
+        scales = ((self.returns**2).sum(axis=0) + borrowed * model.pooled_square) / (counts + borrowed)
+        self.squares = self.returns**2 / np.where(scales > 0, scales, 1)
         variances, (calm_exit, stressed_exit) = np.array(model.variances), model.exits
         moves = np.array([[1 - calm_exit, calm_exit], [stressed_exit, 1 - stressed_exit]])
 

@@ -90,5 +90,5 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     for attempt in range(1, _ATTEMPTS + 1):
         model = KMeans(k=segments, maxIter=100, tol=1e-3, initSteps=2 * attempt, seed=attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise ArithmeticError(f"K-means left one of {segments} segments empty in each of {_ATTEMPTS} attempts.")

@@ -222,3 +222,21 @@ def test_stress_known_today_foretells_larger_moves_tomorrow(spark, sample_dir):
     sizes = days.capped_return.abs().groupby(days.ticker).transform(lambda size: (size / size.mean()).shift(-1))
     is_stressed = days.stress_as_known > 0.5
     assert sizes[is_stressed].mean() > 1.2 * sizes[~is_stressed].mean()
+
+
+def test_every_return_gets_a_regime_however_short_or_flat_its_series(spark, odd_dir):
+    labelled = in_order(learning.market_regimes(spark, odd_dir))
+    returns = select(odd_dir, "SELECT ticker, count(*) AS n FROM moves GROUP BY ticker")
+    assert labelled.ticker.value_counts().to_dict() == dict(zip(returns.ticker, returns.n, strict=True))
+    assert labelled.stress_probability.between(0, 1).all() and returns.n.min() < 60
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, odd_dir):
+    _, report = regimes.fit_regimes(return_series(inputs.bars(spark, odd_dir)), max_passes=1)
+    assert not report["converged"]
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    scores = [(0.5, False), (0.5 + 1e-12, True), (0.5 + 1e-12, False), (0.5 + 2e-12, True)]
+    summary = bad_prints.roc_summary(spark.createDataFrame(scores, "score double, bad boolean"), "score", "bad")
+    assert summary == {"positives": 2, "negatives": 2, "area_under_roc": 3.5 / 4}
