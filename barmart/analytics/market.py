@@ -8,7 +8,7 @@ from barmart.functions.measures import daily_return, month_start, or_unknown, ro
 from barmart.functions.rounding import round_half_away
 from barmart.functions.windows import calendar_so_far, previous
 from barmart.operators.bars import with_returns
-from barmart.operators.joins import join_by_day
+from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import exact_median, numbered, top_per_key
 from barmart.operators.series import packed
 from barmart.schemas import BAR_KEY, MARKET_INDEX
@@ -140,7 +140,7 @@ def dividend_event_study(
     Bar 0 of an event is its ticker's first bar within ``max_wait_days`` of the ex-date.
     """
     market = with_returns(bars.where(F.col("ticker") == index)).select("date", F.col("simple_return").alias("market"))
-    paired = join_by_day(with_returns(bars), market, how="left")
+    paired = lookup_join(with_returns(bars), materialize(market), "date", "left")
     series = packed(paired.withColumn("excesses", F.col("simple_return") - F.col("market")), "excesses")
     dividends = notices.where((F.col("action_type") == "dividend") & (F.col("amount") > 0))
     ex_dates = dividends.groupBy("ticker").agg(F.collect_set("ex_date").alias("ex_dates"))

@@ -1,13 +1,16 @@
 """The tickers that move most like each ticker, found through an inverted index of return vectors.
 
-Spherical k-means cuts ``n`` tickers into about ``n ** (2 / 3)`` cells, and each ticker is compared only with
-the members of its ``log2(n)`` nearest cells. The choice is approximate, the reported cosines are exact.
+Spherical k-means cuts ``n`` tickers into ``2 * sqrt(n)`` cells, and each ticker is compared only with the members
+of its nearest cells. How many cells that takes depends on how clustered the market is, so it is measured: a sample
+of tickers is searched exactly, and the probes are widened until they reach enough of the true neighbours. The choice
+is approximate, the reported cosines are exact.
 
 All tickers share the market's movement, which can draw a third of them into one cell. So the cells are made
 from what is left without it. The few tickers that follow the market most closely resemble everyone, and form a
 hub cell that all others search as well.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -17,17 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.arrays import each_below
+from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import top_per_key
 from barmart.operators.series import Block, by_day, calendar_of, map_blocks, moving, return_series, sum_blocks
-from barmart.scratch import materialize
+from barmart.scratch import materialize, release
 from barmart.session import task_count
 
+logger = logging.getLogger(__name__)
+
 # The most searchers, and the most members, of one cell that meet in one task.
 SHARD_TICKERS = 2048
 
-# The centres go to every executor, so their number is held to what fits in this many bytes.
-_CENTRE_BYTES = 64 * 2**20
-_MOST_HUBS = 2048
+# So many exact searches measure the recall to about one percentage point, in a market of any size.
+_SAMPLE_TICKERS = 400
 _HUB_CELL = -1
 # A little of the market is left in every vector, so that none becomes zero.
 _MARKET_REMOVED = 0.95
@@ -35,28 +40,35 @@ _SHARD = ("cell", "searcher_shard", "member_shard")
 
 
 def similar_tickers(
-    bars: DataFrame, neighbours: int = 5, probes: int | None = None, shard_tickers: int = SHARD_TICKERS
-) -> DataFrame:
-    """For each ticker the ``neighbours`` with the highest cosine of capped daily returns.
+    bars: DataFrame, neighbours: int = 5, min_recall: float = 0.9, shard_tickers: int = SHARD_TICKERS
+) -> tuple[DataFrame, dict]:
+    """For each ticker the ``neighbours`` with the highest cosine of capped daily returns, and a report.
 
-    More ``probes``, the number of cells searched per ticker, find more of the true neighbours at more cost.
+    The report has the numbers of ``cells`` and of ``probes`` per ticker, and the ``recall`` measured on the sample,
+    which is at least ``min_recall``. In a market without peer groups, that takes a large share of the cells.
     """
     series = materialize(moving(return_series(bars)))
     calendar, tickers = calendar_of(series), series.count()
     market = sum_blocks(series, lambda block: _unit(by_day(block, calendar)).sum(axis=0), calendar.shape)
     space = _Space(calendar, _unit(market))
-    placed = materialize(_placed(series, space, _train_centres(series, space, tickers), probes or tickers.bit_length()))
+    centres = _train_centres(series, space, tickers)
 
     # A ticker also finds itself. The hubs alone always hold enough others.
     wanted = neighbours + 1
-    placed = _with_hubs(placed, max(min(2 * math.isqrt(tickers), _MOST_HUBS), wanted))
+    at_home = materialize(_placed(series, space, centres, 1))
+    is_hub = _is_hub(at_home, max(2 * math.isqrt(tickers), wanted))
+    needed = _probes_needed(_with_hubs(at_home, is_hub), space, centres, neighbours)
+    probes = max(int(np.quantile(needed, min_recall, method="higher")), 1)
+    report = {"cells": len(centres), "probes": probes, "recall": float((needed <= probes).mean())}
+    logger.info("Searching for similar tickers: %s", report)
+
+    placed = materialize(_with_hubs(_placed(series, space, centres, probes), is_hub))
+    release(series, at_home)
     shards = _sharded(placed, wanted, shard_tickers).repartition(task_count(bars.sparkSession), *_SHARD)
     found = shards.groupBy(*_SHARD).applyInArrow(
         lambda shard: _search(shard, len(calendar), wanted), "ticker string, neighbour string, similarity double"
     )
-    others = found.where(F.col("ticker") != F.col("neighbour"))
-    ranked = top_per_key(others, ["ticker"], [F.desc("similarity"), "neighbour"], neighbours)
-    return ranked.select("ticker", "neighbour", "place", "similarity")
+    return _best_others(found, neighbours).select("ticker", "neighbour", "place", "similarity"), report
 
 
 @dataclass(frozen=True)
@@ -78,7 +90,7 @@ class _Space:
 def _train_centres(series: DataFrame, space: _Space, tickers: int) -> np.ndarray:
     if tickers == 0:
         return np.empty((0, 0))
-    cells = min(math.ceil(tickers ** (2 / 3)), _CENTRE_BYTES // space.market.nbytes)
+    cells = 2 * math.isqrt(tickers)
     draw = F.pmod(F.xxhash64("ticker"), F.lit(tickers))
     seeds = series.where(draw < 4 * cells).orderBy(draw, "ticker").limit(cells)
     centres = space.without_market(space.vectors(seeds.toArrow()))
@@ -96,7 +108,7 @@ def _moved_centres(series: DataFrame, space: _Space, centres: np.ndarray) -> np.
         np.add.at(sums, (directions @ shared.value.T).argmax(axis=1), directions)
         return sums
 
-    totals = sum_blocks(series, add_up, centres.shape)
+    totals = sum_blocks(series, add_up, centres.shape, SHARD_TICKERS)
     return _unit(totals[totals.any(axis=1)])
 
 
@@ -116,10 +128,41 @@ def _placed(series: DataFrame, space: _Space, centres: np.ndarray, probes: int)
     return map_blocks(series, place, "ticker string, vector binary, loading double, cells array<bigint>")
 
 
-def _with_hubs(placed: DataFrame, hubs: int) -> DataFrame:
-    """Add the hub cell to everyone's cells. It becomes the own cell of those with the highest loadings."""
+def _probes_needed(placed: DataFrame, space: _Space, centres: np.ndarray, neighbours: int) -> np.ndarray:
+    """For each true neighbour of each sampled ticker, how many cells must be probed to meet it; none for a hub."""
+    sample = placed.orderBy(F.xxhash64("ticker", F.lit("sample"))).limit(_SAMPLE_TICKERS).toArrow()
+    if sample.num_rows < 2:
+        return np.zeros(1)
+    names, queries = sample["ticker"].combine_chunks(), _vectors(sample, len(space.calendar))
+
+    def search_block(block: Block) -> dict:
+        nearness = _nearness(queries, _vectors(block, len(space.calendar)))
+        best = np.argsort(-nearness, axis=1)[:, : neighbours + 1]
+        searcher, member = np.indices(best.shape)[0].ravel(), best.ravel()
+        pairs = {"searcher": searcher, "ticker": names.take(searcher), "neighbour": block["ticker"].take(member)}
+        return pairs | {"similarity": nearness[searcher, member], "cell": block["cell"].take(member)}
+
+    members = placed.select("ticker", "vector", F.get("cells", 0).alias("cell"))
+    schema = "searcher bigint, ticker string, neighbour string, similarity double, cell bigint"
+    true = _best_others(map_blocks(members, search_block, schema, SHARD_TICKERS), neighbours).toArrow()
+    searcher, cell = true["searcher"].to_numpy(), true["cell"].to_numpy()
+    turn_of_cell = np.argsort(_nearest(space.without_market(queries), centres, len(centres)), axis=1) + 1
+    return np.where(cell == _HUB_CELL, 0, turn_of_cell[searcher, cell])
+
+
+def _best_others(found: DataFrame, neighbours: int) -> DataFrame:
+    others = found.where(F.col("ticker") != F.col("neighbour"))
+    return top_per_key(others, ["ticker"], [F.desc("similarity"), "neighbour"], neighbours)
+
+
+def _is_hub(placed: DataFrame, hubs: int) -> Column:
+    """True for the tickers with the highest loadings."""
     highest = placed.select("loading").distinct().orderBy(F.desc("loading")).limit(hubs)
-    is_hub = F.col("loading") >= F.lit(highest.agg(F.min("loading")).first()[0])
+    return F.col("loading") >= F.lit(highest.agg(F.min("loading")).first()[0])
+
+
+def _with_hubs(placed: DataFrame, is_hub: Column) -> DataFrame:
+    """Add the hub cell to everyone's cells. For a hub it becomes the own cell."""
     cells = F.when(is_hub, F.array_prepend("cells", _HUB_CELL)).otherwise(F.array_append("cells", _HUB_CELL))
     return placed.withColumn("cells", cells)
 
@@ -146,8 +189,7 @@ def _sharded(placed: DataFrame, wanted: int, shard_tickers: int) -> DataFrame:
     def by_role(member: str, searcher: str) -> Column:
         return F.when(F.col("is_member"), F.col(member)).otherwise(F.col(searcher))
 
-    # There is one row of sizes per centre, and the centres are bounded.
-    entries = members.unionByName(searchers).join(F.broadcast(sizes), "cell")
+    entries = lookup_join(members.unionByName(searchers), sizes, "cell")
     copies = entries.withColumns(
         {
             "own": F.pmod(F.xxhash64("cell", "ticker"), by_role("member_shards", "searcher_shards")),
@@ -162,9 +204,7 @@ def _search(shard: pa.Table, days: int, wanted: int) -> pa.Table:
     """The ``wanted`` nearest members of a shard for each of its searchers."""
     is_member = shard["is_member"].to_numpy()
     searchers, members = shard.filter(~is_member), shard.filter(is_member).sort_by("ticker")
-    queries, targets = (
-        np.frombuffer(b"".join(side["vector"].to_pylist())).reshape(-1, days) for side in (searchers, members)
-    )
+    queries, targets = _vectors(searchers, days), _vectors(members, days)
     best = _nearest(queries, targets, wanted)
     return pa.table(
         {
@@ -175,6 +215,10 @@ def _search(shard: pa.Table, days: int, wanted: int) -> pa.Table:
     )
 
 
+def _vectors(block: Block, days: int) -> np.ndarray:
+    return np.frombuffer(b"".join(block["vector"].to_pylist())).reshape(-1, days)
+
+
 def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-_nearness(queries, targets), axis=1, kind="stable")[:, :count]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmart.functions.arrays import each_below
 from barmart.functions.measures import daily_return
 from barmart.functions.windows import previous, so_far
-from barmart.operators.joins import join_by_day
+from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import latest_per_key
 from barmart.schemas import BAR_KEY
 
@@ -110,7 +110,7 @@ def carried_forward(bars: DataFrame) -> DataFrame:
 def forward_filled(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per ticker and session from its first bar to its last, with closes carried over the gaps."""
     is_filled = F.col("source_date") < F.col("date")
-    return join_by_day(carried_forward(bars), sessions.select("date"), how="left_semi").select(
+    return lookup_join(carried_forward(bars), sessions.select("date"), "date", "left_semi").select(
         *BAR_KEY,
         "source_date",
         "close",

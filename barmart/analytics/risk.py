@@ -11,9 +11,10 @@ from barmart.functions.measures import SESSIONS_PER_YEAR
 from barmart.functions.rounding import round_half_away
 from barmart.functions.windows import previous, so_far
 from barmart.operators.bars import with_returns
-from barmart.operators.joins import join_by_day
+from barmart.operators.joins import lookup_join
 from barmart.operators.series import MIN_RETURNS
 from barmart.schemas import MARKET_INDEX
+from barmart.scratch import materialize
 
 # Value at risk and expected shortfall look at the worst of every twenty returns.
 _TAIL_ONE_IN = 20
@@ -79,7 +80,7 @@ def benchmark_betas(bars: DataFrame, index: str = MARKET_INDEX, min_returns: int
     last_bar = index_bars.agg(F.max(F.struct("date", "close"))).scalar()
     levels = carried_forward(index_bars).select("date", F.col("close").alias("level"))
     level = F.coalesce("level", F.when(F.col("date") > last_bar.date, last_bar.close))
-    others = join_by_day(bars.where(F.col("ticker") != index), levels, how="left")
+    others = lookup_join(bars.where(F.col("ticker") != index), materialize(levels), "date", "left")
     paired = with_returns(others.withColumn("level", level))
     paired = paired.withColumn("market", F.col("level") / previous("level") - 1).where(F.col("market").isNotNull())
 

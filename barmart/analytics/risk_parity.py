@@ -16,7 +16,7 @@ from barmart.analytics.portfolios import members_of
 from barmart.functions.arrays import each_below
 from barmart.operators.joins import lookup_join, salted_join
 from barmart.operators.series import as_cells, by_day, calendar_of, from_cells, moving, return_series
-from barmart.scratch import materialize
+from barmart.scratch import advance, materialize
 from barmart.session import task_count
 
 # The most members whose returns one task holds at a time.
@@ -89,7 +89,7 @@ def _solve_long(holdings: DataFrame) -> DataFrame:
         cells = per_chunk(unsolved, _chunk_sums, _CELLS)
         sums = cells.groupBy("watchlist_id", "cell").agg(F.sum("value").alias("value"))
         watchlists = sums.groupBy("watchlist_id").cogroup(states.groupBy("watchlist_id"))
-        states = materialize(watchlists.applyInArrow(_newton_step, _STATES))
+        states = advance(states, watchlists.applyInArrow(_newton_step, _STATES))
     raise ArithmeticError("The weights of the long watchlists did not converge.")
 
 

@@ -10,7 +10,6 @@ from barmart.functions.measures import month_label, month_start
 from barmart.functions.rules import has_key
 from barmart.operators.bars import with_sector
 from barmart.scratch import materialize
-from barmart.session import task_count
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -20,7 +19,8 @@ _QUANTILE_DETAIL = 12_000
 _LOG_HASHES = 14
 # A frequent-items sketch overcounts by at most this many times the rows per counter.
 _OVERCOUNT = 3.5
-_SKETCHES_PER_MERGE = 128
+# Two levels of merges of this size cover a scan of a million tasks.
+_SKETCHES_PER_MERGE = 1_024
 
 _COUNTED = ("tickers", "bars")
 
@@ -85,13 +85,13 @@ def heavy_tickers(lines: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, *group: Column | str) -> GroupedData:
-    """Group the rows of every few tasks apart.
+    """Sketch at the scan's own parallelism, and group the rows of every so many tasks apart.
 
     One task merges all partial sketches of a group. Left alone, that would be one for every file of the table;
     this way it is a bounded number, and the caller merges the few parts.
     """
     part = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    return rows.coalesce(task_count(rows.sparkSession)).withColumn("_part", part).groupBy(*group, "_part")
+    return rows.withColumn("_part", part).groupBy(*group, "_part")
 
 
 def _united(sketches: DataFrame, group: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.parsing import parse_timestamp
-from barmart.operators.joins import join_by_day, lookup_join
+from barmart.operators.joins import lookup_join
 from barmart.scratch import materialize
 
 _FRIDAY = 4
@@ -20,7 +20,8 @@ def missing_sessions(facts: DataFrame, listings: DataFrame, sessions: DataFrame,
     """
     calendar = _session_list(sessions)
     session_numbers = calendar.select(F.posexplode("sessions").alias("session_no", "date"))
-    present = join_by_day(facts, session_numbers).groupBy("ticker").agg(F.collect_set("session_no").alias("present"))
+    numbered = lookup_join(facts, session_numbers, "date")
+    present = numbered.groupBy("ticker").agg(F.collect_set("session_no").alias("present"))
 
     def sessions_before(day: Column) -> Column:
         return F.array_size(F.filter("calendar", lambda session: session < day))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmart.operators.bars import combine
 from barmart.operators.joins import Join, join_for
 from barmart.operators.ranking import top_per_key
-from barmart.scratch import materialize
+from barmart.scratch import advance, materialize, release
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     join = join_for(walks)
     open_before, open_now = None, walks.count()
     while open_now not in (0, open_before):
-        walks = materialize(_extend(walks, join))
+        walks = advance(walks, _extend(walks, join))
         open_before, open_now = open_now, walks.where(~F.col("arrived")).count()
     return walks
 
@@ -44,11 +44,13 @@ def spanning_forest(edges: DataFrame, order: Sequence[Column | str]) -> tuple[Da
     while not between.isEmpty():
         best = materialize(_best_edges(between, order))
         chosen.append(best.select(*edges.columns))
-        merges = follow_links(best).select("node", "target")
+        walks = follow_links(best)
+        merges = walks.select("node", "target")
         join = join_for(merges)
-        components = materialize(_renamed(components, "component", merges, join))
-        between = _renamed(_renamed(between, "side_a", merges, join), "side_b", merges, join)
-        between = materialize(between.where(F.col("side_a") != F.col("side_b")))
+        components = advance(components, _renamed(components, "component", merges, join))
+        renamed = _renamed(_renamed(between, "side_a", merges, join), "side_b", merges, join)
+        between = advance(between, renamed.where(F.col("side_a") != F.col("side_b")))
+        release(walks)
     return combine(chosen), components.select("node", "component")
 
 

@@ -41,14 +41,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def join_by_day(rows: DataFrame, daily: DataFrame, key: str = "date", how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a narrow frame with at most one row per calendar day.
-
-    Such a frame has under 37,000 rows per century however large the data is, so it is always broadcast.
-    """
-    return _broadcast_join(rows, daily, key, how)
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the rows of ``frame``, measured as JSON, are within the session's broadcast threshold."""
     limit = _broadcast_threshold(frame.sparkSession)

@@ -4,34 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmart.analytics import market, neighbours, peers, portfolios, risk_parity, sketches
 from barmart.plans import inputs
+from barmart.schemas import MARKET_INDEX
 from barmart.scratch import scratch_folder
 from barmart.sources.tables import read_table
 from barmart.sources.versioned import publish
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_movers(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """Each day's ten biggest gainers, ten biggest losers and ten most traded tickers."""
-    return market.top_movers(inputs.bars(spark, data_dir))
+    return market.top_movers(inputs.bars(spark, data_dir), index=index)
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """Rising and falling tickers per day, and the advance-decline line."""
-    return market.market_breadth(inputs.bars(spark, data_dir))
+    return market.market_breadth(inputs.bars(spark, data_dir), index=index)
 
 
-def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_rollup(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """Monthly traded value and returns by venue and sector, with subtotals."""
-    return market.sector_rollup(inputs.bars(spark, data_dir), read_table(spark, data_dir, "listings"))
+    return market.sector_rollup(inputs.bars(spark, data_dir), read_table(spark, data_dir, "listings"), index)
 
 
-def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_quintile_returns(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """How each fifth of the tickers, sorted by past performance, did in the following month."""
-    return market.momentum_quintiles(inputs.bars(spark, data_dir))
+    return market.momentum_quintiles(inputs.bars(spark, data_dir), index=index)
 
 
-def dividend_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def dividend_event_study(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """Returns against the market in the five bars before and after ex-dividend dates."""
-    return market.dividend_event_study(inputs.bars(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return market.dividend_event_study(inputs.bars(spark, data_dir), notices, index=index)
 
 
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker, five others from the whole market that move most like it."""
-    return neighbours.similar_tickers(inputs.bars(spark, data_dir))
+    return neighbours.similar_tickers(inputs.bars(spark, data_dir))[0]
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

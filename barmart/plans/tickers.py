@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmart.analytics import anomalies, indicators, lineage, prices, risk
 from barmart.plans import inputs
+from barmart.schemas import MARKET_INDEX
 from barmart.sources.tables import read_table
 
 
@@ -67,9 +68,9 @@ def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_profiles(inputs.bars(spark, data_dir))
 
 
-def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_beta(spark: SparkSession, data_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """Each ticker's sensitivity to the market index, and the share of its movement that the index explains."""
-    return risk.benchmark_betas(inputs.bars(spark, data_dir))
+    return risk.benchmark_betas(inputs.bars(spark, data_dir), index)
 
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barmart.analytics import neighbours, peers, risk_parity
@@ -37,8 +39,7 @@ def assert_equal_risk(weights: pd.DataFrame, data_dir):
         np.testing.assert_allclose(shares, shares.mean(), rtol=1e-8)
 
 
-def assert_good_neighbours(found: pd.DataFrame, data_dir):
-    returns = return_matrix(data_dir, moving=True)
+def assert_good_neighbours(found: pd.DataFrame, returns: pd.DataFrame):
     units = returns.to_numpy() / np.linalg.norm(returns, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
@@ -73,12 +74,13 @@ def test_watchlists_that_are_split_over_tasks_reach_the_same_balance(spark, odd_
 
 
 def test_neighbours_are_mostly_the_true_ones(spark, data_dir):
-    assert_good_neighbours(market.approx_similar_tickers(spark, data_dir).toPandas(), data_dir)
+    found = market.approx_similar_tickers(spark, data_dir)
+    assert_good_neighbours(found.toPandas(), return_matrix(data_dir, moving=True))
 
 
 def test_cells_that_are_split_over_tasks_find_neighbours_too(spark, sample_dir):
-    found = neighbours.similar_tickers(inputs.bars(spark, sample_dir), shard_tickers=4)
-    assert_good_neighbours(found.toPandas(), sample_dir)
+    found, _ = neighbours.similar_tickers(inputs.bars(spark, sample_dir), shard_tickers=4)
+    assert_good_neighbours(found.toPandas(), return_matrix(sample_dir, moving=True))
 
 
 @pytest.mark.parametrize("count", [1, 3, 12])
@@ -86,4 +88,17 @@ def test_twins_get_their_lowest_other_twins(spark, count):
     tickers = [f"T{number:02d}" for number in range(count)]
     bars = frame(spark, "daily_bars", [bar for ticker in tickers for bar in closes(ticker, [100, 101, 103] * 25)])
     expected = [(own, other) for own in tickers for other in [name for name in tickers if name != own][:5]]
-    assert rows(neighbours.similar_tickers(current_bars(bars)), "ticker", "neighbour") == expected
+    assert rows(neighbours.similar_tickers(current_bars(bars))[0], "ticker", "neighbour") == expected
+
+
+def test_probes_widen_until_a_large_market_without_peer_groups_keeps_its_recall(spark, tmp_path):
+    rng, tickers, days = np.random.default_rng(5), np.array([f"T{number:04d}" for number in range(4000)]), 250
+    moves = rng.uniform(0.5, 1.5, (4000, 1)) * rng.normal(0, 0.008, days) + rng.normal(0, 0.02, (4000, days))
+    prices, dates = np.cumprod(1 + moves, axis=1), np.datetime64("2023-01-01") + np.arange(days)
+    bars = pa.table({"ticker": tickers.repeat(days), "date": np.tile(dates, 4000), "close": prices.ravel()})
+    pq.write_table(bars, tmp_path / "bars.parquet")
+
+    found, report = neighbours.similar_tickers(spark.read.parquet(str(tmp_path)))
+    returns = pd.DataFrame((prices[:, 1:] / prices[:, :-1] - 1).clip(-0.1, 0.1), tickers)
+    assert_good_neighbours(found.toPandas(), returns)
+    assert report["recall"] >= 0.9 and 12 < report["probes"] < report["cells"]
