@@ -1,6 +1,7 @@
 """The command line. A command prints its report as JSON, and exits with 1 if a gate or a check fails."""
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -10,21 +11,29 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmart.jobs.catch_up import CompleteBars
 from barmart.jobs.incremental import IncrementalSummary
 from barmart.jobs.ingest import ingest
 from barmart.jobs.load import load
-from barmart.jobs.marts import ChecksFailed, build_marts, check_marts, require_passed, standard_checks
+from barmart.jobs.marts import ChecksFailed, build_marts, check_marts, standard_checks
 from barmart.jobs.merge import MergedFacts, backfill
 from barmart.jobs.process import process
-from barmart.jobs.quarantine import quarantine_bars, quarantine_files
+from barmart.jobs.quarantine import quarantine_bars, quarantine_files, set_aside_rejects
 from barmart.jobs.refresh import Refresh
 from barmart.jobs.upkeep import ROWS_PER_FILE, compact, retire_snapshots
-from barmart.jobs.weekday import WeekdayRefresh
+from barmart.jobs.weekday import RUN_TIME, WeekdayJob, WeekdayRefresh
 from barmart.operators.bars import current_bars, normalize
 from barmart.operators.checks import Check, sql_check
-from barmart.operators.fetching import DEFAULT_START_DATE, DEFAULT_TICKERS, plan_requests, single_watchlist
+from barmart.operators.fetching import (
+    DEFAULT_START_DATE,
+    DEFAULT_TICKERS,
+    only_missing_sessions,
+    plan_requests,
+    single_watchlist,
+)
 from barmart.operators.gate import GateFailed
 from barmart.operators.snapshot_text import text_lines
+from barmart.plans import inputs
 from barmart.plans.catalog import all_queries
 from barmart.session import build_session
 from barmart.sources.bar_store import read_store
@@ -74,10 +83,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     failure = None
     try:
         report = options.run(spark or build_session(), options)
-    except GateFailed as error:
+    except (GateFailed, ChecksFailed) as error:
         report, failure = error.report, error
-    except ChecksFailed as error:
-        report, failure = error.verdicts, error
     print(json.dumps(report, indent=2, default=str))
     if failure:
         print(failure, file=sys.stderr)
@@ -106,21 +113,33 @@ def _build_marts(spark: SparkSession, options: Options) -> dict:
 
 def _check(spark: SparkSession, options: Options) -> list[dict]:
     """Run the data checks on the published marts."""
-    verdicts = check_marts(_warehouse(spark, options), _checks(spark, options))
-    require_passed(verdicts)
-    return verdicts
+    return check_marts(_warehouse(spark, options), _checks(spark, options))
 
 
 def _refresh(spark: SparkSession, options: Options) -> dict:
     """Run or resume the whole chain from provider to checked marts."""
-    parts = (_warehouse(spark, options), _provider(spark, options), _checks(spark, options))
-    refresh = Refresh(options.home, *parts, retry_delay=options.retry_delay)
-    return refresh.run(options.run_id, _requests(spark, options))
+    return _chain(spark, options).run(options.run_id, _requests(spark, options))
+
+
+def _weekday(spark: SparkSession, options: Options) -> dict | None:
+    """Run or resume the whole chain for a date, unless that is on a weekend. Meant for a scheduler."""
+    return WeekdayJob(_chain(spark, options)).run(options.run_date, _requests(spark, options))
+
+
+def _catch_up(spark: SparkSession, options: Options) -> dict:
+    """Fetch only the sessions that a table of bars lacks, and add them to it."""
+    store = CompleteBars(spark, options.table)
+    if options.start_from and not store.table.exists():
+        store.start_from(current_bars(read_table_at(spark, options.start_from, "daily_bars")))
+    sessions = read_table_at(spark, options.trading_days, "trading_days")
+    return store.catch_up(options.run_date, _requests(spark, options), _provider(spark, options), sessions)
 
 
 def _weekday_refresh(spark: SparkSession, options: Options) -> dict | None:
-    """Rebuild the fact table from the lines landed up to a date, unless that is on a weekend."""
-    return WeekdayRefresh(spark, options.home).run(_lines(spark, options), options.run_date)
+    """Rebuild a fact table from the lines landed up to a date, unless that is on a weekend."""
+    lines, counts = _lines(spark, options, options.home)
+    record = WeekdayRefresh(spark, options.home).run(lines, options.run_date)
+    return record and record | counts
 
 
 def _merge(spark: SparkSession, options: Options) -> dict:
@@ -128,17 +147,20 @@ def _merge(spark: SparkSession, options: Options) -> dict:
     facts = MergedFacts(spark, options.table)
     if options.start_from and not facts.table.exists():
         facts.start_from(current_bars(read_table_at(spark, options.start_from, "daily_bars")))
-    return facts.merge(normalize(_lines(spark, options)))
+    lines, counts = _lines(spark, options, options.table)
+    return facts.merge(normalize(lines)) | counts
 
 
 def _backfill(spark: SparkSession, options: Options) -> dict:
     """Replace stored bars over the dates that each ticker's newest snapshot covers."""
-    target = VersionedTable(spark, options.table, ticker_layout(spark))
+    target = VersionedTable(spark, options.table, ticker_layout())
     if options.start_from and not target.exists():
         target.overwrite(read_table_at(spark, options.start_from, "daily_bars"))
-    patched = backfill(target, normalize(_lines(spark, options)))
+    # A file that has lost a line would delete the stored bar of that line's date.
+    lines, counts = _lines(spark, options, options.table, whole_files=True)
+    patched = backfill(target, normalize(lines))
     totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_deleted", "rows_inserted")]
-    return patched.selectExpr("count(*) AS tickers", *totals).first().asDict()
+    return patched.selectExpr("count(*) AS tickers", *totals).first().asDict() | counts
 
 
 def _apply_load(spark: SparkSession, options: Options) -> dict:
@@ -149,7 +171,7 @@ def _apply_load(spark: SparkSession, options: Options) -> dict:
 
 def _quarantine_files(spark: SparkSession, options: Options) -> dict:
     """Gate each landed file on its own."""
-    return _tally(quarantine_files(read_whole_files(spark, options.landing), options.output))
+    return _tally(quarantine_files(read_whole_files(spark, options.landing), options.output, quoted=True))
 
 
 def _quarantine_bars(spark: SparkSession, options: Options) -> dict:
@@ -162,7 +184,8 @@ def _quarantine_bars(spark: SparkSession, options: Options) -> dict:
 
 def _retire_snapshots(spark: SparkSession, options: Options) -> dict:
     """Copy the snapshots that still matter to a new landing area, and list the others."""
-    return _tally(retire_snapshots(_lines(spark, options), options.output))
+    lines, counts = _lines(spark, options, options.output)
+    return _tally(retire_snapshots(lines, options.output)) | counts
 
 
 def _compact(spark: SparkSession, options: Options) -> dict:
@@ -190,7 +213,10 @@ def _stream(spark: SparkSession, options: Options) -> dict:
 
 def _query(spark: SparkSession, options: Options) -> dict | list[dict]:
     """Run a ready-made query, and write its result or print a preview."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    query, chosen = all_queries()[options.name], {"index": options.index} if options.index else {}
+    if not chosen.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not use a market index.")
+    result = query(spark, options.data_dir, **chosen)
     if options.output is None:
         return [row.asDict() for row in result.take(options.preview)]
     result.write.parquet(options.output)
@@ -202,20 +228,35 @@ def _queries(spark: SparkSession, options: Options) -> dict:
     return {name: query.__doc__ for name, query in all_queries().items()}
 
 
-def _lines(spark: SparkSession, options: Options) -> DataFrame:
+def _lines(spark: SparkSession, options: Options, output: str, whole_files: bool = False) -> tuple[DataFrame, dict]:
+    """The usable lines. Those of CSV files are counted, and the others are kept as ``rejected`` below ``output``."""
     if options.csv:
-        return text_lines(read_whole_files(spark, options.lines))
-    return read_table_at(spark, options.lines, "raw_bars")
+        return set_aside_rejects(text_lines(read_whole_files(spark, options.lines)), f"{output}/rejected", whole_files)
+    return read_table_at(spark, options.lines, "raw_bars"), {}
 
 
 def _requests(spark: SparkSession, options: Options) -> DataFrame:
     if options.requests:
-        return read_table_at(spark, options.requests, "fetch_requests")
-    if options.watchlists:
-        watchlists = read_table_at(spark, options.watchlists, "watchlists")
+        requests = read_table_at(spark, options.requests, "fetch_requests")
     else:
-        watchlists = single_watchlist(spark, options.tickers, options.start_date)
-    return plan_requests(watchlists, datetime.now(UTC), options.end_date)
+        run_ts = datetime.combine(options.run_date, RUN_TIME) if "run_date" in options else datetime.now(UTC)
+        requests = plan_requests(_watchlists(spark, options), run_ts, options.end_date)
+    if options.only_missing:
+        stored, trading_days = options.only_missing
+        sessions = read_table_at(spark, trading_days, "trading_days")
+        return only_missing_sessions(requests, inputs.facts(spark, stored), sessions).drop("missing")
+    return requests
+
+
+def _watchlists(spark: SparkSession, options: Options) -> DataFrame:
+    if options.watchlists:
+        return read_table_at(spark, options.watchlists, "watchlists")
+    return single_watchlist(spark, options.tickers, options.start_date)
+
+
+def _chain(spark: SparkSession, options: Options) -> Refresh:
+    parts = (_warehouse(spark, options), _provider(spark, options), _checks(spark, options))
+    return Refresh(options.home, *parts, retry_delay=options.retry_delay)
 
 
 def _provider(spark: SparkSession, options: Options) -> Provider:
@@ -261,14 +302,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_build_marts, "namespace")
     _add_check_options(command(_check, "namespace"))
 
-    refresh = command(_refresh, "home", "namespace", "run_id")
-    refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage's one retry")
-    _add_fetch_options(refresh)
-    _add_check_options(refresh)
+    weekday, catch_up = command(_weekday, "home", "namespace"), command(_catch_up, "table", "trading_days")
+    for chain in (command(_refresh, "home", "namespace", "run_id"), weekday):
+        chain.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage's one retry")
+        _add_fetch_options(chain)
+        _add_check_options(chain)
+    _add_fetch_options(catch_up)
+    for daily in (weekday, catch_up):
+        daily.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="or today")
 
     command(_weekday_refresh, "lines", "home").add_argument("run_date", type=date.fromisoformat)
-    for patch in (_merge, _backfill):
-        command(patch, "lines", "table").add_argument(
+    for patch in (command(_merge, "lines", "table"), command(_backfill, "lines", "table"), catch_up):
+        patch.add_argument(
             "--start-from", help="Parquet table of delivered bars to fill the table with, if it does not exist yet"
         )
     command(_apply_load, "deliveries", "home", "load_id")
@@ -287,7 +332,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="folder of input tables, or the location of a warehouse")
+    query.add_argument("--index", help="the ticker that stands for the whole market")
     query.add_argument("--output", help="new folder for the result as Parquet")
     query.add_argument("--preview", type=int, default=20, help="rows to print when there is no output folder")
     command(_queries)
@@ -301,6 +347,12 @@ def _add_fetch_options(parser: argparse.ArgumentParser) -> None:
     universe.add_argument("--tickers", nargs="+", default=DEFAULT_TICKERS, help="tickers to request now")
     parser.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_START_DATE, help="for --tickers")
     parser.add_argument("--end-date", type=date.fromisoformat, help="first day not to request; by default today")
+    parser.add_argument(
+        "--only-missing",
+        nargs=2,
+        metavar=("WAREHOUSE", "TRADING_DAYS"),
+        help="cut the requests to the sessions that the fact table at this location lacks",
+    )
     provider = parser.add_mutually_exclusive_group(required=True)
     provider.add_argument("--replies", help="Parquet table of recorded replies")
     provider.add_argument("--download", metavar="MODULE:FUNCTION", help="called with ticker, start and end date")

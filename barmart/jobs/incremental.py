@@ -7,7 +7,8 @@ from barmart.functions.rules import is_priced
 from barmart.operators.bars import latest_deliveries
 from barmart.operators.marts import add_up_totals, running_totals, summary_columns
 from barmart.schemas import BAR_KEY, LOAD_ORDER
-from barmart.sources.versioned import VersionedTable, ticker_layout
+from barmart.scratch import materialize, release
+from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
 
 
 class IncrementalSummary:
@@ -15,12 +16,12 @@ class IncrementalSummary:
 
     A corrected extreme cannot be subtracted from a maximum, so two layers of state lie below ``home``: the
     current bars, and their totals per ticker and month. A load rewrites only the partitions of both that it
-    touches, and the summary is added up from the totals.
+    changes, and the summary is added up from the totals.
     """
 
-    def __init__(self, spark: SparkSession, home: str, buckets: int | None = None):
-        self._bars = VersionedTable(spark, f"{home}/bars", ticker_layout(spark, "date", buckets))
-        self._totals = VersionedTable(spark, f"{home}/totals", ticker_layout(spark, "month", self._bars.layout.buckets))
+    def __init__(self, spark: SparkSession, home: str, partition_bytes: int = PARTITION_BYTES):
+        self._bars = VersionedTable(spark, f"{home}/bars", ticker_layout("date", partition_bytes))
+        self._totals = VersionedTable(spark, f"{home}/totals", ticker_layout("month", partition_bytes))
         self._summary = VersionedTable(spark, f"{home}/summary")
 
     def applied_loads(self) -> list[str]:
@@ -40,12 +41,15 @@ class IncrementalSummary:
             *BAR_KEY, *LOAD_ORDER, "close", "volume", rounded_daily_return().alias("daily_return")
         )
         self._bars.create(rows.schema)
-        touched = self._bars.partitions_of(rows)
-        self._bars.replace(touched, latest_deliveries(self._bars.read(touched).unionByName(rows)))
+        self._bars.revise(self._bars.partitions_of(rows), lambda stored: latest_deliveries(stored.unionByName(rows)))
 
-        totals = running_totals(self._bars.read(touched).withColumn("month", month_start()), "ticker", "month")
+        touched, key = self._bars.read(self._bars.partitions_of(rows)), ["ticker", "month"]
+        totals = materialize(running_totals(touched.withColumn("month", month_start()), *key))
         self._totals.create(totals.schema)
-        self._totals.replace(touched, totals)
+        self._totals.revise(
+            self._totals.partitions_of(totals), lambda stored: stored.join(totals, key, "left_anti").unionByName(totals)
+        )
+        release(totals)
         summary = add_up_totals(self._totals.read()).select(*summary_columns())
         self._summary.overwrite(summary, {"loads": [*applied, load_id]})
         return True

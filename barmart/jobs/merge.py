@@ -9,8 +9,10 @@ from barmart.operators.joins import join_for
 from barmart.operators.ranking import latest_per_key
 from barmart.operators.snapshots import newest_file_ranges
 from barmart.schemas import BAR_KEY, LANDING_ORDER, VALUES
-from barmart.scratch import materialize
-from barmart.sources.versioned import VersionedTable, ticker_layout
+from barmart.scratch import advance, materialize, release
+from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
+
+_KEY = list(BAR_KEY)
 
 
 class MergedFacts:
@@ -19,8 +21,8 @@ class MergedFacts:
     Merges are numbered, and each row remembers which of them inserted it and which last changed it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.table = VersionedTable(spark, path, ticker_layout(spark, buckets=buckets))
+    def __init__(self, spark: SparkSession, path: str, partition_bytes: int = PARTITION_BYTES):
+        self.table = VersionedTable(spark, path, ticker_layout(partition_bytes=partition_bytes))
 
     def start_from(self, bars: DataFrame) -> None:
         """Replace the table by ``bars``, which hold one row per ticker and date."""
@@ -29,31 +31,27 @@ class MergedFacts:
     def merge(self, lines: DataFrame) -> dict:
         """Insert or update the newest priced line of each bar, and return how many rows were which.
 
-        Only the partitions that the lines fall into are read and rewritten, and they change in one step.
+        The lines are compared with the partitions that they fall into. Only those in which a bar is new or differs
+        are rewritten, and they change in one step.
         """
         source = latest_per_key(lines.where(is_priced()), ("date", "ticker"), LANDING_ORDER)
         self.table.create(_as_original(source).schema)
-        source = materialize(source.select(*BAR_KEY, F.struct(*VALUES).alias("new")))
-        partitions = self.table.partitions_of(source)
-        number = self._last_merge() + 1
-
-        is_new = F.col("inserted_by").isNull()
-        differs = F.col("new").isNotNull() & (is_new | (F.col("new") != F.struct(*VALUES)))
-        merged = (
-            self.table.read(partitions)
-            .join(source, list(BAR_KEY), "full")
-            .select(
-                *BAR_KEY,
-                *[F.when(differs, F.col(f"new.{name}")).otherwise(F.col(name)).alias(name) for name in VALUES],
-                F.coalesce("inserted_by", F.lit(number)).alias("inserted_by"),
-                F.when(differs, number).otherwise(F.col("changed_by")).alias("changed_by"),
-            )
-        )
-        self.table.replace(partitions, merged, {"merge": number})
-        counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated")]
-        return self.read(partitions).agg(*counts).first().asDict()
-
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
+        source, number = materialize(source.select(*BAR_KEY, *VALUES)), self._last_merge() + 1
+
+        stored = self.table.read(self.table.partitions_of(source))
+        compared = source.join(stored.select(*BAR_KEY, "inserted_by", F.struct(*VALUES).alias("old")), _KEY, "left")
+        changes = compared.where(~F.col("old").eqNullSafe(F.struct(*VALUES))).drop("old")
+        marks = {"inserted_by": F.coalesce("inserted_by", F.lit(number)), "changed_by": F.lit(number)}
+        changes = advance(source, changes.withColumns(marks))
+
+        partitions = self.table.partitions_of(changes)
+        unchanged = self.table.read(partitions).join(changes, _KEY, "left_anti")
+        self.table.replace(partitions, unchanged.unionByName(changes), {"merge": number})
+        inserted, changed = changes.select(F.count_if(F.col("inserted_by") == number), F.count("*")).first()
+        release(changes)
+        return {"inserted": inserted, "updated": changed - inserted}
+
+    def read(self) -> DataFrame:
         """The bars, each with its ``outcome`` in the last merge: inserted, updated or unchanged."""
         last = self._last_merge()
         outcome = (
@@ -61,7 +59,7 @@ class MergedFacts:
             .when(F.col("inserted_by") == last, "inserted")
             .otherwise("updated")
         )
-        return self.table.read(partitions).select(*BAR_KEY, *VALUES, outcome.alias("outcome"))
+        return self.table.read().select(*BAR_KEY, *VALUES, outcome.alias("outcome"))
 
     def _last_merge(self) -> int:
         return self.table.notes().get("merge", 0)
@@ -70,8 +68,8 @@ class MergedFacts:
 def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
     """Replace each ticker's stored rows over the dates that its newest snapshot file covers by that file's.
 
-    Deleting and refilling happen in one step, and only in the partitions that the ranges reach. The new rows
-    take their id and load time from their snapshot, so a repeat changes nothing. Returns one row per ticker.
+    Deleting and refilling happen in one step, and only in the partitions that they change. The new rows
+    take their id and load time from their snapshot, so a repeat writes nothing. Returns one row per ticker.
     """
     ranges = materialize(newest_file_ranges(lines))
     join = join_for(ranges)
@@ -82,13 +80,16 @@ def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
     file = F.struct("snapshot_date", "file_path")
     patch = join(lines.where(has_key()), ranges.select("ticker", file.alias("newest")), "ticker", "inner")
     origin = {"bar_id": F.xxhash64(*LANDING_ORDER), "ingestion_timestamp": F.col("snapshot_date").cast("timestamp_ntz")}
-    patch = patch.where(file == F.col("newest")).withColumns(origin)
-
-    stored = target.read(partitions)
-    before = join(stored, spans, "ticker", "left")
+    patch = materialize(patch.where(file == F.col("newest")).withColumns(origin))
     is_replaced = F.coalesce(F.col("date").between(F.col("from_date"), F.col("to_date")), F.lit(False))
-    kept = before.where(~is_replaced).select(*stored.columns)
-    target.replace(partitions, kept.unionByName(patch.to(stored.schema)))
+
+    def patched(stored: DataFrame) -> DataFrame:
+        kept = join(stored, spans, "ticker", "left").where(~is_replaced).select(*stored.columns)
+        return kept.unionByName(patch.to(stored.schema))
+
+    before = join(target.read(partitions), spans, "ticker", "left")
+    target.revise(partitions, patched)
+    release(patch)
 
     deleted = before.groupBy("ticker").agg(F.count_if(is_replaced).alias("rows_deleted"))
     after = target.read().groupBy("ticker").agg(F.count("*").alias("rows_after"), F.sum("volume").alias("volume"))

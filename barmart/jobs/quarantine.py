@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.audits import with_reasons
+from barmart.operators.joins import lookup_join
 from barmart.operators.snapshot_text import TYPED_COLUMNS, file_verdicts, sorted_out_lines, union_by_name
 from barmart.sources.versioned import publish
 
@@ -23,16 +24,31 @@ def quarantine_lines(files: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     return _area(stored, "typed").select(*TYPED_COLUMNS), rejected
 
 
-def quarantine_files(files: DataFrame, folder: str) -> DataFrame:
+def set_aside_rejects(lines: DataFrame, folder: str, whole_files: bool = False) -> tuple[DataFrame, dict]:
+    """Store those ``text_lines`` that have a ``reason`` in ``folder``. Returns the others, and the counts of both.
+
+    With ``whole_files``, one bad line takes the rest of its file along, as ``damaged_file``. That suits a job which
+    reads meaning into a line's absence.
+    """
+    if whole_files:
+        damaged = lines.where(F.col("reason").isNotNull()).select("file_path", F.lit("damaged_file").alias("_damage"))
+        marked = lookup_join(lines, damaged.distinct(), "file_path", "left")
+        lines = marked.withColumn("reason", F.coalesce("reason", "_damage")).drop("_damage")
+    rejected = publish(lines.where(F.col("reason").isNotNull()), folder)
+    kept = lines.where(F.col("reason").isNull()).drop("reason", "text")
+    return kept, {"kept_lines": kept.count(), "rejected_lines": rejected.count()}
+
+
+def quarantine_files(files: DataFrame, folder: str, quoted: bool = False) -> DataFrame:
     """Gate each snapshot file on its own, and return the verdicts.
 
     Writes three tables below ``folder``: the ``verdicts``, the typed rows of the ``published`` files, and a
     ``quarantine`` with every other file, whole.
     """
-    verdicts = publish(file_verdicts(files), f"{folder}/verdicts")
+    verdicts = publish(file_verdicts(files, quoted), f"{folder}/verdicts")
     labelled = files.join(verdicts.select("file_path", "verdict"), "file_path")
     is_published = F.col("verdict") == "published"
-    publish(union_by_name(labelled.where(is_published)), f"{folder}/published")
+    publish(union_by_name(labelled.where(is_published), quoted), f"{folder}/published")
     publish(labelled.where(~is_published), f"{folder}/quarantine")
     return verdicts
 

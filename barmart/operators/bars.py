@@ -14,7 +14,7 @@ from barmart.functions.times import timestamp_literal
 from barmart.functions.windows import previous
 from barmart.operators.joins import lookup_join
 from barmart.operators.ranking import latest_per_key
-from barmart.schemas import LOAD_ORDER, VALUES
+from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
 
 
 def select_universe(bars: DataFrame, universe: DataFrame, end_date: date) -> DataFrame:
@@ -55,12 +55,19 @@ def stamp(bars: DataFrame, run_ts: datetime) -> DataFrame:
     return bars.withColumn("ingestion_timestamp", timestamp_literal(run_ts))
 
 
+def as_deliveries(facts: DataFrame) -> DataFrame:
+    """Fact rows in the shape of deliveries. Their ``bar_id`` is a hash, which settles ties of load time."""
+    columns = (*BAR_KEY, *VALUES, "ingestion_timestamp")
+    return facts.select(F.xxhash64(*columns).alias("bar_id"), *columns)
+
+
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """One bar per ticker and date: the latest delivery with a positive close and volume.
 
     This is the input of all analytics. Reloads are cut down before the shuffle, and afterwards no ticker has
-    more rows than the calendar has days, so per-ticker windows and joins cannot be skewed.
+    more rows than the calendar has days, so per-ticker windows and joins cannot be skewed. A fact table will do too.
     """
+    deliveries = deliveries if "bar_id" in deliveries.columns else as_deliveries(deliveries)
     return latest_deliveries(deliveries.where(is_priced()))
 
 

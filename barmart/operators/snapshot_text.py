@@ -1,7 +1,8 @@
-"""Reading whole snapshot files whose headers drift. Their cells are comma-separated and never quoted.
+"""Reading whole snapshot files whose headers drift.
 
 Spark's CSV reader binds the columns of all files by position. Here each file's own header decides, and is
-worked out once per file, before the file is split into lines.
+worked out once per file, before the file is split into lines. Every comma ends a cell, unless ``quoted`` says that
+cells may stand in double quotes, as they do in the snapshots that this library lands.
 """
 
 from collections.abc import Sequence
@@ -26,6 +27,7 @@ TYPED_COLUMNS = ("file_path", "line_no", *BAR_COLUMNS, "adj_close")
 
 _EXPECTED_NAMES = list(STORED_NAMES)
 _HEADER_NAMES = {name: name for name in BAR_COLUMNS} | {"adj_close": "adj close"}
+_QUOTED_CELL = '"(?:[^"]++|"")*+"'
 _CELL_READERS = {"date": parse_date, "ticker": empty_to_null}
 
 
@@ -34,7 +36,7 @@ def is_snapshot() -> Column:
     return F.col("file_path").endswith(".csv")
 
 
-def sorted_out_lines(files: DataFrame) -> DataFrame:
+def sorted_out_lines(files: DataFrame, quoted: bool = False) -> DataFrame:
     """Every data line, typed by its file's header, with the ``reason`` why it cannot be used, if any.
 
     A line with the wrong number of cells is a ``ragged_line``. A file whose header lacks the date or the
@@ -42,7 +44,7 @@ def sorted_out_lines(files: DataFrame) -> DataFrame:
     """
     snapshots = files.where(is_snapshot())
     readable = _is_readable()
-    lines = _typed_lines(snapshots.where(readable)).where("is_data")
+    lines = _typed_lines(snapshots.where(readable), quoted).where("is_data")
     ragged = F.col("is_ragged")
     lines = lines.select(
         *TYPED_COLUMNS, F.when(ragged, "ragged_line").alias("reason"), F.when(ragged, F.col("text")).alias("text")
@@ -53,42 +55,51 @@ def sorted_out_lines(files: DataFrame) -> DataFrame:
     return lines.unionByName(unreadable, allowMissingColumns=True)
 
 
-def union_by_name(files: DataFrame) -> DataFrame:
+def union_by_name(files: DataFrame, quoted: bool = False) -> DataFrame:
     """The usable lines of all files as one typed table. Columns that a file lacks are null."""
-    return sorted_out_lines(files).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    return sorted_out_lines(files, quoted).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """The usable lines of all files, bound by header name but not typed, in the shape of the ``raw_bars`` table.
+def text_lines(files: DataFrame, other_columns: Sequence[str] = (), quoted: bool = True) -> DataFrame:
+    """Every data line of every snapshot, bound by header name but not typed, in the shape of the ``raw_bars`` table.
 
-    Watchlist and day come from the path: from folders as ``write_snapshots`` makes them, or else from
-    ``wN/TICKER_yyyy-MM-dd.csv``. A path without them means watchlist 1 and the day of the file's last change.
+    A line that should not be used has a ``reason``, ``bad_header`` or ``ragged_line``, and carries its ``text``. It is
+    still bound as far as it goes. The cells under ``other_columns``, if any, come in the struct ``others``.
+
+    Watchlist and day come from a path that ends in ``wN/TICKER_yyyy-MM-dd.csv``. A path without them means watchlist
+    1 and the day of the file's last change.
     """
 
     def from_path(pattern: str, kind: str) -> Column:
         return F.regexp_extract("file_path", pattern, 1).try_cast(kind)
 
     origin = {
-        "watchlist_id": F.coalesce(
-            from_path(r"/watchlist_id=(-?\d+)/", "bigint"), from_path(r"\bw(\d+)/[^/]*\z", "bigint"), F.lit(1)
-        ),
-        "snapshot_date": F.coalesce(
-            from_path(f"/snapshot_date=({DATE_PATTERN})/", "date"),
-            from_path(rf"_({DATE_PATTERN})[^/_]*\z", "date"),
-            F.col("modified_at").cast("date"),
-        ),
+        "watchlist_id": F.coalesce(from_path(r"\bw(-?\d+)/[^/]*\z", "bigint"), F.lit(1)),
+        "snapshot_date": F.coalesce(from_path(rf"_({DATE_PATTERN})[^/_]*\z", "date"), F.to_date("modified_at")),
     }
-    lines = _bound_lines(files.where(is_snapshot() & _is_readable()).withColumns(origin))
-    cells = [empty_to_null(F.col(name)).alias(name) for name in _EXPECTED_NAMES]
-    return lines.where(F.col("is_data") & ~F.col("is_ragged")).select("file_path", "line_no", *origin, *cells)
+    described = files.where(is_snapshot()).withColumns(origin | {"readable": _is_readable(), "names": _names()})
+    reason = F.when(~F.col("readable"), "bad_header").when(F.col("is_ragged"), "ragged_line")
+    rejected_text = F.when(reason.isNotNull(), F.col("text")).alias("text")
+    columns = [*origin, *_EXPECTED_NAMES, reason.alias("reason"), rejected_text]
+    if other_columns:
+        places = {name: F.array_position("names", tidy(F.lit(name))) - 1 for name in other_columns}
+        columns.append(F.struct(*[_cell(at, quoted).alias(name) for name, at in places.items()]).alias("others"))
+    return _bound_lines(described, quoted).where("is_data").select("file_path", "line_no", *columns)
+
+
+def other_column_names(files: DataFrame) -> list[str]:
+    """The columns beyond the seven that the readable headers have, each in one of its spellings."""
+    names = files.where(is_snapshot() & _is_readable()).select(F.explode(F.split(_header_line(), ",")).alias("name"))
+    others = names.groupBy(tidy(F.col("name")).alias("tidy")).agg(F.min(F.trim("name")).alias("name"))
+    return sorted(row.name for row in others.where(~F.col("tidy").isin("", *_EXPECTED_NAMES)).collect())
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
+def file_verdicts(files: DataFrame, quoted: bool = False) -> DataFrame:
     """Gate every file on its own: its counts of data, ragged and impossible lines, and a ``verdict``."""
     is_whole = F.col("is_data") & ~F.col("is_ragged")
     snapshots = files.where(is_snapshot()).withColumn("is_complete", _has_names(_EXPECTED_NAMES))
     counts = (
-        _typed_lines(snapshots)
+        _typed_lines(snapshots, quoted)
         .groupBy("file_path", "is_complete")
         .agg(
             F.count_if("is_data").alias("data_lines"),
@@ -185,27 +196,36 @@ def _is_readable() -> Column:
     return _has_names(["date", "close"])
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, quoted: bool = False) -> DataFrame:
     """One row per line, the header and empty lines included, so that every file has at least one."""
     lines = files.withColumn("width", F.array_size(_names()))
     lines = lines.select("*", F.posexplode(_split_lines()).alias("line_no", "text")).drop("csv_text")
-    lines = lines.withColumns({"line_no": F.col("line_no").cast("bigint") + 1, "cells": F.split("text", ",")})
+    cells = F.split("text", ",")
+    if quoted:
+        outside_quotes = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*+),"))
+        cells = F.when(F.col("text").contains('"'), outside_quotes).otherwise(cells)
+    lines = lines.withColumns({"line_no": F.col("line_no").cast("bigint") + 1, "cells": cells})
     is_data = (F.col("line_no") > 1) & (F.col("text") != "")
     return lines.withColumns({"is_data": is_data, "is_ragged": is_data & (F.array_size("cells") != F.col("width"))})
 
 
-def _bound_lines(files: DataFrame) -> DataFrame:
+def _bound_lines(files: DataFrame, quoted: bool) -> DataFrame:
     """``_lines`` with a text column for each known header name; null where the file lacks it."""
-    places = {
-        f"_{name}_at": (F.array_position(_names(), header) - 1).cast("int") for name, header in _HEADER_NAMES.items()
-    }
-    cells = {name: F.get("cells", f"_{name}_at") for name in _HEADER_NAMES}
-    return _lines(files.withColumns(places)).withColumns(cells)
+    places = {f"_{name}_at": F.array_position(_names(), header) - 1 for name, header in _HEADER_NAMES.items()}
+    cells = {name: _cell(F.col(f"_{name}_at"), quoted) for name in _HEADER_NAMES}
+    return _lines(files.withColumns(places), quoted).withColumns(cells)
+
+
+def _cell(place: Column, quoted: bool) -> Column:
+    """The text of a line's cell. A bare empty cell is null, and a quoted one is empty."""
+    cell = empty_to_null(F.get("cells", place.cast("int")))
+    within_quotes = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(matches(cell, _QUOTED_CELL), within_quotes).otherwise(cell) if quoted else cell
 
 
-def _typed_lines(files: DataFrame) -> DataFrame:
+def _typed_lines(files: DataFrame, quoted: bool) -> DataFrame:
     typed = {name: _CELL_READERS.get(name, parse_number)(F.col(name)) for name in _HEADER_NAMES}
-    return _bound_lines(files).withColumns(typed)
+    return _bound_lines(files, quoted).withColumns(typed)
 
 
 def _cell_type(cell: Column) -> Column:

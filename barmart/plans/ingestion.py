@@ -3,7 +3,9 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barmart.jobs.catch_up import CompleteBars
 from barmart.jobs.ingest import ingest
 from barmart.operators import coverage, fetching
 from barmart.operators.bars import select_universe
@@ -18,7 +20,20 @@ from barmart.sources.tables import read_table
 def incremental_requests(spark: SparkSession, data_dir: str, run_ts: datetime = datetime(2025, 1, 6, 9)) -> DataFrame:
     """What a run at ``run_ts`` needs to ask for each watchlist entry, given the bars that are already stored."""
     requests = fetching.plan_requests(read_table(spark, data_dir, "watchlists"), run_ts)
-    return fetching.only_new_days(requests, inputs.facts(spark, data_dir)).drop("request_id", "run_ts")
+    requests = fetching.while_listed(requests, read_table(spark, data_dir, "listings"))
+    sessions = read_table(spark, data_dir, "trading_days")
+    needed = fetching.only_missing_sessions(requests, inputs.facts(spark, data_dir), sessions)
+    return needed.withColumn("sessions", F.array_size("missing").cast("bigint")).drop("request_id", "run_ts", "missing")
+
+
+def catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of the stored bars from each day's requests in turn, and return the completed store."""
+    store = CompleteBars(spark, scratch_folder(spark, "bars"))
+    store.start_from(inputs.bars(spark, data_dir))
+    requests, sessions = (read_table(spark, data_dir, name) for name in ("fetch_requests", "trading_days"))
+    for run_date in inputs.run_dates(spark, data_dir):
+        store.catch_up(run_date, requests, inputs.provider(spark, data_dir), sessions)
+    return store.table.read()
 
 
 def fetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +48,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ingestion run, with its successful and failed tickers in request order."""
-    return fetching.run_summaries(inputs.fetched(spark, data_dir))
+    return fetching.run_summaries(inputs.fetched(spark, data_dir)).drop("run_ts")
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

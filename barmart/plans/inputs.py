@@ -1,20 +1,28 @@
 """The views of the input tables that most queries start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmart.functions.rules import is_fact_row
-from barmart.operators.bars import current_bars, enrich, normalize
+from barmart.operators.bars import as_deliveries, current_bars, enrich, normalize
 from barmart.operators.fetching import read_replies
 from barmart.operators.marts import fact
 from barmart.scratch import scratch_folder, unique_name
 from barmart.sources.providers import Provider, recorded_provider
 from barmart.sources.tables import read_table
-from barmart.sources.warehouse import Warehouse
+from barmart.sources.versioned import VersionedTable
+from barmart.sources.warehouse import FACT_TABLE, Warehouse
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar as the warehouse got it, reloads and corrections included."""
-    return read_table(spark, data_dir, "daily_bars")
+    """Every bar as the warehouse got it, reloads and corrections included.
+
+    If ``data_dir`` is the location of a warehouse that this library has built, they are the rows of its fact table.
+    """
+    built = VersionedTable(spark, f"{data_dir}/{FACT_TABLE}")
+    return as_deliveries(built.read()) if built.exists() else read_table(spark, data_dir, "daily_bars")
 
 
 def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +55,12 @@ def fetched(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_replies(provider(spark, data_dir)(read_table(spark, data_dir, "fetch_requests")))
 
 
+def run_dates(spark: SparkSession, data_dir: str) -> list[date]:
+    """The days on which there are requests, in order."""
+    days = read_table(spark, data_dir, "fetch_requests").select(F.to_date("run_ts")).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty namespace in the scratch space."""
     return Warehouse(spark, unique_name("barmart"), scratch_folder(spark, "warehouse"))

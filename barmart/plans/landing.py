@@ -13,7 +13,7 @@ from barmart.sources.tables import read_table
 
 
 def snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole landed files cut into lines of text cells, with the watchlist and day that their paths name."""
+    """Every data line of the whole landed files as text cells, with the reason if it should not be used."""
     return snapshot_text.text_lines(read_table(spark, data_dir, "snapshot_files"))
 
 

@@ -1,15 +1,19 @@
 """Gates, checks and audits of the warehouse's bars."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.analytics import anomalies, market
 from barmart.functions.rules import RETURN_BAND, is_inverted
-from barmart.jobs.marts import standard_checks
+from barmart.jobs.load import load_raw
+from barmart.jobs.marts import ChecksFailed, build_marts, check_marts, standard_checks, withdraw_offenders
 from barmart.jobs.process import publish_gated
 from barmart.jobs.quarantine import quarantine_bars
+from barmart.jobs.stages import StagedRun
 from barmart.operators import audits, checks, coverage, gate, history, marts
+from barmart.operators.bars import enrich
 from barmart.plans import inputs
 from barmart.schemas import BAR_COLUMNS
 from barmart.scratch import scratch_folder
@@ -18,6 +22,15 @@ from barmart.sources.tables import read_table
 from barmart.sources.versioned import VersionedTable, publish
 from barmart.sources.warehouse import FACT_TABLE, SUMMARY_TABLE
 
+# The standard checks that delivered data can break; the others hold by the way the marts are built.
+_DATA_CHECKS = (
+    "fact_ticker_not_null",
+    "fact_ticker_accepted",
+    "fact_high_gte_low",
+    "fact_return_range",
+    "summary_ticker_not_null",
+)
+
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's one-row report on all deliveries: rows, nulls per column, violations and verdict."""
@@ -52,6 +65,30 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.evaluate(standard_checks(read_table(spark, data_dir, "listings")), warehouse.table)
 
 
+def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run's stored verdicts: at first, with the watched tickers accepted too, and with offenders withdrawn."""
+    warehouse, progress = inputs.scratch_warehouse(spark), scratch_folder(spark, "stages")
+    listed = read_table(spark, data_dir, "listings").select("ticker")
+    widened = listed.union(read_table(spark, data_dir, "watchlists").select("ticker")).distinct()
+
+    def call(number: int, accepted: DataFrame) -> list[dict]:
+        stages = {
+            "load": lambda: load_raw(enrich(inputs.deliveries(spark, data_dir)), warehouse),
+            "build": lambda: build_marts(warehouse),
+            "check": lambda: check_marts(warehouse, standard_checks(accepted)),
+        }
+        with suppress(ChecksFailed):
+            StagedRun(spark, progress).resume(stages)
+        stored = StagedRun(spark, progress).progress()["check"]
+        outcome = {"call_no": number, "stage_state": stored["state"]}
+        return [verdict | outcome for verdict in stored["report"] if verdict["check_name"] in _DATA_CHECKS]
+
+    verdicts = call(1, listed) + call(2, widened)
+    withdraw_offenders(warehouse, widened)
+    schema = "call_no int, check_name string, failures bigint, checked_rows bigint, stage_state string"
+    return small_frame(spark, verdicts + call(3, widened), schema)
+
+
 def fact_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact rows that have no ticker, a high below the low, or a return beyond the band."""
     row_checks = [

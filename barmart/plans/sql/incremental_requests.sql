@@ -1,9 +1,8 @@
-WITH shortened AS (
-    SELECT watchlist_id, list_position, ticker,
-           CASE WHEN min(date) <= start_date + 7 THEN greatest(start_date, max(date) - 6)
-                ELSE start_date END AS first_day
-    FROM watchlists LEFT JOIN (SELECT DISTINCT ticker, date FROM facts) USING (ticker)
-    GROUP BY watchlist_id, list_position, ticker, start_date)
-SELECT watchlist_id, list_position, ticker, first_day AS start_date, DATE '2025-01-06' AS end_date
-FROM shortened
-WHERE first_day < end_date
+WITH wanted AS (
+    SELECT watchlist_id, list_position, ticker, session_date AS date
+    FROM watchlists LEFT JOIN listings USING (ticker)
+    JOIN trading_days ON session_date >= greatest(start_date, listed_on)
+                     AND session_date < least(delisted_on, DATE '2025-01-06'))
+SELECT watchlist_id, list_position, ticker, min(date) AS start_date, max(date) + 1 AS end_date, count(*) AS sessions
+FROM wanted ANTI JOIN facts USING (ticker, date)
+GROUP BY watchlist_id, list_position, ticker

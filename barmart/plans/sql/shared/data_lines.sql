@@ -13,7 +13,7 @@ parsed AS (
                      AND isfinite(try_cast(cell AS DOUBLE)) THEN try_cast(cell AS DOUBLE) END
                FOR cell IN texts] AS numbers
     FROM bound)
-SELECT file_path, line_no, cells, date_cell, texts, len(cells) <> len(names) AS ragged,
+SELECT file_path, line_no, line, cells, date_cell, texts, len(cells) <> len(names) AS ragged,
        list_has_all(names, ['date', 'close']) AS readable,
        try_cast(regexp_extract(trim(date_cell, ' '), '^(\d{4}-\d\d-\d\d)($|[ T]\d)', 1) AS DATE) AS date,
        nullif(cells[list_position(names, 'ticker')], '') AS ticker, numbers[1] AS open, numbers[2] AS high,

@@ -49,9 +49,9 @@ def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each provider call was answered within five minutes, and how quickly."""
     home = replay(spark, data_dir, ["fetch_requests", "provider_replies"], monitors.start_timeout_watch)
-    return read_output(spark, home).drop("requested_at")
+    return monitors.read_call_outcomes(spark, home)
 
 
 def stream_provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider errors grouped into incidents, per kind of error."""
-    return read_output(spark, replay(spark, data_dir, ["provider_replies"], monitors.start_outage_watch))
+    return monitors.read_incidents(spark, replay(spark, data_dir, ["provider_replies"], monitors.start_outage_watch))

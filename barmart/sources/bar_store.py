@@ -1,14 +1,20 @@
 """The processed store: typed bars as Parquet, in one ``Ticker=`` folder per ticker."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barmart.schemas import FACT_SCHEMA, STORED_NAMES, WORKING_NAMES
 from barmart.session import scoped_settings, small_frame
 from barmart.sources.files import Folder, batched_listing, write_by_folder
 from barmart.sources.versioned import VersionedTable
 
-_TICKER_FOLDERS = "Ticker=*"
+_FOREIGN_SCAN = {
+    "spark.sql.sources.partitionColumnTypeInference.enabled": False,
+    # Spark would look for a stream's file list under the literal pattern, and log a stack trace on not finding it.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
+}
 
 
 def write_store(bars: DataFrame, folder: str) -> None:
@@ -18,12 +24,12 @@ def write_store(bars: DataFrame, folder: str) -> None:
         write_by_folder(stored, version, "Ticker")
 
 
-def read_store(spark: SparkSession, folder: str, align_files: bool = True) -> DataFrame:
+def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """The bars in the ``*.parquet`` files of the ticker folders; anything else in the store is ignored.
 
     ``folder`` is a store from ``write_store``, or any folder that holds ticker folders itself. Files are
-    aligned by column name, and columns that they lack are null. That takes a look at every file's footer,
-    which ``align_files=False`` saves for a store that only ``write_store`` has written to.
+    aligned by column name, and columns that they lack are null. Only for the second kind of folder does
+    that take a look at every file's footer; a store has its columns on record. Either is listed once.
 
     Tickers come back from the folder names as text, so ``0700`` keeps its zero. A folder name cannot tell an
     empty ticker from a null one.
@@ -31,20 +37,23 @@ def read_store(spark: SparkSession, folder: str, align_files: bool = True) -> Da
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"There is no processed store at {folder}")
     table = VersionedTable(spark, folder)
-    (root,) = table.folders() if table.exists() else (folder,)
     expected = small_frame(spark, [], FACT_SCHEMA).withColumnsRenamed(STORED_NAMES)
-    if not Folder(spark, root).has_match(_TICKER_FOLDERS):
-        return expected.withColumnsRenamed(WORKING_NAMES)
-
-    found = _scan(spark, root).schema if align_files else table.schema()
-    schema = StructType([field for field in found if field.name != "Ticker"]).add("Ticker", StringType())
-    stored = _scan(spark, root, schema)
+    with batched_listing(spark):
+        if table.exists():
+            stored = spark.read.schema(table.schema()).parquet(*table.folders(), pathGlobFilter="*.parquet")
+        else:
+            stored = _scan_ticker_folders(spark, folder) or expected
     absent = [field for field in expected.schema if field.name not in stored.columns]
     return stored.to(StructType([*stored.schema, *absent])).withColumnsRenamed(WORKING_NAMES)
 
 
-def _scan(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+def _scan_ticker_folders(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of all ticker folders; None if there is no Parquet file in any."""
     reader = spark.read.options(basePath=root, pathGlobFilter="*.parquet", mergeSchema=True)
-    # Spark would look for a stream's file list under the literal pattern, and log a stack trace on not finding it.
-    with batched_listing(spark), scoped_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": True}):
-        return reader.load(f"{root}/{_TICKER_FOLDERS}", "parquet", schema)
+    try:
+        with scoped_settings(spark, _FOREIGN_SCAN):
+            return reader.parquet(f"{root}/Ticker=*").withColumn("Ticker", F.col("Ticker").cast("string"))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

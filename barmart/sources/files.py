@@ -44,9 +44,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any entry matches the glob ``pattern``."""
-        return bool(self._system.globStatus(self._entry(pattern)))
+    def size_bytes(self, name: str) -> int:
+        """The size of all files at or below the entry ``name``."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

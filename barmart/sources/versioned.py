@@ -4,9 +4,10 @@ Overwriting a Parquet folder deletes the old rows before the new ones are safe.
 new folder, and one small journal record then names the folders that make up the table. Nothing is deleted.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from barmart.functions.measures import month_label, or_unknown
 from barmart.scratch import unique_name
 from barmart.sources.files import Folder, Journal, batched_listing, write_by_folder
 
+PARTITION_BYTES = 256 * 2**20
+
 _WHOLE = "all"
-_CORES_PER_BUCKET = 64
 # A partition that has been appended to this often is rewritten as one folder.
 _MOST_APPENDS = 32
 
@@ -29,15 +31,17 @@ _Contents = dict[str, list[str]]
 class Layout:
     """How a table is cut into the partitions that a merge rewrites.
 
-    Rows are grouped by the ``period`` (``month`` or ``day``) of ``time_column``, by one of ``buckets``
-    hash buckets of ``hash_column``, or by both. Either way the number of partitions does not grow with the
-    number of rows. A finer layout makes a small change rewrite less of a large table.
+    Rows are grouped by the ``period`` (``month`` or ``day``) of ``time_column``, by hash buckets of
+    ``hash_column``, or by both. A period starts as one bucket. Whenever its buckets come to average more than
+    ``partition_bytes``, that period alone is rewritten with at least twice as many, which ``buckets`` records.
+    So a small change rewrites a bounded amount, however large the table grows.
     """
 
     time_column: str | None = None
     period: str = "month"
     hash_column: str | None = None
-    buckets: int = 1
+    partition_bytes: int = PARTITION_BYTES
+    buckets: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.period not in ("month", "day") or not (self.time_column or self.hash_column):
@@ -45,27 +49,37 @@ class Layout:
 
     def label(self) -> Column:
         """The name of a row's partition."""
-        parts = []
+        period = F.lit(_WHOLE)
         if self.time_column:
             day = F.col(self.time_column).cast("date")
-            parts.append(month_label(day) if self.period == "month" else or_unknown(day.cast("string")))
-        if self.hash_column:
-            parts.append(F.pmod(F.xxhash64(self.hash_column), F.lit(self.buckets)).cast("string"))
-        return F.concat_ws("_", *parts)
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """A number of hash buckets that follows the size of the cluster that first writes a table."""
-    return max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-
-
-def ticker_layout(spark: SparkSession, time_column: str | None = "date", buckets: int | None = None) -> Layout:
-    """Partitions by month and ticker bucket: a new day touches one month, a reloaded history one bucket."""
-    return Layout(time_column, "month", "ticker", buckets or default_buckets(spark))
+            period = month_label(day) if self.period == "month" else or_unknown(day.cast("string"))
+        if not self.hash_column:
+            return period
+        bucket = F.lit(0)
+        if self.buckets:
+            counts = F.create_map(*[F.lit(entry) for pair in self.buckets.items() for entry in pair])
+            bucket = F.pmod(F.xxhash64(self.hash_column), F.coalesce(F.try_element_at(counts, period), F.lit(1)))
+        return F.concat_ws("_", period, bucket.cast("string"))
+
+    def outgrown(self, sizes: Mapping[str, int]) -> dict[str, int]:
+        """The periods that need more buckets, and how many, given the bytes in each partition."""
+        totals = Counter()
+        for label, size in sizes.items() if self.hash_column else ():
+            totals[_period_of(label)] += size
+        return {
+            period: 2 * total // self.partition_bytes
+            for period, total in totals.items()
+            if total > self.buckets.get(period, 1) * self.partition_bytes
+        }
+
+
+def ticker_layout(time_column: str | None = "date", partition_bytes: int = PARTITION_BYTES) -> Layout:
+    """Partitions by month and ticker bucket: a new day touches one month, a reloaded history one bucket of each."""
+    return Layout(time_column, "month", "ticker", partition_bytes)
 
 
 class VersionedTable:
-    """A table at ``path`` with one writer at a time. An existing table keeps the layout it was made with."""
+    """A table at ``path`` with one writer at a time. An existing table goes on with its stored layout."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
@@ -73,7 +87,13 @@ class VersionedTable:
         self._journal = Journal(spark, f"{path}/_commits")
         if commit := self._journal.latest():
             layout = Layout(**commit["layout"]) if commit["layout"] else None
-        self.layout = layout
+        self._first_layout = layout
+
+    @property
+    def layout(self) -> Layout | None:
+        """The current layout, which any write may have refined."""
+        commit = self._journal.latest()
+        return Layout(**commit["layout"]) if commit and commit["layout"] else self._first_layout
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -100,10 +120,7 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later writes do not affect the result."""
         commit = self._current()
-        schema = StructType.fromJson(commit["schema"])
-        with batched_listing(self.spark):
-            rows = self.spark.read.schema(schema).parquet(*self._paths(commit, partitions))
-        return rows.to(StructType([rows.schema[name] for name in schema.names]))
+        return self._scan(StructType.fromJson(commit["schema"]), self._paths(commit, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -128,6 +145,21 @@ class VersionedTable:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
         self._commit(rows.schema, self._contents_without(partitions) | written, notes)
 
+    def revise(
+        self, partitions: Iterable[str], revised: Callable[[DataFrame], DataFrame], notes: Mapping | None = None
+    ) -> None:
+        """Replace the given partitions by ``revised(their_rows)``, but write only those that come out different.
+
+        A first pass finds them, by comparing sums of row hashes. ``revised`` must treat each partition on its own.
+        """
+        partitions, label = set(partitions), self.layout.label()
+        if existing := partitions & self._current()["contents"].keys():
+            stored = self.read(existing)
+            after = revised(stored).where(label.isin(existing)).select(*stored.columns)
+            balance = _row_hashes(after, label, 1).union(_row_hashes(stored, label, -1)).groupBy("label").sum("hash")
+            partitions -= {name for name, difference in balance.collect() if difference == 0}
+        self.replace(partitions, revised(self.read(partitions)).where(label.isin(partitions)), notes)
+
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add ``rows`` in new folders, all in one step."""
         crowded = {label for label, folders in self._current()["contents"].items() if len(folders) >= _MOST_APPENDS}
@@ -156,29 +188,50 @@ class VersionedTable:
         labels = contents if partitions is None else contents.keys() & set(partitions)
         return [f"{self.path}/{folder}" for label in sorted(labels) for folder in contents[label]]
 
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.to(StructType([rows.schema[name] for name in schema.names]))
+
     def _contents_without(self, partitions: set[str]) -> _Contents:
         return {label: folders for label, folders in self._current()["contents"].items() if label not in partitions}
 
-    def _write(self, rows: DataFrame) -> _Contents:
-        version = unique_name("version")
+    def _write(self, rows: DataFrame, layout: Layout | None = None) -> _Contents:
+        version, layout = unique_name("version"), layout or self.layout
         target = f"{self.path}/{version}"
-        if self.layout is None:
+        if layout is None:
             rows.write.parquet(target)
             return {_WHOLE: [version]}
-        write_by_folder(rows.withColumn("part", self.layout.label()), target, "part")
+        write_by_folder(rows.withColumn("part", layout.label()), target, "part")
         names = Folder(self.spark, target).names()
         return {name.removeprefix("part="): [f"{version}/{name}"] for name in names}
 
     def _commit(self, schema: StructType, contents: _Contents, notes: Mapping | None) -> None:
+        layout, sizes = self.layout, self._sizes(contents)
+        by_partition = {label: sum(sizes.get(folder, 0) for folder in folders) for label, folders in contents.items()}
+        if outgrown := layout and layout.outgrown(by_partition):
+            layout = replace(layout, buckets={**layout.buckets, **outgrown})
+            split = [label for label in contents if _period_of(label) in outgrown]
+            rows = self._scan(schema, self._paths({"contents": contents}, split))
+            contents = {label: contents[label] for label in contents.keys() - split} | self._write(rows, layout)
+            sizes = self._sizes(contents)
         self._journal.append(
             {
                 "schema": schema.jsonValue(),
-                "layout": asdict(self.layout) if self.layout else None,
+                "layout": asdict(layout) if layout else None,
                 "contents": contents,
+                "sizes": sizes,
                 "notes": notes or {},
             }
         )
 
+    def _sizes(self, contents: _Contents) -> dict[str, int]:
+        """The bytes in each folder of a table that has buckets. Only new folders are measured."""
+        if not (self._first_layout and self._first_layout.hash_column):
+            return {}
+        known, root = (self._journal.latest() or {}).get("sizes", {}), Folder(self.spark, self.path)
+        return {name: known.get(name) or root.size_bytes(name) for folders in contents.values() for name in folders}
+
 
 def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return them as read back.
@@ -190,3 +243,13 @@ def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFram
     with table.new_version(rows.schema) as folder:
         rows.write.parquet(folder, partitionBy=split_by)
     return table.read()
+
+
+def _period_of(label: str) -> str:
+    return label.rpartition("_")[0]
+
+
+def _row_hashes(rows: DataFrame, label: Column, sign: int) -> DataFrame:
+    # Spark's hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *[F.col(name).isNull() for name in rows.columns])
+    return rows.select(label.alias("label"), (row_hash.cast("decimal(20, 0)") * sign).alias("hash"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.sources.files import Folder
+from barmart.sources.files import Folder, Journal
 from barmart.sources.versioned import VersionedTable
 
 RAW_TABLE = "raw_stock_prices"
@@ -10,14 +10,18 @@ STAGING_VIEW = "stg_stock_prices"
 FACT_TABLE = "fct_stock_prices"
 SUMMARY_TABLE = "agg_stock_prices"
 LOAD_SUMMARY_TABLE = "agg_daily_summary"
+WITHDRAWN_TABLE = "withdrawn_stock_prices"
+
+# Stands in stored views for the namespace, which the next process to open the location may name differently.
+_OWN_NAMESPACE = "{namespace}."
 
 
 class Warehouse:
     """A namespace, created if it is missing, whose tables are replaced without a gap.
 
     New rows are written beside the old ones before the catalog is pointed at them, so a failed write leaves
-    the earlier table readable. Tables found at the namespace's location are registered on opening, so jobs
-    can follow each other in separate processes even when the catalog lives only in memory.
+    the earlier table readable. Tables and views found at the namespace's location are registered on opening,
+    so jobs can follow each other in separate processes even when the catalog lives only in memory.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -30,6 +34,10 @@ class Warehouse:
         for name in Folder(spark, self.location).names():
             if not self.has(name) and self._storage(name).exists():
                 self._register(name)
+        self._views = Journal(spark, f"{self.location}/_views")
+        for name, query in (self._views.latest() or {}).items():
+            if not self.has(name):
+                self._register_view(name, query)
 
     def full_name(self, name: str) -> str:
         """The qualified name to use in SQL."""
@@ -53,7 +61,14 @@ class Warehouse:
         return self.table(name).count()
 
     def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a view."""
+        """Create or replace a view. ``query`` names this warehouse's tables by their ``full_name``."""
+        query, stored = query.replace(f"{_quoted(self.namespace)}.", _OWN_NAMESPACE), self._views.latest() or {}
+        self._register_view(name, query)
+        if stored.get(name) != query:
+            self._views.append(stored | {name: query})
+
+    def _register_view(self, name: str, query: str) -> None:
+        query = query.replace(_OWN_NAMESPACE, f"{_quoted(self.namespace)}.")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
 
     def _storage(self, name: str) -> VersionedTable:
@@ -63,13 +78,15 @@ class Warehouse:
         storage, table = self._storage(name), self.full_name(name)
         (folder,) = storage.folders()
         stored = storage.read()
-        if self.has(name):
-            if self.table(name).dtypes == stored.dtypes:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-                return
-            # Only a change of columns needs a new catalog entry. Dropping an external table keeps its files.
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=stored.schema)
+        if not self.has(name):
+            self.spark.catalog.createTable(table, path=folder, source="parquet", schema=stored.schema)
+            return
+        if self.table(name).dtypes != stored.dtypes:
+            # SQL can only add columns to a Parquet table, and dropping the table would take its name from readers.
+            session = self.spark._jsparkSession
+            columns = session.parseDataType(stored.schema.json())
+            session.sharedState().externalCatalog().alterTableSchema(self.namespace.lower(), name.lower(), columns)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
 
 
 def _quoted(identifier: str) -> str:

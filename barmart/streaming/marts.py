@@ -10,7 +10,7 @@ from barmart.functions.rules import has_key, has_negative_price, is_fact_row, is
 from barmart.operators.bars import enrich, latest_deliveries, normalize
 from barmart.operators.marts import add_up_totals, fact, running_totals, summary_columns
 from barmart.schemas import BAR_COLUMNS, BAR_KEY
-from barmart.sources.versioned import VersionedTable, ticker_layout
+from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
 from barmart.streaming.sinks import append_to, batch_note, create_output, holds_batch, log_once, merge_into, read_output
 
 
@@ -30,7 +30,7 @@ def start_processing(lines: DataFrame, home: str, interval: str | None = None) -
 
 
 def start_fact_upsert(
-    deliveries: DataFrame, home: str, interval: str | None = None, buckets: int | None = None
+    deliveries: DataFrame, home: str, interval: str | None = None, partition_bytes: int = PARTITION_BYTES
 ) -> StreamingQuery:
     """Keep the latest delivery of every bar.
 
@@ -42,7 +42,7 @@ def start_fact_upsert(
         return latest_deliveries(stored.unionByName(batch))
 
     spark = deliveries.sparkSession
-    create_output(spark, home, ticker_layout(spark, buckets=buckets), deliveries.schema)
+    create_output(spark, home, ticker_layout("date", partition_bytes), deliveries.schema)
     return merge_into(deliveries.where(has_key()), home, interval, merge)
 
 
@@ -52,7 +52,7 @@ def read_facts(spark: SparkSession, home: str) -> DataFrame:
 
 
 def start_summary(
-    deliveries: DataFrame, home: str, interval: str | None = None, buckets: int | None = None
+    deliveries: DataFrame, home: str, interval: str | None = None, partition_bytes: int = PARTITION_BYTES
 ) -> StreamingQuery:
     """Keep the per-ticker summary, counting each ``bar_id`` once.
 
@@ -72,7 +72,7 @@ def start_summary(
     facts = deliveries.where(is_fact_row()).select(
         *logged, "close", "volume", rounded_daily_return().alias("daily_return")
     )
-    create_output(spark, home, ticker_layout(spark, buckets=buckets), facts.select(*logged).schema)
+    create_output(spark, home, ticker_layout("date", partition_bytes), facts.select(*logged).schema)
     _summary_table(spark, home).create(_summarized(running_totals(facts, "ticker")).schema)
     return log_once(facts, home, interval, "bar_id", count)
 

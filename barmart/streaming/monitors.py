@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,8 +12,8 @@ from barmart.functions.rules import is_fact_row, outside_band
 from barmart.functions.times import floor_timestamp, micros, micros_between
 from barmart.operators.gate import profile_measures
 from barmart.operators.joins import join_for
-from barmart.sources.versioned import Layout, default_buckets
-from barmart.streaming.sinks import create_output, log_once, merge_into, upsert_into
+from barmart.sources.versioned import Layout, ticker_layout
+from barmart.streaming.sinks import create_output, log_once, merge_into, read_output, upsert_into
 
 MONITOR_WINDOW = timedelta(minutes=15)
 REPLY_TIMEOUT = timedelta(minutes=5)
@@ -55,7 +55,7 @@ def start_return_alerts(
         .select("bar_id", "ticker", "date", rounded_daily_return().alias("daily_return"))
         .where(outside_band(F.col("daily_return")))
     )
-    create_output(deliveries.sparkSession, home, None, StructType.fromDDL(_ALERT_SCHEMA))
+    create_output(deliveries.sparkSession, home, ticker_layout(), StructType.fromDDL(_ALERT_SCHEMA))
     return log_once(extreme, home, interval, "bar_id", lambda new_moves, _: alerts(new_moves))
 
 
@@ -65,24 +65,35 @@ def start_timeout_watch(
     """Keep each request's ``status``: ``answered``, ``error``, or ``timeout`` until a reply in time is seen.
 
     An outer join of two streams reports a missing reply only once a watermark has passed, and then drops that
-    reply if it is read late. So both streams are aggregated by request instead, and a status can be revised.
+    reply if it is read late. So both sides meet in the stored table instead, where a status can be revised. A
+    request is filed under its day, and a reply under the days on which a request that it answers in time can have
+    left. A batch therefore reads and writes only its own days, and the stream keeps no other state.
     """
-    events = requests.select("request_id", "ticker", "requested_at").unionByName(
-        replies.select("request_id", "received_at", F.col("error_text").isNotNull().alias("failed")),
-        allowMissingColumns=True,
-    )
-    calls = events.groupBy("request_id").agg(*[F.max(name).alias(name) for name in events.drop("request_id").columns])
+    days = F.sequence(F.to_date(F.col("received_at") - timeout), F.to_date("received_at"))
+    failed = F.col("error_text").isNotNull().alias("failed")
+    asked = requests.select(F.to_date("requested_at").alias("day"), "request_id", "ticker", "requested_at")
+    answered = replies.select(F.explode(days).alias("day"), "request_id", "received_at", failed)
+    events = asked.unionByName(answered, allowMissingColumns=True)
     latency = micros_between(F.col("requested_at"), F.col("received_at"))
     in_time = latency.between(0, micros(timeout))
-    outcomes = calls.where(F.col("requested_at").isNotNull()).select(
-        "request_id",
-        "ticker",
-        F.when(in_time & F.col("failed"), "error").when(in_time, "answered").otherwise("timeout").alias("status"),
-        F.when(in_time, latency).alias("latency_us"),
-        "requested_at",
-    )
-    create_output(requests.sparkSession, home, Layout("requested_at", "day"), outcomes.schema)
-    return upsert_into(outcomes, home, interval, "request_id")
+    status = F.when(in_time & F.col("failed"), "error").when(in_time, "answered").otherwise("timeout")
+
+    def calls(known: DataFrame) -> DataFrame:
+        sides = [F.max(name).alias(name) for name in ("ticker", "requested_at", "received_at", "failed")]
+        met = known.groupBy("day", "request_id").agg(*sides)
+        return met.withColumns({"status": status, "latency_us": F.when(in_time, latency)})
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return calls(stored.select(*batch.columns).union(batch))
+
+    create_output(requests.sparkSession, home, Layout("day", "day", "request_id"), calls(events).schema)
+    return merge_into(events, home, interval, merge)
+
+
+def read_call_outcomes(spark: SparkSession, home: str) -> DataFrame:
+    """The requests of ``start_timeout_watch``, without the replies that still wait for theirs."""
+    requested = read_output(spark, home).where(F.col("requested_at").isNotNull())
+    return requested.select("request_id", "ticker", "status", "latency_us")
 
 
 def start_outage_watch(
@@ -91,7 +102,8 @@ def start_outage_watch(
     """Keep incidents: runs of one kind of error, each at most ``gap`` after the one before.
 
     Every new error is an incident of its own until it is merged with those near it, so a late error can join
-    two stored incidents into one.
+    two stored incidents into one. Incidents are stored cut at midnight, so that a batch reads and writes only its
+    own days; ``read_incidents`` joins the pieces.
     """
     errors = replies.where(F.col("error_text").isNotNull()).select(
         F.trim(F.substring_index("error_text", ":", 1)).alias("error_kind"),
@@ -101,15 +113,22 @@ def start_outage_watch(
     )
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return merged_incidents(stored.unionByName(batch), gap)
+        dated = stored.unionByName(batch).withColumn("day", F.to_date("started_at"))
+        return merged_incidents(dated, gap, "day").drop("day")
 
-    spark = replies.sparkSession
-    create_output(spark, home, Layout(hash_column="error_kind", buckets=default_buckets(spark)), errors.schema)
+    create_output(replies.sparkSession, home, Layout("started_at", "day", "error_kind"), errors.schema)
     return merge_into(errors, home, interval, merge)
 
 
-def merged_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
-    """Join the incidents of a kind that overlap or lie at most ``gap`` apart.
+def read_incidents(spark: SparkSession, home: str, gap: timedelta = OUTAGE_GAP) -> DataFrame:
+    """The whole incidents of ``start_outage_watch``. Only the pieces within ``gap`` of midnight are shuffled."""
+    pieces = read_output(spark, home)
+    within_day = F.to_date(F.col("started_at") - gap).eqNullSafe(F.to_date(F.col("ended_at") + gap))
+    return pieces.where(within_day).unionByName(merged_incidents(pieces.where(~within_day), gap))
+
+
+def merged_incidents(incidents: DataFrame, gap: timedelta, *within: str) -> DataFrame:
+    """Join the incidents of a kind that overlap or lie at most ``gap`` apart, and agree in the columns ``within``.
 
     Those that start in the same slot of length ``gap`` always join. Doing that first, before the shuffle,
     leaves a kind at most one row per slot, however many errors it has.
@@ -119,10 +138,11 @@ def merged_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
         F.max("ended_at").alias("ended_at"),
         F.sum("errors").alias("errors"),
     ]
-    slots = incidents.withColumn("slot", floor_timestamp("started_at", gap)).groupBy("error_kind", "slot").agg(*span)
-    in_order = Window.partitionBy("error_kind").orderBy("slot")
+    group = ("error_kind", *within)
+    slots = incidents.withColumn("slot", floor_timestamp("started_at", gap)).groupBy(*group, "slot").agg(*span)
+    in_order = Window.partitionBy(*group).orderBy("slot")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(reached, F.col("started_at")) <= micros(gap)
     marked = slots.withColumn("opens", F.when(continues, 0).otherwise(1))
     numbered = marked.withColumn("incident", F.sum("opens").over(in_order))
-    return numbered.groupBy("error_kind", "incident").agg(*span).drop("incident")
+    return numbered.groupBy(*group, "incident").agg(*span).drop("incident")

@@ -13,14 +13,14 @@ from barmart.functions.rules import is_priced
 from barmart.operators.bars import latest_deliveries
 from barmart.operators.ranking import latest_per_key, top_per_key
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
-from barmart.sources.versioned import ticker_layout
+from barmart.sources.versioned import PARTITION_BYTES, ticker_layout
 from barmart.streaming.sinks import create_output, merge_into, read_output
 
 BOARD_BARS = 20
 
 
 def start_weekly_bars(
-    deliveries: DataFrame, home: str, interval: str | None = None, buckets: int | None = None
+    deliveries: DataFrame, home: str, interval: str | None = None, partition_bytes: int = PARTITION_BYTES
 ) -> StreamingQuery:
     """Keep one bar per ticker and week."""
     spark, week = deliveries.sparkSession, ("week_start", "ticker")
@@ -35,7 +35,7 @@ def start_weekly_bars(
 
     week_start = F.trunc("date", "week").alias("week_start")
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, week_start)
-    create_output(spark, home, ticker_layout(spark, "week_start", buckets), weeks(changes).schema)
+    create_output(spark, home, ticker_layout("week_start", partition_bytes), weeks(changes).schema)
     return merge_into(changes, home, interval, merge)
 
 
@@ -45,7 +45,7 @@ def read_weekly_bars(spark: SparkSession, home: str) -> DataFrame:
 
 
 def start_quote_board(
-    deliveries: DataFrame, home: str, interval: str | None = None, buckets: int | None = None
+    deliveries: DataFrame, home: str, interval: str | None = None, partition_bytes: int = PARTITION_BYTES
 ) -> StreamingQuery:
     """Keep each ticker's latest close and change, and the mean and range of its last twenty closes.
 
@@ -74,7 +74,7 @@ def start_quote_board(
 
     spark = deliveries.sparkSession
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, "close")
-    create_output(spark, home, ticker_layout(spark, None, buckets), board(changes).schema)
+    create_output(spark, home, ticker_layout(None, partition_bytes), board(changes).schema)
     return merge_into(changes, home, interval, merge)
 
 

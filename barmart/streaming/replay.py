@@ -17,13 +17,14 @@ def replay(
 ) -> str:
     """Run ``start(*streams, home)`` over all rows of ``tables``, and return the ``home`` with its output.
 
-    Rows are dealt to the deliveries by hash, so they arrive out of order. The job stops after each delivery
-    and resumes from its saved progress for the next.
+    Rows are dealt to the deliveries by a hash of their place, so they arrive out of order, and copies of a row
+    apart. The job stops after each delivery and resumes from its saved progress for the next.
     """
     root = Folder(spark, scratch_folder(spark, "replay"))
     for name in tables:
         rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-        dealt = rows.withColumn("delivery", F.pmod(F.hash(*rows.columns), F.lit(deliveries)))
+        place = F.hash("_metadata.file_name", "_metadata.row_index")
+        dealt = rows.withColumn("delivery", F.pmod(place, F.lit(deliveries)))
         dealt.write.partitionBy("delivery").parquet(f"{root.path}/waiting/{name}")
         Folder(spark, f"{root.path}/inbox/{name}").create()
 

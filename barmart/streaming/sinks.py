@@ -40,7 +40,7 @@ def read_appended(spark: SparkSession, home: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{home}/rows")
 
 
-def create_output(spark: SparkSession, home: str, layout: Layout | None, schema: StructType) -> None:
+def create_output(spark: SparkSession, home: str, layout: Layout, schema: StructType) -> None:
     """Create the table that the sinks below write to, unless it exists."""
     table = _output(spark, home, layout)
     # Batches would be numbered from zero again, and be skipped as already stored.
@@ -57,7 +57,7 @@ def read_output(spark: SparkSession, home: str) -> DataFrame:
 def merge_into(
     changes: DataFrame, home: str, interval: str | None, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Replace the partitions that a batch of ``changes`` touches by ``merge(stored_rows, batch)``."""
+    """Replace the partitions that a batch of ``changes`` alters by ``merge(stored_rows, batch)``."""
     writer = changes.writeStream.foreachBatch(lambda batch, number: _merge_batch(batch, number, home, merge))
     return _start(changes.sparkSession, writer, home, interval)
 
@@ -72,8 +72,7 @@ def upsert_into(aggregates: DataFrame, home: str, interval: str | None, key: str
     def store(updated: DataFrame, number: int) -> None:
         # A batch can claim a sort order by columns that it no longer has, which breaks Spark's cache. A shuffle
         # drops that order.
-        with _computed_once(updated.repartition(key)) as rows:
-            _merge_batch(rows, number, home, merge)
+        _merge_batch(updated.repartition(key), number, home, merge)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
     return _start(aggregates.sparkSession, writer, home, interval)
@@ -112,10 +111,11 @@ def _merge_batch(
     batch: DataFrame, number: int, home: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     table = _output(batch.sparkSession, home)
-    # A replayed batch is read to its end too, since that is what saves the state of an aggregation.
-    touched = table.partitions_of(batch)
-    if not holds_batch(table, number):
-        table.replace(touched, merge(table.read(touched), batch), batch_note(number))
+    with _computed_once(batch) as rows:
+        # A replayed batch is read to its end too, since that is what saves the state of an aggregation.
+        touched = table.partitions_of(rows)
+        if not holds_batch(table, number):
+            table.revise(touched, lambda stored: merge(stored, rows), batch_note(number))
 
 
 def _output(spark: SparkSession, home: str, layout: Layout | None = None) -> VersionedTable:

@@ -3,13 +3,14 @@
 import json
 import subprocess
 import sys
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from barmart.cli import main
 from barmart.scratch import unique_name
-from tests.tables import DAY, bar, line, reply, request, write_table, write_tables
+from tests.tables import DAY, RUN, bar, day, line, reply, request, write_table, write_tables
 
 RECORDED = "--requests @fetch_requests.parquet --replies @provider_replies.parquet"
 
@@ -46,7 +47,8 @@ def test_the_stages_one_by_one(command, tmp_path):
     failed = [verdict["check_name"] for verdict in verdicts if not verdict["passed"]]
     assert failed == ["fact_ticker_accepted", "no_rows"]
     assert command("compact @store @monthly") == {"rows": 1}
-    assert command("merge @landing @facts --csv") == {"inserted": 1, "updated": 0}
+    merged = command("merge @landing @facts --csv")
+    assert merged == {"inserted": 1, "updated": 0, "kept_lines": 1, "rejected_lines": 0}
     assert command("weekday-refresh @landing @weekdays 2024-01-31 --csv")["landed_rows"] == 0
     assert command("weekday-refresh @landing @weekdays 2024-02-01 --csv")["landed_rows"] == 1
 
@@ -60,6 +62,35 @@ def test_the_whole_refresh(command):
     assert reports["build"]["agg_stock_prices"] == 1
 
 
+def test_analytics_run_on_the_chains_own_facts_and_take_the_restated_close(command, tmp_path):
+    index = [100.0 + number % 2 for number in range(70)]
+    stock, friday = [2 * close for close in index], RUN + timedelta(days=1)
+    histories = [("IDX", RUN, index), ("AAA", RUN, [*stock[:-1], 20.0]), ("AAA", friday, stock)]
+    requests = [request(n, ticker, run_ts, end_date=day(70)) for n, (ticker, run_ts, _) in enumerate(histories)]
+    replies = [
+        reply(number, [(day(offset), close, 5.0) for offset, close in enumerate(closes)], ["Close", "Volume"])
+        for number, (_, _, closes) in enumerate(histories)
+    ]
+    write_tables(tmp_path, fetch_requests=requests, provider_replies=replies, trading_days=[{"session_date": DAY}])
+
+    for run_date, fact_rows in (("2024-02-01", 140), ("2024-02-02", 210)):
+        record = command(f"weekday @home NS --location @marts --run-date {run_date} {RECORDED} --accept AAA IDX")
+        assert (record["status"], record["fact_rows"]) == ("passed", fact_rows)
+    stock_fall, index_fall = (row["max_drawdown"] for row in command("query max_drawdown @marts"))
+    assert stock_fall == pytest.approx(index_fall)
+    assert [row["beta"] for row in command("query benchmark_beta @marts --index IDX")] == [pytest.approx(1)]
+    assert command(f"ingest @more @log {RECORDED} --only-missing @marts @trading_days.parquet")["ok"] == 0
+
+
+def test_a_backfill_takes_nothing_from_a_damaged_file(command, tmp_path):
+    # A made-up snapshot whose middle line is cut.
+    lines = ["Date,Open,High,Low,Close,Volume,Ticker", "2024-01-01,1,2,1,2,5,AAA", "2024", "2024-01-03,1,2,1,2,5,AAA"]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "AAA_2024-02-01.csv").write_text("\n".join(lines))
+    report = command("backfill @landing @bars --csv --start-from @daily_bars.parquet")
+    assert report == {"tickers": 0, "rows_deleted": 0, "rows_inserted": 0, "kept_lines": 0, "rejected_lines": 3}
+
+
 def test_the_upkeep_commands(command):
     assert command("weekday-refresh @raw_bars.parquet @weekdays 2024-02-03") is None
     assert command("weekday-refresh @raw_bars.parquet @weekdays 2024-02-05")["fact_rows"] == 1
@@ -70,6 +101,7 @@ def test_the_upkeep_commands(command):
     patched = command("backfill @raw_bars.parquet @bars --start-from @daily_bars.parquet")
     assert patched == {"tickers": 1, "rows_deleted": 2, "rows_inserted": 1}
     assert len(command("superseded @bars")) == 1
+    assert command(f"catch-up @complete @trading_days.parquet --run-date 2024-02-01 {RECORDED}")["bars_added"] == 1
 
 
 def test_streams_and_queries(command, tmp_path):

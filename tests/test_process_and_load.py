@@ -19,6 +19,7 @@ from barmart.schemas import MART_COLUMNS
 from barmart.scratch import unique_name
 from barmart.sources.bar_store import read_store, write_store
 from barmart.sources.landing import read_lines
+from barmart.sources.versioned import VersionedTable
 from barmart.sources.warehouse import FACT_TABLE, LOAD_SUMMARY_TABLE, RAW_TABLE, STAGING_VIEW, SUMMARY_TABLE, Warehouse
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.odd_tables import AWKWARD
@@ -72,6 +73,25 @@ def test_files_with_different_headers_fail_the_scan_or_are_bound_by_name(spark,
     assert rows(read_store(spark, f"{tmp_path}/store"), "open", "close") == [(2.0, 3.0)] * 2
 
 
+def test_mixed_headers_keep_unknown_columns_and_hide_no_line_from_the_gate(spark, tmp_path, landing):
+    # Made-up files: one with an extra column and an overlong line, and an error page.
+    store, text = f"{tmp_path}/store", f'{HEADER},Text\n2024-01-02,2,4,1,3,5,AAA,"a, b"\n2024-01-03,2,4,1,3,5,AAA,,\n'
+    (landing / "a.csv").write_text(text)
+    (landing / "b.csv").write_text("<html>\nbusy\n")
+    report = process(spark, str(landing), store, mixed_headers=True)
+    assert (report["total_rows"], report["kept_lines"], report["rejected_lines"]) == (3, 1, 2)
+    assert rows(read_store(spark, store), "Text") == [("a, b",)]
+    assert rows(VersionedTable(spark, f"{store}/rejected").read(), "reason") == [("bad_header",), ("ragged_line",)]
+
+    (landing / "a.csv").write_text(f"{text}2024-01-04,-2,4\n")
+    with pytest.raises(GateFailed):
+        process(spark, str(landing), store, mixed_headers=True)
+
+
+def test_a_folder_without_ticker_folders_is_an_empty_store(spark, tmp_path):
+    assert read_store(spark, str(tmp_path)).isEmpty()
+
+
 def test_types_can_be_inferred_and_columns_are_required(spark, landing):
     (landing / "a.csv").write_text(f"{HEADER}\n2024-01-02,2.5,4,1,oops,5,AAA\n")
     types = dict(read_lines(spark, str(landing), infer_types=True).dtypes)
@@ -111,7 +131,9 @@ def test_loading_aligns_files_by_name_skips_strays_and_never_doubles(spark, tmp_
     assert warehouse.table(FACT_TABLE).columns[:3] == ["Date", "Ticker", "Open"]
     assert rows(warehouse.table(LOAD_SUMMARY_TABLE)) == [("007", 2, None, None, None, 6.0, 3.0, 2.0)]
 
+    spark.sql(f"ALTER TABLE {warehouse.full_name(FACT_TABLE)} SET TBLPROPERTIES (same_entry = 'yes')")
     assert build_marts(warehouse) == {FACT_TABLE: 2, SUMMARY_TABLE: 1}
+    assert ("same_entry", "yes") in rows(spark.sql(f"SHOW TBLPROPERTIES {warehouse.full_name(FACT_TABLE)}"))
     assert warehouse.table(FACT_TABLE).columns == warehouse.table(STAGING_VIEW).columns == list(MART_COLUMNS)
 
 

@@ -31,6 +31,9 @@ class Feed:
         streams = [stream_table_at(self.spark, f"{self.folder}/{table}", table) for table in self.tables]
         self.start(*streams, self.home).awaitTermination()
 
+    def stored_files(self):
+        return set(self.folder.glob("home/table/**/*.parquet"))
+
 
 def later(hours):
     return LOADED + timedelta(hours=hours)
@@ -50,6 +53,9 @@ def test_a_cancelled_bar_stays_away_until_a_newer_row_arrives(spark, tmp_path):
     ]:
         feed.deliver([arrival])
         assert rows(marts.read_facts(spark, feed.home), "close") == expected
+    files = feed.stored_files()
+    feed.deliver([arrival, bar(close=4.0)])
+    assert feed.stored_files() == files
 
 
 def deliver_and_crash(feed, records, monkeypatch, step):
@@ -117,12 +123,51 @@ def test_a_late_error_joins_two_incidents(spark, tmp_path):
     assert rows(read_output(spark, feed.home), "errors") == [(1,), (3,)]
 
 
+def test_an_incident_and_a_call_can_span_midnight(spark, tmp_path):
+    midnight = 15 * 3_600
+    outages = Feed(spark, tmp_path / "outages", monitors.start_outage_watch, "provider_replies")
+    outages.deliver(errors_at(0, midnight - 70, midnight - 20, midnight + 40, midnight + 101))
+    assert rows(monitors.read_incidents(spark, outages.home), "errors") == [(1,), (1,), (3,)]
+
+    calls = Feed(spark, tmp_path / "calls", monitors.start_timeout_watch, "fetch_requests", "provider_replies")
+    calls.deliver([request(midnight + 40, "AAA", RUN + timedelta(seconds=midnight - 1))], errors_at(midnight + 40))
+    assert rows(monitors.read_call_outcomes(spark, calls.home), "status", "latency_us") == [("error", 41_000_000)]
+
+
+@pytest.mark.parametrize("monitor", ["alerts", "outages", "timeouts"])
+def test_a_batch_leaves_unrelated_history_unread_and_unwritten(spark, tmp_path, monitor):
+    def arrivals(days):
+        at = RUN + timedelta(days=days)
+        return {
+            "daily_bars": [bar(on=day(days), close=16.0)],
+            "fetch_requests": [request(days, "AAA", at)],
+            "provider_replies": [reply(days, error="busy", at=at)],
+        }
+
+    start, *tables = {
+        "alerts": (partial(monitors.start_return_alerts, frame(spark, "listings", [])), "daily_bars"),
+        "outages": (monitors.start_outage_watch, "provider_replies"),
+        "timeouts": (monitors.start_timeout_watch, "fetch_requests", "provider_replies"),
+    }[monitor]
+    feed = Feed(spark, tmp_path, start, *tables)
+    feed.deliver(*map(arrivals(100).get, tables))
+    history = {path: path.read_bytes() for path in feed.stored_files()}
+    for path in history:
+        path.write_text("made-up damage, which fails any batch that reads this file")
+
+    feed.deliver(*map(arrivals(0).get, tables))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert read_output(spark, feed.home).count() == 2 == len(feed.stored_files())
+
+
 def test_replies_match_whether_they_are_read_before_or_after_their_request(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.start_timeout_watch, "fetch_requests", "provider_replies")
     feed.deliver([request(1, "AAA")], [reply(2, error="busy")])
-    assert rows(read_output(spark, feed.home), "status") == [("timeout",)]
+    assert rows(monitors.read_call_outcomes(spark, feed.home), "status") == [("timeout",)]
     feed.deliver([request(2, "BBB")], [reply(1, at=RUN + timedelta(minutes=5))])
-    assert rows(read_output(spark, feed.home), "status", "latency_us") == [("answered", 300_000_000), ("error", 0)]
+    outcomes = monitors.read_call_outcomes(spark, feed.home)
+    assert rows(outcomes, "status", "latency_us") == [("answered", 300_000_000), ("error", 0)]
 
 
 def test_batches_in_which_only_one_of_two_streams_has_files(spark, tmp_path):

@@ -37,7 +37,7 @@ def stop_at_commit(monkeypatch, is_fatal):
 
 
 def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
-    facts = MergedFacts(spark, str(tmp_path), buckets=3)
+    facts = MergedFacts(spark, str(tmp_path), partition_bytes=1_000)
     facts.start_from(frame(spark, "daily_bars", [bar(), bar(on=day(1)), bar(on=day(60))]))
     march = facts.table.read().where(F.col("date") == day(60)).select("_metadata.file_path").first()[0]
     lines = typed(spark, "2024-01-02,10,11,9,10,100,AAA", "2024-01-03,,11,9,10,100,AAA", "2024-01-04,1,1,1,1,1,AAA")
@@ -49,32 +49,46 @@ def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, tmp_pat
 
     assert facts.merge(lines) == {"inserted": 1, "updated": 1}
     assert rows(facts.read(), "open", "outcome") == [(None, "updated"), (1.0, "inserted"), *[(10.0, "unchanged")] * 2]
+    files = set(tmp_path.rglob("*.parquet"))
     assert facts.merge(lines) == {"inserted": 0, "updated": 0}
+    assert set(tmp_path.rglob("*.parquet")) == files
     assert (march,) in rows(facts.table.read(), "_metadata.file_path")
 
 
+def test_buckets_follow_the_data_and_one_correction_rewrites_one_of_them(spark, tmp_path):
+    facts, tickers = MergedFacts(spark, str(tmp_path), partition_bytes=6_000), [f"T{number}" for number in range(2_000)]
+    facts.start_from(frame(spark, "daily_bars", [bar(), bar(on=day(40))]))
+    assert facts.table.layout.buckets == {}
+    history = [f"2024-01-02,10,11,9,10,100,{ticker}" for ticker in tickers]
+    assert facts.merge(typed(spark, *history)) == {"inserted": 2_000, "updated": 0}
+    assert list(facts.table.layout.buckets) == ["2024-01"] and len(before := set(facts.table.folders())) > 3
+
+    assert facts.merge(typed(spark, *history, "2024-01-02,10,11,9,9,100,T7")) == {"inserted": 0, "updated": 1}
+    assert len(set(facts.table.folders()) - before) == 1 and facts.read().count() == 2_002
+
+
 def test_a_merge_creates_a_missing_table(spark, tmp_path):
     lines = typed(spark, "2024-01-02,1,1,1,1,1,AAA")
     assert MergedFacts(spark, str(tmp_path)).merge(lines) == {"inserted": 1, "updated": 0}
 
 
 def test_a_backfill_is_one_step_and_can_be_repeated(spark, tmp_path):
-    target = VersionedTable(spark, str(tmp_path), ticker_layout(spark, buckets=2))
+    target = VersionedTable(spark, str(tmp_path), ticker_layout(partition_bytes=1_000))
     target.overwrite(frame(spark, "daily_bars", [bar(on=None), bar(on=day(40)), bar(on=day(99)), bar("BBB", day(40))]))
     running_reader = target.read()
     lines = typed(spark, "2024-01-02,1,1,1,1,1,AAA", "2024-03-02,1,1,1,1,2,AAA")
 
     assert rows(backfill(target, lines)) == [("AAA", DAY, day(60), 1, 2, 4, 203.0)]
-    patched = rows(target.read())
+    patched, files = rows(target.read()), set(tmp_path.rglob("*.parquet"))
     assert rows(backfill(target, lines)) == [("AAA", DAY, day(60), 2, 2, 4, 203.0)]
-    assert rows(target.read()) == patched
+    assert (rows(target.read()), set(tmp_path.rglob("*.parquet"))) == (patched, files)
     assert rows(running_reader, "volume") == [(100.0,)] * 4
 
 
 def test_a_correction_leaves_no_trace_even_if_its_load_is_stopped_and_repeated(spark, tmp_path, monkeypatch):
     first = frame(spark, "daily_bars", [bar(close=999.0), bar(on=day(40), close=11.0)])
     second = frame(spark, "daily_bars", [bar(close=9.0, at=LOADED + timedelta(days=1))])
-    assert IncrementalSummary(spark, str(tmp_path), buckets=2).apply("first", first)
+    assert IncrementalSummary(spark, str(tmp_path), partition_bytes=1_000).apply("first", first)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         stop_at_commit(patch, lambda record: "loads" in record["notes"])
         IncrementalSummary(spark, str(tmp_path)).apply("second", second)
