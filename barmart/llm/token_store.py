@@ -12,18 +12,14 @@ Tasks reach the binary files through pyarrow, so the folder must be on a shared
 """
 
 import json
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +33,7 @@ from barmart.llm.words import Texts
 from barmart.scratch import release
 from barmart.session import task_count
 from barmart.sources.files import Folder
+from barmart.sources.task_files import TaskFiles
 
 # ``offset`` counts the ids before a document in its shard, and ``start`` those before it in the whole store.
 LOCATION = ("shard", "offset", "n_tokens", "start")
@@ -52,7 +49,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
         self.manifest = json.loads(folder.read_text(_MANIFEST))
-        self._spark, self._path, self._files = spark, path, _Files(folder.qualified_path())
+        self._spark, self._path, self._files = spark, path, TaskFiles(folder.qualified_path())
         self._index_parts: dict[int, _IndexPart] = {}
 
     def keys(self) -> DataFrame:
@@ -120,7 +117,7 @@ def write_token_store(
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    files, tokenizer = _Files(folder.qualified_path()), load_tokenizer(tokenizer_path)
+    files, tokenizer = TaskFiles(folder.qualified_path()), load_tokenizer(tokenizer_path)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
     written = stage(_write_shards(docs, files, tokenizer, end_id, id_type))
@@ -139,7 +136,7 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _write_shards(docs: DataFrame, files: "_Files", tokenizer: Tokenizer, end_id: int, id_type: str) -> DataFrame:
+def _write_shards(docs: DataFrame, files: TaskFiles, tokenizer: Tokenizer, end_id: int, id_type: str) -> DataFrame:
     """Write the shards when computed. Gives each ``doc_id`` with its shard, its row and offset there, and its size."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -199,7 +196,7 @@ class _Encoder:
 class _IndexPart:
     """One file of the index, of which only the hash function is kept in memory. A part without keys has no file."""
 
-    def __init__(self, files: "_Files", part: int):
+    def __init__(self, files: TaskFiles, part: int):
         self._files, self._name = files, _index_name(part)
         self._function, self._slots_at = PerfectHash.build(_digests([])), 0
         if files.exists(self._name):
@@ -208,7 +205,7 @@ class _IndexPart:
                 self._function, self._slots_at = PerfectHash.from_bytes(file.read(size)), 8 + size
 
     @staticmethod
-    def write(files: "_Files", part: pa.Table) -> None:
+    def write(files: TaskFiles, part: pa.Table) -> None:
         digests = _digests(part["key"].to_numpy())
         function, slots = PerfectHash.build(digests), np.empty(len(digests), SLOT)
         places = function.slots(digests)
@@ -233,36 +230,7 @@ class _IndexPart:
         return asked[stored], slots[stored]
 
 
-class _Files:
-    """The binary files below a qualified path."""
-
-    def __init__(self, root: str):
-        self._uri = quote(root.replace("s3a://", "s3://", 1), safe="/:@")
-
-    def exists(self, name: str) -> bool:
-        system, path = self._resolve(name)
-        return system.get_file_info(path).is_file
-
-    def open(self, name: str) -> pa.NativeFile:
-        system, path = self._resolve(name)
-        return system.open_input_file(path)
-
-    @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write under a hidden name of this attempt's own, which becomes ``name`` once all is written."""
-        system, path = self._resolve(name)
-        folder = path.rpartition("/")[0]
-        draft = f"{folder}/_draft_{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(draft) as stream:
-            yield stream
-        system.move(draft, path)
-
-    def _resolve(self, name: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(f"{self._uri}/{name}")
-
-
-def _read_ids(files: _Files, places: np.ndarray | dict, id_type: str) -> np.ndarray:
+def _read_ids(files: TaskFiles, places: np.ndarray | dict, id_type: str) -> np.ndarray:
     """The ids at some locations, one after the other. Documents that adjoin in a shard take one read together."""
     width, offsets = np.dtype(id_type).itemsize, offsets_of(places["n_tokens"])
     firsts = np.flatnonzero(run_starts(places["shard"], places["offset"] - offsets[:-1]))

@@ -3,8 +3,10 @@
 import random
 import re
 from itertools import accumulate, product
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ba che di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zy st an er ing tion é ñ".split()
@@ -13,6 +15,9 @@ _ZIPF = list(accumulate(1 / rank for rank in range(3, len(_VOCABULARY) + 3)))
 
 Row = tuple[int | None, str | None]
 
+# Names that the operators use for columns of their own, and one that needs quoting.
+CLASHING_NAMES = ["doc", "result", "key", "row", "place", "count", "value", "lines", "words", "rate", "origin", "a.b"]
+
 ODD_TEXTS = [
     None,
     "",
@@ -64,6 +69,21 @@ def documents(spark: SparkSession, rows: list[Row]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
+def write_corpus(folder: Path, rows: list[Row], items: list[Row]) -> str:
+    """Write ``documents``, with some null sources and languages and with clashing extra columns, and ``benchmark``."""
+
+    def table(id_name: str, records: list[Row], **others: list) -> pa.Table:
+        texts = {"text": [text for _, text in records], **others}
+        ids = {id_name: pa.array([number for number, _ in records], pa.int64())}
+        return pa.table(ids | {name: pa.array(values, pa.string()) for name, values in texts.items()})
+
+    extras = {"lang": ["en", "en", None], "source": ["web", None]} | dict.fromkeys(CLASHING_NAMES, ["mine"])
+    extras = {name: (values * len(rows))[: len(rows)] for name, values in extras.items()}
+    pq.write_table(table("doc_id", rows, **extras), folder / "documents.parquet")
+    pq.write_table(table("item_id", items), folder / "benchmark.parquet")
+    return str(folder)
+
+
 def in_order(result: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a result, in the order of the rows that ``documents`` was given."""
     return [tuple(row)[1:] for row in sorted(result.select("serial", *columns).collect(), key=lambda row: row[0])]
