@@ -14,7 +14,7 @@ QUESTION = prose(500, 15)
 CLEAN = [*((seed, prose(seed, 120)) for seed in range(120)), (None, prose(120, 120)), (121, prose(121, 12_000))]
 DROPPED_BY = {
     "quality": [*enumerate(ODD_TEXTS, 200), (None, None)],
-    "near_duplicates": [CLEAN[0], (300, CLEAN[1][1].upper()), (301, CLEAN[2][1] + " And more.")],
+    "near_duplicates": [CLEAN[0], (300, CLEAN[1][1].replace("a", "A")), (301, CLEAN[2][1] + " And more.")],
     "decontamination": [(400, f"{prose(400, 100)} {QUESTION}")],
 }
 
