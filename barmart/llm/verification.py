@@ -4,6 +4,9 @@ The functions take stored ``nodes``: a number ``node``, the set's ``size``, its
 Sets with a probe in common are put in the same block where they fit, and a tile holds the sets of two blocks.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,26 +20,29 @@ BLOCK_SETS = 512
 # A set of more elements than this takes the room of several.
 _ELEMENTS_PER_SET = 1_024
 _COLUMNS_PER_PRODUCT = 4_096
+# Cheap rounds go on only while each leaves at most this share of the exhaustive round's cost.
+_WORTHWHILE = 0.75
 
 
 def linked_components(nodes: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """The ``connected_components`` of the graph of all similar sets, without comparing what is already connected.
 
     First every block is compared within itself. A family too large for one block is cut into blocks in two
-    independent ways, which ties near copies together in linear time. Then, for every signature that still spans
+    independent ways, which ties near copies together in linear time. Last, for every signature that still spans
     components, the sets outside its largest component are compared with all its other sets.
+
+    That last round alone makes the result exact, and its cost can be quadratic. So while it is high, cheap rounds
+    come in between: sets that only share a passage are ruled out, and delegates of the components meet in blocks.
     """
     members, blocks = _members_and_blocks(nodes, block_sets)
-    within = blocks.select("node", F.explode(F.array_distinct(F.array("block", "second_block"))).alias("tile"))
-    components = connected_components(_spanning_links(within, nodes, percent))
-
-    placed = blocks.join(components, "node", "left")
-    placed = placed.select("node", "block", F.coalesce("parent", "node").alias("component"))
-    members = stage(members.join(placed, "node"))
-    shares = members.groupBy("key", "component").count()
-    largest = F.max_by("component", "count").alias("largest")
-    unsettled = shares.groupBy("key").agg(largest, F.count("*").alias("n")).where(F.col("n") > 1)
-    members = split_join(members, unsettled, "key").withColumn("outside", F.col("component") != F.col("largest"))
+    components = connected_components(_links_within(blocks, nodes, percent))
+    members, cost = _unsettled(members.join(blocks, "node"), components, block_sets)
+    earlier_cost = math.inf
+    while 0 < cost < _WORTHWHILE * earlier_cost:
+        members = members.join(_mostly_unique(members, nodes, percent), "node", "left_anti")
+        meetings = _blocks(_delegates(members, nodes), block_sets)
+        components = connected_components(components.union(_links_within(meetings, nodes, percent)))
+        earlier_cost, (members, cost) = cost, _unsettled(members, components, block_sets)
     return connected_components(components.union(_spanning_links(_tiles(members), nodes, percent)))
 
 
@@ -50,7 +56,7 @@ def all_links(nodes: DataFrame, percent: int, block_sets: int) -> DataFrame:
         return pa.table({"node": ids[rows], "partner": ids[columns], "similarity": similarity})
 
     members, blocks = _members_and_blocks(nodes, block_sets)
-    tiles = _filled(_tiles(members.join(blocks, "node").withColumn("outside", F.lit(True))), nodes)
+    tiles = _filled(_tiles(stage(members.join(blocks, "node").withColumn("outside", F.lit(True)))), nodes)
     return tiles.groupBy("tile").applyInArrow(links, "node bigint, partner bigint, similarity double").distinct()
 
 
@@ -62,7 +68,13 @@ def _members_and_blocks(nodes: DataFrame, block_sets: int) -> tuple[DataFrame, D
     probes = nodes.select("node", "size", F.explode("probes").alias("key"))
     smallest = probes.groupBy("key").agg(F.min("node").alias("family"), F.count("*").alias("n")).where(F.col("n") > 1)
     members = stage(split_join(probes, smallest.drop("n"), "key"))
-    families = stage(members.groupBy("node", "size").agg(F.min("family").alias("family")))
+    families = members.groupBy("node", "size").agg(F.min("family").alias("family"))
+    return members.select("key", "node"), _blocks(families, block_sets)
+
+
+def _blocks(families: DataFrame, block_sets: int) -> DataFrame:
+    """Each node's ``block`` and ``second_block``, which are the same unless its ``family`` has to be cut."""
+    families = stage(families)
     room = F.sum(F.greatest(F.col("size") / _ELEMENTS_PER_SET, F.lit(1.0)))
     cuts = families.groupBy("family").agg(F.ceil(room / block_sets).alias("n_blocks"))
 
@@ -71,13 +83,54 @@ def _members_and_blocks(nodes: DataFrame, block_sets: int) -> tuple[DataFrame, D
         return F.xxhash64("family", number, F.when(F.col("n_blocks") > 1, way))
 
     blocks = split_join(families, cuts, "family")
-    blocks = blocks.select("node", block(1).alias("block"), block(2).alias("second_block"))
-    return members.select("key", "node"), stage(blocks)
+    return stage(blocks.select("node", block(1).alias("block"), block(2).alias("second_block")))
+
+
+def _links_within(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    tiles = blocks.select("node", F.explode(F.array_distinct(F.array("block", "second_block"))).alias("tile"))
+    return _spanning_links(tiles, nodes, percent)
+
+
+def _unsettled(members: DataFrame, components: DataFrame, block_sets: int) -> tuple[DataFrame, float]:
+    """The members of the keys that span components, marked if they are ``outside`` their key's ``largest``.
+
+    Also estimates how many copies of them ``_tiles`` would make, beyond two of each.
+    """
+    labelled = members.select("key", "node", "block").join(components, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    keys = labelled.groupBy("key", "component").count().groupBy("key").agg(largest, F.sum("count").alias("n"))
+    size, inside = F.col("n").cast("double"), F.col("largest.count")
+    keys = stage(keys.where(inside < size))
+    cost = keys.select(F.sum((size - inside) * F.floor(size / block_sets) - 2 * size)).first()[0] or 0.0
+    outside = F.col("component") != F.col("largest.component")
+    return stage(labelled.join(keys.drop("n"), "key").withColumn("outside", outside)), cost
+
+
+def _mostly_unique(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The members that have too many elements which no other member has, to be similar to any."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, elements = from_binary(batch["elements"], np.int64)
+            yield batch.select(["node", "size"]).take(rows_of(offsets)).append_column("element", pa.array(elements))
+
+    sets = nodes.join(members.select("node").distinct(), "node").select("node", "size", "elements")
+    holders = sets.mapInArrow(unpack, "node bigint, size bigint, element bigint").groupBy("element")
+    unique = holders.agg(F.min("node"), F.min("size"), F.count("*")).toDF("element", "node", "size", "n").where("n = 1")
+    counts = unique.groupBy("node", "size").count()
+    return stage(counts.where(100 * (F.col("size") - F.col("count")) < percent * F.col("size")).select("node"))
+
+
+def _delegates(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One node for each component of each key, in the ``family`` of the largest component that it borders on."""
+    delegates = members.groupBy("key", "largest", "component").agg(F.min("node").alias("node"))
+    families = delegates.groupBy("node").agg(F.max("largest").component.alias("family"))
+    return families.join(nodes.select("node", "size"), "node")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Send two members of a key to a common ``tile`` whenever one of them is marked ``outside``."""
-    members = stage(members.select("key", "node", "block", "outside"))
+    """Send two stored members of a key to a common ``tile`` whenever one of them is marked ``outside``."""
     others = stage(members.groupBy("key", F.col("block").alias("other")).agg(F.max("outside").alias("has_outsider")))
     outsiders = members.where("outside").join(others, "key")
     insiders = members.where(~F.col("outside")).join(others.where("has_outsider"), "key")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from barmart.llm import verification
 from barmart.llm.arrays import offsets_of
 from barmart.llm.components import connected_components
 from barmart.llm.jaccard_join import Similarity, drop_near_duplicates, group_near_duplicates, similar_pairs
@@ -64,6 +65,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted_rows(group_near_duplicates(documents(spark, ROWS), SMALL_BLOCKS)) == as_sorted(expected)
 
 
+def test_a_large_family_and_a_common_passage_cost_only_a_few_copies_of_each_set(spark, monkeypatch):
+    rng, base, sent, fill = random.Random(13), words(60, 150), [], verification._filled
+    spots = enumerate(rng.choices(range(150), k=600))
+    family = [" ".join([*base[:spot], f"edit{number}", *base[spot + 1 :]]) for number, spot in spots]
+    quoting = [prose(61, 100) + " " + prose(seed, 50) for seed in range(1_000, 1_600)]
+    monkeypatch.setattr(verification, "_filled", lambda tiles, nodes: sent.append(tiles.count()) or fill(tiles, nodes))
+
+    groups = group_near_duplicates(documents(spark, list(enumerate(family + quoting))), SMALL_BLOCKS)
+    assert sorted_rows(groups, "component_id") == [(0,)] * 600 + [(number,) for number in range(600, 1_200)]
+    assert sum(sent) < 5 * 1_200
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, ROWS))
     groups = set(map(frozenset, plain_components()))
