@@ -17,16 +17,18 @@ SYMBOLS = b"#*$%&|<>"
 PROSE_BANDS = (
     (64, 0.58, 1.25),
     (256, 0.53, 0.92),
-    (512, 0.49, 0.80),
-    (1_024, 0.46, 0.74),
-    (2_048, 0.43, 0.70),
-    (4_096, 0.40, 0.67),
-    (16_384, 0.37, 0.63),
-    (65_536, 0.34, 0.60),
+    (512, 0.51, 0.80),
+    (1_024, 0.48, 0.74),
+    (2_048, 0.45, 0.70),
+    (4_096, 0.425, 0.67),
+    (16_384, 0.38, 0.63),
+    (65_536, 0.36, 0.60),
     (1_048_576, 0.28, 0.58),
 )
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# Prose in Latin letters, accents included, has no more bytes per character than this.
+_LATIN_BYTES = 1.15
 _REPEAT_WINDOW = 3
 _SCHEMA = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks bigint, n_odd_chunks bigint"""
@@ -95,15 +97,15 @@ def _judge(texts: Texts, rules: QualityRules) -> dict:
 def _compress(texts: Texts, rules: QualityRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's compression ratio, and whether it lies below and above its band.
 
-    The lower limit applies per character. Per byte, any script of several bytes a letter would seem repetitive.
+    For the lower limit a text counts as if in Latin letters, or any script of wider ones would seem repetitive.
     """
     compressor = zstandard.ZstdCompressor(level=rules.zstd_level, write_content_size=False)
     compressed = np.fromiter((len(compressor.compress(text)) for text in texts), np.int64, len(texts))
     sizes = np.maximum(np.diff(texts.offsets), 1)
     lengths, *limits = np.transpose(rules.bands)
     lowest, highest = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
-    characters = _bytes_other_than(texts, _CONTINUATION_BYTES)
-    return compressed / sizes, compressed < lowest * characters, compressed > highest * sizes
+    latin_sizes = np.minimum(sizes, _LATIN_BYTES * _bytes_other_than(texts, _CONTINUATION_BYTES))
+    return compressed / sizes, compressed < lowest * latin_sizes, compressed > highest * sizes
 
 
 def _chunks(texts: Texts, size: int) -> tuple[np.ndarray, Texts]:
