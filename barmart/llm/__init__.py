@@ -7,4 +7,7 @@ says otherwise, these rules hold for all of them:
 - Every input row gives one output row, so a repeated row gives its result again and an empty table gives none.
 - A null ``doc_id`` comes after all others.
 - Other columns pass through. One that has the name of a result column is replaced by it.
+
+Operators that compare documents with each other read their input more than once, and store their steps in the
+shared scratch space. Give them a stored table, or a cheap filter of one.
 """

@@ -25,6 +25,8 @@ LAST_ID = 2**63 - 1
 
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # If a lost task is run again and packs its rows differently, no reader may mix the two attempts.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": True,
     "spark.sql.execution.arrow.maxBytesPerBatch": 4 * BLOCK_BYTES,
 }
 

@@ -50,7 +50,7 @@ class QualityRules:
     zstd_level: int = 3
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each text's measures, whether it is ``kept``, and if not, the first ``reason``.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a
@@ -62,16 +62,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     are measured whole, and rows one by one, so repeats and null ids do not matter. Input columns with the names of
     the results are replaced.
     """
-    return with_fields(docs, text_function(lambda: lambda texts: _judge(texts, rules), _SCHEMA)("text"))
+    return with_fields(docs, text_function(lambda: lambda texts: _assess(texts, rules), _SCHEMA)("text"))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns only."""
-    judged = judge_quality(docs.select("text", F.struct("*").alias("row")), rules)
-    return judged.where("kept").select("row.*")
+    """The rows that ``assess_quality`` keeps, with their own columns only."""
+    assessed = assess_quality(docs.select("text", F.struct("*").alias("row")), rules)
+    return assessed.where("kept").select("row.*")
 
 
-def _judge(texts: Texts, rules: QualityRules) -> dict:
+def _assess(texts: Texts, rules: QualityRules) -> dict:
     counts = _counts(texts)
     ratio, repetitive, incompressible = _compress(texts, rules)
     chunk_offsets, chunks = _chunks(texts, rules.chunk_bytes)

@@ -10,7 +10,7 @@ from barmart.llm.line_dedup import drop_common_lines
 from barmart.llm.lm_scoring import score_texts
 from barmart.llm.mixing import fit_mixture, with_tokens_and_topic
 from barmart.llm.personal_data import KINDS, find_personal_data
-from barmart.llm.quality import judge_quality
+from barmart.llm.quality import assess_quality
 from barmart.llm.substring_dedup import remove_repeats
 from barmart.llm.token_counts import count_tokens
 from barmart.llm.token_store import write_token_store
@@ -54,7 +54,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression measures, and whether it is good enough to train on."""
-    return judge_quality(_texts(spark, data_dir)).drop("text")
+    return assess_quality(_texts(spark, data_dir)).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ BLOCK_SETS = 512
 # A set of more elements than this takes the room of several.
 _ELEMENTS_PER_SET = 1_024
 _COLUMNS_PER_PRODUCT = 4_096
-# Cheap rounds go on only while each leaves at most this share of the exhaustive round's cost.
+# Cheap passes go on only while each leaves at most this share of the exhaustive pass's cost.
 _WORTHWHILE = 0.75
 
 
@@ -31,7 +31,7 @@ def linked_components(nodes: DataFrame, percent: int, block_sets: int) -> DataFr
     independent ways, which ties near copies together in linear time. Last, for every signature that still spans
     components, the sets outside its largest component are compared with all its other sets.
 
-    That last round alone makes the result exact, and its cost can be quadratic. So while it is high, cheap rounds
+    That last pass alone makes the result exact, and its cost can be quadratic. So while it is high, cheap passes
     come in between: sets that only share a passage are ruled out, and delegates of the components meet in blocks.
     """
     members, blocks = _members_and_blocks(nodes, block_sets)

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 _SYLLABLES = "ba che di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zy st an er ing tion é ñ".split()
 _VOCABULARY = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES, repeat=length)]
 _ZIPF = list(accumulate(1 / rank for rank in range(3, len(_VOCABULARY) + 3)))
+_FRAGMENTS = [
+    *[" ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x85", "\x1c", "\u200b", "\u3000"],
+    *["'", "'s", "'ll", "'re", "'S", "'d", "t", "ve", "the", "A", "é", "e\u0301", "漢", "😀", "7", "٣", "½"],
+    *["!", ".", "<|endoftext|>", "<|", "endoftext|>"],
+]
 
 Row = tuple[int | None, str | None]
 
@@ -42,6 +47,12 @@ def prose(seed: int, count: int) -> str:
     return "\n".join(" ".join(sentences[start : start + 3]) for start in range(0, len(sentences), 3))
 
 
+def tricky_texts(count: int) -> list[str]:
+    """Random strings of everything at which a pre-token can begin or end."""
+    rng = random.Random(1)
+    return ["".join(rng.choices(_FRAGMENTS, k=rng.randrange(12))) for _ in range(count)]
+
+
 def odd_rows() -> list[Row]:
     """Awkward texts, a long one, a repeated row, two texts under one id, and rows without an id."""
     repeated = (9_100, prose(9_100, 80))

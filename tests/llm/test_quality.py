@@ -5,7 +5,7 @@ import random
 import textwrap
 from collections import Counter
 
-from barmart.llm.quality import QualityRules, drop_low_quality, judge_quality
+from barmart.llm.quality import QualityRules, drop_low_quality, assess_quality
 from tests.llm.corpus import documents, in_order, odd_rows, prose, split_words
 
 
@@ -33,9 +33,9 @@ def test_counts_equal_plain_loops(spark):
     rng = random.Random(2)
     pieces = ["a", "b", "é", "#", "<c>", " ", " ", " ", "\n", "\r\n"]
     rows = [(number, "".join(rng.choices(pieces, k=rng.randrange(400)))) for number in range(300)] + odd_rows()
-    judged = judge_quality(documents(spark, rows))
+    assessed = assess_quality(documents(spark, rows))
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    assert in_order(judged, *columns) == [plain_counts(text) for _, text in rows]
+    assert in_order(assessed, *columns) == [plain_counts(text) for _, text in rows]
 
 
 def test_prose_of_any_length_and_script_is_kept(spark):
@@ -55,17 +55,17 @@ def test_each_kind_of_junk_is_named(spark):
         listing(100) + "\n" + noise(4_000): "odd_chunks",
         prose(3, 3_000) + "\n" + noise(600): None,
     }
-    judged = judge_quality(documents(spark, list(enumerate(reasons))))
-    assert in_order(judged, "reason", "kept") == [(reason, reason is None) for reason in reasons.values()]
+    assessed = assess_quality(documents(spark, list(enumerate(reasons))))
+    assert in_order(assessed, "reason", "kept") == [(reason, reason is None) for reason in reasons.values()]
 
 
 def test_limits_follow_the_length(spark):
     rules = QualityRules(bands=((1_000, 0.0, 2.0), (10_000, 0.9, 2.0)), max_odd_chunk_percent=100)
-    judged = judge_quality(documents(spark, [(1, prose(1, 100)), (2, prose(1, 3_000))]), rules)
-    assert in_order(judged, "reason") == [(None,), ("repetitive",)]
+    assessed = assess_quality(documents(spark, [(1, prose(1, 100)), (2, prose(1, 3_000))]), rules)
+    assert in_order(assessed, "reason") == [(None,), ("repetitive",)]
 
 
 def test_chunks_cover_the_whole_text(spark):
-    judged = judge_quality(documents(spark, [(size, "x" * size) for size in (0, 1_023, 1_024, 1_025, 2_048)]))
-    assert in_order(judged, "n_chunks") == [(0,), (0,), (1,), (2,), (2,)]
-    assert in_order(judged, "compression_ratio")[0] == (None,)
+    assessed = assess_quality(documents(spark, [(size, "x" * size) for size in (0, 1_023, 1_024, 1_025, 2_048)]))
+    assert in_order(assessed, "n_chunks") == [(0,), (0,), (1,), (2,), (2,)]
+    assert in_order(assessed, "compression_ratio")[0] == (None,)

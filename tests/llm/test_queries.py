@@ -13,7 +13,7 @@ from barmart.llm.line_dedup import drop_common_lines
 from barmart.llm.lm_scoring import score_texts
 from barmart.llm.mixing import Smoothed, fit_mixture, with_tokens_and_topic
 from barmart.llm.personal_data import find_personal_data
-from barmart.llm.quality import judge_quality
+from barmart.llm.quality import assess_quality
 from barmart.llm.substring_dedup import remove_repeats
 from barmart.llm.token_counts import count_tokens
 from tests.compare import assert_same_rows
@@ -30,7 +30,9 @@ COLUMNS = {
     queries.token_counts: "n_bytes n_tokens over_limit:boolean",
     queries.benchmark_overlap: "n_words n_hit n_items items_sha256:string contaminated:boolean",
     queries.language_model_scores: "held_out:boolean n_tokens n_known train_tokens base_score:double score:double",
-    queries.quality_verdicts: "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean",
+    queries.quality_verdicts: (
+        "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean"
+    ),
     queries.near_duplicate_groups: "n_shingles component_id",
     queries.stored_token_ids: "start n_tokens ids_crc32",
     queries.personal_data: "n_email n_ip n_card n_phone base_sha256:string spans:string",
@@ -49,7 +51,7 @@ OPERATORS = {
     "n_tokens": count_tokens,
     "n_hit": lambda docs: find_contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "score": lambda docs: score_texts(docs, F.lit(False)),
-    "kept": judge_quality,
+    "kept": assess_quality,
     "spans": find_personal_data,
     "n_lines": drop_common_lines,
     "sampled": mixed,
@@ -87,8 +89,8 @@ def test_native_reports_run_no_python_on_executors(spark, empty_corpus, query, c
 
 
 def test_quality_keeps_the_documents_that_are_labelled_good(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
-    shares = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").groupBy("quality")
+    assessed = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+    shares = assessed.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").groupBy("quality")
     kept = dict(shares.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < kept[1] == 1
 

@@ -1,26 +1,13 @@
 """Token counts against the tokenizers library."""
 
 import os
-import random
 
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barmart.llm.byte_bpe import ALPHABET, load_tokenizer
 from barmart.llm.token_counts import count_tokens, whole_tokens
-from tests.llm.corpus import documents, in_order, odd_rows
-
-FRAGMENTS = [
-    *[" ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x85", "\x1c", "\u200b", "\u3000"],
-    *["'", "'s", "'ll", "'re", "'S", "'d", "t", "ve", "the", "A", "é", "e\u0301", "漢", "😀", "7", "٣", "½"],
-    *["!", ".", "<|endoftext|>", "<|", "endoftext|>"],
-]
-
-
-def tricky_texts(count: int) -> list[str]:
-    """Random strings of everything at which a pre-token can begin or end."""
-    rng = random.Random(1)
-    return ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(count)]
+from tests.llm.corpus import documents, in_order, odd_rows, tricky_texts
 
 
 def test_counts_equal_the_librarys(spark):

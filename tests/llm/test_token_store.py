@@ -9,8 +9,7 @@ import pytest
 from barmart.llm.byte_bpe import load_tokenizer
 from barmart.llm.perfect_hash import PerfectHash
 from barmart.llm.token_store import TokenStore, write_token_store
-from tests.llm.corpus import documents, odd_rows, place
-from tests.llm.test_token_counts import tricky_texts
+from tests.llm.corpus import documents, odd_rows, place, tricky_texts
 
 ROWS = [*enumerate(tricky_texts(500)), *odd_rows()]
 
