@@ -18,7 +18,7 @@ _SCHEMA = ", ".join(["ticker string", "date date", *[f"{name} double" for name i
 
 
 class CompleteBars:
-    """A table at ``path`` with one bar per ticker and date. Bars are added, with the day ``fetched_on``, never changed."""
+    """A table at ``path`` with one bar per ticker and date. Bars are only added, with their ``fetched_on``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, ticker_layout())
