@@ -2,7 +2,8 @@
 
 Every token is spelled out and followed by a space. Bytes are written as one to three nibbles, the common ones
 shortest, which nearly halves the bits to predict. Each predictor hashes a context of earlier nibbles to a slot of 16
-counts, and those give the odds of each of the next nibble's four bits. All odds here are for the bit that did follow.
+counts, and those give the odds of each of the next nibble's four bits. One more predictor learns from the text at hand
+alone, and expects a context to go on as it did last time. All odds here are for the bit that did follow.
 """
 
 from collections.abc import Iterator
@@ -12,14 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barmart.llm.arrays import as_binary, from_binary, ranges, row_sums
+from barmart.llm.arrays import as_binary, from_binary, ranges, row_sums, run_starts, scrambled
 from barmart.llm.unigrams import Tokens
 
-# How many earlier nibbles each predictor sees. One more sees the current word so far.
-ORDERS = (1, 2, 4, 6)
-PREDICTORS = len(ORDERS) + 1
+# How many earlier nibbles make a context. Two more tables are for the word so far, with and without the one before.
+ORDERS = (2, 4, 6)
+TABLES = len(ORDERS) + 2
 SLOT_SIZE = 16
 
+_PREDICTORS = TABLES + 1
 _SHORT_CODES, _MEDIUM_CODES, _ESCAPE = 13, 32, 15
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 # Masks that keep the newest 0 to 8 nibbles of a history.
@@ -27,13 +29,14 @@ _NEWEST = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(9)], np
 _PRIOR_COUNT = 0.4
 # Log odds are stored in one signed byte, in these steps.
 _ODDS_STEP = np.float32(1 / 12)
+_MATCH_ODDS = 3.0
 
 # The mixer learns after every so many nibbles, and so many texts are read side by side.
 _STEP_NIBBLES, _LANES = 256, 32
-# The gate tells whether each of the two longest contexts is at least this sure of itself.
+# The gate tells whether the word's table, and whether the match within the text, is at least this sure of itself.
 _CONFIDENT_ODDS, _GATES = 1.5, 4
 # Steps are damped by the curvature seen so far, which fades so that the weights keep following a long text.
-_LEAST_CURVATURE, _CURVATURE_KEPT = 30 * np.eye(PREDICTORS), 0.6
+_LEAST_CURVATURE, _CURVATURE_KEPT = 30 * np.eye(_PREDICTORS), 0.6
 # The refinement table has this many rows per unit of log odds, and starts with this many imagined bits in each.
 _MAX_ODDS, _LEVELS_PER_UNIT, _REFINEMENT_PRIOR = 10, 4, 60.0
 
@@ -63,17 +66,39 @@ class NibbleStream:
         code_offsets, coded = from_binary(code.take(letters))
         coded_vocabulary = as_binary(code_offsets[letter_offsets], coded)
         self._token_offsets, self._nibbles = from_binary(coded_vocabulary.take(tokens.numbers))
-        self.offsets = self._token_offsets[tokens.offsets]
+        self.offsets, self._first_tokens = self._token_offsets[tokens.offsets], tokens.offsets[:-1]
         self.n_bytes = row_sums(np.diff(letter_offsets)[tokens.numbers], tokens.offsets)
 
     def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
-        """For each predictor, every nibble's cell in its table: the context's slot, then the nibble itself."""
+        """For each table, every nibble's cell in it: the context's slot, then the nibble itself."""
         history, values = self._history(), self._nibbles & 15
         for order in ORDERS:
             yield _hashed(history >> 64 - 8 * order, values, slot_bits)
         lengths = np.diff(self._token_offsets)
         history &= _NEWEST.take(ranges(np.zeros_like(lengths), lengths), mode="clip")
-        yield _hashed(history.byteswap(inplace=True), values, slot_bits)
+        word_so_far = history.byteswap(inplace=True)
+        word_before = scrambled(word_so_far[self._token_offsets[:-1] - 1])
+        word_before[self._first_tokens] = 0
+        yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
+        yield _hashed(word_so_far, values, slot_bits)
+
+    def match_odds(self) -> np.ndarray:
+        """Packed odds for each nibble's bits, from what followed the last time its text had the same history."""
+        entries = scrambled(self._history())
+        places, histories = entries.view("<u4").reshape(-1, 2).T
+        places[:] = np.arange(len(entries), dtype=np.uint32)
+        for start, end in zip(self.offsets.tolist(), self.offsets[1:].tolist()):
+            entries[start:end].sort()
+        values = self._nibbles.take(places) & 15
+        unseen = run_starts(histories)
+        unseen[self.offsets[:-1]] = True
+        mismatches = np.empty_like(values)
+        mismatches[places] = values ^ np.roll(values, 1) | unseen.view(np.uint8) << 4
+
+        # The match has an opinion up to its first wrong bit, and none on a history that is new.
+        wrong_so_far = np.arange(32)[:, None] >> np.arange(3, -1, -1)
+        signs = np.select([wrong_so_far == 0, wrong_so_far == 1], [1, -1])
+        return np.rint(signs * _MATCH_ODDS / _ODDS_STEP).astype(np.int8).view(np.uint32).take(mismatches)
 
     def _history(self) -> np.ndarray:
         """The eight nibbles before each one within its own text, as an integer with the newest on top."""
@@ -100,15 +125,16 @@ def odds_by_cell(odds: np.ndarray) -> np.ndarray:
     nibble, level = np.arange(SLOT_SIZE)[:, None], np.arange(4)
     along_path = odds.take(((1 << level) - 1 + (nibble >> 4 - level)).ravel(), axis=1)
     along_path *= (2 * (nibble >> 3 - level & 1) - 1).astype(np.int8).ravel()
-    return along_path.view(np.uint32).reshape(PREDICTORS, -1)
+    return along_path.view(np.uint32).reshape(TABLES, -1)
 
 
 def code_lengths(stream: NibbleStream, cell_odds: np.ndarray) -> np.ndarray:
     """The bits that each text costs. Every text has a mixer of its own, so no other text affects the result."""
     size, slot_bits = stream.offsets[-1], (cell_odds.shape[1] // SLOT_SIZE).bit_length() - 1
-    odds = np.zeros((PREDICTORS, size + _STEP_NIBBLES), np.uint32)
+    odds = np.zeros((_PREDICTORS, size + _STEP_NIBBLES), np.uint32)
     for predictor, cells in enumerate(stream.cells(slot_bits)):
         cell_odds[predictor].take(cells, out=odds[predictor, :size], mode="clip")
+    odds[TABLES, :size] = stream.match_odds()
     steps = sliding_window_view(odds, _STEP_NIBBLES, axis=1).transpose(1, 0, 2)
 
     lengths = np.diff(stream.offsets)
@@ -129,8 +155,8 @@ class _Mixers:
 
     def __init__(self, texts: int):
         levels = np.arange(-_MAX_ODDS * _LEVELS_PER_UNIT, _MAX_ODDS * _LEVELS_PER_UNIT + 1) / _LEVELS_PER_UNIT
-        self._weights = np.full((texts, _GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
-        self._curvature = np.zeros((texts, PREDICTORS, PREDICTORS))
+        self._weights = np.full((texts, _GATES, _PREDICTORS), 1 / _PREDICTORS, np.float32)
+        self._curvature = np.zeros((texts, _PREDICTORS, _PREDICTORS))
         self._seen = np.tile(_REFINEMENT_PRIOR / (1 + np.exp(-levels)), (texts, 1))
         self._even_level = (np.arange(texts) * len(levels) + len(levels) // 2).astype(np.float32)[:, None]
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barmart.llm.arrays import from_binary
 from barmart.llm.context_mixing import (
-    PREDICTORS,
     SLOT_SIZE,
+    TABLES,
     NibbleStream,
     bit_odds,
     code_lengths,
@@ -45,8 +45,7 @@ def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_
     texts = docs.select(whole_text().alias("text"), (~held_out).alias("training"))
     unigrams = count_unigrams(texts, max_frequent)
     code = nibble_code(unigrams.frequent)
-    # The number of distinct contexts grows about with the square root of the corpus.
-    slot_bits = max(_STRIPE_BITS, min(max_slot_bits, unigrams.n_bytes.bit_length() // 2 + 3))
+    slot_bits = max(_STRIPE_BITS, min(max_slot_bits, unigrams.n_bytes.bit_length()))
     odds = _learn_odds(texts.where("training").select("text"), code, slot_bits)
 
     model = docs.sparkSession.sparkContext.broadcast((unigrams.frequent, code, odds))
@@ -70,10 +69,10 @@ def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_
 
 
 def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int) -> np.ndarray:
-    """The ``bit_odds`` of all predictors' slots, from the counts of all ``texts``."""
+    """The ``bit_odds`` of all tables' slots, from the counts of all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros((PREDICTORS, SLOT_SIZE << slot_bits), np.uint32), 0
+        counts, counted = np.zeros((TABLES, SLOT_SIZE << slot_bits), np.uint32), 0
         for batch in batches:
             for (block,) in text_blocks(batch["text"], block_bytes=BLOCK_BYTES // 2):
                 stream = NibbleStream(Tokens.of(block), code)
@@ -88,8 +87,8 @@ def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int) -> np.ndarray:
 
     partial = texts.mapInArrow(count, "stripe bigint, cells binary, counts binary")
     stripes = stage(partial.groupBy("stripe").applyInArrow(_stripe_odds, "stripe bigint, odds binary")).toArrow()
-    odds = np.zeros((PREDICTORS << slot_bits, SLOT_SIZE - 1), np.int8)
-    by_stripe = odds.reshape(PREDICTORS << slot_bits - _STRIPE_BITS, -1)
+    odds = np.zeros((TABLES << slot_bits, SLOT_SIZE - 1), np.int8)
+    by_stripe = odds.reshape(TABLES << slot_bits - _STRIPE_BITS, -1)
     by_stripe[stripes["stripe"].to_numpy()] = from_binary(stripes["odds"], np.int8)[1].reshape(-1, by_stripe.shape[1])
     return odds
 

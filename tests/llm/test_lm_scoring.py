@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barmart.llm.context_mixing import PREDICTORS, NibbleStream, bit_odds, code_lengths, odds_by_cell
+from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell
 from barmart.llm.lm_scoring import score_texts
 from barmart.llm.unigrams import Tokens
 from barmart.llm.words import Texts
@@ -71,7 +71,7 @@ def test_without_training_texts_every_bit_has_even_odds(spark):
 
 def costs_under_random_counts(texts: list[str]) -> np.ndarray:
     """Code lengths at one nibble a letter, from predictors that know nothing about the texts."""
-    counts = np.random.default_rng(8).geometric(0.05, PREDICTORS << 14) ** 2
+    counts = np.random.default_rng(8).geometric(0.05, TABLES << 14) ** 2
     code = pa.array([b"" if byte == ord(" ") else bytes([16 | byte % 16]) for byte in range(256)])
     return code_lengths(NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code), odds_by_cell(bit_odds(counts)))
 
@@ -85,3 +85,9 @@ def test_the_mixer_learns_to_ignore_useless_predictors():
     letters = "".join(random.Random(8).choices("abcdefghijklmnop", k=4_000))
     opening, half, whole = costs_under_random_counts([letters[:200], letters[:2_000], letters])
     assert opening / 200 > 4.3 and 4 < (whole - half) / 2_000 < 4.05
+
+
+def test_a_passage_costs_little_once_its_text_has_had_it():
+    letters = "".join(random.Random(9).choices("abcdefghijklmnop", k=2_000))
+    once, twice = costs_under_random_counts([letters, letters * 2])
+    assert twice - once < 0.3 * once

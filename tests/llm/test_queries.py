@@ -95,6 +95,12 @@ def test_quality_keeps_the_documents_that_are_labelled_good(spark, sample_dir):
     assert kept[0] < kept[1] == 1
 
 
+def test_context_mixing_beats_the_unigram_model_on_held_out_documents(spark, sample_dir):
+    held_out = queries.language_model_scores(spark, sample_dir).where("held_out")
+    score, base_score = held_out.select(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
+
+
 def test_personal_data_is_listed_by_place(spark, tmp_path):
     # Both addresses are made up.
     (row,) = queries.personal_data(spark, write_corpus(tmp_path, [(1, "é 192.0.2.7 a[at]b.example")], [])).collect()
