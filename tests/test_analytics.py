@@ -8,7 +8,7 @@ import pytest
 
 from barmart.analytics import anomalies, indicators, prices, risk
 from barmart.operators import coverage, history
-from barmart.operators.fetching import only_new_days
+from barmart.operators.fetching import only_missing_sessions, while_listed
 from barmart.plans import tickers
 from barmart.plans.statements import with_shared_views
 from tests.compare import assert_same_rows, rows, run_sql
@@ -122,9 +122,15 @@ def test_a_row_loaded_at_the_cutoff_is_not_known_yet(spark):
         history.closes_as_known(deliveries, day(0), march)
 
 
-def test_requests_are_shortened_only_where_the_stored_history_covers_their_start(spark):
-    stored = {"WHOLE": (1, 30), "LATE": (20, 30), "AHEAD": (0, 90)}
+def test_requests_are_cut_to_the_sessions_that_are_missing_while_listed(spark):
+    stored = {"BEHIND": (0, 1), "HOLE": (0, 2, 3), "LATE": (2, 3), "LISTED_LATE": (2, 3), "WHOLE": (0, 1, 2, 3)}
     facts = frame(spark, "daily_bars", [bar(ticker, day(offset)) for ticker in stored for offset in stored[ticker]])
-    requests = frame(spark, "fetch_requests", [request(1, ticker, end_date=day(40)) for ticker in [*stored, "NEW"]])
-    starts = dict(rows(only_new_days(requests, facts), "ticker", "start_date"))
-    assert starts == {"WHOLE": day(24), "LATE": day(0), "NEW": day(0)}
+    sessions = frame(spark, "trading_days", [{"session_date": day(offset)} for offset in range(4)])
+    requests = frame(spark, "fetch_requests", [request(1, ticker) for ticker in [*stored, "NEW"]])
+    requests = while_listed(requests, frame(spark, "listings", [{"ticker": "LISTED_LATE", "listed_on": day(2)}]))
+    assert rows(only_missing_sessions(requests, facts, sessions), "ticker", "start_date", "end_date") == [
+        ("BEHIND", day(2), day(4)),
+        ("HOLE", day(1), day(2)),
+        ("LATE", day(0), day(2)),
+        ("NEW", day(0), day(4)),
+    ]
