@@ -3,7 +3,8 @@
     python corpus_pipeline.py DATA_DIR STORE_DIR
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage takes all that the one before kept,
-and all but the last return whole rows of ``documents``, extra columns included. An empty table stays empty.
+and all but the last return whole, unchanged rows of ``documents``, with any extra columns whatever their names. Texts
+of any length are processed whole, nulls are allowed in every column, and an empty table stays empty.
 """
 
 import argparse
@@ -24,29 +25,38 @@ from barmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible texts, and with them the null and empty ones."""
+    """Drop short, repetitive and incompressible texts, null and empty ones included. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows, copies and near copies: the smallest id, with null ones last."""
+    """Keep one row of each group of repeated rows, copies and near copies: the smallest id, with null ones last.
+
+    Where ids tie, a hash of the text decides. A row without words is a group of its own.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the benchmark. Rows without text hold none."""
+    """Drop every row that holds a passage of the benchmark. Rows without text stay, and repeated rows fare alike."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with more even shares of sources and languages. Null is one of each."""
+    """Sample half of the tokens, with more even shares of sources and languages.
+
+    Null is a source and a language of its own, a row without text weighs nothing, and repeated rows share one draw.
+    """
     packed = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
     described = stage(with_tokens_and_topic(packed).drop("text"))
     return fit_mixture(described).sample(described).where("sampled").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store every row's token ids, by default in the scratch space, and report each from the files."""
+    """Store every row's token ids, by default in the scratch space, and report each from the files.
+
+    A row without text is just the end id. Rows that share an id are all stored, and null ids come last.
+    """
     return write_token_store(docs, store_dir or scratch_folder(spark, "tokens")).checksums()
 
 
