@@ -12,6 +12,7 @@ from barmart.session import scoped_settings
 from barmart.sources.tables import stream_table_at
 from barmart.sources.versioned import VersionedTable
 from barmart.streaming import marts, monitors, quotes
+from barmart.streaming.replay import replay
 from barmart.streaming.sinks import batch_note, read_output
 from tests.compare import rows
 from tests.tables import LOADED, RUN, bar, closes, day, frame, reply, request, write_table, write_tables
@@ -199,3 +200,9 @@ def test_a_running_monitor_goes_on_after_a_failing_window(spark, tmp_path):
     finally:
         query.stop()
     assert rows(read_output(spark, home), "window_start", "passed") == [(LOADED, False), (later(1), True)]
+
+
+def test_a_replay_spreads_the_copies_of_a_delivery_over_its_batches(spark, tmp_path):
+    home = replay(spark, write_tables(tmp_path, daily_bars=[bar()] * 20), ["daily_bars"], marts.start_summary)
+    assert VersionedTable(spark, f"{home}/table").notes() == batch_note(2)
+    assert rows(marts.read_summary(spark, home), "total_trading_days") == [(1,)]

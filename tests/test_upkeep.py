@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from barmart.jobs.quarantine import quarantine_bars, quarantine_files, quarantin
 from barmart.jobs.upkeep import compact, compacted_months, retire_snapshots
 from barmart.operators.bars import normalize
 from barmart.plans import inputs
+from barmart.scratch import advance, materialize, release
 from barmart.sources.files import Journal
 from barmart.sources.tables import read_table
 from barmart.sources.versioned import Layout, VersionedTable, ticker_layout
@@ -181,3 +183,13 @@ def test_a_journal_is_read_in_order_by_a_new_reader(spark, tmp_path):
         Journal(spark, str(tmp_path)).append({"number": number})
         assert Journal(spark, str(tmp_path)).latest() == {"number": number}
     assert [record["number"] for record in Journal(spark, str(tmp_path)).records()] == list(range(12))
+
+
+def test_a_loop_releases_its_own_steps_and_never_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    first, unused = advance(given, given.where("id > 0")), materialize(given)
+    folders = [Path(urlparse(step.inputFiles()[0]).path).parent for step in (given, first, unused)]
+    second = advance(first, first.where("id > 1"))
+    release(unused)
+    assert [folder.exists() for folder in folders] == [True, False, False] and rows(second) == [(2,)]
