@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barmart.llm import verification
@@ -65,12 +66,34 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted_rows(group_near_duplicates(documents(spark, ROWS), SMALL_BLOCKS)) == as_sorted(expected)
 
 
-def test_a_large_family_and_a_common_passage_cost_only_a_few_copies_of_each_set(spark, monkeypatch):
-    rng, base, sent, fill = random.Random(13), words(60, 150), [], verification._filled
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many copies of sets each pass has sent to its tiles."""
+    counts, fill = [], verification._filled
+
+    def counting_fill(tiles, nodes):
+        counts.append(tiles.count())
+        return fill(tiles, nodes)
+
+    monkeypatch.setattr(verification, "_filled", counting_fill)
+    return counts
+
+
+def test_fragments_of_a_family_are_joined_by_their_delegates(spark, sent):
+    # Sets 0 to 7 are unlike all others, but each shares a probe with 15 near copies and so splits them off.
+    numbers = range(8 + 8 * 15)
+    sets = [np.append(np.arange(20) + (100 * number + 100) * (number < 8), 5_000 + number) for number in numbers]
+    probes = [[number % 8, *[99] * (number >= 8)] for number in numbers]
+    columns = {"node": numbers, "size": [21] * len(sets), "elements": [one.tobytes() for one in sets], "probes": probes}
+    found = verification.linked_components(spark.createDataFrame(pa.table(columns)), 80, block_sets=16)
+    assert (sorted_rows(found), sent) == ([(number, 8) for number in numbers[9:]], [128, 8, 0])
+
+
+def test_a_large_family_and_a_common_passage_cost_only_a_few_copies_of_each_set(spark, sent):
+    rng, base = random.Random(13), words(60, 150)
     spots = enumerate(rng.choices(range(150), k=600))
     family = [" ".join([*base[:spot], f"edit{number}", *base[spot + 1 :]]) for number, spot in spots]
     quoting = [prose(61, 100) + " " + prose(seed, 50) for seed in range(1_000, 1_600)]
-    monkeypatch.setattr(verification, "_filled", lambda tiles, nodes: sent.append(tiles.count()) or fill(tiles, nodes))
 
     groups = group_near_duplicates(documents(spark, list(enumerate(family + quoting))), SMALL_BLOCKS)
     assert sorted_rows(groups, "component_id") == [(0,)] * 600 + [(number,) for number in range(600, 1_200)]
