@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # On small tables most time goes into compiling and describing plans.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
