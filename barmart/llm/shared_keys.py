@@ -24,7 +24,8 @@ def shared_keys(docs: DataFrame, entries: Entries, expected_keys: int) -> DataFr
     arrays, into buckets of a size that ``expected_keys`` keeps constant. A block sends a key to that key's bucket
     only once: its other entries are already known to be shared, and are dealt out by owner, so no key can be hot.
     """
-    buckets = max(task_count(docs.sparkSession), expected_keys // _KEYS_PER_BUCKET)
+    tasks = task_count(docs.sparkSession)
+    buckets = tasks * max(1, round(expected_keys / _KEYS_PER_BUCKET / tasks))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -32,8 +33,10 @@ def shared_keys(docs: DataFrame, entries: Entries, expected_keys: int) -> DataFr
                 yield _packs(*entries(texts), buckets)
 
     texts = docs.select(whole_text().alias("text"))
-    packs = texts.mapInArrow(deal, "bucket bigint, keys binary, owners binary, known binary")
-    return packs.groupBy("bucket").applyInArrow(_shared_in_bucket, "key bigint, owner binary")
+    packs = texts.mapInArrow(deal, "bucket int, keys binary, owners binary, known binary")
+    # Hashing would give some tasks several times the buckets of others.
+    dealt = packs.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_shared_in_bucket, "key bigint, owner binary")
 
 
 def _packs(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -49,7 +52,7 @@ def _packs(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch
     offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(keys))
     return pa.record_batch(
         {
-            "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
+            "bucket": bucket[order[offsets[:-1]]].astype(np.int32),
             "keys": as_binary(offsets, keys[order]),
             "owners": as_binary(offsets * owners.shape[1], owners.take(order, axis=0).ravel()),
             "known": as_binary(offsets, known[order]),
