@@ -14,10 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(links.select("node", "parent").distinct())
     while not _are_stars(links):
-        for step in (_large_star, _small_star):
-            lowest = stage(links.groupBy("node").agg(F.min("parent").alias("lowest")))
-            links, previous = stage(step(links, lowest)), links
-            release(previous, lowest)
+        lowest = stage(_lowest_parents(links))
+        links, previous = stage(_small_star(_large_star(links, lowest))), links
+        release(previous, lowest)
     return links
 
 
@@ -28,13 +27,18 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("has_parent") == 1) & (F.col("degree") > 1)).count() == 0
 
 
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
 def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Move every link on to its parent's lowest parent."""
+    """Move every link on to its parent's lowest parent. With ``lowest`` stored, Spark can split a hot parent."""
     onward = links.join(lowest.withColumnRenamed("node", "parent"), "parent", "left")
     return onward.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Keep every node's link to its lowest parent, and link its other parents to that one."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(lowest, "node").select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
+    compared = links.join(_lowest_parents(links), "node")
+    return compared.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
