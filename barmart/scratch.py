@@ -10,6 +10,10 @@ from barmart.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For writes of many files. On a plain disk Hadoop puts a checksum file beside each, which doubles the files to
+# create. Other file systems keep their own checksums and are not affected by these options.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -45,7 +49,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     from the true size instead of an estimate that grows with every join of an iteration.
     """
     folder = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(folder)
+    frame.write.options(**WITHOUT_SIDE_FILES).parquet(folder)
     step = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     _STEP_FOLDERS[step] = folder
     return step

@@ -5,15 +5,11 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.scratch import unique_name
+from barmart.scratch import WITHOUT_SIDE_FILES, unique_name
 from barmart.session import scoped_settings, task_count
 
 _HIDDEN = (".", "_")
 
-# For writes of many files. On a plain disk Hadoop puts a checksum file beside each, which doubles the files to
-# create. Other file systems keep their own checksums and are not affected by these options.
-WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 
 class Folder:
     """A folder that may not exist yet. Names are relative to it."""
