@@ -78,7 +78,7 @@ def _repeats(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     rows = docs.select(text_key().alias("text_key"), doc_order().alias("place"), n_words.alias("end"))
     rows = stage(rows).where(F.col("end") >= window)
     firsts = stage(rows.groupBy("text_key").agg(F.min("place").alias("first_place")))
-    copies = rows.join(firsts, "text_key").where(F.col("place") > F.col("first_place")).distinct()
+    copies = rows.join(firsts, "text_key").where(F.col("place") > F.col("first_place"))
     copies = copies.withColumns({"variant": F.xxhash64("text_key"), "start": F.lit(0), "first_start": F.lit(0)})
 
     # About two in every half-window of words become anchors.
@@ -86,7 +86,8 @@ def _repeats(docs: DataFrame, window: int, group_size: int) -> DataFrame:
     stretches = _suspect_stretches(docs, firsts, window, expected_anchors)
     repeats = stage(_chained(_repeated_windows(stretches, window, group_size), window))
     release(stretches)
-    return repeats.unionByName(copies.drop("text_key"))
+    # Repeated rows are folded without the join's key, since needing its partitioning would keep a hot text unsplit.
+    return repeats.unionByName(copies.drop("text_key").distinct())
 
 
 def _suspect_stretches(docs: DataFrame, firsts: DataFrame, window: int, expected_anchors: int) -> DataFrame:
