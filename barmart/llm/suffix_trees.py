@@ -36,8 +36,9 @@ def repeated_suffixes(
         return pa.table([*origins.take(later).columns, *origins.take(first).columns], [*origin, *firsts])
 
     split, unsplittable = _split_by_prefix(suffixes, path, group_size)
-    groups = max(4 * task_count(suffixes.sparkSession), count // group_size)
-    grouped = split.select(F.pmod("prefix", F.lit(groups)).alias("group"), *path, *origin).groupBy("group")
+    tasks = task_count(suffixes.sparkSession)
+    group = F.pmod("prefix", F.lit(tasks * (count // group_size // tasks + 1))).cast("int")
+    grouped = split.select(group.alias("group"), *path, *origin).repartitionById(tasks, "group").groupBy("group")
     repeats = grouped.applyInArrow(under_deep_nodes, ", ".join(f"{name} bigint" for name in (*origin, *firsts)))
     if unsplittable is None:
         return repeats
