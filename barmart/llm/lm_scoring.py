@@ -21,6 +21,8 @@ from barmart.llm.documents import BLOCK_BYTES, Kernel, stage, text_blocks, text_
 from barmart.llm.unigrams import PARTIAL_SCORE, Tokens, count_unigrams, partial_score
 from barmart.llm.words import Texts
 
+# Context mixing needs about 75 bytes of working memory per byte of text, besides its tables.
+_BLOCK_BYTES = BLOCK_BYTES // 2
 # Tasks send their counts in stripes of so many slots, and each stripe is added up by one task.
 _STRIPE_BITS = 10
 _STRIPE_CELLS = SLOT_SIZE << _STRIPE_BITS
@@ -49,7 +51,7 @@ def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_
     odds = _learn_odds(texts.where("training").select("text"), code, slot_bits)
 
     model = docs.sparkSession.sparkContext.broadcast((unigrams.frequent, code, odds))
-    score = text_function(lambda: _scorer(*model.value), f"{PARTIAL_SCORE}, bits double, n_bytes bigint")
+    score = text_function(lambda: _scorer(*model.value), f"{PARTIAL_SCORE}, bits double, n_bytes bigint", _BLOCK_BYTES)
     doc = F.struct("*").withField("held_out", held_out).dropFields("text")
     scored = docs.select(doc.alias("doc"), score("text").alias("own"))
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -74,7 +76,7 @@ def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, counted = np.zeros((TABLES, SLOT_SIZE << slot_bits), np.uint32), 0
         for batch in batches:
-            for (block,) in text_blocks(batch["text"], block_bytes=BLOCK_BYTES // 2):
+            for (block,) in text_blocks(batch["text"], block_bytes=_BLOCK_BYTES):
                 stream = NibbleStream(Tokens.of(block), code)
                 if (counted := counted + stream.offsets[-1]) > np.iinfo(counts.dtype).max:
                     counts = counts.astype(np.int64)
