@@ -8,18 +8,21 @@ import codecs
 import json
 import os
 import re
+from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from barmart.llm.arrays import as_binary
+from barmart.llm.arrays import as_binary, from_binary
 from barmart.llm.words import WHITESPACE, Texts, dictionary_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# How many merged pre-tokens a task remembers.
-MEMO_SIZE = 1 << 18
 
+# A task remembers this many bytes of merged pre-tokens. Then it forgets the later half, which holds the rarer ones.
+_MEMO_BYTES = 16 << 20
 _LETTER, _DIGIT, _SIGN, _BLANK = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
@@ -59,21 +62,28 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 class ByteBpe:
-    """Cuts blocks of texts into pre-tokens, and has the tokenizers library merge single ones."""
+    """Cuts blocks of texts into pre-tokens, and has the tokenizers library merge those that are new to it."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._merge = tokenizer.model.tokenize
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         added = tokenizer.get_added_tokens_decoder()
-        self._special_ids = {token.content.encode(): number for number, token in added.items()}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-
-    def ids(self, pre_token: bytes) -> list[int]:
-        """The token ids of one pre-token."""
-        if pre_token in self._special_ids:
-            return [self._special_ids[pre_token]]
-        return [token.id for token in self._merge(codecs.charmap_decode(pre_token, "strict", ALPHABET)[0])]
+        specials = [token.content.encode() for token in added.values()]
+        self._special = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
+        self._known, self._n_specials = pa.array(specials, pa.binary()), len(specials)
+        self._known_ids = pa.array([[number] for number in added], pa.list_(pa.uint32()))
+
+    def ids(self, distinct: pa.Array) -> pa.ListArray:
+        """The token ids of each of some ``distinct`` pre-tokens."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            kept = max(len(self._known) // 2, self._n_specials)
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        places = np.array(pc.index_in(distinct, self._known).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._merged(distinct.take(new))])
+        return self._known_ids.take(places)
 
     def pre_tokens(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each text's offset among all pre-tokens, a number for each pre-token, and the distinct pre-tokens.
@@ -96,6 +106,15 @@ class ByteBpe:
         edges = np.flatnonzero(cuts)
         return np.searchsorted(edges, texts.offsets), *dictionary_of(as_binary(edges, data))
 
+    def _merged(self, pre_tokens: pa.Array) -> pa.ListArray:
+        offsets, data = from_binary(pre_tokens)
+        spelled, id_of = codecs.charmap_decode(data, "strict", ALPHABET)[0], attrgetter("id")
+        ids, ends = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += map(id_of, self._merge(spelled[start:end]))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
+
     def _special_spans(self, texts: Texts) -> list[tuple[int, int]]:
         bounds = zip(texts.offsets.tolist(), texts.offsets[1:].tolist())
         return [match.span() for start, end in bounds for match in self._special.finditer(texts.data, start, end)]

@@ -1,7 +1,5 @@
 """Exact token counts that skip the merging wherever a pre-token is known to be one token."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +7,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from barmart.llm.arrays import row_sums
-from barmart.llm.byte_bpe import ALPHABET, MEMO_SIZE, ByteBpe, load_tokenizer
+from barmart.llm.byte_bpe import ALPHABET, ByteBpe, load_tokenizer
 from barmart.llm.documents import BLOCK_BYTES, Kernel, text_function, with_fields
 from barmart.llm.words import Texts
 
@@ -43,13 +41,12 @@ def whole_tokens(tokenizer: Tokenizer) -> pa.Array:
 
 def _counter(tokenizer: Tokenizer, whole: pa.Array) -> Kernel:
     bpe = ByteBpe(tokenizer)
-    merged_length = lru_cache(MEMO_SIZE)(lambda pre_token: len(bpe.ids(pre_token)))
 
     def count(texts: Texts) -> dict:
         offsets, numbers, distinct = bpe.pre_tokens(texts)
         rest = np.flatnonzero(~pc.is_in(distinct, whole).to_numpy(zero_copy_only=False))
         lengths = np.ones(len(distinct), np.int64)
-        lengths[rest] = list(map(merged_length, distinct.take(rest).to_numpy(zero_copy_only=False)))
+        lengths[rest] = bpe.ids(distinct.take(rest)).value_lengths().to_numpy()
         return {"n_bytes": np.diff(texts.offsets), "n_tokens": row_sums(lengths[numbers], offsets)}
 
     return count

@@ -14,7 +14,6 @@ Tasks reach the binary files through pyarrow, so the folder must be on a shared
 import json
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barmart.llm.arrays import as_binary, cut_by_size, from_binary, offsets_of, run_starts
-from barmart.llm.byte_bpe import MEMO_SIZE, ByteBpe, load_tokenizer
+from barmart.llm.arrays import as_binary, cut_by_size, offsets_of, run_starts
+from barmart.llm.byte_bpe import ByteBpe, load_tokenizer
 from barmart.llm.documents import BLOCK_BYTES, doc_order, split_join, stage, text_blocks, whole_text
 from barmart.llm.perfect_hash import PerfectHash
 from barmart.llm.words import Texts
@@ -143,12 +142,12 @@ def _write_shards(docs: DataFrame, files: TaskFiles, tokenizer: Tokenizer, end_i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        shard, encoder = TaskContext.get().partitionId(), _Encoder(vocabulary.value, end_id, id_type)
+        shard, bpe = TaskContext.get().partitionId(), ByteBpe(vocabulary.value)
         n_rows = n_ids = 0
         with files.create(_shard_name(shard)) as stream:
             for batch in chain([first], batches):
                 for texts, doc_ids in text_blocks(batch["text"], batch["doc_id"], block_bytes=2 * BLOCK_BYTES):
-                    offsets, ids = encoder.encode(texts)
+                    offsets, ids = _encode(texts, bpe, end_id, id_type)
                     stream.write(ids)
                     rows = {"doc_id": doc_ids, "shard": [shard] * len(texts), "row": n_rows + np.arange(len(texts))}
                     yield pa.record_batch(rows | {"offset": n_ids + offsets[:-1], "n_tokens": np.diff(offsets)})
@@ -178,19 +177,12 @@ def _with_key(rows: DataFrame, parts: int) -> DataFrame:
     return rows.withColumns({"key": key, "part": F.crc32(key) % parts})
 
 
-class _Encoder:
-    """Encodes blocks of texts, and asks the tokenizer only once for each pre-token that it has lately seen."""
-
-    def __init__(self, tokenizer: Tokenizer, end_id: int, id_type: str):
-        self._bpe = bpe = ByteBpe(tokenizer)
-        self._end_id, self._id_type = end_id, (kind := np.dtype(id_type))
-        self._packed = lru_cache(MEMO_SIZE)(lambda pre_token: np.array(bpe.ids(pre_token), kind).tobytes())
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        offsets, numbers, distinct = self._bpe.pre_tokens(texts)
-        packed = pa.array(list(map(self._packed, distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
-        id_offsets, ids = from_binary(packed.take(numbers), self._id_type)
-        return id_offsets[offsets] + np.arange(len(offsets)), np.insert(ids, id_offsets[offsets[1:]], self._end_id)
+def _encode(texts: Texts, bpe: ByteBpe, end_id: int, id_type: str) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the ids of a block of texts, each closed by ``end_id``."""
+    offsets, numbers, distinct = bpe.pre_tokens(texts)
+    tokens = bpe.ids(distinct).take(numbers)
+    offsets, ids = tokens.offsets.to_numpy()[offsets], tokens.values.to_numpy().astype(id_type)
+    return offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id)
 
 
 class _IndexPart:

@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from barmart.llm.byte_bpe import ALPHABET, load_tokenizer
+from barmart.llm.byte_bpe import ALPHABET, ByteBpe, load_tokenizer
 from barmart.llm.token_counts import count_tokens, whole_tokens
+from barmart.llm.words import Texts
 from tests.llm.corpus import documents, in_order, odd_rows, tricky_texts
 
 
@@ -28,6 +30,14 @@ def test_a_vocabulary_string_that_merges_apart_takes_no_shortcut(spark, tmp_path
     assert in_order(count_tokens(documents(spark, [(1, "abc"), (2, "bc")]), path), "n_tokens") == [(2,), (1,)]
 
 
+def test_ids_stay_right_while_a_full_memo_is_trimmed(monkeypatch):
+    monkeypatch.setattr("barmart.llm.byte_bpe._MEMO_BYTES", 100)
+    bpe = ByteBpe(tokenizer := load_tokenizer())
+    for text in tricky_texts(300):
+        _, numbers, distinct = bpe.pre_tokens(Texts.of(pa.array([text])))
+        assert bpe.ids(distinct).take(numbers).flatten().to_pylist() == tokenizer.encode(text).ids
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
