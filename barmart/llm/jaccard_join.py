@@ -39,7 +39,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     exactly at the threshold links. Every row is judged by its own text, whatever its id, and a component without any
     id gets null. Other columns are ignored.
     """
-    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    rows = _grouped_rows(docs, similarity)
+    smallest = rows.groupBy("set_id").agg(F.min("doc_id").alias("component_id"))
+    return split_join(rows, smallest, "set_id").select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -47,10 +49,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     The smallest id stays. Between texts under one id their hash decides, and a repeated row is kept once.
     """
-    key = F.struct(doc_order().alias("place"), text_key().alias("text_key"), "doc_id")
-    kept = _grouped_rows(docs, similarity).select(F.col("first").alias("key")).distinct()
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    key, place = ["place", "text_key"], doc_order().alias("place")
+    firsts = _grouped_rows(docs, similarity).groupBy("set_id").agg(F.min(F.struct(place, "text_key")).alias("first"))
+    rows = docs.select(place, text_key().alias("text_key"), F.struct("*").alias("row")).dropDuplicates(key)
+    return rows.join(firsts.select("first.*"), key, "left_semi").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +82,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows, each with the ``first`` row of its group."""
+    """The rows, with one ``set_id`` for all that links connect."""
     rows = _rows(docs, similarity)
     nodes = _nodes(docs, rows, similarity)
     components = linked_components(nodes, similarity.scheme.percent, similarity.block_sets)
@@ -88,8 +90,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     roots = components.join(sets, "node").join(sets.toDF("parent", "root_set"), "parent").select("set_id", "root_set")
     grouped = stage(split_join(rows, roots, "set_id", "left").withColumn("set_id", F.coalesce("root_set", "set_id")))
     release(rows, nodes, components)
-    first = F.min(F.struct(doc_order().alias("place"), "text_key", "doc_id")).alias("first")
-    return split_join(grouped, grouped.groupBy("set_id").agg(first), "set_id")
+    return grouped
 
 
 def _rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
