@@ -82,6 +82,10 @@ class NibbleStream:
         yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
         yield _hashed(word_so_far, values, slot_bits)
 
+    def token_sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up the ``values`` of each token's nibbles."""
+        return row_sums(values, self._token_offsets, np.float64)
+
     def match_odds(self) -> np.ndarray:
         """Packed odds for each nibble's bits, from what followed the last time its text had the same history."""
         entries = scrambled(self._history())
@@ -129,7 +133,7 @@ def odds_by_cell(odds: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(stream: NibbleStream, cell_odds: np.ndarray) -> np.ndarray:
-    """The bits that each text costs. Every text has a mixer of its own, so no other text affects the result."""
+    """The bits that each token costs. Every text has a mixer of its own, so no other text affects the result."""
     size, slot_bits = stream.offsets[-1], (cell_odds.shape[1] // SLOT_SIZE).bit_length() - 1
     odds = np.zeros((_PREDICTORS, size + _STEP_NIBBLES), np.uint32)
     for predictor, cells in enumerate(stream.cells(slot_bits)):
@@ -138,16 +142,17 @@ def code_lengths(stream: NibbleStream, cell_odds: np.ndarray) -> np.ndarray:
     steps = sliding_window_view(odds, _STEP_NIBBLES, axis=1).transpose(1, 0, 2)
 
     lengths = np.diff(stream.offsets)
-    longest_first, bits = np.argsort(-lengths), np.zeros(len(lengths))
+    longest_first, bits = np.argsort(-lengths), np.empty(size, np.float32)
     for texts in np.split(longest_first, range(_LANES, len(lengths), _LANES)):
         mixers = _Mixers(len(texts))
         for done in range(0, lengths[texts[0]], _STEP_NIBBLES):
             texts = texts[lengths[texts] > done]
-            within = np.arange(_STEP_NIBBLES) < lengths[texts, None] - done
-            step = np.multiply(steps[stream.offsets[texts] + done], within[:, None], order="C")
-            # Past the end of a text all odds are even, which teaches nothing and costs exactly one bit each.
-            bits[texts] += mixers.read(step.view(np.int8) * _ODDS_STEP) - 4 * (~within).sum(axis=1)
-    return bits
+            places = stream.offsets[texts, None] + np.arange(done, done + _STEP_NIBBLES)
+            within = places < stream.offsets[texts + 1, None]
+            # Past the end of a text all odds are even, which teaches nothing.
+            step = np.multiply(steps[places[:, 0]], within[:, None], order="C")
+            bits[places[within]] = mixers.read(step.view(np.int8) * _ODDS_STEP)[within]
+    return stream.token_sums(bits)
 
 
 class _Mixers:
@@ -161,7 +166,7 @@ class _Mixers:
         self._even_level = (np.arange(texts) * len(levels) + len(levels) // 2).astype(np.float32)[:, None]
 
     def read(self, odds: np.ndarray) -> np.ndarray:
-        """Predict the next bits of the first texts, then learn from them. ``odds`` is texts by predictors by bits."""
+        """Price the next nibbles of the first texts, then learn from them. ``odds`` is texts by predictors by bits."""
         weights, curvature, seen = (state[: len(odds)] for state in (self._weights, self._curvature, self._seen))
         confident = (np.abs(odds[:, -2:]) > _CONFIDENT_ODDS).view(np.uint8)
         gate = confident[:, :1] + 2 * confident[:, 1:] == np.arange(_GATES, dtype=np.uint8)[:, None]
@@ -172,7 +177,8 @@ class _Mixers:
         # A level's mirror image counts the times that a prediction of the same strength was wrong.
         level = (np.rint(mixed * _LEVELS_PER_UNIT) + self._even_level[: len(odds)]).astype(np.intp)
         refined = (seen / (seen + seen[:, ::-1])).astype(np.float32).take(level, mode="clip")
-        bits = -np.log2((1 - error + refined) / 2).sum(axis=1)
+        chances = (1 - error + refined) / 2
+        bits = -np.log2(chances[:, 0::4] * chances[:, 1::4] * chances[:, 2::4] * chances[:, 3::4])
 
         # An online Newton step, which suits predictors that mostly agree far better than a plain gradient step.
         pull = odds * error[:, None]

@@ -1,5 +1,6 @@
 """Scoring how likely each text is under a language model that is learned from the corpus itself."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,9 @@ _STRIPE_BITS = 10
 _STRIPE_CELLS = SLOT_SIZE << _STRIPE_BITS
 
 
-def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_frequent: int = 1 << 17) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_frequent: int = 1 << 17, backstop: float = 0.05
+) -> DataFrame:
     """Learn from the texts that are not ``held_out``, and replace every row's ``text`` by its scores.
 
     ``score`` is the log10 probability of the text's tokens under context mixing, and ``bits_per_byte`` the same
@@ -37,12 +40,16 @@ def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_
 
     Both models count every training text. The unigram table grows without bound, and only its ``max_frequent``
     commonest rows are broadcast. The hashed tables grow with the corpus until they have ``2 ** max_slot_bits``
-    slots each, which bounds their broadcast at 20 MB by default; after that, more contexts share a slot.
+    slots each, which bounds their broadcast at 20 MB by default; after that, more contexts share a slot. So that the
+    score keeps gaining from a larger corpus, the share ``backstop`` of each token's probability comes from its exact
+    count, which knows the words that crowded slots have blurred. With 0, the score is the mixer's alone.
 
     A null or empty text is just its end token, and a long one is scored whole. A row for which ``held_out`` is null
     is held out. Repeated rows are each learned from and scored, and ids do not matter. Without training texts, every
     bit has even odds. Input columns with the names of the results are replaced.
     """
+    if not 0 <= backstop < 1:
+        raise ValueError("The backstop's share must be at least 0 and below 1")
     held_out = F.coalesce(held_out, F.lit(True))
     texts = docs.select(whole_text().alias("text"), (~held_out).alias("training"))
     unigrams = count_unigrams(texts, max_frequent)
@@ -50,22 +57,24 @@ def score_texts(docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_
     slot_bits = max(_STRIPE_BITS, min(max_slot_bits, unigrams.n_bytes.bit_length()))
     odds = _learn_odds(texts.where("training").select("text"), code, slot_bits)
 
-    model = docs.sparkSession.sparkContext.broadcast((unigrams.frequent, code, odds))
-    score = text_function(lambda: _scorer(*model.value), f"{PARTIAL_SCORE}, bits double, n_bytes bigint", _BLOCK_BYTES)
+    per_count = backstop / max(unigrams.n_tokens - unigrams.n_distinct, 1)
+    mixer_share = 1 - per_count * (unigrams.n_tokens - unigrams.n_distinct)
+    model = docs.sparkSession.sparkContext.broadcast((unigrams.frequent, code, odds, mixer_share, per_count))
+    score = text_function(lambda: _scorer(*model.value), f"{PARTIAL_SCORE}, n_bytes bigint", _BLOCK_BYTES)
     doc = F.struct("*").withField("held_out", held_out).dropFields("text")
     scored = docs.select(doc.alias("doc"), score("text").alias("own"))
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = unigrams.rare_totals(scored.select("row", "own.rare_tokens"))
+    rare = unigrams.rare_totals(scored.select("row", "own.rare_tokens"), per_count)
     own = F.col("own")
-    log_counts = own.log_counts + F.coalesce("log_counts", F.lit(0.0))
+    log_counts, bits = (own[name] + F.coalesce(name, F.lit(0.0)) for name in ("log_counts", "bits"))
     result = F.struct(
         own.n_tokens.alias("n_tokens"),
         (own.n_known + F.coalesce("n_known", F.lit(0))).alias("n_known"),
         F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
         (log_counts - own.n_tokens * unigrams.log_denominator()).alias("base_score"),
-        (-own.bits * F.log10(F.lit(2.0))).alias("score"),
-        (own.bits / own.n_bytes).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / own.n_bytes).alias("bits_per_byte"),
     )
     return unpacked(scored.withColumn("own", own.dropFields("rare_tokens")).join(rare, "row", "left"), result)
 
@@ -102,12 +111,13 @@ def _stripe_odds(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield pa.record_batch({"stripe": [key[0]], "odds": [bit_odds(counts).tobytes()]})
 
 
-def _scorer(frequent: pa.Table, code: pa.Array, odds: np.ndarray) -> Kernel:
+def _scorer(frequent: pa.Table, code: pa.Array, odds: np.ndarray, mixer_share: float, per_count: float) -> Kernel:
     cell_odds = odds_by_cell(odds)
 
     def score(texts: Texts) -> dict:
         tokens = Tokens.of(texts)
         stream = NibbleStream(tokens, code)
-        return partial_score(tokens, frequent) | {"bits": code_lengths(stream, cell_odds), "n_bytes": stream.n_bytes}
+        bits = code_lengths(stream, cell_odds) - math.log2(mixer_share)
+        return partial_score(tokens, bits, frequent, per_count) | {"n_bytes": stream.n_bytes}
 
     return score

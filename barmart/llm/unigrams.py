@@ -1,4 +1,8 @@
-"""Exact token counts of a whole corpus, and the smoothed unigram score that other models are measured against."""
+"""Exact token counts of a whole corpus: a smoothed unigram baseline, and a backstop for a model of bounded size.
+
+As a backstop, every occurrence of a token but the first adds ``per_count`` to the probability that the model gave it.
+Leaving one out keeps a training text from vouching for its own junk.
+"""
 
 import math
 from collections.abc import Iterator
@@ -15,7 +19,8 @@ from barmart.llm.documents import BLOCK_BYTES, stage, text_blocks
 from barmart.llm.words import Texts, Words
 
 SMOOTHING = 0.1
-PARTIAL_SCORE = "n_tokens bigint, n_known bigint, log_counts double, rare_tokens array<binary>"
+PARTIAL_SCORE = """n_tokens bigint, n_known bigint, log_counts double, bits double,
+    rare_tokens array<struct<token binary, bits float>>"""
 
 _LONGEST_FREQUENT_TOKEN = 64
 
@@ -51,12 +56,17 @@ class Unigrams:
     n_distinct: int
     n_bytes: int
 
-    def rare_totals(self, partial: DataFrame) -> DataFrame:
-        """For each ``row``, what its ``rare_tokens`` add to its ``n_known`` and ``log_counts``."""
-        known = self.counts.where(F.col("count") > 0).select("token", "count")
-        occurrences = partial.select("row", F.explode("rare_tokens").alias("token")).join(known, "token")
-        gain = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
-        return occurrences.groupBy("row").agg(F.count("*").alias("n_known"), F.sum(gain).alias("log_counts"))
+    def rare_totals(self, partial: DataFrame, per_count: float) -> DataFrame:
+        """For each ``row``, what its ``rare_tokens`` add to its ``n_known``, ``log_counts`` and ``bits``."""
+        count, bits = F.col("count"), F.col("bits").cast("double")
+        known = self.counts.where(count > 0).select("token", "count")
+        occurrences = partial.select("row", F.inline("rare_tokens")).join(known, "token")
+        backed = -F.log2(F.pow(2.0, -bits) + (count - 1) * per_count)
+        return occurrences.groupBy("row").agg(
+            F.count("*").alias("n_known"),
+            F.sum(F.log10(count + SMOOTHING) - math.log10(SMOOTHING)).alias("log_counts"),
+            F.sum(F.when(count > 1, backed - bits)).alias("bits"),
+        )
 
     def log_denominator(self) -> float:
         """The logarithm of what every smoothed count is divided by."""
@@ -84,16 +94,24 @@ def count_unigrams(texts: DataFrame, max_frequent: int) -> Unigrams:
     return Unigrams(counts, frequent.select("token", "count").toArrow().combine_chunks(), *totals)
 
 
-def partial_score(tokens: Tokens, frequent: pa.Table) -> dict:
-    """The columns of ``PARTIAL_SCORE``, in which every token that is not ``frequent`` still counts as unseen."""
+def partial_score(tokens: Tokens, bits: np.ndarray, frequent: pa.Table, per_count: float) -> dict:
+    """The columns of ``PARTIAL_SCORE``, in which every token that is not ``frequent`` still counts as unseen.
+
+    ``bits`` is what each token costs under the model alone.
+    """
     places = pc.index_in(tokens.vocabulary, frequent["token"])
     counts = frequent["count"].take(places).fill_null(0).to_numpy()
     rare = places.is_null().to_numpy(zero_copy_only=False)[tokens.numbers]
+    backing = (np.maximum(counts - 1, 0) * per_count)[tokens.numbers]
+    backed = -np.log2(np.exp2(-bits) + backing, out=-bits, where=backing > 0)
+    deferred = [tokens.vocabulary.take(tokens.numbers[rare]), bits[rare].astype(np.float32)]
+    deferred = pa.StructArray.from_arrays(deferred, ["token", "bits"])
     return {
         "n_tokens": np.diff(tokens.offsets),
         "n_known": row_sums((counts > 0)[tokens.numbers], tokens.offsets),
         "log_counts": row_sums(np.log10(counts + SMOOTHING)[tokens.numbers], tokens.offsets, np.float64),
-        "rare_tokens": as_lists(offsets_of(rare)[tokens.offsets], tokens.vocabulary.take(tokens.numbers[rare])),
+        "bits": row_sums(backed, tokens.offsets, np.float64),
+        "rare_tokens": as_lists(offsets_of(rare)[tokens.offsets], deferred),
     }
 
 

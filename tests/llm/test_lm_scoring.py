@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barmart.llm.arrays import row_sums
 from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell
 from barmart.llm.lm_scoring import score_texts
-from barmart.llm.unigrams import Tokens
+from barmart.llm.unigrams import Tokens, Unigrams, partial_score
 from barmart.llm.words import Texts
 from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose, split_words
 
@@ -64,6 +65,27 @@ def test_scores_do_not_depend_on_the_partitioning(spark, scored):
     assert np.array(in_order(again, "score")) == pytest.approx(np.array(in_order(scored, "score")), rel=1e-5)
 
 
+def test_exact_counts_help_once_the_vocabulary_outgrows_the_tables(spark):
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefghijklm", k=9)) for _ in range(5_000)]
+    docs = documents(spark, [(number, " ".join(rng.choices(vocabulary, k=2_000))) for number in range(20)])
+    alone, backed = (
+        in_order(score_texts(docs, F.col("doc_id") == 0, max_slot_bits=10, max_frequent=500, backstop=share), "score")
+        for share in (0, 0.05)
+    )
+    assert 0.7 * alone[0][0] < backed[0][0] < -2_000 * math.log10(len(vocabulary))
+
+
+def test_frequent_and_rare_tokens_are_backed_alike(spark):
+    counts = pa.table({"token": [b"a", b"b", b"c", b"d"], "count": [5, 1, 5, 1]})
+    bits = np.array([3, 3, 2_000, 3] * 2, float)
+    partial = partial_score(Tokens.of(Texts.of(pa.array(["a b a", "c d c"]))), bits, counts[:2], per_count=0.01)
+    deferred = spark.createDataFrame(pa.table({"row": [0, 1], "rare_tokens": partial["rare_tokens"]}))
+    (rare,) = Unigrams(spark.createDataFrame(counts), counts[:2], 12, 4, 24).rare_totals(deferred, 0.01).collect()
+    expected = -math.log2(1 / 8 + 0.04) + 3 - math.log2(0.04) + 3
+    assert partial["bits"] + [0, rare.bits] == pytest.approx([expected, expected])
+
+
 def test_without_training_texts_every_bit_has_even_odds(spark):
     scored = score_texts(documents(spark, [(1, "\x01\x02 \x03")]), F.lit(True))
     assert in_order(scored, "train_tokens", "base_score", "bits_per_byte") == [(0, 0.0, 4 * (3 + 2 * 3) / 6)]
@@ -73,7 +95,8 @@ def costs_under_random_counts(texts: list[str]) -> np.ndarray:
     """Code lengths at one nibble a letter, from predictors that know nothing about the texts."""
     counts = np.random.default_rng(8).geometric(0.05, TABLES << 14) ** 2
     code = pa.array([b"" if byte == ord(" ") else bytes([16 | byte % 16]) for byte in range(256)])
-    return code_lengths(NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code), odds_by_cell(bit_odds(counts)))
+    block = Tokens.of(Texts.of(pa.array(texts)))
+    return row_sums(code_lengths(NibbleStream(block, code), odds_by_cell(bit_odds(counts))), block.offsets, np.float64)
 
 
 def test_the_next_nibble_has_a_total_probability_of_one():
