@@ -21,12 +21,16 @@ from barmart.llm.context_mixing import (
 from barmart.llm.documents import BLOCK_BYTES, Kernel, stage, text_blocks, text_function, unpacked, whole_text
 from barmart.llm.unigrams import PARTIAL_SCORE, Tokens, count_unigrams, partial_score
 from barmart.llm.words import Texts
+from barmart.scratch import release
 
 # Context mixing needs about 75 bytes of working memory per byte of text, besides its tables.
 _BLOCK_BYTES = BLOCK_BYTES // 2
-# Tasks send their counts in stripes of so many slots, and each stripe is added up by one task.
+# Tasks send their counts in stripes of so many slots.
 _STRIPE_BITS = 10
 _STRIPE_CELLS = SLOT_SIZE << _STRIPE_BITS
+_STRIPE_COUNTS = "stripe bigint, cells binary, counts binary"
+# One task adds up a stripe for so much text. A larger corpus is added up in shares first.
+_SHARE_BYTES = 32 << 30
 
 
 def score_texts(
@@ -55,7 +59,7 @@ def score_texts(
     unigrams = count_unigrams(texts, max_frequent)
     code = nibble_code(unigrams.frequent)
     slot_bits = max(_STRIPE_BITS, min(max_slot_bits, unigrams.n_bytes.bit_length()))
-    odds = _learn_odds(texts.where("training").select("text"), code, slot_bits)
+    odds = _learn_odds(texts.where("training").select("text"), code, slot_bits, unigrams.n_bytes // _SHARE_BYTES + 1)
 
     per_count = backstop / max(unigrams.n_tokens - unigrams.n_distinct, 1)
     mixer_share = 1 - per_count * (unigrams.n_tokens - unigrams.n_distinct)
@@ -79,7 +83,7 @@ def score_texts(
     return unpacked(scored.withColumn("own", own.dropFields("rare_tokens")).join(rare, "row", "left"), result)
 
 
-def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int) -> np.ndarray:
+def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int, shares: int) -> np.ndarray:
     """The ``bit_odds`` of all tables' slots, from the counts of all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,23 +96,41 @@ def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int) -> np.ndarray:
                 for table, cells in zip(counts, stream.cells(slot_bits)):
                     np.add.at(table, cells, table.dtype.type(1))
         for stripe, cells in enumerate(counts.reshape(-1, _STRIPE_CELLS)):
-            if len(used := np.flatnonzero(cells != 0)):
-                packed = [[used.astype(np.uint16).tobytes()], [cells[used].astype(np.int64).tobytes()]]
-                yield pa.record_batch([[stripe], *packed], ["stripe", "cells", "counts"])
-
-    partial = texts.mapInArrow(count, "stripe bigint, cells binary, counts binary")
-    stripes = stage(partial.groupBy("stripe").applyInArrow(_stripe_odds, "stripe bigint, odds binary")).toArrow()
+            yield from _packed(stripe, cells)
+
+    partial = texts.mapInArrow(count, _STRIPE_COUNTS)
+    if shares > 1:
+        by_share = partial.withColumn("share", F.spark_partition_id() % shares).groupBy("stripe", "share")
+        partial = by_share.applyInArrow(_stripe_counts, _STRIPE_COUNTS)
+    stored = stage(partial.groupBy("stripe").applyInArrow(_stripe_odds, "stripe bigint, odds binary"))
+    stripes = stored.toArrow()
+    release(stored)
     odds = np.zeros((TABLES << slot_bits, SLOT_SIZE - 1), np.int8)
     by_stripe = odds.reshape(TABLES << slot_bits - _STRIPE_BITS, -1)
     by_stripe[stripes["stripe"].to_numpy()] = from_binary(stripes["odds"], np.int8)[1].reshape(-1, by_stripe.shape[1])
     return odds
 
 
+def _stripe_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _packed(key[0].as_py(), _added_up(batches))
+
+
 def _stripe_odds(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"stripe": [key[0]], "odds": [bit_odds(_added_up(batches)).tobytes()]})
+
+
+def _packed(stripe: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A stripe's counts without the zeros, as one row or none."""
+    if len(used := np.flatnonzero(counts != 0)):
+        packed = [[used.astype(np.uint16).tobytes()], [counts[used].astype(np.int64).tobytes()]]
+        yield pa.record_batch([[stripe], *packed], ["stripe", "cells", "counts"])
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros(_STRIPE_CELLS, np.int64)
     for batch in batches:
         np.add.at(counts, from_binary(batch["cells"], np.uint16)[1], from_binary(batch["counts"], np.int64)[1])
-    yield pa.record_batch({"stripe": [key[0]], "odds": [bit_odds(counts).tobytes()]})
+    return counts
 
 
 def _scorer(frequent: pa.Table, code: pa.Array, odds: np.ndarray, mixer_share: float, per_count: float) -> Kernel:

@@ -60,7 +60,8 @@ def test_held_out_prose_costs_far_less_than_its_letters_alone(scored):
     assert all(-math.inf < other < 0 for _, other in others)
 
 
-def test_scores_do_not_depend_on_the_partitioning(spark, scored):
+def test_scores_depend_neither_on_the_partitioning_nor_on_adding_up_in_shares(spark, scored, monkeypatch):
+    monkeypatch.setattr("barmart.llm.lm_scoring._SHARE_BYTES", 100_000)
     again = score_texts(documents(spark, ROWS).repartition(2, "text"), F.col("doc_id") % 10 == 0, max_frequent=500)
     assert np.array(in_order(again, "score")) == pytest.approx(np.array(in_order(scored, "score")), rel=1e-5)
 
