@@ -101,12 +101,18 @@ class TokenStore:
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 0, keys_per_part: int = 1 << 16
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    keys_per_part: int = 1 << 16,
+    shard_bytes: int = 512 << 20,
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write a store to ``path``, which must not hold anything yet.
 
-    Each shuffle partition becomes one shard. Files appear whole or not at all, and a retried task writes the same
-    file again, so lost executors do no harm.
+    The corpus is measured first, and cut into enough shards that they average at most ``shard_bytes`` of text and
+    keep every task busy. Files appear whole or not at all, and a retried task writes the same file again, so lost
+    executors do no harm.
 
     A null or empty text is just the end id, and a long one is encoded whole. Every row is stored: rows with one id
     are ordered by a hash of their text and numbered by ``copy``, and null ids come last. An empty table gives a
@@ -119,7 +125,7 @@ def write_token_store(
     files, tokenizer = TaskFiles(folder.qualified_path()), load_tokenizer(tokenizer_path)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
-    written = stage(_write_shards(docs, files, tokenizer, end_id, id_type))
+    written = stage(_write_shards(_in_shards(docs, shard_bytes), files, tokenizer, end_id, id_type))
     n_docs, n_tokens = written.select(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     parts = n_docs // keys_per_part + 1
 
@@ -135,6 +141,16 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
+def _in_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """The ids and texts in the order of the store, with one partition for each shard."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(task_count(docs.sparkSession), size // shard_bytes + 1)
+    # Equal rows can stand in any order, so their input partition may spread them over several shards.
+    texts, order = texts.withColumn("origin", F.spark_partition_id()), [doc_order(), F.xxhash64("text")]
+    return texts.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
+
+
 def _write_shards(docs: DataFrame, files: TaskFiles, tokenizer: Tokenizer, end_id: int, id_type: str) -> DataFrame:
     """Write the shards when computed. Gives each ``doc_id`` with its shard, its row and offset there, and its size."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -153,11 +169,7 @@ def _write_shards(docs: DataFrame, files: TaskFiles, tokenizer: Tokenizer, end_i
                     yield pa.record_batch(rows | {"offset": n_ids + offsets[:-1], "n_tokens": np.diff(offsets)})
                     n_rows, n_ids = n_rows + len(texts), n_ids + len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    # Equal rows can stand in any order, so their input partition may spread them over several shards.
-    texts, order = texts.withColumn("origin", F.spark_partition_id()), [doc_order(), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(task_count(docs.sparkSession), *order, "origin").sortWithinPartitions(*order)
-    return ordered.mapInArrow(write, "doc_id bigint, shard bigint, row bigint, offset bigint, n_tokens bigint")
+    return docs.mapInArrow(write, "doc_id bigint, shard bigint, row bigint, offset bigint, n_tokens bigint")
 
 
 def _in_store_order(written: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from barmart.llm.byte_bpe import load_tokenizer
 from barmart.llm.perfect_hash import PerfectHash
 from barmart.llm.token_store import TokenStore, write_token_store
-from tests.llm.corpus import documents, odd_rows, place, tricky_texts
+from tests.llm.corpus import documents, odd_rows, place, prose, tricky_texts
 
 ROWS = [*enumerate(tricky_texts(500)), *odd_rows()]
 
@@ -61,6 +61,13 @@ def test_keys_are_found_and_strangers_are_not(spark, store_dir, encoded):
     assert sorted(row.doc_id for row in store.read(spark.range(498, 900).toDF("doc_id")).collect()) == [498, 499]
 
 
+def test_a_larger_corpus_gets_more_shards_rather_than_larger_ones(spark, tmp_path):
+    texts = [prose(seed, 100) for seed in range(200)]
+    store = write_token_store(documents(spark, list(enumerate(texts))), str(tmp_path), shard_bytes=2_000)
+    assert len(list(tmp_path.glob("shards/*.bin"))) >= sum(map(len, texts)) // 2_000
+    assert load_tokenizer().decode_batch([store.get(doc_id)[:-1] for doc_id in range(200)]) == texts
+
+
 def test_an_existing_store_is_never_overwritten(spark, store_dir):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, ROWS), str(store_dir))
