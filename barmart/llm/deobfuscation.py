@@ -1,6 +1,7 @@
 """Transducers that undo common disguises of identifiers, and remember where every character came from."""
 
 import re
+import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
@@ -14,7 +15,14 @@ _LOOKALIKES = (
 )
 # The soft hyphen, and spaces and joiners without width.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
-_DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# How each language spells out the characters that identifiers are made of.
+_SPELLED_CHARACTERS = "0123456789+@."
+_SPELLINGS = {
+    "en": "zero one two three four five six seven eight nine plus at dot",
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun plus at punkt",
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve más arroba punto",
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf plus arobase point",
+}
 # A bare "at" is an everyday word. It is read as @ only before a spelled-out host that ends in one of these.
 _COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "de", "fr", "es")
 
@@ -59,19 +67,36 @@ class Normalized:
         self._passes.append(edits)
 
 
-def standard_transducers() -> tuple[Transducer, ...]:
-    """Undo invisible characters, homoglyphs, digits spelled in English, and disguises of @, the dot and plus."""
+def standard_transducers(languages: Sequence[str] = ("en",)) -> tuple[Transducer, ...]:
+    """Undo invisible characters, homoglyphs, spelled digits, and disguises of @, the dot and plus.
+
+    Words are read in all of ``languages``, which may be ``en``, ``de``, ``es`` and ``fr``.
+    """
+    if not languages or not set(languages) <= _SPELLINGS.keys():
+        raise ValueError(f"Choose one or more of the languages {sorted(_SPELLINGS)}")
+    meanings = {
+        word: char
+        for language in languages
+        for word, char in zip(_SPELLINGS[language].split(), _SPELLED_CHARACTERS, strict=True)
+    }
+
+    def spelled(characters: str) -> str:
+        return f"(?:{'|'.join(word for word, char in meanings.items() if char in characters)})"
+
+    def as_digits(words: str) -> str:
+        return "".join(meanings[word] for word in re.split("[ -]", words.lower()))
+
     glyphs = _homoglyphs()
-    digit = f"(?:{'|'.join(_DIGIT_WORDS)})"
-    dot = "(?:" + _bracketed(r"dot|\.") + "| dot )"
+    digit, at = spelled(string.digits), spelled("@")
+    dot = "(?:" + _bracketed(rf"{spelled('.')}|\.") + f"| {spelled('.')} )"
     host = rf"(?:[a-z0-9-]+{dot}){{1,4}}(?:{'|'.join(_COMMON_DOMAINS)})\b"
     return (
         Transducer(f"([{_INVISIBLE}]+)", lambda _: ""),
         Transducer(f"({_character_class(glyphs)}+)", lambda run: run.translate(glyphs)),
-        Transducer(rf"(?i:\b({digit}(?:[ -]{digit})*)\b)", _as_digits),
-        Transducer(r"(?i:\b(plus )[0-9])", lambda _: "+"),
-        Transducer(f"(?i:({_bracketed('at|@')}| @ ))", lambda _: "@"),
-        Transducer(f"(?i:( at ){host})", lambda _: "@"),
+        Transducer(rf"(?i:\b({digit}(?:[ -]{digit})*)\b)", as_digits),
+        Transducer(rf"(?i:\b({spelled('+')} )[0-9])", lambda _: "+"),
+        Transducer(f"(?i:({_bracketed(at + '|@')}| @ ))", lambda _: "@"),
+        Transducer(f"(?i:( {at} ){host})", lambda _: "@"),
         Transducer(f"(?i:({dot}))", lambda _: "."),
     )
 
@@ -105,7 +130,3 @@ def _character_class(code_points: Iterable[int]) -> str:
 
 def _bracketed(word: str) -> str:
     return rf" ?[\[({{<] ?(?:{word}) ?[\])}}>] ?"
-
-
-def _as_digits(words: str) -> str:
-    return "".join(str(_DIGIT_WORDS.index(word)) for word in re.split("[ -]", words.lower()))

@@ -70,6 +70,20 @@ def test_disguised_spans_point_at_the_original_characters(spark):
     assert in_order(find_personal_data(documents(spark, rows)), "spans", "masked_text") == expected
 
 
+def test_words_of_other_languages_are_read_on_request(spark):
+    masked = {
+        "an erika punkt muster at example punkt de": "an <EMAIL>",
+        "ruf plus vier neun drei null fünf fünf fünf null eins null null an": "ruf <PHONE> an",
+        "a juan arroba example punto es": "a <EMAIL>",
+        "sur un neuf deux point zéro point deux point sept": "sur <IP>",
+        "un point de plus, pas deux": "un point de plus, pas deux",
+    }
+    found = find_personal_data(documents(spark, list(enumerate(masked))), standard_transducers(["de", "es", "fr"]))
+    assert in_order(found, "masked_text") == [(text,) for text in masked.values()]
+    with pytest.raises(ValueError, match="languages"):
+        standard_transducers(["tlh"])
+
+
 def test_clean_texts_stay_as_they_are(spark):
     texts = [None, "", prose(1, 500), "Look at the dot product of one or two vectors at noon. Version 2.0."]
     found = find_personal_data(documents(spark, list(enumerate(texts))))
