@@ -2,7 +2,8 @@
 
 A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, as 64-bit hashes. A shorter
 text is one shingle. Texts with equal sets are treated as one from the start. Signatures that no other set has rule
-out most sets; the rest are compared exactly, so no link is lost and none is made up.
+out most sets; the rest are compared exactly, so no link is lost and none is made up. Empty signatures are too common
+to count, so a set that may share only such a one with its partner is never ruled out this way.
 """
 
 from dataclasses import dataclass
@@ -94,17 +95,22 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``text_key``, ``n_shingles`` and ``set_id``. Empty sets are kept apart by their ids."""
+    """Each row's ``doc_id``, ``text_key``, ``n_shingles`` and ``set_id``. Empty sets are kept apart by their ids.
+
+    A set is ``sparse`` if it probes an empty signature.
+    """
 
     def describe(texts: Texts) -> dict:
         offsets, elements = _shingle_sets(texts, similarity.shingle_words)
-        return {"id": _set_ids(offsets, elements), "size": np.diff(offsets)}
+        sparse = np.zeros(len(texts), bool)
+        sparse[similarity.scheme.sparse_sets(similarity.scheme.signatures(offsets, elements))] = True
+        return {"id": _set_ids(offsets, elements), "size": np.diff(offsets), "sparse": sparse}
 
-    shingles = text_function(lambda: describe, "id binary, size bigint")("text")
+    shingles = text_function(lambda: describe, "id binary, size bigint, sparse boolean")("text")
     rows = docs.select("doc_id", text_key().alias("text_key"), shingles.alias("set"))
     own_id = F.unhex(F.md5(F.concat("text_key", doc_order().cast("string").cast("binary"))))
-    set_id = F.when(F.col("set.size") > 0, F.col("set.id")).otherwise(own_id)
-    return stage(rows.select("doc_id", "text_key", F.col("set.size").alias("n_shingles"), set_id.alias("set_id")))
+    set_id = F.when(F.col("set.size") > 0, F.col("set.id")).otherwise(own_id).alias("set_id")
+    return stage(rows.select("doc_id", "text_key", F.col("set.size").alias("n_shingles"), set_id, "set.sparse"))
 
 
 def _nodes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,8 +135,12 @@ def _nodes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFram
     shared = stage(shared_keys(docs, sign, rows.select(F.sum("n_shingles")).first()[0] or 0))
     holders = stage(shared.groupBy("key").count())
     lists = shared.join(holders, "key").groupBy("owner").agg(F.collect_list(F.struct("key", "count")).alias("shared"))
-    examples = rows.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.min("n_shingles").alias("size"))
-    suspects = examples.withColumn("owner", F.substring("set_id", 1, 8)).join(lists, "owner")
+    examples = rows.groupBy("set_id").agg(
+        F.min("text_key").alias("text_key"), F.min("n_shingles").alias("size"), F.max("sparse").alias("sparse")
+    )
+    suspects = examples.withColumn("owner", F.substring("set_id", 1, 8)).join(lists, "owner", "left")
+    suspects = suspects.where(F.col("shared").isNotNull() | F.col("sparse"))
+    suspects = suspects.withColumn("shared", F.coalesce("shared", F.array()))
     probe = text_function(lambda: choose_probes, "elements binary, probes array<bigint>")("text", "shared")
     probed = suspects.join(distinct_texts(docs), "text_key").select("set_id", "size", probe.alias("set"))
     nodes = probed.select("set_id", "size", "set.*").where(F.array_size("probes") > 0)

@@ -90,6 +90,13 @@ class PartEnum:
         needed[order] = proven[:-1] - proven[signatures.offsets[entries]] <= signatures.distances[entries]
         return needed & (holders > 1)
 
+    def sparse_sets(self, signatures: Signatures) -> np.ndarray:
+        """The sets that probe an empty signature, because a partner may lack all their other ones."""
+        choices = comb(self.parts, self.left_out)
+        filled = choices - sum(signatures.empty.reshape(-1, choices).T)
+        proven = np.diff(offsets_of(self._proven_differences()[filled])[signatures.offsets // choices])
+        return np.unique(signatures.sets[proven <= signatures.distances])
+
     def _entries(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         largest_partner = 100 * sizes // self.percent
         own_band, last_band = np.searchsorted(_BAND_TOPS, sizes), np.searchsorted(_BAND_TOPS, largest_partner)

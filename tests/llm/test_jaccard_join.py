@@ -66,6 +66,22 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted_rows(group_near_duplicates(documents(spark, ROWS), SMALL_BLOCKS)) == as_sorted(expected)
 
 
+def test_short_texts_at_the_threshold_lose_no_link(spark):
+    # The notice is made up for the test. Its two versions share no signature but an empty one.
+    texts = [f"your recent order number 49 has been shipped{ending}" for ending in ("", " today")]
+    for pair in range(4_000):
+        own = [f"p{pair}w{number}" for number in range(9 if pair % 2 else 9 + pair // 2 % 12)]
+        texts += [" ".join(own), " ".join(own[: -((len(own) - 4) // 5)])]
+    sets = [shingles(text) for text in texts]
+    overlapping = ((i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if not a.isdisjoint(b))
+    links = [(i, j) for i, j in overlapping if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    assert len(links) == len(texts) // 2
+
+    docs = documents(spark, list(enumerate(texts)))
+    assert sorted_rows(group_near_duplicates(docs).where("component_id < doc_id"), "component_id", "doc_id") == links
+    assert sorted_rows(similar_pairs(docs)[0], "class_id", "partner_id") == links
+
+
 @pytest.fixture
 def sent(monkeypatch) -> list[int]:
     """How many copies of sets each pass has sent to its tiles."""
