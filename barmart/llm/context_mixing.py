@@ -6,7 +6,7 @@ counts, and those give the odds of each of the next nibble's four bits. One more
 alone, and expects a context to go on as it did last time. All odds here are for the bit that did follow.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from barmart.llm.unigrams import Tokens
 # How many earlier nibbles make a context. Two more tables are for the word so far, with and without the one before.
 ORDERS = (2, 4, 6)
 TABLES = len(ORDERS) + 2
+# The nibble code bounds the contexts of the first tables. Those of the others grow in number with the corpus.
+SHORT_TABLES = 2
 SLOT_SIZE = 16
 
 _PREDICTORS = TABLES + 1
@@ -119,25 +121,41 @@ def bit_odds(counts: np.ndarray) -> np.ndarray:
     below = counts.reshape(-1, SLOT_SIZE).astype(np.float32)
     while below.shape[1] > 1:
         zeros, ones = below[:, ::2], below[:, 1::2]
-        levels.insert(0, np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)))
+        levels.insert(0, _log_odds(ones, zeros))
         below = zeros + ones
-    return np.rint(np.hstack(levels) / _ODDS_STEP).clip(-127, 127).astype(np.int8)
+    return np.hstack(levels)
 
 
-def odds_by_cell(odds: np.ndarray) -> np.ndarray:
+def odds_by_cell(odds: np.ndarray, tables: int = TABLES) -> np.ndarray:
     """Rearrange ``bit_odds`` so that one lookup of a cell gives the odds for all four of its nibble's bits."""
     nibble, level = np.arange(SLOT_SIZE)[:, None], np.arange(4)
     along_path = odds.take(((1 << level) - 1 + (nibble >> 4 - level)).ravel(), axis=1)
     along_path *= (2 * (nibble >> 3 - level & 1) - 1).astype(np.int8).ravel()
-    return along_path.view(np.uint32).reshape(TABLES, -1)
+    return along_path.view(np.uint32).reshape(tables, -1)
 
 
-def code_lengths(stream: NibbleStream, cell_odds: np.ndarray) -> np.ndarray:
-    """The bits that each token costs. Every text has a mixer of its own, so no other text affects the result."""
+def sparse_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What ``odds_by_cell`` holds at the distinct, sorted ``cells``, if no other cell has a count."""
+    odds, followed = np.empty((len(cells), 4), np.int8), counts
+    for level in reversed(range(4)):
+        nodes = np.append(np.flatnonzero(run_starts(cells >> 4 - level)), len(cells))
+        both = row_sums(counts, nodes).repeat(np.diff(nodes))
+        odds[:, level] = _log_odds(followed.astype(np.float32), (both - followed).astype(np.float32))
+        followed = both
+    return odds.view(np.uint32).ravel()
+
+
+def code_lengths(stream: NibbleStream, cell_odds: np.ndarray, looked_up: Iterable[np.ndarray] = ()) -> np.ndarray:
+    """The bits that each token costs. Every text has a mixer of its own, so no other text affects the result.
+
+    For each table that ``cell_odds`` lacks, ``looked_up`` gives the odds of every nibble.
+    """
     size, slot_bits = stream.offsets[-1], (cell_odds.shape[1] // SLOT_SIZE).bit_length() - 1
     odds = np.zeros((_PREDICTORS, size + _STEP_NIBBLES), np.uint32)
-    for predictor, cells in enumerate(stream.cells(slot_bits)):
-        cell_odds[predictor].take(cells, out=odds[predictor, :size], mode="clip")
+    for predictor, (table, cells) in enumerate(zip(cell_odds, stream.cells(slot_bits))):
+        table.take(cells, out=odds[predictor, :size], mode="clip")
+    for predictor, found in zip(range(len(cell_odds), TABLES), looked_up, strict=True):
+        odds[predictor, :size] = found
     odds[TABLES, :size] = stream.match_odds()
     steps = sliding_window_view(odds, _STEP_NIBBLES, axis=1).transpose(1, 0, 2)
 
@@ -188,6 +206,11 @@ class _Mixers:
         return bits
 
 
+def _log_odds(counts: np.ndarray, against: np.ndarray) -> np.ndarray:
+    odds = np.log((counts + _PRIOR_COUNT) / (against + _PRIOR_COUNT))
+    return np.rint(odds / _ODDS_STEP).clip(-127, 127).astype(np.int8)
+
+
 def _spelled(tokens: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
     return pc.binary_join_element_wise(tokens, b"", b" ")
 

@@ -2,14 +2,17 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.arrays import from_binary
 from barmart.llm.context_mixing import (
+    SHORT_TABLES,
     SLOT_SIZE,
     TABLES,
     NibbleStream,
@@ -18,6 +21,7 @@ from barmart.llm.context_mixing import (
     nibble_code,
     odds_by_cell,
 )
+from barmart.llm.context_shards import nibble_odds, shard_answers, slot_bits_for
 from barmart.llm.documents import BLOCK_BYTES, Kernel, stage, text_blocks, text_function, unpacked, whole_text
 from barmart.llm.unigrams import PARTIAL_SCORE, Tokens, count_unigrams, partial_score
 from barmart.llm.words import Texts
@@ -29,12 +33,30 @@ _BLOCK_BYTES = BLOCK_BYTES // 2
 _STRIPE_BITS = 10
 _STRIPE_CELLS = SLOT_SIZE << _STRIPE_BITS
 _STRIPE_COUNTS = "stripe bigint, cells binary, counts binary"
+_OWN_SCORE = f"{PARTIAL_SCORE}, n_bytes bigint"
 # One task adds up a stripe for so much text. A larger corpus is added up in shares first.
 _SHARE_BYTES = 32 << 30
+# The nibble code allows fewer short contexts than a table of this size has slots.
+_SHORT_SLOT_BITS = 18
+
+
+class _Model(NamedTuple):
+    """What every task needs for scoring; ``odds`` are those of the first ``tables``."""
+
+    frequent: pa.Table
+    code: pa.Array
+    odds: np.ndarray
+    tables: int
+    mixer_share: float
+    per_count: float
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, max_slot_bits: int = 18, max_frequent: int = 1 << 17, backstop: float = 0.05
+    docs: DataFrame,
+    held_out: Column,
+    max_slot_bits: int | None = None,
+    max_frequent: int = 1 << 17,
+    backstop: float = 0.05,
 ) -> DataFrame:
     """Learn from the texts that are not ``held_out``, and replace every row's ``text`` by its scores.
 
@@ -43,10 +65,10 @@ def score_texts(
     ``n_tokens`` from its ``train_tokens``.
 
     Both models count every training text. The unigram table grows without bound, and only its ``max_frequent``
-    commonest rows are broadcast. The hashed tables grow with the corpus until they have ``2 ** max_slot_bits``
-    slots each, which bounds their broadcast at 20 MB by default; after that, more contexts share a slot. So that the
-    score keeps gaining from a larger corpus, the share ``backstop`` of each token's probability comes from its exact
-    count, which knows the words that crowded slots have blurred. With 0, the score is the mixer's alone.
+    commonest rows are broadcast. The tables of the long contexts grow without bound too, in shards, for a shuffle of
+    many times the text. A caller who gives ``max_slot_bits`` saves that shuffle: all tables are then broadcast, with
+    ``2 ** max_slot_bits`` slots at most, in which contexts blur together. The share ``backstop`` of each token's
+    probability comes from its exact count. With 0, the score is the mixer's alone.
 
     A null or empty text is just its end token, and a long one is scored whole. A row for which ``held_out`` is null
     is held out. Repeated rows are each learned from and scored, and ids do not matter. Without training texts, every
@@ -58,16 +80,19 @@ def score_texts(
     texts = docs.select(whole_text().alias("text"), (~held_out).alias("training"))
     unigrams = count_unigrams(texts, max_frequent)
     code = nibble_code(unigrams.frequent)
-    slot_bits = max(_STRIPE_BITS, min(max_slot_bits, unigrams.n_bytes.bit_length()))
-    odds = _learn_odds(texts.where("training").select("text"), code, slot_bits, unigrams.n_bytes // _SHARE_BYTES + 1)
+    tables, most_bits = (SHORT_TABLES, _SHORT_SLOT_BITS) if max_slot_bits is None else (TABLES, max_slot_bits)
+    slot_bits = max(_STRIPE_BITS, min(most_bits, unigrams.n_bytes.bit_length()))
+    shares = unigrams.n_bytes // _SHARE_BYTES + 1
+    odds = _learn_odds(texts.where("training").select("text"), code, tables, slot_bits, shares)
 
     per_count = backstop / max(unigrams.n_tokens - unigrams.n_distinct, 1)
     mixer_share = 1 - per_count * (unigrams.n_tokens - unigrams.n_distinct)
-    model = docs.sparkSession.sparkContext.broadcast((unigrams.frequent, code, odds, mixer_share, per_count))
-    score = text_function(lambda: _scorer(*model.value), f"{PARTIAL_SCORE}, n_bytes bigint", _BLOCK_BYTES)
+    model = docs.sparkSession.sparkContext.broadcast(
+        _Model(unigrams.frequent, code, odds, tables, mixer_share, per_count)
+    )
     doc = F.struct("*").withField("held_out", held_out).dropFields("text")
-    scored = docs.select(doc.alias("doc"), score("text").alias("own"))
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+    score = _score_by_shards if tables < TABLES else _score_by_broadcast
+    scored = score(docs.select(doc.alias("doc"), "text"), model)
 
     rare = unigrams.rare_totals(scored.select("row", "own.rare_tokens"), per_count)
     own = F.col("own")
@@ -83,11 +108,41 @@ def score_texts(
     return unpacked(scored.withColumn("own", own.dropFields("rare_tokens")).join(rare, "row", "left"), result)
 
 
-def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int, shares: int) -> np.ndarray:
-    """The ``bit_odds`` of all tables' slots, from the counts of all ``texts``."""
+def _score_by_broadcast(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """Each ``doc``, stored with a number ``row`` and its ``own`` partial score."""
+    score = text_function(lambda: _scorer(model.value), _OWN_SCORE, _BLOCK_BYTES)
+    return stage(docs.select("doc", score("text").alias("own")).withColumn("row", F.monotonically_increasing_id()))
+
+
+def _score_by_shards(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """The same for a model without the long tables. Blocks are stored, so that each meets its own answers again."""
+
+    def name_block(texts: Texts, rows: pa.Array) -> dict:
+        return {"block": pa.repeat(rows[0], len(texts))}
+
+    block = text_function(lambda: name_block, "block bigint", _BLOCK_BYTES)("text", "row").block
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    rows = stage(numbered.select("doc", "row", block.alias("block"), whole_text().alias("text")))
+    slot_bits = slot_bits_for(rows.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table({"row": texts["row"], **_scorer(model.value)(Texts.of(texts["text"]), answers, slot_bits)})
+
+    asking = rows.select("block", "text", (~F.col("doc.held_out")).alias("training"))
+    answers = shard_answers(asking, model.value.code, slot_bits)
+    blocks = rows.select("block", "row", "text").groupBy("block").cogroup(answers.groupBy("block"))
+    own = blocks.applyInArrow(score, f"row bigint, {_OWN_SCORE}")
+    own = own.select("row", F.struct("*").dropFields("row").alias("own"))
+    scored = stage(rows.select("doc", "row").join(own, "row"))
+    release(rows)
+    return scored
+
+
+def _learn_odds(texts: DataFrame, code: pa.Array, tables: int, slot_bits: int, shares: int) -> np.ndarray:
+    """The ``bit_odds`` of all slots of the first ``tables``, from the counts of all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros((TABLES, SLOT_SIZE << slot_bits), np.uint32), 0
+        counts, counted = np.zeros((tables, SLOT_SIZE << slot_bits), np.uint32), 0
         for batch in batches:
             for (block,) in text_blocks(batch["text"], block_bytes=_BLOCK_BYTES):
                 stream = NibbleStream(Tokens.of(block), code)
@@ -105,8 +160,8 @@ def _learn_odds(texts: DataFrame, code: pa.Array, slot_bits: int, shares: int) -
     stored = stage(partial.groupBy("stripe").applyInArrow(_stripe_odds, "stripe bigint, odds binary"))
     stripes = stored.toArrow()
     release(stored)
-    odds = np.zeros((TABLES << slot_bits, SLOT_SIZE - 1), np.int8)
-    by_stripe = odds.reshape(TABLES << slot_bits - _STRIPE_BITS, -1)
+    odds = np.zeros((tables << slot_bits, SLOT_SIZE - 1), np.int8)
+    by_stripe = odds.reshape(tables << slot_bits - _STRIPE_BITS, -1)
     by_stripe[stripes["stripe"].to_numpy()] = from_binary(stripes["odds"], np.int8)[1].reshape(-1, by_stripe.shape[1])
     return odds
 
@@ -133,13 +188,14 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return counts
 
 
-def _scorer(frequent: pa.Table, code: pa.Array, odds: np.ndarray, mixer_share: float, per_count: float) -> Kernel:
-    cell_odds = odds_by_cell(odds)
+def _scorer(model: _Model) -> Kernel:
+    cell_odds = odds_by_cell(model.odds, model.tables)
 
-    def score(texts: Texts) -> dict:
+    def score(texts: Texts, answers: pa.Table | None = None, slot_bits: int = 0) -> dict:
         tokens = Tokens.of(texts)
-        stream = NibbleStream(tokens, code)
-        bits = code_lengths(stream, cell_odds) - math.log2(mixer_share)
-        return partial_score(tokens, bits, frequent, per_count) | {"n_bytes": stream.n_bytes}
+        stream = NibbleStream(tokens, model.code)
+        looked_up = () if answers is None else nibble_odds(stream, answers, slot_bits)
+        bits = code_lengths(stream, cell_odds, looked_up) - math.log2(model.mixer_share)
+        return partial_score(tokens, bits, model.frequent, model.per_count) | {"n_bytes": stream.n_bytes}
 
     return score

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmart.llm.arrays import row_sums
-from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell
+from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell, sparse_odds
 from barmart.llm.lm_scoring import score_texts
 from barmart.llm.unigrams import Tokens, Unigrams, partial_score
 from barmart.llm.words import Texts
@@ -77,6 +77,22 @@ def test_exact_counts_help_once_the_vocabulary_outgrows_the_tables(spark):
     assert 0.7 * alone[0][0] < backed[0][0] < -2_000 * math.log10(len(vocabulary))
 
 
+def test_word_pairs_are_told_apart_among_millions_of_contexts(spark, monkeypatch):
+    monkeypatch.setattr("barmart.llm.context_shards._SHARD_BYTES", 1 << 20)
+    # The words are made up. Each one occurs in a single place, so it gives away the next.
+    rng = random.Random(14)
+    texts = [" ".join("".join(rng.choices("abcdefghijkl", k=7)) for _ in range(2_000)) for _ in range(150)]
+    scored = score_texts(documents(spark, list(enumerate([texts[0], *texts]))), F.col("doc_id") == 0, backstop=0)
+    assert in_order(scored, "bits_per_byte")[0][0] < 0.5
+
+
+def test_sparse_tables_give_the_odds_of_dense_ones():
+    rng = np.random.default_rng(15)
+    cells, counts = np.unique(rng.integers(TABLES << 10, size=2_000)), np.zeros(TABLES << 10, np.int64)
+    counts[cells] = rng.integers(20, size=len(cells)) ** 3
+    assert (sparse_odds(cells, counts[cells]) == odds_by_cell(bit_odds(counts)).ravel()[cells]).all()
+
+
 def test_frequent_and_rare_tokens_are_backed_alike(spark):
     counts = pa.table({"token": [b"a", b"b", b"c", b"d"], "count": [5, 1, 5, 1]})
     bits = np.array([3, 3, 2_000, 3] * 2, float)
