@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart.llm.decontamination import find_contamination
+from barmart.llm.deobfuscation import standard_transducers
 from barmart.llm.documents import stage
 from barmart.llm.jaccard_join import group_near_duplicates
 from barmart.llm.line_dedup import drop_common_lines
@@ -17,6 +18,7 @@ from barmart.llm.token_store import write_token_store
 from barmart.scratch import scratch_folder
 
 CONTEXT_TOKENS = 512
+LANGUAGES = ("en", "de", "es", "fr")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_personal_data(_texts(spark, data_dir)).select(
+    return find_personal_data(_texts(spark, data_dir), standard_transducers(LANGUAGES)).select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(plain), 256).alias("base_sha256"),

@@ -106,3 +106,17 @@ def test_personal_data_is_listed_by_place(spark, tmp_path):
     (row,) = queries.personal_data(spark, write_corpus(tmp_path, [(1, "é 192.0.2.7 a[at]b.example")], [])).collect()
     digest = spark.sql("SELECT sha2('ip:2:11', 256)").first()[0]
     assert tuple(row) == (1, 0, 1, 0, 0, digest, "ip:2:11,email:12:26")
+
+
+def test_personal_data_is_read_in_all_languages_of_the_corpus(spark, tmp_path):
+    # All addresses and numbers are made up for the test.
+    kinds = {
+        "jane at example dot com": "email",
+        "plus vier neun drei null fünf fünf fünf null eins null null": "phone",
+        "juan arroba example punto es": "email",
+        "un neuf deux point zéro point deux point sept": "ip",
+    }
+    texts = [*kinds, "un point de plus, pas deux"]
+    report = queries.personal_data(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    expected = [*(f"{kind}:0:{len(text)}" for text, kind in kinds.items()), ""]
+    assert [row.spans for row in report.orderBy("doc_id").collect()] == expected
