@@ -1,7 +1,8 @@
 """The tables of the long contexts, which grow with the corpus and are therefore cut into shards, not broadcast.
 
-A block of texts sends each cell that it uses to that cell's shard, once, with its count in the block's training texts.
-The shard adds up the counts and answers with the cell's odds. Only used cells take room, so slots can be plentiful.
+The counts of all texts are added up by shard, and each shard's odds are stored. A block of texts then sends each cell
+that it uses to that cell's shard, once, and is answered with the odds. Only used cells take room, so slots can be
+plentiful. Most contexts occur just once. Their odds follow from whether that text was learned from, and are not stored.
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,21 @@ from pyspark.sql import DataFrame
 
 from barmart.llm.arrays import as_binary, from_binary, row_sums, run_starts
 from barmart.llm.context_mixing import SHORT_TABLES, NibbleStream, sparse_odds
+from barmart.llm.documents import BLOCK_BYTES, stage, text_blocks
 from barmart.llm.unigrams import Tokens
 from barmart.llm.words import Texts
+from barmart.scratch import release
+from barmart.sources.task_files import TaskFiles
 
 # Each table has a shard for so much text at most. A cell within a shard is 28 bits of slot and a nibble.
 _SHARD_BYTES = 4 << 20
 _SLOT_BITS, _CELL_BITS = 28, 32
+# A task adds up so many uses of a table's cells before it sends them.
+_GATHERED_USES = 4 << 20
+_ADDRESS = "table bigint, shard bigint"
+_SEEN_ONCE = sparse_odds(np.zeros(1, np.int64), np.ones(1, np.int64))[0]
+# No bit has log odds of -128 steps.
+_NOT_STORED = np.uint32(0x80808080)
 
 
 def slot_bits_for(n_bytes: int) -> int:
@@ -27,36 +37,97 @@ def slot_bits_for(n_bytes: int) -> int:
     return _SLOT_BITS + (n_bytes // _SHARD_BYTES).bit_length()
 
 
-def shard_answers(texts: DataFrame, code: pa.Array, slot_bits: int) -> DataFrame:
-    """The ``odds`` that each ``block`` needs from each ``table`` and ``shard``, learned from the ``training`` texts."""
+def learn_shards(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, passes: int) -> None:
+    """Store in ``files`` the odds of the cells that any ``text`` uses, learned from the ``training`` ones.
+
+    Each of the ``passes`` reads all texts, and shuffles the counts of its share of the shards.
+    """
+    for number in range(passes):
+        tallies = _tallies(texts, code, slot_bits, np.arange(1 << slot_bits - _SLOT_BITS) % passes == number)
+        release(stage(tallies.groupBy("table", "shard").applyInArrow(lambda shard: _store(shard, files), _ADDRESS)))
+
+
+def shard_answers(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles) -> DataFrame:
+    """The ``odds`` that each ``block`` needs from each ``table`` and ``shard``, as ``learn_shards`` stored them."""
 
     def ask(block: pa.Table) -> pa.Table:
         stream = NibbleStream(Tokens.of(Texts.of(block["text"])), code)
-        training = block["training"].to_numpy().repeat(np.diff(stream.offsets))
         name, tables = block["block"][0].as_py(), _long_cells(stream, slot_bits)
-        return pa.concat_tables(_requests(name, table, cells, training) for table, cells in tables)
+        return pa.concat_tables(_requests(name, table, cells) for table, cells in tables)
 
-    address = "block bigint, table bigint, shard bigint"
-    requests = texts.groupBy("block").applyInArrow(ask, f"{address}, cells binary, counts binary")
-    return requests.groupBy("table", "shard").applyInArrow(_answer, f"{address}, odds binary")
+    def answer(requests: pa.Table) -> pa.Table:
+        with files.open(_file_name(requests)) as file:
+            cells, odds = _unpacked(file.read())
+        offsets, asked = from_binary(requests["cells"], np.uint32)
+        places = np.searchsorted(cells, asked)
+        found = np.where(np.append(cells, 0)[places] == asked, np.append(odds, _NOT_STORED)[places], _NOT_STORED)
+        return requests.select(["block", "table", "shard"]).append_column("odds", as_binary(offsets, found))
 
+    requests = texts.groupBy("block").applyInArrow(ask, f"block bigint, {_ADDRESS}, cells binary")
+    return requests.groupBy("table", "shard").applyInArrow(answer, f"block bigint, {_ADDRESS}, odds binary")
 
-def nibble_odds(stream: NibbleStream, answers: pa.Table, slot_bits: int) -> Iterator[np.ndarray]:
+
+def nibble_odds(stream: NibbleStream, training: np.ndarray, answers: pa.Table, slot_bits: int) -> Iterator[np.ndarray]:
     """For each long table, the odds of every nibble of a block, from that block's ``shard_answers``."""
+    implied = (training * _SEEN_ONCE).repeat(np.diff(stream.offsets))
     for table, cells in _long_cells(stream, slot_bits):
         odds = from_binary(answers.filter(pc.field("table") == table).sort_by("shard")["odds"], np.uint32)[1]
-        yield odds[np.unique(cells, return_inverse=True)[1]]
+        odds = odds[_ranks(cells)]
+        yield np.where(odds == _NOT_STORED, implied, odds)
 
 
 def _long_cells(stream: NibbleStream, slot_bits: int) -> Iterator[tuple[int, np.ndarray]]:
     return islice(enumerate(stream.cells(slot_bits)), SHORT_TABLES, None)
 
 
-def _requests(block: int, table: int, cells: np.ndarray, training: np.ndarray) -> pa.Table:
-    uses = np.sort(cells << 1 | training)
-    runs = np.append(np.flatnonzero(run_starts(uses >> 1)), len(uses))
-    cells, counts = uses[runs[:-1]] >> 1, row_sums(uses & 1, runs)
-    offsets = np.append(np.flatnonzero(run_starts(cells >> _CELL_BITS)), len(cells))
+def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: np.ndarray) -> DataFrame:
+    """For the ``wanted`` shards, each used cell's tally: twice its count, plus one if a held-out text uses it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = {}
+        for batch in batches:
+            for block, training in text_blocks(batch["text"], batch["training"], block_bytes=BLOCK_BYTES // 2):
+                stream = NibbleStream(Tokens.of(block), code)
+                learned = training.to_numpy(zero_copy_only=False).repeat(np.diff(stream.offsets))
+                for table, cells in _long_cells(stream, slot_bits):
+                    gathered.setdefault(table, []).append((cells << 1 | learned).compress(wanted[cells >> _CELL_BITS]))
+                    if sum(map(len, gathered[table])) >= _GATHERED_USES:
+                        yield from _tallied(table, np.concatenate(gathered.pop(table)))
+        for table, uses in gathered.items():
+            yield from _tallied(table, np.concatenate(uses))
+
+    return texts.mapInArrow(count, f"{_ADDRESS}, tallies binary")
+
+
+def _tallied(table: int, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+    uses.sort()
+    runs = _runs(uses >> 1)
+    first = uses[runs[:-1]]
+    cells, tallies = first >> 1, row_sums(uses & 1, runs) << 1 | ~first & 1
+    offsets = _runs(cells >> _CELL_BITS)
+    shards = cells[offsets[:-1]] >> _CELL_BITS
+    if packed := [_packed(cells[start:end], tallies[start:end]) for start, end in zip(offsets, offsets[1:])]:
+        yield pa.record_batch({"table": np.full_like(shards, table), "shard": shards, "tallies": packed})
+
+
+def _store(shard: pa.Table, files: TaskFiles) -> pa.Table:
+    parts = map(_unpacked, shard["tallies"].to_pylist())
+    entries = np.concatenate([cells.astype(np.uint64) << 32 | tallies for cells, tallies in parts])
+    entries.sort()
+    tallies, cells = entries.view("<u4").reshape(-1, 2).T
+    runs = _runs(cells)
+    cells, counts, held_out = cells[runs[:-1]], row_sums(tallies >> 1, runs), row_sums(tallies & 1, runs) > 0
+    odds = sparse_odds(cells, counts)
+    needed = (counts > 0) & (odds != _SEEN_ONCE) | held_out & (odds != 0)
+    with files.create(_file_name(shard)) as file:
+        file.write(_packed(cells[needed], odds[needed]))
+    return shard.select(["table", "shard"])[:1]
+
+
+def _requests(block: int, table: int, cells: np.ndarray) -> pa.Table:
+    cells = np.sort(cells)
+    cells = cells.compress(run_starts(cells))
+    offsets = _runs(cells >> _CELL_BITS)
     shards = cells[offsets[:-1]] >> _CELL_BITS
     return pa.table(
         {
@@ -64,14 +135,39 @@ def _requests(block: int, table: int, cells: np.ndarray, training: np.ndarray) -
             "table": np.full_like(shards, table),
             "shard": shards,
             "cells": as_binary(offsets, cells.astype(np.uint32)),
-            "counts": as_binary(offsets, counts.astype(np.uint32)),
         }
     )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    offsets, asked = from_binary(requests["cells"], np.uint32)
-    cells, places = np.unique(asked, return_inverse=True)
-    counts = np.bincount(places, from_binary(requests["counts"], np.uint32)[1]).astype(np.int64)
-    odds = as_binary(offsets, sparse_odds(cells, counts)[places])
-    return requests.select(["block", "table", "shard"]).append_column("odds", odds)
+def _ranks(cells: np.ndarray) -> np.ndarray:
+    """Each cell's place among the sorted, distinct ones."""
+    # Sorting values is far quicker than argsort, so positions ride in the low bits. That leaves little to reorder.
+    position_bits = len(cells).bit_length()
+    dropped = max(0, int(cells.max(initial=0)).bit_length() + position_bits - 63)
+    order = np.sort(cells >> dropped << position_bits | np.arange(len(cells))) & (1 << position_bits) - 1
+    if dropped:
+        order = order[np.argsort(cells[order], kind="stable")]
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(run_starts(cells[order])) - 1
+    return ranks
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
+def _file_name(shard: pa.Table) -> str:
+    return f"{shard['table'][0]}_{shard['shard'][0]}.odds"
+
+
+def _packed(cells: np.ndarray, values: np.ndarray) -> bytes:
+    """A shard's sorted cells with their values. As gaps, and with like bytes side by side, they compress well."""
+    pairs = np.stack([np.diff(cells, prepend=0), values], axis=1).astype("<u4")
+    return len(cells).to_bytes(4) + pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size = int.from_bytes(packed[:4])
+    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    gaps, values = np.stack(planes, axis=1).view("<u4").T
+    return np.cumsum(gaps, dtype=np.uint32), values

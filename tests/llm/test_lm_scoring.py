@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from barmart.llm.arrays import row_sums
 from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell, sparse_odds
+from barmart.llm.context_shards import learn_shards, nibble_odds, shard_answers
 from barmart.llm.lm_scoring import score_texts
 from barmart.llm.unigrams import Tokens, Unigrams, partial_score
 from barmart.llm.words import Texts
+from barmart.sources.task_files import TaskFiles
 from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose, split_words
 
 CLEAN = prose(1_000, 400)
@@ -66,6 +68,36 @@ def test_scores_depend_neither_on_the_partitioning_nor_on_adding_up_in_shares(sp
     assert np.array(in_order(again, "score")) == pytest.approx(np.array(in_order(scored, "score")), rel=1e-5)
 
 
+def test_a_large_corpus_asks_for_its_odds_in_waves_and_scores_the_same(spark, scored, monkeypatch):
+    asked = []
+
+    def measured(texts, *model):
+        asked.append(texts.select(F.sum(F.octet_length("text"))).first()[0])
+        return shard_answers(texts, *model)
+
+    n_bytes = sum(len((text or "").encode()) for _, text in ROWS)
+    monkeypatch.setattr("barmart.llm.lm_scoring.shard_answers", measured)
+    monkeypatch.setattr("barmart.llm.lm_scoring._BLOCK_BYTES", n_bytes // 30)
+    monkeypatch.setattr("barmart.llm.lm_scoring._WAVE_BYTES", 2 * n_bytes // 5)
+    monkeypatch.setattr("barmart.llm.context_shards._GATHERED_USES", 10_000)
+    again = score_texts(documents(spark, ROWS), F.col("doc_id") % 10 == 0, max_frequent=500)
+    assert len(asked) == 3 and sum(asked) == n_bytes and max(asked) < 0.7 * n_bytes
+    assert np.array(in_order(again, "score")) == pytest.approx(np.array(in_order(scored, "score")), rel=1e-5)
+
+
+def test_stored_shards_give_every_nibble_the_odds_of_the_whole_counts(spark, tmp_path):
+    texts, training = [prose(seed % 5, 100) for seed in range(7)], np.array([1, 1, 1, 1, 0, 1, 0], bool)
+    code, files = pa.array([bytes([16 | byte % 16]) for byte in range(256)]), TaskFiles(tmp_path.as_uri())
+    block = spark.createDataFrame(pa.table({"block": [0] * len(texts), "text": texts, "training": training}))
+    learn_shards(block, code, 30, files, passes=2)
+    stream = NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code)
+    found = nibble_odds(stream, training, shard_answers(block, code, 30, files).toArrow(), 30)
+    for uses, odds in zip(list(stream.cells(30))[2:], found, strict=True):
+        cells, places = np.unique(uses, return_inverse=True)
+        counts = np.bincount(places[training.repeat(np.diff(stream.offsets))], minlength=len(cells))
+        assert (odds == sparse_odds(cells, counts)[places]).all()
+
+
 def test_exact_counts_help_once_the_vocabulary_outgrows_the_tables(spark):
     rng = random.Random(12)
     vocabulary = ["".join(rng.choices("abcdefghijklm", k=9)) for _ in range(5_000)]
