@@ -103,3 +103,22 @@ def test_a_weekday_parses_each_landed_line_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barmart.jobs.process.read_lines", lambda *at, **how: counting(read_lines(*at, **how), reads))
     record = WeekdayJob(new_process(spark, tmp_path)).run(RUN.date(), frame(spark, "fetch_requests", REQUESTS))
     assert reads.value == record["landed_rows"] == 3
+
+
+def test_snapshots_that_are_read_whole_give_the_lines_of_the_csv_source(spark, tmp_path):
+    tickers, landing = [*AWKWARD, "A,B", "A\nB", "A\r\n \nB"], tmp_path / "landing"
+    replies = [reply(number, [(DAY, 1.0, None, 1.0, 1.25, 5.0)] * 2) for number in range(len(tickers))]
+    requests = frame(spark, "fetch_requests", [request(*entry) for entry in enumerate(tickers)])
+    ingest(requests, recorded_provider(frame(spark, "provider_replies", replies)), str(landing), f"{tmp_path}/log")
+    whole = read_lines(spark, str(landing), with_time=True)
+
+    snapshot = next(landing.rglob("*.csv"))
+    content = snapshot.read_bytes()
+    # Made-up damage: two columns trade their names.
+    snapshot.write_bytes(content.replace(b"Open,High", b"High,Open"))
+    with pytest.raises(Exception, match="differs from that of the other files"):
+        read_lines(spark, str(landing)).collect()
+    snapshot.write_bytes(content)
+
+    (landing / "other.csv").write_bytes(content.splitlines()[0])
+    assert_same_rows(whole, read_lines(spark, str(landing), with_time=True), tolerance=0)
