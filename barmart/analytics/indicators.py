@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.measures import SESSIONS_PER_YEAR
 from barmart.functions.windows import history, previous, trailing
-from barmart.operators.series import Block, by_step, by_ticker, map_blocks, packed, unpacked
+from barmart.operators.series import Block, by_step, by_ticker, in_ticker_batches, map_blocks, packed, unpacked
 from barmart.schemas import BAR_KEY
 
 # One average is above another only by more than this share, so that rounding noise makes no signals.
@@ -63,7 +63,8 @@ def yearly_extremes(bars: DataFrame, days: int = 52 * 7) -> DataFrame:
     bar is repeated on the last day that it counts, which lies in the next block. A bar then needs only two
     running extremes within its block: of the bars before it, and of the repeats from its day on.
     """
-    copies = bars.select(*BAR_KEY, "close").repartition("ticker").withColumn("age", F.explode(F.lit([0, days])))
+    ages = [0, days]
+    copies = in_ticker_batches(bars.select(*BAR_KEY, "close"), len(ages)).withColumn("age", F.explode(F.lit(ages)))
     day, is_repeat = F.unix_date("date") + F.col("age"), F.col("age") > 0
     copies = copies.withColumns({"block": F.floor(day / days), "moment": 2 * day + is_repeat.cast("int")})
     block = Window.partitionBy("block", "ticker").rowsBetween(Window.unboundedPreceding, -1)

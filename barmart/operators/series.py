@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from barmart.functions.measures import capped
 from barmart.operators.bars import with_returns
-from barmart.session import task_count
+from barmart.scratch import materialize
+from barmart.session import small_tasks, task_count, tasks_for
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 Block = pa.RecordBatch | pa.Table
@@ -28,6 +29,17 @@ def by_ticker(bars: DataFrame) -> DataFrame:
     return bars.repartition(task_count(bars.sparkSession), "ticker")
 
 
+def in_ticker_batches(bars: DataFrame, copies: int = 1) -> DataFrame:
+    """Deal whole tickers to tasks of a bounded size, for work that sorts ``copies`` of every bar several times.
+
+    The bars are stored first, so that they are computed only once, in small tasks, and can be counted.
+    """
+    spark = bars.sparkSession
+    with small_tasks(spark):
+        stored = materialize(bars)
+    return stored.repartition(tasks_for(spark, copies * stored.count()), "ticker")
+
+
 def packed(bars: DataFrame, *columns: str) -> DataFrame:
     """One row per ticker, in which ``date`` and ``columns`` are arrays in date order."""
     entries = F.sort_array(F.collect_list(F.struct("date", *columns))).alias("_bars")

@@ -1,7 +1,8 @@
 """Spark sessions and their settings."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sorting the larger number of bars takes about 60 MB. Fewer than the smaller are not worth a task.
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 500_000
+_SLICES_PER_CORE = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master``, ``spark-submit`` decides where it runs.
@@ -57,6 +62,27 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort ``n_rows``. More rows get more tasks, not larger ones."""
+    busy = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_TASK_ROWS + 1)
+    return max(busy, math.ceil(n_rows / _MOST_TASK_ROWS))
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A scope for sorting rows that have not been counted. Bars take ten times their stored size to sort.
+
+    Scans are cut into small splits, and shuffles into many slices, which adaptive execution joins up to a small size.
+    """
+    slices = max(task_count(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": slices,
+    }
+    return scoped_settings(spark, settings)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Turn a few report records into a DataFrame without starting Python workers."""
     fields = StructType.fromDDL(schema)

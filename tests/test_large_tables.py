@@ -122,3 +122,15 @@ def test_snapshots_that_are_read_whole_give_the_lines_of_the_csv_source(spark, t
 
     (landing / "other.csv").write_bytes(content.splitlines()[0])
     assert_same_rows(whole, read_lines(spark, str(landing), with_time=True), tolerance=0)
+
+
+def test_loading_does_not_start_a_task_for_every_few_tickers(spark, tmp_path, market):
+    write_store(market, str(tmp_path))
+    warehouse = inputs.scratch_warehouse(spark)
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": 2}):
+        assert load(str(tmp_path), warehouse, publish_fact=False)["files_read"] == 300
+    assert len(warehouse.table(RAW_TABLE).inputFiles()) <= 3
+
+
+def test_yearly_extremes_are_found_in_tasks_of_a_bounded_size(market, tiny_tasks):
+    assert largest_task(yearly_extremes(market)) <= 1.5 * TASK_ROWS
