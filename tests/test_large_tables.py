@@ -134,3 +134,12 @@ def test_loading_does_not_start_a_task_for_every_few_tickers(spark, tmp_path, ma
 
 def test_yearly_extremes_are_found_in_tasks_of_a_bounded_size(market, tiny_tasks):
     assert largest_task(yearly_extremes(market)) <= 1.5 * TASK_ROWS
+
+
+def test_withdrawing_shuffles_no_facts_for_a_long_accepted_list(spark, market, monkeypatch):
+    warehouse = inputs.scratch_warehouse(spark)
+    warehouse.publish_table(FACT_TABLE, enrich(market))
+    monkeypatch.setattr("barmart.operators.joins.salted_join", lambda *_: pytest.fail("The facts were shuffled."))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        report = mart_jobs.withdraw_offenders(warehouse, market.where("ticker != 'T7'"))
+    assert report == {FACT_TABLE: 1_495, SUMMARY_TABLE: 299, WITHDRAWN_TABLE: 5}
