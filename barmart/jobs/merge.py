@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from barmart.functions.arrays import each_below
 from barmart.functions.rules import has_key, is_priced
+from barmart.operators.bars import latest_deliveries
 from barmart.operators.joins import join_for
 from barmart.operators.ranking import latest_per_key
 from barmart.operators.snapshots import newest_file_ranges
-from barmart.schemas import BAR_KEY, LANDING_ORDER, VALUES
+from barmart.schemas import BAR_KEY, LANDING_ORDER, LOAD_ORDER, VALUES
 from barmart.scratch import advance, materialize, release
-from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
+from barmart.sources.versioned import GATHERED, PARTITION_BYTES, Layout, VersionedTable, ticker_layout
 
 _KEY = list(BAR_KEY)
 
@@ -65,6 +66,15 @@ class MergedFacts:
         return self.table.notes().get("merge", 0)
 
 
+def merged_deliveries(stored: DataFrame, arrived: DataFrame, layout: Layout) -> DataFrame:
+    """The latest delivery of each bar among both, gathered for ``layout``, so that stored rows are shuffled only once.
+
+    Reloads are cut down first, which leaves no bar more than two rows.
+    """
+    both = layout.gathered(stored.unionByName(latest_deliveries(arrived)))
+    return latest_per_key(both, list(dict.fromkeys([GATHERED, "ticker", layout.time_column, "date"])), LOAD_ORDER)
+
+
 def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:
     """Replace each ticker's stored rows over the dates that its newest snapshot file covers by that file's.
 

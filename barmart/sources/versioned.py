@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmart.functions.measures import month_label, or_unknown
-from barmart.scratch import unique_name
+from barmart.scratch import WITHOUT_SIDE_FILES, unique_name
+from barmart.session import small_tasks
 from barmart.sources.files import Folder, Journal, batched_listing, write_by_folder
 
 PARTITION_BYTES = 256 * 2**20
+# The column in which gathered rows carry the name of their partition.
+GATHERED = "_partition"
 
 _WHOLE = "all"
 # A partition that has been appended to this often is rewritten as one folder.
 _MOST_APPENDS = 32
+# Before more bytes than this are compared, one in so many values of the hash column is.
+_PROBED_BYTES, _PROBE_SLICES = 2**20, 64
 
 # For each partition, the folders below the table's path that hold its rows.
 _Contents = dict[str, list[str]]
@@ -61,6 +66,13 @@ class Layout:
             bucket = F.pmod(F.xxhash64(self.hash_column), F.coalesce(F.try_element_at(counts, period), F.lit(1)))
         return F.concat_ws("_", period, bucket.cast("string"))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in even ranges of the new column ``GATHERED`` and the hash column, in which no value may be hot.
+
+        Grouping by both takes no further shuffle, and neither does replacing partitions by rows that keep the column.
+        """
+        return rows.withColumn(GATHERED, self.label()).repartitionByRange(GATHERED, self.hash_column)
+
     def outgrown(self, sizes: Mapping[str, int]) -> dict[str, int]:
         """The periods that need more buckets, and how many, given the bytes in each partition."""
         totals = Counter()
@@ -143,22 +155,26 @@ class VersionedTable:
         written = self._write(rows) if partitions else {}
         if strays := written.keys() - partitions:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-        self._commit(rows.schema, self._contents_without(partitions) | written, notes)
+        self._commit(rows.drop(GATHERED).schema, self._contents_without(partitions) | written, notes)
 
     def revise(
         self, partitions: Iterable[str], revised: Callable[[DataFrame], DataFrame], notes: Mapping | None = None
     ) -> None:
         """Replace the given partitions by ``revised(their_rows)``, but write only those that come out different.
 
-        A first pass finds them, by comparing sums of row hashes. ``revised`` must treat each partition on its own.
+        A first pass finds them, by comparing sums of row hashes. ``revised`` must treat each partition, and each value
+        of the hash column, on its own. A change among a few such values then proves that their partition differs, and
+        only the other partitions are compared in full.
         """
-        partitions, label = set(partitions), self.layout.label()
-        if existing := partitions & self._current()["contents"].keys():
-            stored = self.read(existing)
-            after = revised(stored).where(label.isin(existing)).select(*stored.columns)
-            balance = _row_hashes(after, label, 1).union(_row_hashes(stored, label, -1)).groupBy("label").sum("hash")
-            partitions -= {name for name, difference in balance.collect() if difference == 0}
-        self.replace(partitions, revised(self.read(partitions)).where(label.isin(partitions)), notes)
+        commit, layout = self._current(), self.layout
+        partitions = set(partitions)
+        alike = partitions & commit["contents"].keys()
+        n_bytes = sum(commit["sizes"].get(folder, 0) for label in alike for folder in commit["contents"][label])
+        with small_tasks(self.spark):
+            if n_bytes > _PROBED_BYTES:
+                alike = self._unchanged(alike, revised, F.pmod(F.hash(layout.hash_column), F.lit(_PROBE_SLICES)) == 0)
+            partitions -= self._unchanged(alike, revised, F.lit(True))
+            self.replace(partitions, revised(self.read(partitions)).where(layout.label().isin(partitions)), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add ``rows`` in new folders, all in one step."""
@@ -193,6 +209,15 @@ class VersionedTable:
             rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.to(StructType([rows.schema[name] for name in schema.names]))
 
+    def _unchanged(self, partitions: set[str], revised: Callable[[DataFrame], DataFrame], among: Column) -> set[str]:
+        """Those of the stored ``partitions`` in which ``revised`` changes no row for which ``among`` is true."""
+        if not partitions:
+            return partitions
+        stored, label = self.read(partitions).where(among), self.layout.label()
+        after = revised(stored).where(label.isin(partitions) & among).select(*stored.columns)
+        balance = _row_hashes(after, label, 1).union(_row_hashes(stored, label, -1)).groupBy("label").sum("hash")
+        return partitions - {name for name, difference in balance.collect() if difference != 0}
+
     def _contents_without(self, partitions: set[str]) -> _Contents:
         return {label: folders for label, folders in self._current()["contents"].items() if label not in partitions}
 
@@ -202,7 +227,11 @@ class VersionedTable:
         if layout is None:
             rows.write.parquet(target)
             return {_WHOLE: [version]}
-        write_by_folder(rows.withColumn("part", layout.label()), target, "part")
+        if GATHERED in rows.columns:
+            writer = rows.withColumnRenamed(GATHERED, "part").write.options(**WITHOUT_SIDE_FILES)
+            writer.parquet(target, partitionBy="part", compression="zstd")
+        else:
+            write_by_folder(rows.withColumn("part", layout.label()), target, "part")
         names = Folder(self.spark, target).names()
         return {name.removeprefix("part="): [f"{version}/{name}"] for name in names}
 

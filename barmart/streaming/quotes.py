@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmart.analytics.prices import period_measures
 from barmart.functions.rules import is_priced
+from barmart.jobs.merge import merged_deliveries
 from barmart.operators.bars import latest_deliveries
-from barmart.operators.ranking import latest_per_key, top_per_key
+from barmart.operators.ranking import top_per_key
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
-from barmart.sources.versioned import PARTITION_BYTES, ticker_layout
-from barmart.streaming.sinks import create_output, merge_into, read_output
+from barmart.sources.versioned import GATHERED, PARTITION_BYTES, ticker_layout
+from barmart.streaming.sinks import create_output, merge_into, output_layout, read_output
 
 BOARD_BARS = 20
 
@@ -23,15 +24,15 @@ def start_weekly_bars(
     deliveries: DataFrame, home: str, interval: str | None = None, partition_bytes: int = PARTITION_BYTES
 ) -> StreamingQuery:
     """Keep one bar per ticker and week."""
-    spark, week = deliveries.sparkSession, ("week_start", "ticker")
+    spark, week = deliveries.sparkSession, ("ticker", "week_start")
 
-    def weeks(bars: DataFrame) -> DataFrame:
+    def weeks(bars: DataFrame, *within: str) -> DataFrame:
         days = F.collect_list(F.struct("date", *LOAD_ORDER, *VALUES)).alias("days")
-        return bars.groupBy(*week).agg(*period_measures(), days)
+        return bars.groupBy(*within, *week).agg(*period_measures(), days)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        days = stored.select(*week, F.inline("days")).unionByName(latest_deliveries(batch))
-        return weeks(latest_per_key(days.repartition(*week), (*week, "date"), LOAD_ORDER))
+        days = merged_deliveries(stored.select(*week, F.inline("days")), batch, output_layout(spark, home))
+        return weeks(days, GATHERED)
 
     week_start = F.trunc("date", "week").alias("week_start")
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, week_start)

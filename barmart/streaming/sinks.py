@@ -54,6 +54,11 @@ def read_output(spark: SparkSession, home: str) -> DataFrame:
     return _output(spark, home).read()
 
 
+def output_layout(spark: SparkSession, home: str) -> Layout:
+    """The current layout of that table."""
+    return _output(spark, home).layout
+
+
 def merge_into(
     changes: DataFrame, home: str, interval: str | None, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> StreamingQuery:

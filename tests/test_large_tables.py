@@ -143,3 +143,24 @@ def test_withdrawing_shuffles_no_facts_for_a_long_accepted_list(spark, market, m
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         report = mart_jobs.withdraw_offenders(warehouse, market.where("ticker != 'T7'"))
     assert report == {FACT_TABLE: 1_495, SUMMARY_TABLE: 299, WITHDRAWN_TABLE: 5}
+
+
+def test_stored_weeks_are_shuffled_once_per_batch(spark, tmp_path, write_plans):
+    home = replayed(spark, tmp_path, quotes.start_weekly_bars, closes("AAA", range(1, 21)))
+    assert shuffles_of_stored_rows(write_plans, "table") == 1
+    assert rows(quotes.read_weekly_bars(spark, home), "bar_count") == [(6,), (7,), (7,)]
+
+
+def test_only_partitions_without_a_proven_change_are_compared_in_full(spark, tmp_path, market, monkeypatch):
+    monkeypatch.setattr("barmart.sources.versioned._PROBED_BYTES", 0)
+    table, sizes = VersionedTable(spark, str(tmp_path), ticker_layout()), []
+    table.overwrite(market.union(frame(spark, "daily_bars", [bar(on=day(40)), bar(on=day(70))])))
+    before = set(table.folders())
+
+    def revised(stored):
+        sizes.append(stored.count())
+        return stored.withColumn("close", F.when(F.col("date") < day(70), 7.0).otherwise(F.col("close")))
+
+    table.revise(table.partitions_of(table.read()), revised)
+    assert sum(sizes) < 1_700 and table.read().where("close = 7").count() == 1_501
+    assert [Path(folder).name for folder in before & set(table.folders())] == ["part=2024-03_0"]
