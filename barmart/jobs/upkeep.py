@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from barmart.operators.bars import normalize
 from barmart.operators.joins import lookup_join
 from barmart.operators.snapshots import retention_verdicts
 from barmart.schemas import BAR_KEY
-from barmart.session import task_count
+from barmart.sources.files import batched_reading
 from barmart.sources.versioned import VersionedTable, publish
 
 # About 100 MB of Parquet.
@@ -36,10 +37,18 @@ def compact(bars: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
 
     A month of up to ``rows_per_file`` becomes exactly one file. A larger one is cut into sorted ranges of about
     that size, so that a search for one ticker can skip most of them. The new store takes over only if it holds
-    as many rows as ``bars``.
+    as many rows as ``bars``. These are read only once, since they usually come from many small files.
     """
-    spark = bars.sparkSession
-    monthly = bars.withColumn("month", month_label(F.col("date")))
+    with batched_reading(bars.sparkSession):
+        monthly = bars.withColumn("month", month_label(F.col("date"))).persist(StorageLevel.DISK_ONLY)
+        try:
+            return _write_months(monthly, folder, rows_per_file)
+        finally:
+            monthly.unpersist()
+
+
+def _write_months(monthly: DataFrame, folder: str, rows_per_file: int) -> int:
+    spark = monthly.sparkSession
     month_rows = dict(monthly.groupBy("month").count().collect())
     expected = sum(month_rows.values())
 
@@ -49,7 +58,8 @@ def compact(bars: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
         placed = monthly.withColumn("_place", within_month)
         files = placed.repartitionByRange(math.ceil(expected / rows_per_file), "month", "_place").drop("_place")
     else:
-        files = monthly.repartition(task_count(spark), "month")
+        place = F.array_position(F.lit(list(month_rows)).cast("array<string>"), F.col("month")) - 1
+        files = monthly.repartitionById(max(len(month_rows), 1), place.cast("int"))
 
     with VersionedTable(spark, folder).new_version(monthly.schema) as version:
         files.sortWithinPartitions("month", *BAR_KEY).write.partitionBy("month").parquet(version)

@@ -164,3 +164,9 @@ def test_only_partitions_without_a_proven_change_are_compared_in_full(spark, tmp
     table.revise(table.partitions_of(table.read()), revised)
     assert sum(sizes) < 1_700 and table.read().where("close = 7").count() == 1_501
     assert [Path(folder).name for folder in before & set(table.folders())] == ["part=2024-03_0"]
+
+
+@pytest.mark.parametrize("rows_per_file", [500, 5_000])
+def test_compaction_reads_its_source_once(spark, tmp_path, market, rows_per_file):
+    reads = spark.sparkContext.accumulator(0)
+    assert compact(counting(market, reads), str(tmp_path), rows_per_file) == reads.value == 1_500
