@@ -170,3 +170,16 @@ def test_only_partitions_without_a_proven_change_are_compared_in_full(spark, tmp
 def test_compaction_reads_its_source_once(spark, tmp_path, market, rows_per_file):
     reads = spark.sparkContext.accumulator(0)
     assert compact(counting(market, reads), str(tmp_path), rows_per_file) == reads.value == 1_500
+
+
+def test_tasks_write_the_ticker_folders_that_spark_would(spark, tmp_path, monkeypatch):
+    bars = frame(spark, "daily_bars", [bar(ticker) for ticker in [None, *AWKWARD, "^A{#'?\\}", *["HOT"] * 250]])
+    write_by_folder(bars.withColumnRenamed("ticker", "Ticker"), f"{tmp_path}/plain", "Ticker")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("Folders were committed one by one."))
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        write_store(bars, f"{tmp_path}/store")
+    plain, own = ({path.name for path in (tmp_path / name).rglob("Ticker=*")} for name in ("plain", "store"))
+    assert own == plain
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("store/*/Ticker=HOT/*")) == 250
+    stored = read_store(spark, f"{tmp_path}/store").select(*bars.columns)
+    assert_same_rows(stored, bars.replace("", None, "ticker"), tolerance=0)
