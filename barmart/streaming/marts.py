@@ -7,11 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from barmart.functions.measures import rounded_daily_return
 from barmart.functions.parsing import empty_to_null
 from barmart.functions.rules import has_key, has_negative_price, is_fact_row, is_inverted, outside_band
-from barmart.operators.bars import enrich, latest_deliveries, normalize
+from barmart.jobs.merge import merged_deliveries
+from barmart.operators.bars import enrich, normalize
 from barmart.operators.marts import add_up_totals, fact, running_totals, summary_columns
 from barmart.schemas import BAR_COLUMNS, BAR_KEY
 from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
-from barmart.streaming.sinks import append_to, batch_note, create_output, holds_batch, log_once, merge_into, read_output
+from barmart.streaming.sinks import (
+    append_to,
+    batch_note,
+    create_output,
+    holds_batch,
+    log_once,
+    merge_into,
+    output_layout,
+    read_output,
+)
 
 
 def start_processing(lines: DataFrame, home: str, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +49,7 @@ def start_fact_upsert(
     """
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_deliveries(stored.unionByName(batch))
+        return merged_deliveries(stored, batch, output_layout(spark, home))
 
     spark = deliveries.sparkSession
     create_output(spark, home, ticker_layout("date", partition_bytes), deliveries.schema)

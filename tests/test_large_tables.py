@@ -183,3 +183,9 @@ def test_tasks_write_the_ticker_folders_that_spark_would(spark, tmp_path, monkey
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("store/*/Ticker=HOT/*")) == 250
     stored = read_store(spark, f"{tmp_path}/store").select(*bars.columns)
     assert_same_rows(stored, bars.replace("", None, "ticker"), tolerance=0)
+
+
+def test_stored_facts_are_shuffled_once_per_batch(spark, tmp_path, write_plans):
+    home = replayed(spark, tmp_path, marts.start_fact_upsert, closes("AAA", range(1, 21)) * 2)
+    assert shuffles_of_stored_rows(write_plans, "table") == 1
+    assert marts.read_facts(spark, home).count() == 20
