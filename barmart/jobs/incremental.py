@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmart.functions.measures import month_start, rounded_daily_return
 from barmart.functions.rules import is_priced
-from barmart.operators.bars import latest_deliveries
+from barmart.jobs.merge import merged_deliveries
 from barmart.operators.marts import add_up_totals, running_totals, summary_columns
 from barmart.schemas import BAR_KEY, LOAD_ORDER
 from barmart.scratch import materialize, release
@@ -41,7 +41,8 @@ class IncrementalSummary:
             *BAR_KEY, *LOAD_ORDER, "close", "volume", rounded_daily_return().alias("daily_return")
         )
         self._bars.create(rows.schema)
-        self._bars.revise(self._bars.partitions_of(rows), lambda stored: latest_deliveries(stored.unionByName(rows)))
+        layout = self._bars.layout
+        self._bars.revise(self._bars.partitions_of(rows), lambda stored: merged_deliveries(stored, rows, layout))
 
         touched, key = self._bars.read(self._bars.partitions_of(rows)), ["ticker", "month"]
         totals = materialize(running_totals(touched.withColumn("month", month_start()), *key))

@@ -189,3 +189,11 @@ def test_stored_facts_are_shuffled_once_per_batch(spark, tmp_path, write_plans):
     home = replayed(spark, tmp_path, marts.start_fact_upsert, closes("AAA", range(1, 21)) * 2)
     assert shuffles_of_stored_rows(write_plans, "table") == 1
     assert marts.read_facts(spark, home).count() == 20
+
+
+def test_stored_bars_are_shuffled_once_per_load(spark, tmp_path, write_plans):
+    summary = IncrementalSummary(spark, str(tmp_path))
+    for close in (12.0, 11.0):
+        summary.apply(str(close), frame(spark, "daily_bars", [bar(close=close)]))
+    assert shuffles_of_stored_rows(write_plans, "bars") == 1
+    assert rows(summary.read(), "all_time_high") == [(11.0,)]
