@@ -7,6 +7,7 @@ from barmart.functions.measures import RETURN_PLACES
 from barmart.functions.rounding import round_half_away
 from barmart.functions.rules import is_fact_row
 from barmart.schemas import BAR_KEY, MART_COLUMNS, STORED_NAMES
+from barmart.session import tasks_for
 
 _RETURN_UNITS = 10.0**RETURN_PLACES
 _STAGING_COLUMNS = [f"`{STORED_NAMES.get(name, name)}` AS `{name}`" for name in MART_COLUMNS]
@@ -29,11 +30,13 @@ def fact(staged: DataFrame) -> DataFrame:
 
 
 def in_fact_order(facts: DataFrame) -> DataFrame:
-    """Sort by ticker and date.
+    """Sort by ticker and date. The rows are counted first, to cut them into ranges of a bounded size.
 
     The input partition breaks ties, so that the copies of one bar can be shared among several tasks.
     """
-    return facts.withColumn("_split", F.spark_partition_id()).orderBy(*BAR_KEY, "_split").drop("_split")
+    tasks = tasks_for(facts.sparkSession, facts.count())
+    ranges = facts.withColumn("_split", F.spark_partition_id()).repartitionByRange(tasks, *BAR_KEY, "_split")
+    return ranges.drop("_split").sortWithinPartitions(*BAR_KEY)
 
 
 def ticker_summary(facts: DataFrame) -> DataFrame:

@@ -197,3 +197,11 @@ def test_stored_bars_are_shuffled_once_per_load(spark, tmp_path, write_plans):
         summary.apply(str(close), frame(spark, "daily_bars", [bar(close=close)]))
     assert shuffles_of_stored_rows(write_plans, "bars") == 1
     assert rows(summary.read(), "all_time_high") == [(11.0,)]
+
+
+def test_the_fact_table_is_built_by_tasks_of_a_bounded_size(spark, market, tiny_tasks):
+    warehouse = inputs.scratch_warehouse(spark)
+    load_raw(enrich(market), warehouse)
+    mart_jobs.build_marts(warehouse)
+    files = warehouse.table(FACT_TABLE).groupBy("_metadata.file_name").count()
+    assert max(size for _, size in files.collect()) <= 2 * TASK_ROWS
