@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barmart.functions.arrays import each_below
 from barmart.functions.rules import has_key, is_priced
 from barmart.operators.ranking import latest_per_key, numbered
+from barmart.operators.series import in_ticker_batches
 from barmart.operators.skew import hot_key_condition
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
 
@@ -41,7 +42,8 @@ def closes_as_known(deliveries: DataFrame, first_cutoff: date, last_cutoff: date
         raise ValueError("Cutoffs must be first days of months.")
     next_month = F.add_months(F.trunc(F.col("ingestion_timestamp").cast("date"), "month"), 1)
     priced = deliveries.where(is_priced()).withColumn("known_from", F.greatest(next_month, F.lit(first_cutoff)))
-    states = latest_per_key(priced, ("date", "ticker", "known_from"), LOAD_ORDER).repartition("ticker")
+    states = latest_per_key(priced, ("date", "ticker", "known_from"), LOAD_ORDER)
+    states = in_ticker_batches(states.select(*BAR_KEY, "known_from", "close"))
 
     final_close = F.max_by("close", "known_from").over(Window.partitionBy(*BAR_KEY))
     candidate = F.struct("date", "known_from", "close", "close_final")

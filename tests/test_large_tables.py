@@ -205,3 +205,8 @@ def test_the_fact_table_is_built_by_tasks_of_a_bounded_size(spark, market, tiny_
     mart_jobs.build_marts(warehouse)
     files = warehouse.table(FACT_TABLE).groupBy("_metadata.file_name").count()
     assert max(size for _, size in files.collect()) <= 2 * TASK_ROWS
+
+
+def test_known_closes_are_found_in_tasks_of_a_bounded_size(market, tiny_tasks):
+    known = closes_as_known(market, date(2024, 2, 1), date(2024, 2, 1))
+    assert known.count() == 300 and 5 * largest_task(known) <= 2 * TASK_ROWS
