@@ -210,3 +210,9 @@ def test_the_fact_table_is_built_by_tasks_of_a_bounded_size(spark, market, tiny_
 def test_known_closes_are_found_in_tasks_of_a_bounded_size(market, tiny_tasks):
     known = closes_as_known(market, date(2024, 2, 1), date(2024, 2, 1))
     assert known.count() == 300 and 5 * largest_task(known) <= 2 * TASK_ROWS
+
+
+def test_facts_are_sorted_in_tasks_of_a_bounded_size(market, tiny_tasks):
+    ordered = in_fact_order(market)
+    assert largest_task(ordered) <= 2 * TASK_ROWS
+    assert [(row.ticker, row.date) for row in ordered.collect()] == sorted(rows(market, "ticker", "date"))
