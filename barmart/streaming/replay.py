@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmart.schemas import TABLE_SCHEMAS
 from barmart.scratch import scratch_folder
+from barmart.session import scoped_settings
 from barmart.sources.files import Folder
 from barmart.sources.tables import stream_table_at
 
@@ -25,7 +26,9 @@ def replay(
         rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
         place = F.hash("_metadata.file_name", "_metadata.row_index")
         dealt = rows.withColumn("delivery", F.pmod(place, F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(f"{root.path}/waiting/{name}")
+        # With a file open for each delivery, a task need not sort its rows.
+        with scoped_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}):
+            dealt.write.partitionBy("delivery").parquet(f"{root.path}/waiting/{name}")
         Folder(spark, f"{root.path}/inbox/{name}").create()
 
     home = f"{root.path}/output"

@@ -216,3 +216,9 @@ def test_facts_are_sorted_in_tasks_of_a_bounded_size(market, tiny_tasks):
     ordered = in_fact_order(market)
     assert largest_task(ordered) <= 2 * TASK_ROWS
     assert [(row.ticker, row.date) for row in ordered.collect()] == sorted(rows(market, "ticker", "date"))
+
+
+def test_quotes_are_dealt_to_their_deliveries_without_a_sort(spark, tmp_path, write_plans):
+    home = replayed(spark, tmp_path, quotes.start_quote_board, closes("AAA", range(1, 26)))
+    assert not sorts_when_dealing(write_plans)
+    assert rows(quotes.read_quote_board(spark, home), "last_close", "sma_20") == [(25.0, 15.5)]
