@@ -222,3 +222,10 @@ def test_quotes_are_dealt_to_their_deliveries_without_a_sort(spark, tmp_path, wr
     home = replayed(spark, tmp_path, quotes.start_quote_board, closes("AAA", range(1, 26)))
     assert not sorts_when_dealing(write_plans)
     assert rows(quotes.read_quote_board(spark, home), "last_close", "sma_20") == [(25.0, 15.5)]
+
+
+def test_a_replay_of_alerts_sorts_no_ordinary_bars(spark, tmp_path, write_plans):
+    start = partial(monitors.start_return_alerts, frame(spark, "listings", []))
+    home = replayed(spark, tmp_path, start, [bar(close=16.0, bar_id=0), bar()] * 10)
+    assert not sorts_when_dealing(write_plans)
+    assert rows(read_output(spark, home), "bar_id") == [(0,)]
