@@ -6,14 +6,14 @@ counts, and those give the odds of each of the next nibble's four bits. One more
 alone, and expects a context to go on as it did last time. All odds here are for the bit that did follow.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barmart.llm.arrays import as_binary, from_binary, ranges, row_sums, run_starts, scrambled
+from barmart.llm.arrays import as_binary, from_binary, offsets_of, ranges, row_sums, run_starts, scrambled
 from barmart.llm.unigrams import Tokens
 
 # How many earlier nibbles make a context. Two more tables are for the word so far, with and without the one before.
@@ -23,6 +23,7 @@ TABLES = len(ORDERS) + 2
 SHORT_TABLES = 2
 SLOT_SIZE = 16
 
+_PAIR_TABLE, _WORD_TABLE = range(len(ORDERS), TABLES)
 _PREDICTORS = TABLES + 1
 _SHORT_CODES, _MEDIUM_CODES, _ESCAPE = 13, 32, 15
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -71,18 +72,21 @@ class NibbleStream:
         self.offsets, self._first_tokens = self._token_offsets[tokens.offsets], tokens.offsets[:-1]
         self.n_bytes = row_sums(np.diff(letter_offsets)[tokens.numbers], tokens.offsets)
 
-    def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
-        """For each table, every nibble's cell in it: the context's slot, then the nibble itself."""
+    def cells(self, slot_bits: int, tables: Collection[int] = range(TABLES)) -> Iterator[np.ndarray]:
+        """For each of the ascending ``tables``, every nibble's cell: the context's slot, then the nibble itself."""
         history, values = self._history(), self._nibbles & 15
-        for order in ORDERS:
-            yield _hashed(history >> 64 - 8 * order, values, slot_bits)
+        for table, order in enumerate(ORDERS):
+            if table in tables:
+                yield _hashed(history >> 64 - 8 * order, values, slot_bits)
         lengths = np.diff(self._token_offsets)
         history &= _NEWEST.take(ranges(np.zeros_like(lengths), lengths), mode="clip")
         word_so_far = history.byteswap(inplace=True)
-        word_before = scrambled(word_so_far[self._token_offsets[:-1] - 1])
-        word_before[self._first_tokens] = 0
-        yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
-        yield _hashed(word_so_far, values, slot_bits)
+        if _PAIR_TABLE in tables:
+            word_before = scrambled(word_so_far[self._token_offsets[:-1] - 1])
+            word_before[self._first_tokens] = 0
+            yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
+        if _WORD_TABLE in tables:
+            yield _hashed(word_so_far, values, slot_bits)
 
     def token_sums(self, values: np.ndarray) -> np.ndarray:
         """Add up the ``values`` of each token's nibbles."""
@@ -136,10 +140,10 @@ def odds_by_cell(odds: np.ndarray, tables: int = TABLES) -> np.ndarray:
 
 def sparse_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """What ``odds_by_cell`` holds at the distinct, sorted ``cells``, if no other cell has a count."""
-    odds, followed = np.empty((len(cells), 4), np.int8), counts
+    odds, followed, counted = np.empty((len(cells), 4), np.int8), counts, offsets_of(counts)
     for level in reversed(range(4)):
         nodes = np.append(np.flatnonzero(run_starts(cells >> 4 - level)), len(cells))
-        both = row_sums(counts, nodes).repeat(np.diff(nodes))
+        both = np.diff(counted.take(nodes)).repeat(np.diff(nodes))
         odds[:, level] = _log_odds(followed.astype(np.float32), (both - followed).astype(np.float32))
         followed = both
     return odds.view(np.uint32).ravel()
@@ -162,14 +166,16 @@ def code_lengths(stream: NibbleStream, cell_odds: np.ndarray, looked_up: Iterabl
     lengths = np.diff(stream.offsets)
     longest_first, bits = np.argsort(-lengths), np.empty(size, np.float32)
     for texts in np.split(longest_first, range(_LANES, len(lengths), _LANES)):
-        mixers = _Mixers(len(texts))
-        for done in range(0, lengths[texts[0]], _STEP_NIBBLES):
-            texts = texts[lengths[texts] > done]
-            places = stream.offsets[texts, None] + np.arange(done, done + _STEP_NIBBLES)
-            within = places < stream.offsets[texts + 1, None]
-            # Past the end of a text all odds are even, which teaches nothing.
-            step = np.multiply(steps[places[:, 0]], within[:, None], order="C")
-            bits[places[within]] = mixers.read(step.view(np.int8) * _ODDS_STEP)[within]
+        mixers, starts = _Mixers(len(texts)), stream.offsets[texts]
+        n_steps = -(-lengths[texts] // _STEP_NIBBLES)
+        first_steps = offsets_of(n_steps)
+        costs = np.empty((first_steps[-1], _STEP_NIBBLES), np.float32)
+        for step, unfinished in enumerate(np.searchsorted(-n_steps, -np.arange(n_steps[0])).tolist()):
+            # A last step reads past the end of its text. Those costs are dropped, and what it teaches is never used.
+            following = np.ascontiguousarray(steps[starts[:unfinished] + step * _STEP_NIBBLES])
+            costs[first_steps[:unfinished] + step] = mixers.read(following.view(np.int8))
+        for start, length, first in zip(starts.tolist(), lengths[texts].tolist(), first_steps.tolist()):
+            bits[start : start + length] = costs[first:].ravel()[:length]
     return stream.token_sums(bits)
 
 
@@ -179,16 +185,19 @@ class _Mixers:
     def __init__(self, texts: int):
         levels = np.arange(-_MAX_ODDS * _LEVELS_PER_UNIT, _MAX_ODDS * _LEVELS_PER_UNIT + 1) / _LEVELS_PER_UNIT
         self._weights = np.full((texts, _GATES, _PREDICTORS), 1 / _PREDICTORS, np.float32)
+        self._inputs = np.empty((texts, _PREDICTORS + _GATES, 4 * _STEP_NIBBLES), np.float32)
         self._curvature = np.zeros((texts, _PREDICTORS, _PREDICTORS))
         self._seen = np.tile(_REFINEMENT_PRIOR / (1 + np.exp(-levels)), (texts, 1))
         self._even_level = (np.arange(texts) * len(levels) + len(levels) // 2).astype(np.float32)[:, None]
 
-    def read(self, odds: np.ndarray) -> np.ndarray:
-        """Price the next nibbles of the first texts, then learn from them. ``odds`` is texts by predictors by bits."""
-        weights, curvature, seen = (state[: len(odds)] for state in (self._weights, self._curvature, self._seen))
-        confident = (np.abs(odds[:, -2:]) > _CONFIDENT_ODDS).view(np.uint8)
-        gate = confident[:, :1] + 2 * confident[:, 1:] == np.arange(_GATES, dtype=np.uint8)[:, None]
-        gate = gate.astype(np.float32)
+    def read(self, packed: np.ndarray) -> np.ndarray:
+        """Price the next nibbles of the first texts, then learn. ``packed`` odds are texts by predictors by bits."""
+        weights, curvature, seen = (state[: len(packed)] for state in (self._weights, self._curvature, self._seen))
+        inputs = self._inputs[: len(packed)]
+        odds, gate = np.multiply(packed, _ODDS_STEP, out=inputs[:, :_PREDICTORS]), inputs[:, _PREDICTORS:]
+        confident = (np.abs(packed[:, -2:]) > round(_CONFIDENT_ODDS / _ODDS_STEP)).view(np.uint8)
+        chosen = confident[:, :1] + 2 * confident[:, 1:] == np.arange(_GATES, dtype=np.uint8)[:, None]
+        gate[:] = chosen.view(np.uint8)
         mixed = np.einsum("tgb,tgb->tb", weights @ odds, gate).clip(-_MAX_ODDS, _MAX_ODDS)
         error = 1 / (1 + np.exp(mixed))
 
@@ -199,9 +208,9 @@ class _Mixers:
         bits = -np.log2(chances[:, 0::4] * chances[:, 1::4] * chances[:, 2::4] * chances[:, 3::4])
 
         # An online Newton step, which suits predictors that mostly agree far better than a plain gradient step.
-        pull = odds * error[:, None]
-        curvature[:] = _CURVATURE_KEPT * curvature + pull @ odds.transpose(0, 2, 1)
-        weights += np.linalg.solve(curvature + _LEAST_CURVATURE, pull @ gate.transpose(0, 2, 1)).transpose(0, 2, 1)
+        pulls = (odds * error[:, None]) @ inputs.transpose(0, 2, 1)
+        curvature[:] = _CURVATURE_KEPT * curvature + pulls[:, :, :_PREDICTORS]
+        weights += np.linalg.solve(curvature + _LEAST_CURVATURE, pulls[:, :, _PREDICTORS:]).transpose(0, 2, 1)
         seen += np.bincount(level.ravel(), minlength=seen.size).reshape(seen.shape)
         return bits
 

@@ -1,26 +1,28 @@
 """The tables of the long contexts, which grow with the corpus and are therefore cut into shards, not broadcast.
 
-The counts of all texts are added up by shard, and each shard's odds are stored. A block of texts then sends each cell
-that it uses to that cell's shard, once, and is answered with the odds. Only used cells take room, so slots can be
-plentiful. Most contexts occur just once. Their odds follow from whether that text was learned from, and are not stored.
+The counts of all texts are added up by shard, and each shard's odds are stored. A bounded number of the commonest
+cells is repeated for every task. A block of texts then sends each other cell that it uses to that cell's shard, once,
+and is answered with the odds. Only used cells take room, so slots can be plentiful. Most contexts occur just once.
+Their odds follow from whether that text was learned from, and are not stored.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from barmart.llm.arrays import as_binary, from_binary, row_sums, run_starts
-from barmart.llm.context_mixing import SHORT_TABLES, NibbleStream, sparse_odds
+from barmart.llm.arrays import as_binary, from_binary, in_longer_run, offsets_of, run_starts
+from barmart.llm.context_mixing import SHORT_TABLES, TABLES, NibbleStream, sparse_odds
 from barmart.llm.documents import BLOCK_BYTES, stage, text_blocks
 from barmart.llm.unigrams import Tokens
 from barmart.llm.words import Texts
 from barmart.scratch import release
 from barmart.sources.task_files import TaskFiles
 
+_LONG_TABLES = range(SHORT_TABLES, TABLES)
 # Each table has a shard for so much text at most. A cell within a shard is 28 bits of slot and a nibble.
 _SHARD_BYTES = 4 << 20
 _SLOT_BITS, _CELL_BITS = 28, 32
@@ -30,6 +32,8 @@ _ADDRESS = "table bigint, shard bigint"
 _SEEN_ONCE = sparse_odds(np.zeros(1, np.int64), np.ones(1, np.int64))[0]
 # No bit has log odds of -128 steps.
 _NOT_STORED = np.uint32(0x80808080)
+# A table has 16 MB of seats for its common cells, and a shard 512 KB of them at most. A seat holds a cell and its odds.
+_TABLE_SEAT_BITS, _SHARD_SEAT_BITS = 21, 16
 
 
 def slot_bits_for(n_bytes: int) -> int:
@@ -37,60 +41,110 @@ def slot_bits_for(n_bytes: int) -> int:
     return _SLOT_BITS + (n_bytes // _SHARD_BYTES).bit_length()
 
 
-def learn_shards(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, passes: int) -> None:
+def learn_shards(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, passes: int) -> Broadcast:
     """Store in ``files`` the odds of the cells that any ``text`` uses, learned from the ``training`` ones.
 
-    Each of the ``passes`` reads all texts, and shuffles the counts of its share of the shards.
+    Each of the ``passes`` reads all texts, and shuffles the counts of its share of the shards. Returns the seats of
+    the common cells, which spare a block most of its requests.
     """
+    n_shards, seat_bits = 1 << slot_bits - _SLOT_BITS, _seat_bits(slot_bits)
+    seated = min(n_shards, 1 << _TABLE_SEAT_BITS - seat_bits)
+    common = np.full((len(_LONG_TABLES), seated + 1, 1 << seat_bits), _NOT_STORED, np.uint64)
+    # The shards of all tables are cut as one series, so that a pass need not look at every table.
+    cuts = np.arange(passes + 1) * len(_LONG_TABLES) * n_shards // passes
     for number in range(passes):
-        tallies = _tallies(texts, code, slot_bits, np.arange(1 << slot_bits - _SLOT_BITS) % passes == number)
-        release(stage(tallies.groupBy("table", "shard").applyInArrow(lambda shard: _store(shard, files), _ADDRESS)))
-
-
-def shard_answers(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles) -> DataFrame:
-    """The ``odds`` that each ``block`` needs from each ``table`` and ``shard``, as ``learn_shards`` stored them."""
+        bounds = (cuts[number : number + 2] - n_shards * np.arange(len(_LONG_TABLES))[:, None]).clip(0, n_shards)
+        wanted = {table: range(low, high) for table, (low, high) in zip(_LONG_TABLES, bounds) if low < high}
+        shards = _tallies(texts, code, slot_bits, wanted).groupBy("table", "shard")
+        stored = stage(shards.applyInArrow(lambda shard: _store(shard, files, seat_bits), f"{_ADDRESS}, seats binary"))
+        table, shard, seats = stored.where(stored.shard < seated).toArrow().columns
+        release(stored)
+        seats = from_binary(seats, np.uint64)[1].reshape(-1, 1 << seat_bits)
+        common[table.to_numpy() - SHORT_TABLES, shard.to_numpy()] = seats
+    return texts.sparkSession.sparkContext.broadcast(common)
+
+
+def shard_answers(
+    texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, common: Broadcast | None = None
+) -> DataFrame:
+    """The ``odds`` that each ``block`` needs from each ``table`` and ``shard``, beyond the ``common`` ones."""
 
     def ask(block: pa.Table) -> pa.Table:
         stream = NibbleStream(Tokens.of(Texts.of(block["text"])), code)
-        name, tables = block["block"][0].as_py(), _long_cells(stream, slot_bits)
-        return pa.concat_tables(_requests(name, table, cells) for table, cells in tables)
+        name, tables = block["block"][0].as_py(), _common_odds(stream, slot_bits, common)
+        return pa.concat_tables(_requests(name, table, cells) for table, _, _, cells in tables)
 
     def answer(requests: pa.Table) -> pa.Table:
         with files.open(_file_name(requests)) as file:
             cells, odds = _unpacked(file.read())
         offsets, asked = from_binary(requests["cells"], np.uint32)
-        places = np.searchsorted(cells, asked)
-        found = np.where(np.append(cells, 0)[places] == asked, np.append(odds, _NOT_STORED)[places], _NOT_STORED)
-        return requests.select(["block", "table", "shard"]).append_column("odds", as_binary(offsets, found))
+        found = as_binary(offsets, _looked_up(cells, odds, asked))
+        return requests.select(["block", "table", "shard"]).append_column("odds", found)
 
     requests = texts.groupBy("block").applyInArrow(ask, f"block bigint, {_ADDRESS}, cells binary")
     return requests.groupBy("table", "shard").applyInArrow(answer, f"block bigint, {_ADDRESS}, odds binary")
 
 
-def nibble_odds(stream: NibbleStream, training: np.ndarray, answers: pa.Table, slot_bits: int) -> Iterator[np.ndarray]:
-    """For each long table, the odds of every nibble of a block, from that block's ``shard_answers``."""
-    implied = (training * _SEEN_ONCE).repeat(np.diff(stream.offsets))
-    for table, cells in _long_cells(stream, slot_bits):
-        odds = from_binary(answers.filter(pc.field("table") == table).sort_by("shard")["odds"], np.uint32)[1]
-        odds = odds[_ranks(cells)]
-        yield np.where(odds == _NOT_STORED, implied, odds)
+def nibble_odds(
+    stream: NibbleStream, training: np.ndarray, answers: pa.Table, slot_bits: int, common: Broadcast | None = None
+) -> Iterator[np.ndarray]:
+    """For each long table, the odds of every nibble of a block, from its ``shard_answers`` for the same ``common``."""
+    learned = training.repeat(np.diff(stream.offsets))
+    for table, odds, asked, cells in _common_odds(stream, slot_bits, common):
+        found = from_binary(answers.filter(pc.field("table") == table).sort_by("shard")["odds"], np.uint32)[1]
+        found = _spread(found, cells)
+        odds[asked] = np.where(found == _NOT_STORED, learned.take(asked) * _SEEN_ONCE, found)
+        yield odds
+
+
+def _common_odds(
+    stream: NibbleStream, slot_bits: int, common: Broadcast | None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each long table, the odds that its seats give the nibbles, and the places and cells of those without a seat."""
+    for table, cells in zip(_LONG_TABLES, stream.cells(slot_bits, _LONG_TABLES)):
+        seats = common.value[table - SHORT_TABLES] if common else np.array([_NOT_STORED], np.uint64)
+        # The last seat is empty, and stands for all shards that have none.
+        odds, holders = _halves(seats.take(_seat_of(cells, _seat_bits(slot_bits)), mode="clip"))
+        odds = odds.copy()
+        asked = np.flatnonzero((holders != _halves(cells)[0]) | (odds == _NOT_STORED))
+        yield table, odds, asked, cells.take(asked)
+
+
+def _seat_bits(slot_bits: int) -> int:
+    """How many bits tell a shard's seats apart. There are enough for the cells of one slot."""
+    return min(_SHARD_SEAT_BITS, max(4, _TABLE_SEAT_BITS - (slot_bits - _SLOT_BITS)))
+
+
+def _seat_of(cells: np.ndarray, seat_bits: int) -> np.ndarray:
+    seats = cells >> _CELL_BITS - seat_bits
+    seats ^= cells.astype(np.uint8) & 15
+    return seats
 
 
-def _long_cells(stream: NibbleStream, slot_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    return islice(enumerate(stream.cells(slot_bits)), SHORT_TABLES, None)
+def _seats(cells: np.ndarray, odds: np.ndarray, counts: np.ndarray, seat_bits: int) -> np.ndarray:
+    """A shard's seats. Each goes to the commonest of the cells that could take it."""
+    places, most = _seat_of(cells, seat_bits).astype(np.intp), np.zeros(1 << seat_bits, counts.dtype)
+    np.maximum.at(most, places, counts)
+    winners = np.flatnonzero(counts == most.take(places))
+    seats = np.full(len(most), _NOT_STORED, np.uint64)
+    seats[places[winners]] = _joined(odds[winners], cells[winners])
+    return seats
 
 
-def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: np.ndarray) -> DataFrame:
-    """For the ``wanted`` shards, each used cell's tally: twice its count, plus one if a held-out text uses it."""
+def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: dict[int, range]) -> DataFrame:
+    """For each table's ``wanted`` shards, the tallies of the used cells: twice a count, or one for held-out texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = {}
         for batch in batches:
-            for block, training in text_blocks(batch["text"], batch["training"], block_bytes=BLOCK_BYTES // 2):
+            for block, training in text_blocks(batch["text"], batch["training"], block_bytes=BLOCK_BYTES // 4):
                 stream = NibbleStream(Tokens.of(block), code)
                 learned = training.to_numpy(zero_copy_only=False).repeat(np.diff(stream.offsets))
-                for table, cells in _long_cells(stream, slot_bits):
-                    gathered.setdefault(table, []).append((cells << 1 | learned).compress(wanted[cells >> _CELL_BITS]))
+                for (table, shards), uses in zip(wanted.items(), stream.cells(slot_bits, wanted)):
+                    within = (uses >= shards.start << _CELL_BITS) & (uses < shards.stop << _CELL_BITS)
+                    uses <<= 1
+                    uses |= learned
+                    gathered.setdefault(table, []).append(uses if within.all() else uses.compress(within))
                     if sum(map(len, gathered[table])) >= _GATHERED_USES:
                         yield from _tallied(table, np.concatenate(gathered.pop(table)))
         for table, uses in gathered.items():
@@ -101,27 +155,35 @@ def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: np.ndarra
 
 def _tallied(table: int, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
     uses.sort()
-    runs = _runs(uses >> 1)
-    first = uses[runs[:-1]]
-    cells, tallies = first >> 1, row_sums(uses & 1, runs) << 1 | ~first & 1
-    offsets = _runs(cells >> _CELL_BITS)
-    shards = cells[offsets[:-1]] >> _CELL_BITS
+    runs = _runs(uses)
+    uses = uses.take(runs[:-1])
+    learned = uses.astype(np.uint32) & 1
+    tallies = np.diff(runs).astype(np.uint32) * learned << 1 | learned ^ 1
+    uses >>= 1
+    cells, shards = _halves(uses)
+    offsets = _runs(shards)
+    shards = shards[offsets[:-1]].astype(np.int64)
     if packed := [_packed(cells[start:end], tallies[start:end]) for start, end in zip(offsets, offsets[1:])]:
         yield pa.record_batch({"table": np.full_like(shards, table), "shard": shards, "tallies": packed})
 
 
-def _store(shard: pa.Table, files: TaskFiles) -> pa.Table:
+def _store(shard: pa.Table, files: TaskFiles, seat_bits: int) -> pa.Table:
     parts = map(_unpacked, shard["tallies"].to_pylist())
-    entries = np.concatenate([cells.astype(np.uint64) << 32 | tallies for cells, tallies in parts])
+    entries = np.concatenate([_joined(tallies, cells) for cells, tallies in parts])
     entries.sort()
-    tallies, cells = entries.view("<u4").reshape(-1, 2).T
+    tallies, cells = _halves(entries)
+    # A slot that was learned from once, or is used by held-out texts alone, has nothing to store.
+    tallies, cells = _halves(entries.compress(in_longer_run(run_starts(cells >> 4)) | (tallies > 2)))
     runs = _runs(cells)
-    cells, counts, held_out = cells[runs[:-1]], row_sums(tallies >> 1, runs), row_sums(tallies & 1, runs) > 0
+    cells, held_out = cells[runs[:-1]], tallies[runs[:-1]] == 1
+    counts = np.diff(offsets_of(tallies >> 1).take(runs))
     odds = sparse_odds(cells, counts)
-    needed = (counts > 0) & (odds != _SEEN_ONCE) | held_out & (odds != 0)
+    needed = np.flatnonzero((counts > 0) & (odds != _SEEN_ONCE) | held_out & (odds != 0))
+    cells, odds, counts = (column.take(needed) for column in (cells, odds, counts))
     with files.create(_file_name(shard)) as file:
-        file.write(_packed(cells[needed], odds[needed]))
-    return shard.select(["table", "shard"])[:1]
+        file.write(_packed(cells, odds))
+    seats = _seats(cells, odds, counts, seat_bits)
+    return shard.select(["table", "shard"])[:1].append_column("seats", [[seats.tobytes()]])
 
 
 def _requests(block: int, table: int, cells: np.ndarray) -> pa.Table:
@@ -139,21 +201,47 @@ def _requests(block: int, table: int, cells: np.ndarray) -> pa.Table:
     )
 
 
-def _ranks(cells: np.ndarray) -> np.ndarray:
-    """Each cell's place among the sorted, distinct ones."""
+def _looked_up(cells: np.ndarray, odds: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The ``odds`` of the ``asked`` among the sorted ``cells``, and ``_NOT_STORED`` for the others."""
+    # Cells are hashes, so their top bits lead to within a few steps of their place. That beats a binary search.
+    shift = _CELL_BITS - max(1, len(cells).bit_length())
+    places = offsets_of(np.bincount(cells >> shift)).take(asked >> shift, mode="clip")
+    cells = np.append(cells, ~np.uint32(0))
+    early = np.flatnonzero(cells.take(places) < asked)
+    while len(early):
+        places[early] = further = places.take(early) + 1
+        early = early.compress(cells.take(further) < asked.take(early))
+    return np.where(cells.take(places) == asked, np.append(odds, _NOT_STORED).take(places), _NOT_STORED)
+
+
+def _spread(values: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each cell's value, given the ``values`` of the sorted, distinct ones."""
     # Sorting values is far quicker than argsort, so positions ride in the low bits. That leaves little to reorder.
     position_bits = len(cells).bit_length()
     dropped = max(0, int(cells.max(initial=0)).bit_length() + position_bits - 63)
-    order = np.sort(cells >> dropped << position_bits | np.arange(len(cells))) & (1 << position_bits) - 1
+    ordered = cells >> dropped << position_bits | np.arange(len(cells))
+    ordered.sort()
+    order = ordered & (1 << position_bits) - 1
+    ordered >>= position_bits
     if dropped:
         order = order[np.argsort(cells[order], kind="stable")]
-    ranks = np.empty_like(order)
-    ranks[order] = np.cumsum(run_starts(cells[order])) - 1
-    return ranks
+        ordered = cells[order]
+    spread = np.empty(len(cells), values.dtype)
+    spread[order] = values.take(np.cumsum(run_starts(ordered)) - 1)
+    return spread
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
-    return np.append(np.flatnonzero(run_starts(values)), len(values))
+    return np.flatnonzero(np.append(run_starts(values), True))
+
+
+def _halves(values: np.ndarray) -> np.ndarray:
+    """Views of the low and the high 32 bits of ``values``."""
+    return values.view("<u4").reshape(-1, 2).T
+
+
+def _joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.stack([low, high], axis=1).view("<u8").ravel()
 
 
 def _file_name(shard: pa.Table) -> str:
@@ -162,12 +250,14 @@ def _file_name(shard: pa.Table) -> str:
 
 def _packed(cells: np.ndarray, values: np.ndarray) -> bytes:
     """A shard's sorted cells with their values. As gaps, and with like bytes side by side, they compress well."""
-    pairs = np.stack([np.diff(cells, prepend=0), values], axis=1).astype("<u4")
-    return len(cells).to_bytes(4) + pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+    columns = np.array([cells, values], "<u4")
+    columns[0, 1:] -= cells[:-1]
+    planes = np.ascontiguousarray(columns.view(np.uint8).reshape(2, len(cells), 4).transpose(0, 2, 1))
+    return len(cells).to_bytes(4) + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     size = int.from_bytes(packed[:4])
-    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
-    gaps, values = np.stack(planes, axis=1).view("<u4").T
+    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(2, 4, size)
+    gaps, values = np.stack(planes.transpose(1, 0, 2), axis=2).view("<u4")[:, :, 0]
     return np.cumsum(gaps, dtype=np.uint32), values

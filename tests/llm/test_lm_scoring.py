@@ -98,6 +98,25 @@ def test_stored_shards_give_every_nibble_the_odds_of_the_whole_counts(spark, tmp
         assert (odds == sparse_odds(cells, counts)[places]).all()
 
 
+@pytest.mark.parametrize(("slot_bits", "share_asked"), [(28, 0.05), (46, 0.7)], ids=["all seated", "half seated"])
+def test_common_cells_get_the_same_odds_without_a_request(spark, tmp_path, slot_bits, share_asked):
+    texts, training = [prose(1, 8)] * 3, np.array([1, 1, 0], bool)
+    code, files = pa.array([bytes([16 | byte % 16]) for byte in range(256)]), TaskFiles(tmp_path.as_uri())
+    block = spark.createDataFrame(pa.table({"block": [0] * len(texts), "text": texts, "training": training}))
+    common = learn_shards(block, code, slot_bits, files, passes=2)
+    every, few = (shard_answers(block, code, slot_bits, files, known).toArrow() for known in (None, common))
+    assert len(b"".join(few["odds"].to_pylist())) < share_asked * len(b"".join(every["odds"].to_pylist()))
+    stream = NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code)
+    expected = list(nibble_odds(stream, training, every, slot_bits))
+    assert np.array_equal(list(nibble_odds(stream, training, few, slot_bits, common)), expected)
+
+
+def test_a_block_without_any_request_is_scored(spark):
+    docs = documents(spark, [(number, "to be") for number in range(400)])
+    sharded, whole = (in_order(score_texts(docs, F.col("doc_id") == 0, bits), "score") for bits in (None, 18))
+    assert len(sharded) == 400 and np.array(sharded) == pytest.approx(np.array(whole))
+
+
 def test_exact_counts_help_once_the_vocabulary_outgrows_the_tables(spark):
     rng = random.Random(12)
     vocabulary = ["".join(rng.choices("abcdefghijklm", k=9)) for _ in range(5_000)]
@@ -153,6 +172,11 @@ def test_the_next_nibble_has_a_total_probability_of_one():
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_text_costs_the_same_whatever_follows_it():
+    texts = [CLEAN[:length] for length in (700, 40, 1, 300, 1_500)]
+    assert costs_under_random_counts(texts).tolist() == [costs_under_random_counts([text])[0] for text in texts]
+
+
 def test_the_mixer_learns_to_ignore_useless_predictors():
     letters = "".join(random.Random(8).choices("abcdefghijklmnop", k=4_000))
     opening, half, whole = costs_under_random_counts([letters[:200], letters[:2_000], letters])
