@@ -10,10 +10,9 @@ from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barmart.llm.arrays import as_binary, from_binary, offsets_of, ranges, row_sums, run_starts, scrambled
+from barmart.llm.arrays import from_binary, offsets_of, ranges, row_sums, run_starts, scrambled
 from barmart.llm.unigrams import Tokens
 
 # How many earlier nibbles make a context. Two more tables are for the word so far, with and without the one before.
@@ -21,9 +20,9 @@ ORDERS = (2, 4, 6)
 TABLES = len(ORDERS) + 2
 # The nibble code bounds the contexts of the first tables. Those of the others grow in number with the corpus.
 SHORT_TABLES = 2
+PAIR_TABLE, WORD_TABLE = range(len(ORDERS), TABLES)
 SLOT_SIZE = 16
 
-_PAIR_TABLE, _WORD_TABLE = range(len(ORDERS), TABLES)
 _PREDICTORS = TABLES + 1
 _SHORT_CODES, _MEDIUM_CODES, _ESCAPE = 13, 32, 15
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -46,7 +45,7 @@ _MAX_ODDS, _LEVELS_PER_UNIT, _REFINEMENT_PRIOR = 10, 4, 60.0
 
 def nibble_code(frequent: pa.Table) -> pa.Array:
     """The nibbles for each byte, given the ``count`` of common ``token``s. Each comes tagged with its place."""
-    offsets, letters = from_binary(_spelled(frequent["token"]))
+    offsets, letters = from_binary(Tokens.apart(frequent["token"]).spelled)
     usage = np.bincount(letters, frequent["count"].to_numpy().repeat(np.diff(offsets)), minlength=256)
     codes = []
     for byte, rank in enumerate(np.argsort(np.argsort(-usage, kind="stable")).tolist()):
@@ -65,12 +64,10 @@ class NibbleStream:
     """A block of texts in the nibble code. ``offsets`` place each text in it; ``n_bytes`` are the spelled sizes."""
 
     def __init__(self, tokens: Tokens, code: pa.Array):
-        letter_offsets, letters = from_binary(_spelled(tokens.vocabulary))
-        code_offsets, coded = from_binary(code.take(letters))
-        coded_vocabulary = as_binary(code_offsets[letter_offsets], coded)
-        self._token_offsets, self._nibbles = from_binary(coded_vocabulary.take(tokens.numbers))
-        self.offsets, self._first_tokens = self._token_offsets[tokens.offsets], tokens.offsets[:-1]
-        self.n_bytes = row_sums(np.diff(letter_offsets)[tokens.numbers], tokens.offsets)
+        letter_offsets, letters = from_binary(tokens.spelled)
+        code_offsets, self._nibbles = from_binary(code.take(letters))
+        self._token_offsets, self._first_tokens = code_offsets.take(letter_offsets), tokens.offsets[:-1]
+        self.offsets, self.n_bytes = self._token_offsets[tokens.offsets], np.diff(letter_offsets[tokens.offsets])
 
     def cells(self, slot_bits: int, tables: Collection[int] = range(TABLES)) -> Iterator[np.ndarray]:
         """For each of the ascending ``tables``, every nibble's cell: the context's slot, then the nibble itself."""
@@ -78,14 +75,16 @@ class NibbleStream:
         for table, order in enumerate(ORDERS):
             if table in tables:
                 yield _hashed(history >> 64 - 8 * order, values, slot_bits)
+        if PAIR_TABLE not in tables and WORD_TABLE not in tables:
+            return
         lengths = np.diff(self._token_offsets)
         history &= _NEWEST.take(ranges(np.zeros_like(lengths), lengths), mode="clip")
         word_so_far = history.byteswap(inplace=True)
-        if _PAIR_TABLE in tables:
+        if PAIR_TABLE in tables:
             word_before = scrambled(word_so_far[self._token_offsets[:-1] - 1])
             word_before[self._first_tokens] = 0
             yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
-        if _WORD_TABLE in tables:
+        if WORD_TABLE in tables:
             yield _hashed(word_so_far, values, slot_bits)
 
     def token_sums(self, values: np.ndarray) -> np.ndarray:
@@ -220,10 +219,6 @@ def _log_odds(counts: np.ndarray, against: np.ndarray) -> np.ndarray:
     return np.rint(odds / _ODDS_STEP).clip(-127, 127).astype(np.int8)
 
 
-def _spelled(tokens: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
-    return pc.binary_join_element_wise(tokens, b"", b" ")
-
-
 def _hashed(contexts: np.ndarray, nibbles: np.ndarray, slot_bits: int) -> np.ndarray:
     """Turn ``contexts`` into cells, in place."""
     contexts *= _HASH_MULTIPLIER

@@ -7,6 +7,7 @@ Their odds follow from whether that text was learned from, and are not stored.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from barmart.llm.arrays import as_binary, from_binary, in_longer_run, offsets_of, run_starts
-from barmart.llm.context_mixing import SHORT_TABLES, TABLES, NibbleStream, sparse_odds
+from barmart.llm.arrays import as_binary, cut_by_size, from_binary, in_longer_run, offsets_of, rows_of, run_starts
+from barmart.llm.context_mixing import SHORT_TABLES, TABLES, WORD_TABLE, NibbleStream, sparse_odds
 from barmart.llm.documents import BLOCK_BYTES, stage, text_blocks
-from barmart.llm.unigrams import Tokens
+from barmart.llm.unigrams import Tokens, token_totals
 from barmart.llm.words import Texts
 from barmart.scratch import release
 from barmart.sources.task_files import TaskFiles
@@ -28,6 +29,9 @@ _SHARD_BYTES = 4 << 20
 _SLOT_BITS, _CELL_BITS = 28, 32
 # A task adds up so many uses of a table's cells before it sends them.
 _GATHERED_USES = 4 << 20
+_LEARNING_BYTES = BLOCK_BYTES // 4
+# A tally has 32 bits, so a larger count is sent in parts.
+_MOST_TALLIED = (1 << 31) - 1
 _ADDRESS = "table bigint, shard bigint"
 _SEEN_ONCE = sparse_odds(np.zeros(1, np.int64), np.ones(1, np.int64))[0]
 # No bit has log odds of -128 steps.
@@ -41,12 +45,16 @@ def slot_bits_for(n_bytes: int) -> int:
     return _SLOT_BITS + (n_bytes // _SHARD_BYTES).bit_length()
 
 
-def learn_shards(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, passes: int) -> Broadcast:
+def learn_shards(
+    texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFiles, passes: int, totals: DataFrame | None = None
+) -> Broadcast:
     """Store in ``files`` the odds of the cells that any ``text`` uses, learned from the ``training`` ones.
 
     Each of the ``passes`` reads all texts, and shuffles the counts of its share of the shards. Returns the seats of
-    the common cells, which spare a block most of its requests.
+    the common cells, which spare a block most of its requests. A caller who has the ``token_totals`` of the texts
+    can pass those ``totals``, to save counting them again.
     """
+    totals = token_totals(texts) if totals is None else totals
     n_shards, seat_bits = 1 << slot_bits - _SLOT_BITS, _seat_bits(slot_bits)
     seated = min(n_shards, 1 << _TABLE_SEAT_BITS - seat_bits)
     common = np.full((len(_LONG_TABLES), seated + 1, 1 << seat_bits), _NOT_STORED, np.uint64)
@@ -55,7 +63,10 @@ def learn_shards(texts: DataFrame, code: pa.Array, slot_bits: int, files: TaskFi
     for number in range(passes):
         bounds = (cuts[number : number + 2] - n_shards * np.arange(len(_LONG_TABLES))[:, None]).clip(0, n_shards)
         wanted = {table: range(low, high) for table, (low, high) in zip(_LONG_TABLES, bounds) if low < high}
-        shards = _tallies(texts, code, slot_bits, wanted).groupBy("table", "shard")
+        tallies = [_word_tallies(totals, code, slot_bits, wanted.pop(WORD_TABLE))] if WORD_TABLE in wanted else []
+        if wanted:
+            tallies.append(_tallies(texts, code, slot_bits, wanted))
+        shards = reduce(lambda left, right: left.union(right), tallies).groupBy("table", "shard")
         stored = stage(shards.applyInArrow(lambda shard: _store(shard, files, seat_bits), f"{_ADDRESS}, seats binary"))
         table, shard, seats = stored.where(stored.shard < seated).toArrow().columns
         release(stored)
@@ -137,7 +148,7 @@ def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: dict[int,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = {}
         for batch in batches:
-            for block, training in text_blocks(batch["text"], batch["training"], block_bytes=BLOCK_BYTES // 4):
+            for block, training in text_blocks(batch["text"], batch["training"], block_bytes=_LEARNING_BYTES):
                 stream = NibbleStream(Tokens.of(block), code)
                 learned = training.to_numpy(zero_copy_only=False).repeat(np.diff(stream.offsets))
                 for (table, shards), uses in zip(wanted.items(), stream.cells(slot_bits, wanted)):
@@ -153,6 +164,41 @@ def _tallies(texts: DataFrame, code: pa.Array, slot_bits: int, wanted: dict[int,
     return texts.mapInArrow(count, f"{_ADDRESS}, tallies binary")
 
 
+def _word_tallies(totals: DataFrame, code: pa.Array, slot_bits: int, shards: range) -> DataFrame:
+    """The same for the word table. There a token has the same cells wherever it stands, and is spelled only once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _word_blocks(batches):
+            stream = NibbleStream(Tokens.apart(words["token"]), code)
+            order, uses = _sorted(next(stream.cells(slot_bits, [WORD_TABLE])))
+            within = slice(*np.searchsorted(uses, [shards.start << _CELL_BITS, shards.stop << _CELL_BITS]))
+            runs, word = _runs(uses[within]), rows_of(stream.offsets).take(order[within])
+            cells, weights = uses[within].take(runs[:-1]), words.select(["count", "lookups"]).take(word)
+            counts, lookups = (np.diff(offsets_of(column.to_numpy()).take(runs)) for column in weights.columns)
+            held_out = cells.compress(lookups > counts)
+            yield from _by_shard(WORD_TABLE, held_out, np.ones_like(held_out))
+            while (unsent := counts > 0).any():
+                cells, counts = cells.compress(unsent), counts.compress(unsent)
+                yield from _by_shard(WORD_TABLE, cells, 2 * np.minimum(counts, _MOST_TALLIED))
+                counts -= _MOST_TALLIED
+
+    return totals.mapInArrow(count, f"{_ADDRESS}, tallies binary")
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut and join batches into blocks of a like size, whether their tokens are short words or unbroken pages."""
+    block, size = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["token"]).to_numpy() + 1
+        for rows in cut_by_size(sizes, _LEARNING_BYTES):
+            block.append(batch[rows])
+            if (size := size + sizes[rows].sum()) >= _LEARNING_BYTES:
+                yield pa.Table.from_batches(block)
+                block, size = [], 0
+    if block:
+        yield pa.Table.from_batches(block)
+
+
 def _tallied(table: int, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
     uses.sort()
     runs = _runs(uses)
@@ -160,7 +206,11 @@ def _tallied(table: int, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
     learned = uses.astype(np.uint32) & 1
     tallies = np.diff(runs).astype(np.uint32) * learned << 1 | learned ^ 1
     uses >>= 1
-    cells, shards = _halves(uses)
+    return _by_shard(table, uses, tallies)
+
+
+def _by_shard(table: int, cells: np.ndarray, tallies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    cells, shards = _halves(cells)
     offsets = _runs(shards)
     shards = shards[offsets[:-1]].astype(np.int64)
     if packed := [_packed(cells[start:end], tallies[start:end]) for start, end in zip(offsets, offsets[1:])]:
@@ -216,6 +266,14 @@ def _looked_up(cells: np.ndarray, odds: np.ndarray, asked: np.ndarray) -> np.nda
 
 def _spread(values: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Each cell's value, given the ``values`` of the sorted, distinct ones."""
+    order, ordered = _sorted(cells)
+    spread = np.empty(len(cells), values.dtype)
+    spread[order] = values.take(np.cumsum(run_starts(ordered)) - 1)
+    return spread
+
+
+def _sorted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the ``cells``, and the cells in that order."""
     # Sorting values is far quicker than argsort, so positions ride in the low bits. That leaves little to reorder.
     position_bits = len(cells).bit_length()
     dropped = max(0, int(cells.max(initial=0)).bit_length() + position_bits - 63)
@@ -226,9 +284,7 @@ def _spread(values: np.ndarray, cells: np.ndarray) -> np.ndarray:
     if dropped:
         order = order[np.argsort(cells[order], kind="stable")]
         ordered = cells[order]
-    spread = np.empty(len(cells), values.dtype)
-    spread[order] = values.take(np.cumsum(run_starts(ordered)) - 1)
-    return spread
+    return order, ordered
 
 
 def _runs(values: np.ndarray) -> np.ndarray:

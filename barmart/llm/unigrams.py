@@ -7,6 +7,7 @@ Leaving one out keeps a training text from vouching for its own junk.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +15,60 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.arrays import as_lists, offsets_of, row_sums
+from barmart.llm.arrays import as_binary, as_lists, offsets_of, row_sums
 from barmart.llm.documents import BLOCK_BYTES, stage, text_blocks
-from barmart.llm.words import Texts, Words
+from barmart.llm.words import WHITESPACE, Texts, dictionary_of
 
 SMOOTHING = 0.1
 PARTIAL_SCORE = """n_tokens bigint, n_known bigint, log_counts double, bits double,
     rare_tokens array<struct<token binary, bits float>>"""
 
 _LONGEST_FREQUENT_TOKEN = 64
+_SPACE = ord(" ")
+_SPELLING = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE)).lower()
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Each text's words with A-Z in lower case, followed by the end token, which is the empty string."""
+    """Each text's words with A-Z in lower case, followed by the end token, which is the empty string.
+
+    All are ``spelled`` with a space after them. Equal tokens are found only on demand, since that costs far more.
+    """
 
     offsets: np.ndarray
-    numbers: np.ndarray
-    vocabulary: pa.Array
+    spelled: pa.Array
 
     @classmethod
     def of(cls, texts: Texts) -> "Tokens":
         """The tokens of a block of texts."""
-        words = Words(texts.lower())
-        numbers, vocabulary = words.encoded()
-        with_ends = np.insert(numbers, words.offsets[1:], len(vocabulary))
-        return cls(offsets_of(words.counts + 1), with_ends, pa.concat_arrays([vocabulary, pa.array([b""])]))
+        # Of the two spaces after a text, the first closes its last word and the second spells its end.
+        letters = np.frombuffer(b"  ".join([*texts, b""]).translate(_SPELLING), np.uint8)
+        kept = letters != _SPACE
+        kept[1:] = kept[1:] | kept[:-1]
+        kept[texts.offsets[1:] + 2 * np.arange(len(texts)) + 1] = True
+        letters = letters[kept]
+        bounds = np.flatnonzero(np.append(True, letters == _SPACE))
+        return cls(np.flatnonzero(np.append(True, np.diff(bounds) == 1)), as_binary(bounds, letters))
+
+    @classmethod
+    def apart(cls, tokens: pa.ChunkedArray) -> "Tokens":
+        """Each of the ``tokens`` as a text of its own, without an end."""
+        return cls(np.arange(len(tokens) + 1), pc.binary_join_element_wise(tokens.combine_chunks(), b"", b" "))
+
+    @property
+    def numbers(self) -> np.ndarray:
+        """Each token's place in the ``vocabulary``."""
+        return self._dictionary[0]
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct tokens."""
+        return self._dictionary[1]
+
+    @cached_property
+    def _dictionary(self) -> tuple[np.ndarray, pa.Array]:
+        numbers, spelled = dictionary_of(self.spelled)
+        return numbers, pc.binary_slice(spelled, 0, -1)
 
 
 @dataclass(frozen=True)
@@ -73,13 +102,18 @@ class Unigrams:
         return math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
 
 
+def token_totals(texts: DataFrame) -> DataFrame:
+    """Each ``token`` of the column ``text``, its ``count`` in the ``training`` rows, and its ``lookups`` in all."""
+    partial = texts.mapInArrow(_block_counts, "token binary, count bigint, lookups bigint")
+    return partial.groupBy("token").agg(*[F.sum(name).alias(name) for name in ("count", "lookups")])
+
+
 def count_unigrams(texts: DataFrame, max_frequent: int) -> Unigrams:
     """Count the tokens in the column ``text`` of the rows where ``training`` is true.
 
     The other rows only help to decide which ``max_frequent`` tokens, at most, are looked up often.
     """
-    partial = texts.mapInArrow(_block_counts, "token binary, count bigint, lookups bigint")
-    counts = stage(partial.groupBy("token").agg(*[F.sum(name).alias(name) for name in ("count", "lookups")]))
+    counts = stage(token_totals(texts))
     tier = F.floor(4 * F.log2("lookups")).alias("tier")
     summary = counts.groupBy(tier).agg(
         F.count("*").alias("size"),

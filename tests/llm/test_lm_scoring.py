@@ -111,6 +111,32 @@ def test_common_cells_get_the_same_odds_without_a_request(spark, tmp_path, slot_
     assert np.array_equal(list(nibble_odds(stream, training, few, slot_bits, common)), expected)
 
 
+def test_the_word_table_is_learned_from_token_totals_of_any_size(spark, tmp_path):
+    texts, training = ["tea ten ten", "tea toe"], np.array([True, False])
+    code, files = pa.array([bytes([16 | byte % 16]) for byte in range(256)]), TaskFiles(tmp_path.as_uri())
+    block = spark.createDataFrame(pa.table({"block": [0, 0], "text": texts, "training": training}))
+    # The totals are made up, as if the first text stood so many times in the corpus.
+    copies = 3_000_000_000
+    counts = np.array([1, 2, 0, 1]) * copies
+    totals = pa.table({"token": [b"tea", b"ten", b"toe", b""], "count": counts, "lookups": counts + [1, 0, 1, 1]})
+    learn_shards(block, code, 30, files, passes=4, totals=spark.createDataFrame(totals))
+    stream = NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code)
+    *_, odds = nibble_odds(stream, training, shard_answers(block, code, 30, files).toArrow(), 30)
+    cells, places = np.unique(list(stream.cells(30))[-1], return_inverse=True)
+    learned = np.bincount(places[training.repeat(np.diff(stream.offsets))], minlength=len(cells)) * copies
+    assert (odds == sparse_odds(cells, learned)[places]).all()
+
+
+def test_texts_are_spelled_in_nibbles_without_finding_their_equal_words(monkeypatch):
+    texts = ["", " ", "\tTo  BE\r\n", "or", "\x0b\x0cÉté \x00\x1c\xa0", ""]
+    for module in ("words", "unigrams"):
+        monkeypatch.setattr(f"barmart.llm.{module}.dictionary_of", None, raising=False)
+    code = pa.array([bytes([16 | byte % 16]) for byte in range(256)])
+    stream = NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code)
+    found = [part.tolist() for part in np.split(next(stream.cells(30)) & 15, stream.offsets[1:-1])]
+    assert found == [[byte % 16 for token in tokens(text) for byte in f"{token} ".encode()] for text in texts]
+
+
 def test_a_block_without_any_request_is_scored(spark):
     docs = documents(spark, [(number, "to be") for number in range(400)])
     sharded, whole = (in_order(score_texts(docs, F.col("doc_id") == 0, bits), "score") for bits in (None, 18))
