@@ -7,12 +7,13 @@ alone, and expects a context to go on as it did last time. All odds here are for
 """
 
 from collections.abc import Collection, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barmart.llm.arrays import from_binary, offsets_of, ranges, row_sums, run_starts, scrambled
+from barmart.llm.arrays import from_binary, offsets_of, row_sums, run_starts, scrambled
 from barmart.llm.unigrams import Tokens
 
 # How many earlier nibbles make a context. Two more tables are for the word so far, with and without the one before.
@@ -28,6 +29,8 @@ _SHORT_CODES, _MEDIUM_CODES, _ESCAPE = 13, 32, 15
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 # Masks that keep the newest 0 to 8 nibbles of a history.
 _NEWEST = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(9)], np.uint64)
+# No tagged nibble has this bit, so it can mark where a token ends.
+_END_MARK, _END_MARKS = 0x80, 0x8080808080808080
 _PRIOR_COUNT = 0.4
 # Log odds are stored in one signed byte, in these steps.
 _ODDS_STEP = np.float32(1 / 12)
@@ -65,25 +68,25 @@ class NibbleStream:
 
     def __init__(self, tokens: Tokens, code: pa.Array):
         letter_offsets, letters = from_binary(tokens.spelled)
-        code_offsets, self._nibbles = from_binary(code.take(letters))
-        self._token_offsets, self._first_tokens = code_offsets.take(letter_offsets), tokens.offsets[:-1]
+        _, code_offsets, nibbles = code.cast(pa.binary()).take(letters).buffers()
+        self._token_offsets = np.frombuffer(code_offsets, np.int32).take(letter_offsets).astype(np.int64)
+        self._nibbles = np.frombuffer(nibbles, np.uint8, self._token_offsets[-1])
+        self._first_tokens = tokens.offsets[:-1]
         self.offsets, self.n_bytes = self._token_offsets[tokens.offsets], np.diff(letter_offsets[tokens.offsets])
 
     def cells(self, slot_bits: int, tables: Collection[int] = range(TABLES)) -> Iterator[np.ndarray]:
         """For each of the ascending ``tables``, every nibble's cell: the context's slot, then the nibble itself."""
-        history, values = self._history(), self._nibbles & 15
+        values = self._nibbles & 15
         for table, order in enumerate(ORDERS):
             if table in tables:
-                yield _hashed(history >> 64 - 8 * order, values, slot_bits)
+                yield _hashed(self._history >> 64 - 8 * order, values, slot_bits)
         if PAIR_TABLE not in tables and WORD_TABLE not in tables:
             return
-        lengths = np.diff(self._token_offsets)
-        history &= _NEWEST.take(ranges(np.zeros_like(lengths), lengths), mode="clip")
-        word_so_far = history.byteswap(inplace=True)
+        word_so_far = self._word_so_far()
         if PAIR_TABLE in tables:
             word_before = scrambled(word_so_far[self._token_offsets[:-1] - 1])
             word_before[self._first_tokens] = 0
-            yield _hashed(word_so_far + word_before.repeat(lengths), values, slot_bits)
+            yield _hashed(word_before.repeat(np.diff(self._token_offsets)) + word_so_far, values, slot_bits)
         if WORD_TABLE in tables:
             yield _hashed(word_so_far, values, slot_bits)
 
@@ -93,7 +96,7 @@ class NibbleStream:
 
     def match_odds(self) -> np.ndarray:
         """Packed odds for each nibble's bits, from what followed the last time its text had the same history."""
-        entries = scrambled(self._history())
+        entries = scrambled(self._history)
         places, histories = entries.view("<u4").reshape(-1, 2).T
         places[:] = np.arange(len(entries), dtype=np.uint32)
         for start, end in zip(self.offsets.tolist(), self.offsets[1:].tolist()):
@@ -109,10 +112,22 @@ class NibbleStream:
         signs = np.select([wrong_so_far == 0, wrong_so_far == 1], [1, -1])
         return np.rint(signs * _MATCH_ODDS / _ODDS_STEP).astype(np.int8).view(np.uint32).take(mismatches)
 
+    def _word_so_far(self) -> np.ndarray:
+        """Up to eight nibbles before each one within its own token, as an integer with the newest at the bottom."""
+        marked = self._nibbles.copy()
+        marked[self._token_offsets[1:] - 1] = _END_MARK
+        nibbles = _eight_before(marked, ">u8")
+        marks = nibbles & _END_MARKS
+        nibbles ^= marks
+        # Taking one away sets the bits below the newest mark, or all bits if there is no mark.
+        marks -= 1
+        nibbles &= marks
+        return nibbles
+
+    @cached_property
     def _history(self) -> np.ndarray:
         """The eight nibbles before each one within its own text, as an integer with the newest on top."""
-        padded = np.concatenate([np.zeros(8, np.uint8), self._nibbles])
-        history = np.ndarray(len(self._nibbles), "<u8", padded, strides=(1,)).copy()
+        history = _eight_before(self._nibbles, "<u8")
         for seen in range(8):
             history[self.offsets[:-1][np.diff(self.offsets) > seen] + seen] &= _NEWEST[seen]
         return history
@@ -219,6 +234,12 @@ def _log_odds(counts: np.ndarray, against: np.ndarray) -> np.ndarray:
     return np.rint(odds / _ODDS_STEP).clip(-127, 127).astype(np.int8)
 
 
+def _eight_before(values: np.ndarray, layout: str) -> np.ndarray:
+    """The eight bytes before each of the ``values``, read as one integer of the given ``layout``."""
+    padded = np.concatenate([np.zeros(8, np.uint8), values])
+    return np.ndarray(len(values), layout, padded, strides=(1,)).astype(np.uint64)
+
+
 def _hashed(contexts: np.ndarray, nibbles: np.ndarray, slot_bits: int) -> np.ndarray:
     """Turn ``contexts`` into cells, in place."""
     contexts *= _HASH_MULTIPLIER

@@ -6,12 +6,14 @@ and is answered with the odds. Only used cells take room, so slots can be plenti
 Their odds follow from whether that text was learned from, and are not stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -30,6 +32,8 @@ _SLOT_BITS, _CELL_BITS = 28, 32
 # A task adds up so many uses of a table's cells before it sends them.
 _GATHERED_USES = 4 << 20
 _LEARNING_BYTES = BLOCK_BYTES // 4
+# The more shards there are, the less each gets from a task. Small parts are packed and unpacked together, up to this.
+_PACKED_CELLS, _UNPACKED_BYTES = 1 << 15, 1 << 16
 # A tally has 32 bits, so a larger count is sent in parts.
 _MOST_TALLIED = (1 << 31) - 1
 _ADDRESS = "table bigint, shard bigint"
@@ -87,7 +91,7 @@ def shard_answers(
 
     def answer(requests: pa.Table) -> pa.Table:
         with files.open(_file_name(requests)) as file:
-            cells, odds = _unpacked(file.read())
+            cells, odds = _unpacked([file.read()])
         offsets, asked = from_binary(requests["cells"], np.uint32)
         found = as_binary(offsets, _looked_up(cells, odds, asked))
         return requests.select(["block", "table", "shard"]).append_column("odds", found)
@@ -213,12 +217,17 @@ def _by_shard(table: int, cells: np.ndarray, tallies: np.ndarray) -> Iterator[pa
     cells, shards = _halves(cells)
     offsets = _runs(shards)
     shards = shards[offsets[:-1]].astype(np.int64)
-    if packed := [_packed(cells[start:end], tallies[start:end]) for start, end in zip(offsets, offsets[1:])]:
+    packed = []
+    for parts in cut_by_size(np.diff(offsets), _PACKED_CELLS):
+        start, end = offsets[parts.start], offsets[parts.stop]
+        packed += _packed(cells[start:end], tallies[start:end], (offsets[parts][1:] - start).tolist())
+    if packed:
         yield pa.record_batch({"table": np.full_like(shards, table), "shard": shards, "tallies": packed})
 
 
 def _store(shard: pa.Table, files: TaskFiles, seat_bits: int) -> pa.Table:
-    parts = map(_unpacked, shard["tallies"].to_pylist())
+    packed, sizes = shard["tallies"].to_numpy(), pc.binary_length(shard["tallies"]).to_numpy()
+    parts = (_unpacked(packed[rows]) for rows in cut_by_size(sizes, _UNPACKED_BYTES))
     entries = np.concatenate([_joined(tallies, cells) for cells, tallies in parts])
     entries.sort()
     tallies, cells = _halves(entries)
@@ -231,7 +240,7 @@ def _store(shard: pa.Table, files: TaskFiles, seat_bits: int) -> pa.Table:
     needed = np.flatnonzero((counts > 0) & (odds != _SEEN_ONCE) | held_out & (odds != 0))
     cells, odds, counts = (column.take(needed) for column in (cells, odds, counts))
     with files.create(_file_name(shard)) as file:
-        file.write(_packed(cells, odds))
+        file.write(_packed(cells, odds, cuts=[])[0])
     seats = _seats(cells, odds, counts, seat_bits)
     return shard.select(["table", "shard"])[:1].append_column("seats", [[seats.tobytes()]])
 
@@ -304,16 +313,24 @@ def _file_name(shard: pa.Table) -> str:
     return f"{shard['table'][0]}_{shard['shard'][0]}.odds"
 
 
-def _packed(cells: np.ndarray, values: np.ndarray) -> bytes:
-    """A shard's sorted cells with their values. As gaps, and with like bytes side by side, they compress well."""
+def _packed(cells: np.ndarray, values: np.ndarray, cuts: list[int]) -> list[bytes]:
+    """Sorted cells with their values, as one part per shard. A new shard begins at each of the ``cuts``.
+
+    As gaps, and with like bytes side by side, they compress well.
+    """
     columns = np.array([cells, values], "<u4")
     columns[0, 1:] -= cells[:-1]
+    columns[0, cuts] = cells[cuts]
     planes = np.ascontiguousarray(columns.view(np.uint8).reshape(2, len(cells), 4).transpose(0, 2, 1))
-    return len(cells).to_bytes(4) + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size = int.from_bytes(packed[:4])
-    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(2, 4, size)
-    gaps, values = np.stack(planes.transpose(1, 0, 2), axis=2).view("<u4")[:, :, 0]
-    return np.cumsum(gaps, dtype=np.uint32), values
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(planes[:, :, start:end].ravel()) for start, end in pairwise([0, *cuts, len(cells)])]
+
+
+def _unpacked(parts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and values of some ``_packed`` parts, one part after the other."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [np.ndarray((2, 4, len(part) // 8), np.uint8, part) for part in map(decompress, parts)]
+    gaps, values = np.stack(np.concatenate(planes, axis=2).transpose(1, 0, 2), axis=2).view("<u4")[:, :, 0]
+    cells, sizes = np.cumsum(gaps, dtype=np.uint32), [part.shape[2] for part in planes]
+    cells[sizes[0] :] -= cells[np.cumsum(sizes)[:-1] - 1].repeat(sizes[1:])
+    return cells, values

@@ -133,9 +133,11 @@ def partial_score(tokens: Tokens, bits: np.ndarray, frequent: pa.Table, per_coun
 
     ``bits`` is what each token costs under the model alone.
     """
-    places = pc.index_in(tokens.vocabulary, frequent["token"])
-    counts = frequent["count"].take(places).fill_null(0).to_numpy()
-    rare = places.is_null().to_numpy(zero_copy_only=False)[tokens.numbers]
+    # Hashing the block's own words is quicker than hashing the larger table anew for every block.
+    places = pc.index_in(frequent["token"], tokens.vocabulary)
+    counts = np.full(len(tokens.vocabulary), -1)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    rare, counts = (counts < 0)[tokens.numbers], counts.clip(0)
     backing = (np.maximum(counts - 1, 0) * per_count)[tokens.numbers]
     backed = -np.log2(np.exp2(-bits) + backing, out=-bits, where=backing > 0)
     deferred = [tokens.vocabulary.take(tokens.numbers[rare]), bits[rare].astype(np.float32)]

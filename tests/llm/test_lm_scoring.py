@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barmart.llm import context_shards
 from barmart.llm.arrays import row_sums
 from barmart.llm.context_mixing import TABLES, NibbleStream, bit_odds, code_lengths, odds_by_cell, sparse_odds
 from barmart.llm.context_shards import learn_shards, nibble_odds, shard_answers
@@ -127,6 +129,34 @@ def test_the_word_table_is_learned_from_token_totals_of_any_size(spark, tmp_path
     assert (odds == sparse_odds(cells, learned)[places]).all()
 
 
+def test_small_tallies_for_many_shards_are_packed_and_unpacked_together(tmp_path, monkeypatch):
+    pack, unpack = Mock(wraps=context_shards._packed), Mock(wraps=context_shards._unpacked)
+    monkeypatch.setattr(context_shards, "_packed", pack)
+    monkeypatch.setattr(context_shards, "_unpacked", unpack)
+    rng = np.random.default_rng(16)
+    within = rng.choice(rng.integers(1 << 28, size=50), 100_000) << 4 | rng.integers(16, size=100_000)
+    uses = np.unique(np.arange(len(within)) % 5_000 << 32 | within)
+    counts = rng.integers(2, 1_000, size=len(uses))
+    parts = pa.Table.from_batches(context_shards._by_shard(2, uses, 2 * counts))
+    assert len(parts) == 5_000 and pack.call_count < 20
+
+    # The same parts stand in for what one shard gets from so many tasks.
+    context_shards._store(parts, TaskFiles(tmp_path.as_uri()), seat_bits=4)
+    assert unpack.call_count < 20
+    cells, places = np.unique(uses.astype(np.uint32), return_inverse=True)
+    expected = cells, sparse_odds(cells, np.bincount(places, counts).astype(np.int64))
+    assert np.array_equal(unpack([file.read_bytes() for file in tmp_path.iterdir()]), expected)
+
+
+def test_the_word_table_tells_apart_the_last_eight_nibbles_within_a_word():
+    texts = ["a international rational a", "", "irrational intern internationally"]
+    code = pa.array([bytes([16 | byte % 16]) for byte in range(256)])
+    *_, cells = NibbleStream(Tokens.of(Texts.of(pa.array(texts))), code).cells(50)
+    words = [bytes(byte % 16 for byte in f"{token} ".encode()) for text in texts for token in tokens(text)]
+    contexts, slots = [word[:end][-8:] for word in words for end in range(len(word))], (cells >> 4).tolist()
+    assert [slots.index(slot) for slot in slots] == [contexts.index(context) for context in contexts]
+
+
 def test_texts_are_spelled_in_nibbles_without_finding_their_equal_words(monkeypatch):
     texts = ["", " ", "\tTo  BE\r\n", "or", "\x0b\x0cÉté \x00\x1c\xa0", ""]
     for module in ("words", "unigrams"):
