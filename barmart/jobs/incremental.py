@@ -41,8 +41,9 @@ class IncrementalSummary:
             *BAR_KEY, *LOAD_ORDER, "close", "volume", rounded_daily_return().alias("daily_return")
         )
         self._bars.create(rows.schema)
-        layout = self._bars.layout
-        self._bars.revise(self._bars.partitions_of(rows), lambda stored: merged_deliveries(stored, rows, layout))
+        layout, arriving = self._bars.layout, self._bars.partitions_of(rows)
+        expected = self._bars.expected_bars(arriving)
+        self._bars.revise(arriving, lambda stored: merged_deliveries(stored, rows, layout, expected))
 
         touched, key = self._bars.read(self._bars.partitions_of(rows)), ["ticker", "month"]
         totals = materialize(running_totals(touched.withColumn("month", month_start()), *key))

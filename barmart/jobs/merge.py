@@ -1,5 +1,7 @@
 """Bringing newly landed snapshots into stored bars without rebuilding them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from barmart.operators.ranking import latest_per_key
 from barmart.operators.snapshots import newest_file_ranges
 from barmart.schemas import BAR_KEY, LANDING_ORDER, LOAD_ORDER, VALUES
 from barmart.scratch import advance, materialize, release
-from barmart.sources.versioned import GATHERED, PARTITION_BYTES, Layout, VersionedTable, ticker_layout
+from barmart.sources.versioned import GATHERED, PARTITION_BYTES, TASK, Layout, VersionedTable, ticker_layout
 
 _KEY = list(BAR_KEY)
 
@@ -66,13 +68,16 @@ class MergedFacts:
         return self.table.notes().get("merge", 0)
 
 
-def merged_deliveries(stored: DataFrame, arrived: DataFrame, layout: Layout) -> DataFrame:
+def merged_deliveries(
+    stored: DataFrame, arrived: DataFrame, layout: Layout, expected: Mapping[str, int] | None = None
+) -> DataFrame:
     """The latest delivery of each bar among both, gathered for ``layout``, so that stored rows are shuffled only once.
 
-    Reloads are cut down first, which leaves no bar more than two rows.
+    Reloads are cut down first, which leaves no bar more than two rows. Knowing the bars ``expected`` in each
+    partition saves a pass over both inputs.
     """
-    both = layout.gathered(stored.unionByName(latest_deliveries(arrived)))
-    return latest_per_key(both, list(dict.fromkeys([GATHERED, "ticker", layout.time_column, "date"])), LOAD_ORDER)
+    both = layout.gathered(stored.unionByName(latest_deliveries(arrived)), expected)
+    return latest_per_key(both, list(dict.fromkeys([GATHERED, "ticker", layout.time_column, "date", TASK])), LOAD_ORDER)
 
 
 def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,22 @@ from pyspark.sql.types import StructType
 
 from barmart.functions.measures import month_label, or_unknown
 from barmart.scratch import WITHOUT_SIDE_FILES, unique_name
-from barmart.session import small_tasks
+from barmart.session import small_tasks, tasks_for
 from barmart.sources.files import Folder, Journal, batched_listing, write_by_folder
 
 PARTITION_BYTES = 256 * 2**20
-# The column in which gathered rows carry the name of their partition.
-GATHERED = "_partition"
+# The columns in which gathered rows carry the name of their partition, and the number of their task.
+GATHERED, TASK = "_partition", "_task"
 
 _WHOLE = "all"
 # A partition that has been appended to this often is rewritten as one folder.
 _MOST_APPENDS = 32
 # Before more bytes than this are compared, one in so many values of the hash column is.
 _PROBED_BYTES, _PROBE_SLICES = 2**20, 64
+# A tenth of the bytes that a bar takes to sort. This only steers how a merge is split into tasks.
+_STORED_BAR_BYTES = 12
+# Every gathered row searches the list of partitions for its own, so a longer list is left to Spark's sampling.
+_MOST_LISTED = 1_000
 
 # For each partition, the folders below the table's path that hold its rows.
 _Contents = dict[str, list[str]]
@@ -66,12 +71,22 @@ class Layout:
             bucket = F.pmod(F.xxhash64(self.hash_column), F.coalesce(F.try_element_at(counts, period), F.lit(1)))
         return F.concat_ws("_", period, bucket.cast("string"))
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in even ranges of the new column ``GATHERED`` and the hash column, in which no value may be hot.
+    def gathered(self, rows: DataFrame, expected: Mapping[str, int] | None = None) -> DataFrame:
+        """``rows`` in even tasks, by partition and by the hash column, in which no value may be hot.
 
-        Grouping by both takes no further shuffle, and neither does replacing partitions by rows that keep the column.
+        Grouping by the new columns ``GATHERED`` and ``TASK`` and the hash column takes no further shuffle, and neither
+        does replacing partitions by rows that keep the new columns. The partitions are laid end to end, each as long
+        as its ``expected`` rows, and cut into tasks. Without the counts, Spark computes ``rows`` twice to sample them.
         """
-        return rows.withColumn(GATHERED, self.label()).repartitionByRange(GATHERED, self.hash_column)
+        labelled = rows.withColumn(GATHERED, self.label())
+        if not expected or len(expected) > _MOST_LISTED:
+            return labelled.repartitionByRange(GATHERED, self.hash_column).withColumn(TASK, F.lit(0))
+        labels, counts = map(list, zip(*sorted(expected.items()), strict=True))
+        *starts, total = accumulate(counts, initial=0)
+        tasks = tasks_for(rows.sparkSession, total)
+        index = F.array_position(F.lit(labels), F.col(GATHERED)).cast("int") - 1
+        place = F.get(F.lit(starts), index) + F.pmod(F.xxhash64(self.hash_column), F.get(F.lit(counts), index))
+        return labelled.withColumn(TASK, (place / total * tasks).cast("int")).repartitionById(tasks, TASK)
 
     def outgrown(self, sizes: Mapping[str, int]) -> dict[str, int]:
         """The periods that need more buckets, and how many, given the bytes in each partition."""
@@ -134,11 +149,16 @@ class VersionedTable:
         commit = self._current()
         return self._scan(StructType.fromJson(commit["schema"]), self._paths(commit, partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` fall into, and how many fall into each."""
         if self.layout is None:
-            return [_WHOLE]
-        return [row[0] for row in rows.select(self.layout.label()).distinct().collect()]
+            return {_WHOLE: rows.count()}
+        return dict(rows.groupBy(self.layout.label()).count().collect())
+
+    def expected_bars(self, arriving: Mapping[str, int]) -> dict[str, int]:
+        """Roughly how many bars a merge meets in each partition: those ``arriving``, and what its bytes suggest."""
+        commit = self._current()
+        return {label: count + _stored_bytes(commit, label) // _STORED_BAR_BYTES for label, count in arriving.items()}
 
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
@@ -155,7 +175,7 @@ class VersionedTable:
         written = self._write(rows) if partitions else {}
         if strays := written.keys() - partitions:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-        self._commit(rows.drop(GATHERED).schema, self._contents_without(partitions) | written, notes)
+        self._commit(rows.drop(GATHERED, TASK).schema, self._contents_without(partitions) | written, notes)
 
     def revise(
         self, partitions: Iterable[str], revised: Callable[[DataFrame], DataFrame], notes: Mapping | None = None
@@ -169,7 +189,7 @@ class VersionedTable:
         commit, layout = self._current(), self.layout
         partitions = set(partitions)
         alike = partitions & commit["contents"].keys()
-        n_bytes = sum(commit["sizes"].get(folder, 0) for label in alike for folder in commit["contents"][label])
+        n_bytes = sum(_stored_bytes(commit, label) for label in alike)
         with small_tasks(self.spark):
             if n_bytes > _PROBED_BYTES:
                 alike = self._unchanged(alike, revised, F.pmod(F.hash(layout.hash_column), F.lit(_PROBE_SLICES)) == 0)
@@ -228,7 +248,7 @@ class VersionedTable:
             rows.write.parquet(target)
             return {_WHOLE: [version]}
         if GATHERED in rows.columns:
-            writer = rows.withColumnRenamed(GATHERED, "part").write.options(**WITHOUT_SIDE_FILES)
+            writer = rows.drop(TASK).withColumnRenamed(GATHERED, "part").write.options(**WITHOUT_SIDE_FILES)
             writer.parquet(target, partitionBy="part", compression="zstd")
         else:
             write_by_folder(rows.withColumn("part", layout.label()), target, "part")
@@ -278,6 +298,10 @@ def _period_of(label: str) -> str:
     return label.rpartition("_")[0]
 
 
+def _stored_bytes(commit: dict, label: str) -> int:
+    return sum(commit["sizes"].get(folder, 0) for folder in commit["contents"].get(label, []))
+
+
 def _row_hashes(rows: DataFrame, label: Column, sign: int) -> DataFrame:
     # Spark's hash passes over nulls, so it is told where they are.
     row_hash = F.xxhash64(*rows.columns, *[F.col(name).isNull() for name in rows.columns])

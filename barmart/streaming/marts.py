@@ -1,5 +1,7 @@
 """The processed store, the fact table and the summary, kept current as rows arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,8 +50,8 @@ def start_fact_upsert(
     row that arrives later cannot bring the bar back.
     """
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return merged_deliveries(stored, batch, output_layout(spark, home))
+    def merge(stored: DataFrame, batch: DataFrame, expected: Mapping[str, int]) -> DataFrame:
+        return merged_deliveries(stored, batch, output_layout(spark, home), expected)
 
     spark = deliveries.sparkSession
     create_output(spark, home, ticker_layout("date", partition_bytes), deliveries.schema)

@@ -83,7 +83,7 @@ def start_timeout_watch(
         met = known.groupBy("day", "request_id").agg(*sides)
         return met.withColumns({"status": status, "latency_us": F.when(in_time, latency)})
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, batch: DataFrame, _) -> DataFrame:
         return calls(stored.select(*batch.columns).union(batch))
 
     create_output(requests.sparkSession, home, Layout("day", "day", "request_id"), calls(events).schema)
@@ -112,7 +112,7 @@ def start_outage_watch(
         F.lit(1).cast("bigint").alias("errors"),
     )
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, batch: DataFrame, _) -> DataFrame:
         dated = stored.unionByName(batch).withColumn("day", F.to_date("started_at"))
         return merged_incidents(dated, gap, "day").drop("day")
 

@@ -4,6 +4,8 @@ Each stored row carries the few daily bars that it was made from, so a replaced
 result and the state behind it change in the same commit.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from barmart.jobs.merge import merged_deliveries
 from barmart.operators.bars import latest_deliveries
 from barmart.operators.ranking import top_per_key
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
-from barmart.sources.versioned import GATHERED, PARTITION_BYTES, ticker_layout
+from barmart.sources.versioned import GATHERED, PARTITION_BYTES, TASK, ticker_layout
 from barmart.streaming.sinks import create_output, merge_into, output_layout, read_output
 
 BOARD_BARS = 20
@@ -30,9 +32,9 @@ def start_weekly_bars(
         days = F.collect_list(F.struct("date", *LOAD_ORDER, *VALUES)).alias("days")
         return bars.groupBy(*within, *week).agg(*period_measures(), days)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        days = merged_deliveries(stored.select(*week, F.inline("days")), batch, output_layout(spark, home))
-        return weeks(days, GATHERED)
+    def merge(stored: DataFrame, batch: DataFrame, expected: Mapping[str, int]) -> DataFrame:
+        days = merged_deliveries(stored.select(*week, F.inline("days")), batch, output_layout(spark, home), expected)
+        return weeks(days, GATHERED, TASK)
 
     week_start = F.trunc("date", "week").alias("week_start")
     changes = deliveries.where(is_priced()).select(*BAR_KEY, *LOAD_ORDER, *VALUES, week_start)
@@ -70,7 +72,7 @@ def start_quote_board(
             )
         )
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, batch: DataFrame, _) -> DataFrame:
         return board(latest_deliveries(stored.select("ticker", F.inline("days")).unionByName(batch)))
 
     spark = deliveries.sparkSession

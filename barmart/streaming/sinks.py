@@ -3,7 +3,7 @@
 Tables record a batch's number in the same commit as its rows, so a batch that is replayed changes nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
+Merge = Callable[[DataFrame, DataFrame, Mapping[str, int]], DataFrame]
+
 
 def append_to(rows: DataFrame, home: str, interval: str | None, split_by: Sequence[str] = ()) -> StreamingQuery:
     """Append ``rows`` as Parquet files. Spark's file sink lists the files of completed batches only."""
@@ -59,10 +61,11 @@ def output_layout(spark: SparkSession, home: str) -> Layout:
     return _output(spark, home).layout
 
 
-def merge_into(
-    changes: DataFrame, home: str, interval: str | None, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> StreamingQuery:
-    """Replace the partitions that a batch of ``changes`` alters by ``merge(stored_rows, batch)``."""
+def merge_into(changes: DataFrame, home: str, interval: str | None, merge: Merge) -> StreamingQuery:
+    """Replace the partitions that a batch of ``changes`` alters by ``merge(stored_rows, batch, expected)``.
+
+    ``expected`` is the table's ``expected_bars`` for the batch, by which a merge may size its tasks.
+    """
     writer = changes.writeStream.foreachBatch(lambda batch, number: _merge_batch(batch, number, home, merge))
     return _start(changes.sparkSession, writer, home, interval)
 
@@ -70,7 +73,7 @@ def merge_into(
 def upsert_into(aggregates: DataFrame, home: str, interval: str | None, key: str) -> StreamingQuery:
     """Store each row that a streaming aggregation updates, in place of the earlier one with its ``key``."""
 
-    def merge(stored: DataFrame, updated: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, updated: DataFrame, _) -> DataFrame:
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(updated.withColumn("_is_new", F.lit(True)))
         return latest_per_key(both, [key], ["_is_new"]).drop("_is_new")
 
@@ -112,15 +115,14 @@ def holds_batch(table: VersionedTable, number: int) -> bool:
     return number <= table.notes().get("batch", -1)
 
 
-def _merge_batch(
-    batch: DataFrame, number: int, home: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def _merge_batch(batch: DataFrame, number: int, home: str, merge: Merge) -> None:
     table = _output(batch.sparkSession, home)
     with _computed_once(batch) as rows:
         # A replayed batch is read to its end too, since that is what saves the state of an aggregation.
         touched = table.partitions_of(rows)
         if not holds_batch(table, number):
-            table.revise(touched, lambda stored: merge(stored, rows), batch_note(number))
+            expected = table.expected_bars(touched)
+            table.revise(touched, lambda stored: merge(stored, rows, expected), batch_note(number))
 
 
 def _output(spark: SparkSession, home: str, layout: Layout | None = None) -> VersionedTable:
