@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmart.functions.arrays import each_below
@@ -13,7 +13,7 @@ from barmart.operators.ranking import latest_per_key
 from barmart.operators.snapshots import newest_file_ranges
 from barmart.schemas import BAR_KEY, LANDING_ORDER, LOAD_ORDER, VALUES
 from barmart.scratch import advance, materialize, release
-from barmart.sources.versioned import GATHERED, PARTITION_BYTES, TASK, Layout, VersionedTable, ticker_layout
+from barmart.sources.versioned import CHANGED, GATHERED, PARTITION_BYTES, TASK, Layout, VersionedTable, ticker_layout
 
 _KEY = list(BAR_KEY)
 
@@ -74,10 +74,14 @@ def merged_deliveries(
     """The latest delivery of each bar among both, gathered for ``layout``, so that stored rows are shuffled only once.
 
     Reloads are cut down first, which leaves no bar more than two rows. Knowing the bars ``expected`` in each
-    partition saves a pass over both inputs.
+    partition saves a pass over both inputs. The column ``CHANGED`` marks the deliveries that were not stored yet.
     """
-    both = layout.gathered(stored.unionByName(latest_deliveries(arrived)), expected)
-    return latest_per_key(both, list(dict.fromkeys([GATHERED, "ticker", layout.time_column, "date", TASK])), LOAD_ORDER)
+    offered = latest_deliveries(arrived).withColumn(CHANGED, F.lit(True))
+    both = layout.gathered(stored.withColumn(CHANGED, F.lit(False)).unionByName(offered), expected)
+    key = list(dict.fromkeys([GATHERED, "ticker", layout.time_column, "date", TASK]))
+    # The frame includes ties, so a redelivery of the stored row is no change, whichever of the two is kept.
+    as_late_or_later = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in LOAD_ORDER])
+    return latest_per_key(both.withColumn(CHANGED, F.bool_and(CHANGED).over(as_late_or_later)), key, LOAD_ORDER)
 
 
 def backfill(target: VersionedTable, lines: DataFrame) -> DataFrame:

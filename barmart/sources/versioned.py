@@ -22,6 +22,8 @@ from barmart.sources.files import Folder, Journal, batched_listing, write_by_fol
 PARTITION_BYTES = 256 * 2**20
 # The columns in which gathered rows carry the name of their partition, and the number of their task.
 GATHERED, TASK = "_partition", "_task"
+# The column in which revised rows may say whether they are new or differ from the stored ones.
+CHANGED = "_changed"
 
 _WHOLE = "all"
 # A partition that has been appended to this often is rewritten as one folder.
@@ -171,7 +173,7 @@ class VersionedTable:
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace the given partitions by ``rows``, all in one step. The others are not touched."""
-        partitions = set(partitions)
+        partitions, rows = set(partitions), rows.drop(CHANGED)
         written = self._write(rows) if partitions else {}
         if strays := written.keys() - partitions:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
@@ -185,6 +187,9 @@ class VersionedTable:
         A first pass finds them, by comparing sums of row hashes. ``revised`` must treat each partition, and each value
         of the hash column, on its own. A change among a few such values then proves that their partition differs, and
         only the other partitions are compared in full.
+
+        A revision that only adds and replaces rows may mark those in the column ``CHANGED``, which is not stored. The
+        comparison then hashes just the marked rows, and does not read the stored ones a second time.
         """
         commit, layout = self._current(), self.layout
         partitions = set(partitions)
@@ -234,8 +239,12 @@ class VersionedTable:
         if not partitions:
             return partitions
         stored, label = self.read(partitions).where(among), self.layout.label()
-        after = revised(stored).where(label.isin(partitions) & among).select(*stored.columns)
-        balance = _row_hashes(after, label, 1).union(_row_hashes(stored, label, -1)).groupBy("label").sum("hash")
+        after = revised(stored).where(label.isin(partitions) & among)
+        if CHANGED in after.columns:
+            hashes = _row_hashes(after.where(CHANGED).select(*stored.columns), label, 1)
+        else:
+            hashes = _row_hashes(after.select(*stored.columns), label, 1).union(_row_hashes(stored, label, -1))
+        balance = hashes.groupBy("label").sum("hash")
         return partitions - {name for name, difference in balance.collect() if difference != 0}
 
     def _contents_without(self, partitions: set[str]) -> _Contents:

@@ -16,7 +16,7 @@ from barmart.jobs.merge import merged_deliveries
 from barmart.operators.bars import latest_deliveries
 from barmart.operators.ranking import top_per_key
 from barmart.schemas import BAR_KEY, LOAD_ORDER, VALUES
-from barmart.sources.versioned import GATHERED, PARTITION_BYTES, TASK, ticker_layout
+from barmart.sources.versioned import CHANGED, GATHERED, PARTITION_BYTES, TASK, ticker_layout
 from barmart.streaming.sinks import create_output, merge_into, output_layout, read_output
 
 BOARD_BARS = 20
@@ -30,7 +30,8 @@ def start_weekly_bars(
 
     def weeks(bars: DataFrame, *within: str) -> DataFrame:
         days = F.collect_list(F.struct("date", *LOAD_ORDER, *VALUES)).alias("days")
-        return bars.groupBy(*within, *week).agg(*period_measures(), days)
+        marks = [F.bool_or(CHANGED).alias(CHANGED)] if CHANGED in bars.columns else []
+        return bars.groupBy(*within, *week).agg(*period_measures(), days, *marks)
 
     def merge(stored: DataFrame, batch: DataFrame, expected: Mapping[str, int]) -> DataFrame:
         days = merged_deliveries(stored.select(*week, F.inline("days")), batch, output_layout(spark, home), expected)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barmart.jobs.merge import merged_deliveries
@@ -11,11 +12,12 @@ from barmart.operators.bars import latest_deliveries
 from barmart.plans.catalog import all_queries
 from barmart.plans.statements import statement
 from barmart.sources.versioned import VersionedTable, ticker_layout
-from barmart.streaming import quotes
+from barmart.streaming import marts, quotes
+from barmart.streaming.sinks import read_output
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.tables import bar, closes, day, frame, write_tables
 from tests.test_large_tables import counting, largest_task
-from tests.test_streaming import Feed
+from tests.test_streaming import Feed, later
 
 TICKERS = [f"T{number}" for number in range(300)]
 
@@ -45,6 +47,31 @@ def test_stored_weeks_are_not_read_to_sample_them(spark, tmp_path, stored_reads)
     assert rows(quotes.read_weekly_bars(spark, feed.home), "bar_count") == [(2,)] * len(TICKERS)
 
 
+@pytest.mark.parametrize("probed_bytes", [0, 2**30])
+@pytest.mark.parametrize("start", [marts.start_fact_upsert, quotes.start_weekly_bars])
+def test_stored_rows_are_read_once_to_compare_and_once_to_merge(
+    spark, tmp_path, stored_reads, monkeypatch, start, probed_bytes
+):
+    monkeypatch.setattr("barmart.sources.versioned._PROBED_BYTES", probed_bytes)
+    feed = Feed(spark, tmp_path, start, "daily_bars")
+    feed.deliver(session(0))
+    feed.deliver(session(1))
+    assert stored_reads["table"].value == 2 * len(TICKERS)
+
+
+@pytest.mark.parametrize("start", [marts.start_fact_upsert, quotes.start_weekly_bars])
+def test_a_correction_among_redeliveries_and_older_rows_rewrites_only_its_month(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr("barmart.sources.versioned._PROBED_BYTES", 0)
+    feed, history = Feed(spark, tmp_path, start, "daily_bars"), [*session(0), *session(40), bar("AAA", at=None)]
+    feed.deliver(history)
+    files = feed.stored_files()
+    feed.deliver([*history, *session(0, close=1.0, at=later(-1)), bar("T7", day(40), close=7.0)])
+    (written,) = feed.stored_files() - files
+    stored = read_output(spark, feed.home)
+    assert written.parent.name == "part=2024-02_0" and rows(stored.where("close != 10"), "ticker") == [("T7",)]
+    assert not [name for name in [*stored.columns, *pq.read_schema(written).names] if name.startswith("_")]
+
+
 def test_a_merge_has_tasks_of_a_bounded_size_despite_a_large_month_and_a_hot_bar(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barmart.session._MOST_TASK_ROWS", 200)
     table = VersionedTable(spark, str(tmp_path), ticker_layout())
