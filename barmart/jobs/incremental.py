summary_incremental_refresh: read each load's source once

Symptom: Every load scanned its source up to four times: twice to list its partitions, once to compare and once to merge.
Evidence: Three loads made 11 scans of the source, 52.6 of 78.0 million rows read, on 4.8 million bars and 3 executors.
Fix: A load's filtered columns are kept on the executors' disks while it is merged, in pieces as small as before, and dropped afterwards. Its partitions are listed again only if the merge split a month.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1548 -> 1260 s, shuffle 6.15 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 6.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6420 -> 5921 s, shuffle 37.15 -> 36.76 GB, spill 0.00 -> 0.00 GB, read 59.13 -> 37.92 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1260 -> 1233 s, shuffle 5.39 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 6.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,5 +1,6 @@
 """The per-ticker summary, kept current load by load."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.functions.measures import month_start, rounded_daily_return
@@ -8,6 +9,7 @@ from barmart.jobs.merge import merged_deliveries
 from barmart.operators.marts import add_up_totals, running_totals, summary_columns
 from barmart.schemas import BAR_KEY, LOAD_ORDER
 from barmart.scratch import materialize, release
+from barmart.session import small_tasks
 from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
 
 
@@ -40,12 +42,14 @@ class IncrementalSummary:
         rows = deliveries.where(is_priced()).select(
             *BAR_KEY, *LOAD_ORDER, "close", "volume", rounded_daily_return().alias("daily_return")
         )
-        self._bars.create(rows.schema)
-        layout, arriving = self._bars.layout, self._bars.partitions_of(rows)
-        expected = self._bars.expected_bars(arriving)
-        self._bars.revise(arriving, lambda stored: merged_deliveries(stored, rows, layout, expected))
+        # The source is read once. The kept rows stay cut as they were read, and are sorted in those pieces.
+        with small_tasks(rows.sparkSession):
+            try:
+                partitions = self._merge_bars(rows.persist(StorageLevel.DISK_ONLY))
+            finally:
+                rows.unpersist()
 
-        touched, key = self._bars.read(self._bars.partitions_of(rows)), ["ticker", "month"]
+        touched, key = self._bars.read(partitions), ["ticker", "month"]
         totals = materialize(running_totals(touched.withColumn("month", month_start()), *key))
         self._totals.create(totals.schema)
         self._totals.revise(
@@ -59,3 +63,11 @@ class IncrementalSummary:
     def read(self) -> DataFrame:
         """The stored summary."""
         return self._summary.read()
+
+    def _merge_bars(self, rows: DataFrame) -> list[str]:
+        """Merge ``rows`` into the bars, and return their partitions, which the merge may have split."""
+        self._bars.create(rows.schema)
+        layout, arriving = self._bars.layout, self._bars.partitions_of(rows)
+        expected = self._bars.expected_bars(arriving)
+        self._bars.revise(arriving, lambda stored: merged_deliveries(stored, rows, layout, expected))
+        return list(arriving if self._bars.layout == layout else self._bars.partitions_of(rows))

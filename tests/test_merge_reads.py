@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barmart.jobs.incremental import IncrementalSummary
 from barmart.jobs.merge import merged_deliveries
 from barmart.operators.bars import latest_deliveries
 from barmart.plans.catalog import all_queries
 from barmart.plans.statements import statement
-from barmart.sources.versioned import VersionedTable, ticker_layout
+from barmart.sources.versioned import PARTITION_BYTES, VersionedTable, ticker_layout
 from barmart.streaming import marts, quotes
 from barmart.streaming.sinks import read_output
 from tests.compare import assert_same_rows, rows, run_sql
@@ -72,6 +73,17 @@ def test_a_correction_among_redeliveries_and_older_rows_rewrites_only_its_month(
     assert not [name for name in [*stored.columns, *pq.read_schema(written).names] if name.startswith("_")]
 
 
+@pytest.mark.parametrize("partition_bytes", [PARTITION_BYTES, 2_000])
+def test_each_load_is_read_once_and_not_left_cached(spark, tmp_path, partition_bytes):
+    summary, reads = IncrementalSummary(spark, str(tmp_path), partition_bytes), spark.sparkContext.accumulator(0)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for number in range(2):
+        summary.apply(str(number), counting(frame(spark, "daily_bars", session(number)), reads))
+    assert reads.value == 2 * len(TICKERS)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert rows(summary.read(), "total_trading_days") == [(2,)] * len(TICKERS)
+
+
 def test_a_merge_has_tasks_of_a_bounded_size_despite_a_large_month_and_a_hot_bar(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barmart.session._MOST_TASK_ROWS", 200)
     table = VersionedTable(spark, str(tmp_path), ticker_layout())
