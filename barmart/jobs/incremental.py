summary_incremental_refresh: join only totals that can survive

Symptom: New monthly totals were anti-joined with the stored ones up to three times per load, even for months that had just been added up whole.
Evidence: Those 6 joins let no row through, yet took 12 Parquet scans and 15 of 74 stages, on 4.8 million bars and 3 executors.
Fix: Stored totals are first filtered to the months of which a load touched only some ticker buckets. Where there are none, Spark drops the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1548 -> 1260 s, shuffle 6.15 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 6.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6420 -> 5921 s, shuffle 37.15 -> 36.76 GB, spill 0.00 -> 0.00 GB, read 59.13 -> 37.92 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1260 -> 1233 s, shuffle 5.39 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 6.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -2,8 +2,9 @@
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barmart.functions.measures import month_start, rounded_daily_return
+from barmart.functions.measures import month_label, month_start, rounded_daily_return
 from barmart.functions.rules import is_priced
 from barmart.jobs.merge import merged_deliveries
 from barmart.operators.marts import add_up_totals, running_totals, summary_columns
@@ -52,8 +53,11 @@ class IncrementalSummary:
         touched, key = self._bars.read(partitions), ["ticker", "month"]
         totals = materialize(running_totals(touched.withColumn("month", month_start()), *key))
         self._totals.create(totals.schema)
+        # Bars are never withdrawn, so no stored total survives in a month that was added up whole.
+        may_survive = month_label(F.col("month")).isin(self._bars.layout.partly_covered(partitions))
         self._totals.revise(
-            self._totals.partitions_of(totals), lambda stored: stored.join(totals, key, "left_anti").unionByName(totals)
+            self._totals.partitions_of(totals),
+            lambda stored: stored.where(may_survive).join(totals, key, "left_anti").unionByName(totals),
         )
         release(totals)
         summary = add_up_totals(self._totals.read()).select(*summary_columns())

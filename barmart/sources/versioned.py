@@ -90,6 +90,11 @@ class Layout:
         place = F.get(F.lit(starts), index) + F.pmod(F.xxhash64(self.hash_column), F.get(F.lit(counts), index))
         return labelled.withColumn(TASK, (place / total * tasks).cast("int")).repartitionById(tasks, TASK)
 
+    def partly_covered(self, partitions: Iterable[str]) -> list[str]:
+        """The periods of which ``partitions`` include some buckets, but not all."""
+        included = Counter(map(_period_of, set(partitions)))
+        return [period for period, count in included.items() if count < self.buckets.get(period, 1)]
+
     def outgrown(self, sizes: Mapping[str, int]) -> dict[str, int]:
         """The periods that need more buckets, and how many, given the bytes in each partition."""
         totals = Counter()

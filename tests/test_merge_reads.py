@@ -84,6 +84,24 @@ def test_each_load_is_read_once_and_not_left_cached(spark, tmp_path, partition_b
     assert rows(summary.read(), "total_trading_days") == [(2,)] * len(TICKERS)
 
 
+def test_totals_of_a_month_that_is_added_up_whole_are_read_only_to_compare(spark, tmp_path, stored_reads):
+    summary = IncrementalSummary(spark, str(tmp_path))
+    summary.apply("first", frame(spark, "daily_bars", session(0)))
+    before = stored_reads["totals"].value
+    summary.apply("second", frame(spark, "daily_bars", session(1)))
+    # The old totals are compared once, and the new ones are added up for the summary.
+    assert stored_reads["totals"].value - before == 2 * len(TICKERS)
+
+
+def test_a_correction_in_one_bucket_keeps_the_totals_of_the_others(spark, tmp_path):
+    summary = IncrementalSummary(spark, str(tmp_path), partition_bytes=8_000)
+    summary.apply("first", frame(spark, "daily_bars", [record for offset in range(20) for record in session(offset)]))
+    assert VersionedTable(spark, f"{tmp_path}/bars").layout.partly_covered(["2024-01_0", "2024-02_0"]) == ["2024-01"]
+    summary.apply("second", frame(spark, "daily_bars", [bar("T7", close=17.0)]))
+    highs = rows(summary.read(), "ticker", "all_time_high")
+    assert highs == sorted((dict.fromkeys(TICKERS, 10.0) | {"T7": 17.0}).items())
+
+
 def test_a_merge_has_tasks_of_a_bounded_size_despite_a_large_month_and_a_hot_bar(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barmart.session._MOST_TASK_ROWS", 200)
     table = VersionedTable(spark, str(tmp_path), ticker_layout())
